@@ -1,0 +1,18 @@
+"""The reporting period that the standard jobs assume unless they are given another: late January 2024."""
+
+from datetime import UTC, datetime
+
+# The time of the run.
+AS_OF = datetime(2024, 1, 31, tzinfo=UTC)
+
+# When the counting jobs took over from their predecessors.
+HANDOVER = datetime(2024, 1, 24, tzinfo=UTC)
+
+# The days that are recounted.
+BACKFILL_FROM, BACKFILL_TO = "2024-01-20", "2024-01-24"
+
+# Trips and fuel legs from this instant on are held out of training.
+TEST_FROM = datetime(2024, 1, 27, tzinfo=UTC)
+
+# The days whose fault risk is scored; all days before them train.
+SCORE_FROM, SCORE_TO = "2024-01-25", "2024-01-29"
