@@ -48,7 +48,7 @@ def feed_quality(messages: DataFrame, bundles: DataFrame, packets: DataFrame, tz
             "packets": packets.select("status", "received_at"),
         }
     )
-    of_bundle = "CASE WHEN line_no IS NULL THEN error WHEN line_no = 0 THEN 'ok' END"
+    of_bundle = "IF(line_no > 0, NULL, coalesce(error, 'ok'))"
     of_line = "IF(line_no IS NULL OR blank, NULL, coalesce(error, 'ok'))"
     lines = parse_lines(all_lines(bundles), tz).selectExpr(
         f"stack(2, feed || '_bundles', {of_bundle}, 'notifications', {of_line})", "received_at"

@@ -1,12 +1,13 @@
 """Strict JSON parsing, and the Base64 and zlib wrapping of bundles."""
 
+import base64
 import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadtally.functions import ColumnOrName
+from roadtally.functions import ColumnOrName, as_column
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
@@ -30,24 +31,25 @@ def parse_json(text: ColumnOrName, layout: str) -> Column:
     return F.get(F.transform(F.array(envelope), only_value), 0)
 
 
-def inflate_text(encoded: ColumnOrName) -> Column:
-    """The UTF-8 text inside Base64 of a zlib stream, or null if the stream is cut, damaged or absent.
+def inflate_lines(encoded: ColumnOrName) -> Column:
+    """The lines of UTF-8 text inside Base64 of a zlib stream, or null if that is cut, damaged or absent.
 
-    Both Base64 alphabets are read; white space and missing padding do no harm.
+    Both Base64 alphabets are read, and white space or missing padding does no harm. Only CR and LF end a line.
     """
 
-    def inflate_one(stream: bytes | None) -> str | None:
+    def lines_of(text: bytes | None) -> list[str] | None:
+        letters = b"".join((text or b"").split()).rstrip(b"=")
         try:
-            return zlib.decompress(stream or b"").decode(errors="replace")
-        except zlib.error:
+            stream = base64.b64decode(letters + b"=" * (-len(letters) % 4), altchars=b"-_", validate=True)
+            return [line.decode(errors="replace") for line in zlib.decompress(stream).splitlines()]
+        except (ValueError, zlib.error):
             return None
 
-    @F.arrow_udf("string")
-    def inflate(streams: pa.Array) -> pa.Array:
-        return pa.array(map(inflate_one, streams.to_pylist()), pa.string())
+    @F.arrow_udf("array<string>")
+    def inflate(texts: pa.Array) -> pa.Array:
+        return pa.array(map(lines_of, texts.to_pylist()), pa.list_(pa.string()))
 
-    standard = F.regexp_replace(F.translate(encoded, "-_ \t\r\n\f\v", "+/"), r"=++\z", "")
-    return inflate(F.try_to_binary(standard, F.lit("base64")))
+    return inflate(as_column(encoded).cast("binary"))
 
 
 def deflate_text(text: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.clock import LOCAL_ZONE, local_day, parse_iso_time
-from roadtally.functions.payloads import inflate_text, parse_json
+from roadtally.functions.payloads import inflate_lines, parse_json
 from roadtally.operators.lineage import evaluate_once
 
 # The emission standard that each notification version stands for.
@@ -37,14 +37,17 @@ def union_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def all_lines(bundles: DataFrame) -> DataFrame:
-    """Every line of every bundle, marked if `blank`. An unreadable bundle gives one `bad_bundle` row."""
-    opened = bundles.withColumn("content", inflate_text("value")).selectExpr(
+    """Every line of every bundle, marked if `blank`.
+
+    A bundle without lines keeps one row with a null `line_no`: blank if it is empty, `bad_bundle` if unreadable.
+    """
+    opened = bundles.withColumn("lines", inflate_lines("value")).selectExpr(
         "* EXCEPT (value)",
-        "IF(content IS NULL, 'bad_bundle', NULL) AS error",
-        "IF(content IS NULL, value, NULL) AS payload",
+        "IF(lines IS NULL, 'bad_bundle', NULL) AS error",
+        "IF(lines IS NULL, value, NULL) AS payload",
     )
-    lines = opened.select("*", F.posexplode_outer(F.split("content", r"\r\n?|\n")).alias("line_no", "line"))
-    return lines.drop("content").withColumn("blank", F.isnotnull("line") & F.col("line").rlike(r"\A[ \t]*+\z"))
+    lines = opened.selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_no, line)")
+    return lines.withColumn("blank", F.expr(r"coalesce(trim(LEADING ' \t' FROM line) = '', error IS NULL)"))
 
 
 def unpack(bundles: DataFrame) -> DataFrame:

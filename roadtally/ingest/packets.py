@@ -31,22 +31,29 @@ Decoder = Callable[[Column], Column]
 
 _LAYOUT = "struct<device_id: {0}, base_info: map<string, {0}>, work_status: map<string, array<{0}>>>"
 
+# A packet as gateways write it. One that matches plainly holds only texts, and needs no closer look.
+_TEXT = r'(?:"(?:[^"\\]++|\\.)*+"|null)'
+_USUAL_FORM = (
+    rf'\A\{{"device_id":{_TEXT},"base_info":\{{(?:{_TEXT}:{_TEXT},?)*+\}},'
+    rf'"work_status":\{{(?:{_TEXT}:\[(?:{_TEXT},?)*+\],?)*+\}}\}}\z'
+)
+
 
 def decode_json(payload: Column) -> Column:
     """The decoder for packets sent as UTF-8 JSON in which every value is text or null."""
 
-    def as_texts(packet: Column) -> Column:
-        nothing = F.array()
+    def holds_only_texts(packet: Column) -> Column:
         values = F.concat(
             F.array(packet["device_id"]),
-            F.coalesce(F.map_values(packet["base_info"]), nothing),
-            F.coalesce(F.flatten(F.array_compact(F.map_values(packet["work_status"]))), nothing),
+            F.coalesce(F.map_values(packet["base_info"]), F.array()),
+            F.coalesce(F.flatten(F.array_compact(F.map_values(packet["work_status"]))), F.array()),
         )
-        all_text = F.forall(values, lambda value: F.isnull(value) | F.schema_of_variant(value).isin("STRING", "VOID"))
-        return F.when(all_text, packet.try_cast(_LAYOUT.format("string")))
+        return F.forall(values, lambda value: F.isnull(value) | F.schema_of_variant(value).isin("STRING", "VOID"))
 
-    parsed = parse_json(F.try_validate_utf8(payload.cast("string")), _LAYOUT.format("variant"))
-    return F.get(F.transform(F.array(parsed), as_texts), 0)
+    text = payload.cast("string")
+    with_types = F.array(parse_json(text, _LAYOUT.format("variant")))
+    is_sound = F.is_valid_utf8(text) & (text.rlike(_USUAL_FORM) | F.forall(with_types, holds_only_texts))
+    return F.when(is_sound, parse_json(text, _LAYOUT.format("string")))
 
 
 @cache

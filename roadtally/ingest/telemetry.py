@@ -33,48 +33,51 @@ _LIST_CHANNELS = {POSITION_CHANNEL: ("PstnTime", "Lo", "La", "Direction", "Speed
 _PAIRS = "IF(array_size(positions) = array_size(altitudes), arrays_zip(positions, altitudes), NULL)"
 
 
-def _layout(scalar: str) -> str:
-    """The known part of a message. Other channels are skipped unread, whatever their shape."""
-    values = dict.fromkeys(_SCALAR_CHANNELS, scalar)
+def _layout() -> str:
+    """The known part of a message, with scalars as text. Other channels are skipped unread, whatever their shape."""
+    values = dict.fromkeys(_SCALAR_CHANNELS, "string")
     for channel, members in _LIST_CHANNELS.items():
-        values[channel] = f"array<struct<{', '.join(f'{member}: {scalar}' for member in members)}>>"
+        values[channel] = f"array<struct<{', '.join(f'{member}: string' for member in members)}>>"
     channels = ", ".join(f"`{channel}`: array<struct<Value: {value}>>" for channel, value in values.items())
     return f"struct<DeviceID: string, Parameter: struct<{channels}>>"
 
 
-def _scalar_lists(message: str) -> list[str]:
-    """SQL for lists that together hold everything in the message that should be a scalar."""
-    lists = [f"{message}.Parameter.`{channel}`.Value" for channel in _SCALAR_CHANNELS]
-    for channel, members in _LIST_CHANNELS.items():
-        lists += [f"flatten(array_compact({message}.Parameter.`{channel}`.Value)).{member}" for member in members]
-    return lists
+def _samples(channel: str) -> str:
+    return f"message.Parameter.`{channel}`"
 
 
 def _first_value(channel: str) -> Column:
-    return F.expr(f"get(message.Parameter.`{channel}`, 0).Value")
+    return F.expr(f"get({_samples(channel)}, 0).Value")
 
 
 @cache
-def _parsers() -> tuple[Column, Column]:
-    """Scalars are read as text, quoted or not, and so is a list or object in their place.
+def _parsed() -> Column:
+    return parse_json("value", _layout())
+
 
-    The rare message with a bracket in such a text is read again, with types, to tell which it was.
+def _has_nested_scalar() -> Column:
+    """Whether a list or object stands where a scalar belongs.
+
+    Read as text, it looks like a quoted text that opens with a bracket. So the few messages in doubt are
+    read again with such quoted brackets masked; a bracket that still opens a value was no text.
     """
-    has_bracket = F.expr(f"concat_ws('', {', '.join(_scalar_lists('message'))})").rlike(r"[\[{]")
-    return parse_json("value", _layout("string")), F.when(has_bracket, parse_json("value", _layout("variant")))
+    texts = [f"{_samples(channel)}.Value" for channel in _SCALAR_CHANNELS]
+    for channel, members in _LIST_CHANNELS.items():
+        texts += [f"get({_samples(channel)}, 0).Value.{member}" for member in members]
+    has_bracket = F.expr(f"concat_ws('', {', '.join(texts)})").rlike(r"[\[{]")
+    has_more_lists = F.expr(" OR ".join(f"array_size({_samples(channel)}) > 1" for channel in _LIST_CHANNELS))
+    masked = parse_json(F.regexp_replace("value", r'"[\[{]', '"_'), _layout())
+    return F.when(has_more_lists | has_bracket, F.to_json(masked["Parameter"]).rlike(r':"[\[{]'))
 
 
 @cache
 def _error() -> Column:
-    nested = " OR ".join(
-        f"exists({values}, x -> schema_of_variant(x) RLIKE '^(ARRAY|OBJECT)')" for values in _scalar_lists("typed")
+    sizes = (F.array_size(_samples(channel)) for channel in [*_SCALAR_CHANNELS, *_LIST_CHANNELS])
+    return (
+        F.when(F.isnull("message.Parameter") | _has_nested_scalar(), "bad_json")
+        .when(F.expr(f"coalesce(length(message.DeviceID), 0) < {DEVICE_PREFIX_LENGTH}"), "bad_device")
+        .when(F.least(*sizes) == 0, "empty_samples")
     )
-    sizes = ", ".join(f"array_size(message.Parameter.`{channel}`)" for channel in [*_SCALAR_CHANNELS, *_LIST_CHANNELS])
-    return F.expr(f"""
-        CASE WHEN message.Parameter IS NULL OR (typed IS NOT NULL AND ({nested})) THEN 'bad_json'
-             WHEN coalesce(length(message.DeviceID), 0) < {DEVICE_PREFIX_LENGTH} THEN 'bad_device'
-             WHEN least({sizes}) = 0 THEN 'empty_samples' END
-    """)
 
 
 @cache
@@ -97,8 +100,7 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     id) or `empty_samples`. An unreadable meter gives 0 and a missing status ''. The GPS lists stay as
     they came, in `positions` and `altitudes`, for `explode_points`.
     """
-    as_text, with_types = _parsers()
-    parsed = evaluate_once(evaluate_once(feed, message=as_text), typed=with_types)
+    parsed = evaluate_once(feed, message=_parsed())
     payload = F.expr("IF(error IS NULL, NULL, value) AS payload")
     return evaluate_once(parsed, error=_error()).select("seq", "received_at", "error", payload, *_message_columns())
 

@@ -46,9 +46,9 @@ def even_cuts(rows: DataFrame, position: ColumnOrName, parts: int | None = None)
     parts = parts or SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     if parts == 1:
         return []
-    shares = [part / parts for part in range(1, parts)]
-    cuts = rows.select(as_column(position).alias("position")).approxQuantile("position", shares, 0.1 / parts)
-    return sorted({int(cut) for cut in cuts if abs(cut) < 2**63})
+    shares = ", ".join(f"{part / parts:e}" for part in range(1, parts))
+    quantiles = F.percentile_approx(position, F.expr(f"array({shares})"), 10 * parts)
+    return sorted(set(rows.agg(quantiles).first()[0] or ()))
 
 
 def cuts_below(position: ColumnOrName, cuts: Sequence[int]) -> Column:

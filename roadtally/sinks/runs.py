@@ -71,6 +71,10 @@ class Run:
         fail_if_asked(stored.where("verdict = 'quarantined'"), self.on_error)
         return stored
 
+    def quarantine(self, rows: DataFrame) -> None:
+        """Write just the rows that have an `error`."""
+        fail_if_asked(self.write_table("quarantine", rows.where("error IS NOT NULL")), self.on_error)
+
     def report(self) -> dict[str, Any]:
         return self.facts | {name: observation.get["rows"] for name, observation in self._counts.items()}
 

@@ -1,9 +1,11 @@
 """The position feed and the fuel rate as continuous jobs."""
 
 from bisect import bisect_right
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,8 +14,8 @@ from roadtally.ingest.telemetry import parse_messages
 from roadtally.operators import lineage
 from roadtally.operators.slices import cuts_below, even_cuts
 from roadtally.positions.fuel_rate import READINGS_SCHEMA, last_readings, with_fuel_rate
-from roadtally.positions.records import message_heads, parse_points, render_records, tagged_points
-from roadtally.positions.subscriptions import load_layout, load_past_layouts
+from roadtally.positions.records import judge_points, message_heads, parse_points, tagged_points, with_record
+from roadtally.positions.subscriptions import Layout, load_layout, load_past_layouts
 from roadtally.positions.vehicles import VehicleLookup, with_vehicle_as_loaded
 from roadtally.sinks import Load
 from roadtally.sinks.batch_log import BatchLog
@@ -51,9 +53,6 @@ class _LastReadings(StoredTable):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, f"{output}/last_readings", READINGS_SCHEMA)
 
-    def rated(self, messages: DataFrame) -> DataFrame:
-        return with_fuel_rate(messages, even_cuts(messages, "seq"), self.read())
-
     def advance(self, messages: DataFrame, load: Load) -> None:
         self.replace(self.parts, last_readings(messages, self.read()), load)
 
@@ -68,27 +67,35 @@ def start_fuel_rates(
     def handle(messages: DataFrame, load: Load) -> None:
         quarantine.take(messages, load, "telemetry")
         accepted = messages.where("error IS NULL")
-        rates.append(readings.rated(accepted), load)
+        rates.append(with_fuel_rate(accepted, even_cuts(accepted, "seq"), readings.read()), load)
         readings.advance(accepted, load)
 
     messages = parse_messages(counting_input(telemetry))
     return start(messages.select("seq", "error", "payload", "device_id", "fuel", "odometer"), handle, checkpoint, interval)
 
 
+class _InForce(NamedTuple):
+    """The lookups for one batch: how to add vehicles, which layouts occur, and which of them a row takes."""
+
+    with_vehicle: Callable[[DataFrame], DataFrame]
+    layouts: Sequence[Layout]
+    layout_no: Column
+
+
 class _FixedLookups:
-    """Renders with the vehicles and the subscription as they were when the job started."""
+    """The vehicles and the subscription as they were when the job started."""
 
     def __init__(self, spark: SparkSession, tables: Tables, app: str):
         read = partial(read_table, spark, tables)
-        self._with_vehicle = VehicleLookup(read("vehicles"))
-        self._layout = load_layout(read("field_dictionary"), read("user_settings"), app)
+        layout = load_layout(read("field_dictionary"), read("user_settings"), app)
+        self._in_force = _InForce(VehicleLookup(read("vehicles")), [layout], F.lit(0))
 
-    def render(self, parsed: DataFrame, heads: DataFrame) -> DataFrame:
-        return render_records(tagged_points(parsed, self._with_vehicle(heads)), [self._layout])
+    def for_batch(self, parsed: DataFrame) -> _InForce:
+        return self._in_force
 
 
 class _RefreshedLookups:
-    """Renders with lookups that are read again whenever the feed's clock, `received_at`, passes a refresh.
+    """Lookups that are read again whenever the feed's clock, `received_at`, passes a refresh.
 
     A message sees only the rows added up to its own refresh. That makes the output the same whether the
     job keeps up or works off a backlog in which one batch spans many refreshes.
@@ -103,28 +110,32 @@ class _RefreshedLookups:
 
     def _reload(self, refresh: int) -> None:
         self._register = lineage.checkpoint(self._read("vehicles"))
-        self._with_vehicle: VehicleLookup | None = None
+        self._latest_vehicles: VehicleLookup | None = None
         settings = self._read("user_settings").where(F.col("tus_appid") == self._app)
         changes = settings.select(F.unix_micros(period_ceiling("added_at", self._seconds))).dropna().distinct()
         self._moments = [_BEFORE_ALL_TIME, *sorted(row[0] for row in changes.collect())]
         self._layouts = load_past_layouts(self._read("field_dictionary"), settings, self._app, self._moments)
         self._loaded_for = refresh
 
-    def render(self, parsed: DataFrame, heads: DataFrame) -> DataFrame:
-        first, last = parsed.agg(F.min(self._refresh), F.max(self._refresh)).fillna(0).first()
-        if self._loaded_for is None or last > self._loaded_for:
-            self._reload(last)
+    def _with_latest_vehicles(self, heads: DataFrame) -> DataFrame:
+        if self._latest_vehicles is None:
+            seen = self._register.where(f"added_at IS NULL OR unix_micros(added_at) <= {self._loaded_for}")
+            self._latest_vehicles = VehicleLookup(seen)
+        return self._latest_vehicles(heads)
 
-        if first == self._loaded_for:
-            in_force = self._register.where(f"added_at IS NULL OR unix_micros(added_at) <= {first}")
-            self._with_vehicle = self._with_vehicle or VehicleLookup(in_force)
-            heads = self._with_vehicle(heads)
-        else:
-            heads = with_vehicle_as_loaded(heads, self._register, self._seconds)
+    def _with_past_vehicles(self, heads: DataFrame) -> DataFrame:
+        return with_vehicle_as_loaded(heads, self._register, self._seconds)
 
+    def for_batch(self, parsed: DataFrame) -> _InForce:
+        first, last = (refresh or 0 for refresh in parsed.agg(F.min(self._refresh), F.max(self._refresh)).first())
+        if self._loaded_for is None or last > self._loaded_for:
+            self._reload(last)
         used = slice(bisect_right(self._moments, first) - 1, bisect_right(self._moments, last))
-        layout_no = cuts_below(self._refresh + 1, self._moments[used][1:])
-        return render_records(tagged_points(parsed, heads), self._layouts[used], layout_no)
+        return _InForce(
+            self._with_latest_vehicles if first == self._loaded_for else self._with_past_vehicles,
+            self._layouts[used],
+            cuts_below(self._refresh + 1, self._moments[used][1:]),
+        )
 
 
 def start_position_feed(
@@ -156,10 +167,12 @@ def start_position_feed(
     def handle(parsed: DataFrame, load: Load) -> None:
         if readings.holds(load):
             return
+        with_vehicle, layouts, layout_no = lookups.for_batch(parsed)
+        judged = judge_points(parsed.withColumn("layout_no", layout_no), layouts)
+        quarantine.take(judged, load, "telemetry", "point_no")
         heads = message_heads(parsed)
-        with lineage.cached(lookups.render(parsed, readings.rated(heads))) as rendered:
-            quarantine.take(parsed.unionByName(rendered, allowMissingColumns=True), load, "telemetry", "point_no")
-            published = points.append(rendered.where("error IS NULL"), load)
+        tagged = tagged_points(judged, with_fuel_rate(with_vehicle(heads), even_cuts(heads, "seq"), readings.read()))
+        published = points.append(with_record(tagged, layouts), load)
         records.append(published, load)
         if forward:
             forward(published)
