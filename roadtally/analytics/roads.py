@@ -26,8 +26,8 @@ MIN_STEP_KM, MAX_STEP_KM = 0.06, 2.0
 DIRECTIONS = 12
 # A direction counts in a cell if it has this share of the busiest one's traffic.
 MIN_DIRECTION_SHARE = 0.05
-# Roads cross in a cell whose directions agree less than three adjacent ones do.
-MIN_AGREEMENT = 0.85
+# Roads cross where the directions agree less than three adjacent ones do.
+MIN_AGREEMENT = 0.9
 
 
 class RoadMap(NamedTuple):
@@ -69,9 +69,9 @@ def traces(points: DataFrame) -> DataFrame:
 def road_map(track: DataFrame) -> RoadMap:
     """Infer the roads and match every trip to them.
 
-    Traces are laid on a grid of about 200 m. A cell is a junction if traffic crosses it in different
-    directions, or if trips begin or end beside it. A road is a chain of the remaining cells that trucks
-    drive through one after the other, and is named after its least cell.
+    Traces are laid on a grid of about 200 m. A cell is a junction if the traffic in and around it runs in
+    different directions, or if trips begin or end there. A road is a chain of the other cells that trucks
+    drive through one after the other. It is named after its least cell.
     """
     points = trip_points(track)
     direction = F.expr(f"int(pmod(floor(bearing / pi() * {DIRECTIONS}), {DIRECTIONS}))")
@@ -107,11 +107,12 @@ def _lanes(samples: DataFrame, trips: DataFrame) -> DataFrame:
         .where(F.col("share") >= MIN_DIRECTION_SHARE)
     )
     doubled_angle = F.expr(f"2 * pi() * direction / {DIRECTIONS}")
-    agreement = F.hypot(F.avg(F.cos(doubled_angle)).over(cell), F.avg(F.sin(doubled_angle)).over(cell))
+    agreement = F.hypot(F.avg(F.cos(doubled_angle)), F.avg(F.sin(doubled_angle)))
+    around = F.explode(neighbouring_cells("cell")).alias("cell")
+    crossings = driven.select(around, "direction").distinct().groupBy("cell").agg(agreement.alias("agreement"))
     ends = trips.selectExpr("explode(array(start.cell, end.cell)) AS cell").groupBy("cell").count()
-    terminals = ends.where("count > 1").select(F.explode(neighbouring_cells("cell")).alias("cell"))
-    straight = driven.withColumn("agreement", agreement).where(F.col("agreement") >= MIN_AGREEMENT)
-    return straight.join(terminals, "cell", "left_anti").drop("share", "agreement")
+    junctions = crossings.where(f"agreement < {MIN_AGREEMENT}").select("cell").union(ends.where("count > 1").select(around))
+    return driven.join(junctions, "cell", "left_anti").drop("share")
 
 
 def _legs(matched: DataFrame, trips: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ class Folder:
             stream.close()
 
     def discard(self, name: str) -> None:
-        """Remove a subfolder that the caller wrote earlier in this run."""
+        """Remove a file or subfolder that the caller wrote earlier in this run."""
         self._fs.delete(self._at(name), True)
 
 

@@ -57,8 +57,10 @@ def wall_clock(time: ColumnOrName, tz: str) -> Column:
 
 def local_time_text(time: ColumnOrName, tz: str, pattern: str | None = None) -> Column:
     """The instant as text in `tz`: `yyyy-MM-dd HH:mm:ss` unless a Spark datetime pattern is given."""
-    shown = wall_clock(time, tz)
-    return F.date_format(shown, pattern) if pattern else shown.cast("string")
+    if pattern is None:
+        return wall_clock(time, tz).cast("string")
+    local_micros = F.unix_micros(F.from_utc_timestamp(time, tz))
+    return F.date_format(F.timestamp_add("MICROSECOND", local_micros, F.expr(_EPOCH)), pattern)
 
 
 def local_date(time: ColumnOrName, tz: str) -> Column:

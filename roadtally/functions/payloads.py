@@ -31,6 +31,14 @@ def parse_json(text: ColumnOrName, layout: str) -> Column:
     return F.get(F.transform(F.array(envelope), only_value), 0)
 
 
+def mask_quoted_brackets(text: ColumnOrName) -> Column:
+    """JSON in which no string opens with a bracket.
+
+    Read as text, a list or object looks just like such a string; after this, it is the only thing that does.
+    """
+    return F.regexp_replace(text, r'"[\[{]', '"_')
+
+
 def inflate_lines(encoded: ColumnOrName) -> Column:
     """The lines of UTF-8 text inside Base64 of a zlib stream, or null if that is cut, damaged or absent.
 

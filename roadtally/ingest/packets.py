@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.clock import LOCAL_ZONE, local_day
 from roadtally.functions.numbers import integer
-from roadtally.functions.payloads import parse_json
+from roadtally.functions.payloads import mask_quoted_brackets, parse_json
 from roadtally.operators.lineage import evaluate_once
 
 # The keys of a packet's type code, send time and fault list.
@@ -74,7 +74,7 @@ def _body_columns() -> dict[str, Column]:
     fault_list = F.expr(f"get(packet.work_status['{FAULT_CHANNEL}'], 0)")
     return {
         "sent_at": F.when(F.col("millis").between(*_TIME_RANGE), F.timestamp_millis("millis")),
-        "faults": F.when(F.col("code") == FAULT_CODE, parse_json(fault_list, "array<variant>")),
+        "faults": F.when(F.col("code") == FAULT_CODE, parse_json(mask_quoted_brackets(fault_list), "array<string>")),
     }
 
 
@@ -114,7 +114,8 @@ def parse_packets(feed: DataFrame, tz: str = LOCAL_ZONE, decoder: Decoder = deco
 
 @cache
 def _fault_codes() -> Column:
-    return F.transform("faults", lambda fault: integer(F.try_variant_get(fault, "$.code", "string")))
+    texts = F.expr("transform(faults, fault -> IF(fault LIKE '{%', get_json_object(fault, '$.code'), NULL))")
+    return F.transform(texts, lambda text: integer(text))
 
 
 def counted_packets(feed: DataFrame, tz: str = LOCAL_ZONE, decoder: Decoder = decode_json) -> DataFrame:

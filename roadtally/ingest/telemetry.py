@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.clock import LOCAL_ZONE, parse_local_time
 from roadtally.functions.numbers import decimal_number, meter_reading, round_exact
-from roadtally.functions.payloads import parse_json
+from roadtally.functions.payloads import mask_quoted_brackets, parse_json
 from roadtally.operators.lineage import evaluate_once
 
 # The terminals' channel names, by the column that each fills.
@@ -56,17 +56,13 @@ def _parsed() -> Column:
 
 
 def _has_nested_scalar() -> Column:
-    """Whether a list or object stands where a scalar belongs.
-
-    Read as text, it looks like a quoted text that opens with a bracket. So the few messages in doubt are
-    read again with such quoted brackets masked; a bracket that still opens a value was no text.
-    """
+    """Whether a list or object stands where a scalar belongs. Only the few messages in doubt are read again."""
     texts = [f"{_samples(channel)}.Value" for channel in _SCALAR_CHANNELS]
     for channel, members in _LIST_CHANNELS.items():
         texts += [f"get({_samples(channel)}, 0).Value.{member}" for member in members]
     has_bracket = F.expr(f"concat_ws('', {', '.join(texts)})").rlike(r"[\[{]")
     has_more_lists = F.expr(" OR ".join(f"array_size({_samples(channel)}) > 1" for channel in _LIST_CHANNELS))
-    masked = parse_json(F.regexp_replace("value", r'"[\[{]', '"_'), _layout())
+    masked = parse_json(mask_quoted_brackets("value"), _layout())
     return F.when(has_more_lists | has_bracket, F.to_json(masked["Parameter"]).rlike(r':"[\[{]'))
 
 

@@ -53,11 +53,10 @@ class Run:
         rows.write.partitionBy(*partition_by).parquet(self.folder / name)
         return self.spark.read.schema(rows.schema).parquet(self.folder / name)
 
-    def write_lines(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write_lines(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the column `value` as lines of text, and return the lines as stored."""
-        lines = rows.select("value", *partition_by)
-        lines.write.partitionBy(*partition_by).text(self.folder / name)
-        return self.spark.read.schema(lines.schema).text(self.folder / name)
+        rows.select("value").write.text(self.folder / name)
+        return self.spark.read.text(self.folder / name)
 
     def triage(self, name: str, rows: DataFrame, ignored: Column | None = None) -> DataFrame:
         """In one pass, write good rows under `verdict=accepted` and those with an `error` under `verdict=quarantined`.

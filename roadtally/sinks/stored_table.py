@@ -43,7 +43,7 @@ class StoredTable:
         else:
             raise FileNotFoundError(f"no table at {path}")
         self.schema = StructType.fromDDL(self._state["schema"])
-        self._own_folders: set[str] = set()
+        self._written: set[str] = set()
         self._superseded: deque[set[str]] = deque()
 
     @property
@@ -60,6 +60,10 @@ class StoredTable:
         """How many updates the table has had."""
         return self._state["version"]
 
+    @property
+    def writers(self) -> set[str]:
+        return set(self._state["loads"])
+
     def holds(self, load: Load) -> bool:
         return self._state["loads"].get(load.writer, -1) >= load.number
 
@@ -90,7 +94,8 @@ class StoredTable:
 
         replaced = set(parts)
         folders = {part: names for part, names in self._state["parts"].items() if part not in replaced}
-        for name in self.folder.names(f"{data}/part=*"):
+        written = self.folder.names(f"{data}/part=*")
+        for name in written:
             part = name.partition("/part=")[2]
             folders[part] = [*folders.get(part, []), name]
         state = self._state | {
@@ -100,8 +105,10 @@ class StoredTable:
             "properties": self.properties | (properties or {}),
         }
         self.folder.write_json(_version_file(version), state)
-        self._tidy(superseded=self._folders(replaced), written=data)
+        self._written.update(written, [_version_file(version)])
+        self._superseded.append(self._written & {*self._folders(replaced), _version_file(version - 1)})
         self._state = state
+        self._drop_superseded()
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: Load) -> None:
         """Rewrite the parts in which `changes` fall as `combine(their stored rows, changes)`."""
@@ -123,10 +130,10 @@ class StoredTable:
     def _folders(self, parts: Collection[str]) -> list[str]:
         return [name for part in parts for name in self._state["parts"].get(part, [])]
 
-    def _tidy(self, superseded: Sequence[str], written: str) -> None:
-        """Drop data that this object wrote, once so many versions have followed that no reader still needs it."""
-        self._superseded.append({name for name in superseded if name.partition("/part=")[0] in self._own_folders})
-        self._own_folders.add(written)
+    def _drop_superseded(self) -> None:
+        """Drop files that this very object wrote, once so many versions have followed that no reader needs them."""
         while len(self._superseded) > READABLE_VERSIONS:
             for name in self._superseded.popleft():
-                self.folder.discard(name)
+                self._written.remove(name)
+                update = name.partition("/part=")[0]
+                self.folder.discard(name if any(other.startswith(update) for other in self._written) else update)

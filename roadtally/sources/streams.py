@@ -34,10 +34,14 @@ def from_kafka_records(records: DataFrame, name: str) -> DataFrame:
     `seq` is unique within the topic and rises with the offset. That is a device's order of arrival as long
     as producers key their records by device.
     """
-    feed = records.select(
-        (F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")).alias("seq"),
-        F.col("timestamp").alias("received_at"),
-        F.col("key").alias("device_key"),
+    feed = records.selectExpr(
+        f"offset * {MAX_TOPIC_PARTITIONS} + partition AS seq",
+        "timestamp AS received_at",
+        "key AS device_key",
         "value",
+        "value AS statement",
+        "topic AS feed",
+        "0 AS feed_no",
+        "0 AS line_no",
     )
     return feed.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema_of(name))))

@@ -13,6 +13,7 @@ from roadtally.sources.jdbc import JdbcTable
 TELEMETRY_SCHEMA = "seq bigint, received_at timestamp, device_key string, value string"
 BUNDLE_SCHEMA = "seq bigint, received_at timestamp, value string"
 PACKET_SCHEMA = "seq bigint, received_at timestamp, value binary"
+STATEMENT_SCHEMA = "feed string, seq bigint, feed_no int, line_no int, statement string"
 COUNTER_SCHEMA = "flag string, vclid string, datetime string, type string, amount bigint"
 
 FEED_SCHEMAS = {
@@ -38,6 +39,8 @@ _BYTES_WORTH_A_TASK = 256 * 2**10
 
 def schema_of(name: str) -> str:
     """A table's schema. There can be any number of bundle feeds, each named `<feed>_bundles`."""
+    if name == "statements":
+        return STATEMENT_SCHEMA
     return BUNDLE_SCHEMA if name.endswith("_bundles") else SCHEMAS[name]
 
 
@@ -67,8 +70,15 @@ def read_feed(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     return feed.repartition(tasks, "seq") if tasks > 1 else feed
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet()
+
+
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
     """Cast a database table to the declared schema. One without `added_at` keeps no history."""
     if "added_at" not in map(str.lower, rows.columns):
         rows = rows.withColumn("added_at", F.lit(None))
-    return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)))
+    declared = StructType.fromDDL(schema)
+    rows = rows.select(*declared.names).toDF(*declared.names)
+    differing = [field for field in declared if field.dataType != rows.schema[field.name].dataType]
+    return rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in differing})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadtally.counters.daily import count_notifications, count_packets
-from roadtally.counters.statements import COUNTER_TABLE, render_statements
+from roadtally.counters.statements import COUNTER_TABLE, count_statements, parse_statements, render_statements
 from roadtally.counters.table import CounterTable
 from roadtally.functions.clock import LOCAL_ZONE, local_day
 from roadtally.ingest.notifications import parse_notifications, union_feeds
@@ -19,7 +19,7 @@ from roadtally.sinks.jdbc import JdbcCounters
 from roadtally.sinks.runs import OnError
 from roadtally.sinks.stored_table import StoredTable
 from roadtally.sources.jdbc import JdbcTable
-from roadtally.sources.tables import SCHEMAS
+from roadtally.sources.tables import SCHEMAS, STATEMENT_SCHEMA
 from roadtally.streaming.runner import Forwarder, Quarantine, after_offsets, skip_backlog_once, start
 
 
@@ -85,7 +85,7 @@ def start_packet_counts(
 
 def statement_log(spark: SparkSession, output: str) -> BatchLog:
     """The statements that `start_statements` has published, with the place of each one's notification."""
-    return BatchLog(spark, f"{output}/statements", "feed string, seq bigint, feed_no int, line_no int, statement string")
+    return BatchLog(spark, f"{output}/statements", STATEMENT_SCHEMA)
 
 
 def start_statements(
@@ -112,6 +112,27 @@ def start_statements(
     return start(parse_notifications(merged, tz).drop("line"), handle, checkpoint, interval)
 
 
+def start_statement_consumer(
+    statements: DataFrame,
+    counters: str | JdbcTable,
+    output: str,
+    checkpoint: str,
+    *,
+    counter_table: str = COUNTER_TABLE,
+    on_error: OnError = "quarantine",
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Give the statement feed its effect on the stored counters, in bulk and without running any of it."""
+    table = _open_counters(statements.sparkSession, counters, "notification_counters")
+    quarantine = Quarantine(statements.sparkSession, output, on_error)
+
+    def handle(parsed: DataFrame, load: Load) -> None:
+        quarantine.take(parsed, load, item_no="line_no")
+        table.add(count_statements(parsed.where("error IS NULL")), load)
+
+    return start(parse_statements(statements, counter_table), handle, checkpoint, interval)
+
+
 def start_deduplication(
     bundles: Mapping[str, DataFrame],
     output: str,

@@ -41,3 +41,24 @@ def awkward(tmp_path_factory) -> Truth:
 @pytest.fixture(params=["sample", "awkward"])
 def truth(request) -> Truth:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_slices(settings):
+    """Makes small data behave like large: partitions are not merged, and Spark broadcasts nothing by itself."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})

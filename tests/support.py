@@ -1,10 +1,12 @@
 """Building payloads and tables, and comparing results."""
 
 import base64
+import io
 import json
 import math
 import zlib
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from zoneinfo import ZoneInfo
@@ -80,6 +82,12 @@ def feed(*payloads, first_seq: int = 1, received_at: datetime = at(86_400)) -> l
     return [{"seq": seq, "received_at": received_at, "value": value} for seq, value in enumerate(payloads, first_seq)]
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with every time in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
