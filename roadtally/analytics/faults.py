@@ -37,7 +37,7 @@ def top_vehicles(counters: DataFrame, places: int = 10) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("datetime").orderBy(F.desc("amount"), "vclid"))
     leaders = faults.withColumn("place", place).where(F.col("place") <= places)
     totals = faults.groupBy("datetime").agg(F.sum("amount").alias("total"))
-    return leaders.join(totals, "datetime").selectExpr("datetime", "place", "vclid", "amount", "amount / total AS share")
+    return leaders.join(totals, "datetime").withColumn("share", F.expr("amount / total")).drop("total")
 
 
 def codes_by_standard(events: DataFrame, standards: DataFrame) -> DataFrame:
@@ -107,7 +107,8 @@ def code_sets(events: DataFrame, min_reports: int = 5, min_support: float = 0.00
     miner = FPGrowth(minSupport=(needed - 0.5) / max(baskets.count(), needed))
     sets = miner.fit(baskets).freqItemsets.where(f"size(items) > 1 AND freq >= {needed}")
 
-    members = sets.selectExpr("concat_ws(',', sort_array(items)::array<string>) AS codes", "freq", "explode(items) AS fault_code")
+    codes = F.concat_ws(",", F.sort_array("items").cast("array<string>")).alias("codes")
+    members = sets.select(codes, "freq", F.explode("items").alias("fault_code"))
     return (
         frequent.attach(members)
         .groupBy("codes", "freq")

@@ -20,7 +20,6 @@ from roadtally.functions.clock import (
 )
 from roadtally.ingest.notifications import UNKNOWN_SENDER
 from roadtally.operators.components import with_component
-from roadtally.operators.lineage import checkpoint
 from roadtally.operators.lookup import Lookup
 from roadtally.operators.ordered import with_adjacent
 from roadtally.operators.picking import last_per_key
@@ -63,9 +62,8 @@ def day_summary(trips: DataFrame, economy: DataFrame, counters: DataFrame, tz: s
         F.lit(1).alias("trips"),
         seconds_between("start_ts", "end_ts").alias("trip_seconds"),
     )
-    facts = _stack(
-        driving, economy.select("vclid", "datetime", "km", "litres"), counters.selectExpr("vclid", "datetime", *_BY_TYPE)
-    )
+    events = counters.selectExpr("vclid", "datetime", *_BY_TYPE)
+    facts = _stack(driving, economy.select("vclid", "datetime", "km", "litres"), events)
     totals = facts.groupBy("vclid", "datetime").agg(*(F.sum(name).alias(name) for name in facts.columns[2:]))
     return totals.fillna(0, ["trips", "trip_seconds", "heartbeats", "faults"])
 
@@ -137,7 +135,7 @@ def heartbeat_gaps(packets: DataFrame, track: DataFrame, min_gap: int = 12 * HOU
         .where("gap_end IS NOT NULL")
         .withColumn("period", F.explode(F.sequence(period_no("gap_start", min_gap), period_no("gap_end", min_gap))))
     )
-    moving = track.where(F.col("v") >= STANDING_BELOW_KMH).select("vclid", "ts", period_no("ts", min_gap).alias("period"))
+    moving = track.where(F.col("v") >= STANDING_BELOW_KMH).withColumn("period", period_no("ts", min_gap))
     return (
         gaps.join(moving, ["vclid", "period"], "left")
         .groupBy("vclid", "gap_start", "gap_end")

@@ -94,7 +94,8 @@ def rate_audit(rated_messages: DataFrame) -> DataFrame:
     }
     finding = F.expr("CASE " + " ".join(f"WHEN {test} THEN '{name}'" for name, test in tests.items()) + " END")
     counts = (F.expr(f"count_if(finding = '{name}') AS {name}") for name in tests)
-    return rated_messages.withColumn("finding", finding).groupBy("device_id").agg(F.expr("count(*) AS messages"), *counts)
+    explained = rated_messages.withColumn("finding", finding)
+    return explained.groupBy("device_id").agg(F.expr("count(*) AS messages"), *counts)
 
 
 def rate_quantiles(rated_messages: DataFrame, tz: str = LOCAL_ZONE) -> DataFrame:

@@ -48,7 +48,7 @@ def feed_quality(messages: DataFrame, bundles: DataFrame, packets: DataFrame, tz
             "packets": packets.select("status", "received_at"),
         }
     )
-    of_bundle = "IF(line_no > 0, NULL, coalesce(error, 'ok'))"
+    of_bundle = "CASE WHEN error = 'bad_bundle' THEN error WHEN coalesce(line_no, 0) = 0 THEN 'ok' END"
     of_line = "IF(line_no IS NULL OR blank, NULL, coalesce(error, 'ok'))"
     lines = parse_lines(all_lines(bundles), tz).selectExpr(
         f"stack(2, feed || '_bundles', {of_bundle}, 'notifications', {of_line})", "received_at"
@@ -69,7 +69,8 @@ def channel_profile(feed: DataFrame) -> DataFrame:
         "received_at", "map_keys(channels) AS names", "posexplode_outer(channels) AS (place, channel, samples)"
     )
     is_last_mention = "array_position(reverse(names), channel) = array_size(names) - place"
-    sampled = evaluate_once(channels.where(is_last_mention), sample=F.try_variant_get("samples", "$[0].Value", "variant"))
+    first_sample = F.try_variant_get("samples", "$[0].Value", "variant")
+    sampled = evaluate_once(channels.where(is_last_mention), sample=first_sample)
     is_number = F.expr("kind IN ('BIGINT', 'DOUBLE') OR kind LIKE 'DECIMAL%'") | (
         F.expr("kind = 'STRING'") & F.expr("string(sample)").rlike(READING_PATTERN)
     )
@@ -90,13 +91,9 @@ def channel_profile(feed: DataFrame) -> DataFrame:
 
 def redeliveries(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of each raw feed whose payload it had delivered before. Only SHA-256 digests are shuffled."""
-    digest = "unhex(sha2(value, 256)) AS digest"
-    keys = ["source", "digest"]
-    deliveries = checkpoint(
-        _by_source(
-            {name: feed.where("value IS NOT NULL").selectExpr("seq", "received_at", digest) for name, feed in feeds.items()}
-        )
-    )
+    columns, keys = ["seq", "received_at", "unhex(sha2(value, 256)) AS digest"], ["source", "digest"]
+    digests = {name: feed.where("value IS NOT NULL").selectExpr(*columns) for name, feed in feeds.items()}
+    deliveries = checkpoint(_by_source(digests))
     originals = deliveries.groupBy(*keys).agg(
         F.expr("min(seq) AS first_seq"), F.expr("min_by(received_at, seq) AS first_at"), F.expr("count(*) AS copies")
     )

@@ -111,7 +111,8 @@ def _lanes(samples: DataFrame, trips: DataFrame) -> DataFrame:
     around = F.explode(neighbouring_cells("cell")).alias("cell")
     crossings = driven.select(around, "direction").distinct().groupBy("cell").agg(agreement.alias("agreement"))
     ends = trips.selectExpr("explode(array(start.cell, end.cell)) AS cell").groupBy("cell").count()
-    junctions = crossings.where(f"agreement < {MIN_AGREEMENT}").select("cell").union(ends.where("count > 1").select(around))
+    terminals = ends.where("count > 1").select(around)
+    junctions = crossings.where(f"agreement < {MIN_AGREEMENT}").select("cell").union(terminals)
     return driven.join(junctions, "cell", "left_anti").drop("share")
 
 

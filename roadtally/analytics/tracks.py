@@ -167,7 +167,11 @@ def resample(track: DataFrame) -> DataFrame:
 
 def traffic_grid(track: DataFrame, tz: str = LOCAL_ZONE) -> DataFrame:
     """Points, trucks and mean driving speed per hundredth-of-a-degree cell and local hour."""
-    cell = {"cell_x": grid_index("lon", 100), "cell_y": grid_index("lat", 100), "local_hour": F.hour(wall_clock("ts", tz))}
+    cell = {
+        "cell_x": grid_index("lon", 100),
+        "cell_y": grid_index("lat", 100),
+        "local_hour": F.hour(wall_clock("ts", tz)),
+    }
     return (
         track.withColumns(cell)
         .groupBy(*cell)

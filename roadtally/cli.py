@@ -123,10 +123,10 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--output", required=True, help="folder for the job's results")
     common.add_argument("--tables", help="folder that holds <name>.parquet for each input table")
     common.add_argument("--table", metavar="NAME=LOCATION", help="one table's path, or jdbc:<url>#<table>", **repeated)
-    common.add_argument("--jdbc-options", type=Path, metavar="FILE", help="JSON file of JDBC options, such as the login")
+    common.add_argument("--jdbc-options", type=Path, metavar="FILE", help="JSON file with the login and other options")
     live = argparse.ArgumentParser(add_help=False, parents=[common])
-    live.add_argument("--feed", metavar="NAME=LOCATION", help="a landing folder, or kafka://<brokers>/<topic>", **repeated)
-    live.add_argument("--feed-option", metavar="KEY=VALUE", help="an option of Spark's file or Kafka source", **repeated)
+    live.add_argument("--feed", metavar="NAME=LOCATION", help="a folder, or kafka://<brokers>/<topic>", **repeated)
+    live.add_argument("--feed-option", metavar="KEY=VALUE", help="for Spark's file or Kafka source", **repeated)
     live.add_argument("--checkpoint", required=True, help="folder from which the job resumes")
 
     parser = argparse.ArgumentParser(prog="roadtally", description="Truck-fleet telemetry on Spark.")

@@ -27,7 +27,9 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
     et al., 2014), whose number grows only with the logarithm of a chain's length.
     """
     downward = links.where("a <> b").selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
-    edges = stage(downward.repartitionByRange("parent", "child").mapInArrow(_shorten, downward.schema).distinct())
+    # Sorting gives a retried task the same chunks as its first attempt.
+    in_order = downward.repartitionByRange("parent", "child").sortWithinPartitions("parent", "child")
+    edges = stage(in_order.mapInArrow(_shorten, downward.schema).distinct())
     while not _is_stars(edges):
         edges = stage(_small_star(stage(_large_star(edges))))
     roots = edges.toDF(node, name)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 def cross_products(rows: DataFrame, terms: Sequence[str]) -> np.ndarray:
     """The symmetric matrix of the summed products of these SQL expressions."""
     pairs = itertools.combinations_with_replacement(terms, 2)
+    sums = rows.selectExpr(*(f"coalesce(sum(({a}) * ({b})), 0D)" for a, b in pairs)).first()
     upper = np.zeros((len(terms), len(terms)))
-    upper[np.triu_indices(len(terms))] = rows.selectExpr(*(f"coalesce(sum(({a}) * ({b})), 0D)" for a, b in pairs)).first()
+    upper[np.triu_indices(len(terms))] = sums
     return upper + np.triu(upper, 1).T
 
 

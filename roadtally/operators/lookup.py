@@ -34,4 +34,4 @@ class Lookup:
         """Add the lookup's columns to `facts`: by broadcast while it is small, else by a salted join."""
         if self.size_bytes <= BROADCAST_LIMIT_BYTES:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        return salted_join(facts, self.rows, self.keys, how)
+        return salted_join(checkpoint(facts), self.rows, self.keys, how)

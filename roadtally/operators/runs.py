@@ -40,8 +40,8 @@ def runs(
     measures = {"first_at": (F.min, time), "last_at": (F.max, time), "rows": (F.sum, F.lit(1)), **(measures or {})}
 
     def follows_on(start: str, end: str, window: WindowSpec) -> Column:
-        previous_end = F.lag(end).over(window)
-        verdict = F.isnotnull(previous_end) if max_gap is None else micros_between(previous_end, start) <= max_gap * MICROS
+        gap = micros_between(F.lag(end).over(window), start)
+        verdict = F.isnotnull(gap) if max_gap is None else gap <= max_gap * MICROS
         for name in same:
             verdict &= F.equal_null(F.lag(name).over(window), name)
         return verdict

@@ -53,7 +53,7 @@ def notification_ingest(
     tz: str = LOCAL_ZONE,
     on_error: OnError = "quarantine",
 ) -> DataFrame:
-    """Store notifications with their type, local day and standard; returns every line, a rejected one with its reason."""
+    """Store notifications with their type, local day and standard; returns every line, also the rejected ones."""
     with new_run(spark, output, on_error) as run:
         stored = inputs.triaged_notifications(run, inputs.bundles(spark, tables, feeds), tz)
     lines = stored.where("line_no IS NOT NULL")

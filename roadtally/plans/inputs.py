@@ -1,6 +1,10 @@
-"""The typed views of the input tables from which the standard jobs start."""
+"""The typed views of the input tables from which the standard jobs start.
 
-from collections.abc import Sequence
+Parsing is most of a report's cost. So `tables` may also name what the ingest jobs have stored, as
+`typed_messages`, `typed_points`, `typed_notifications` and `typed_packets`. Reports then start from those.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,16 +28,29 @@ BUNDLE_FEEDS = ("heartbeat", "fault")
 MOTION = ("lon", "lat", "v")
 
 
-def messages(spark: SparkSession, tables: Tables) -> DataFrame:
+def _ingested(spark: SparkSession, tables: Tables, name: str) -> DataFrame | None:
+    if not isinstance(tables, Mapping) or name not in tables:
+        return None
+    stored = spark.read.parquet(tables[name])
+    return stored.where("verdict = 'accepted'") if "verdict" in stored.columns else stored
+
+
+def raw_messages(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The accepted messages with their GPS lists, which the stored ones lack."""
     return accepted_messages(read_feed(spark, tables, "telemetry"))
 
 
+def messages(spark: SparkSession, tables: Tables) -> DataFrame:
+    return _ingested(spark, tables, "typed_messages") or raw_messages(spark, tables)
+
+
 def rated_messages(spark: SparkSession, tables: Tables) -> DataFrame:
-    return with_fuel_rate(messages(spark, tables), even_cuts(read_table(spark, tables, "telemetry"), "seq"))
+    unparsed = _ingested(spark, tables, "typed_messages") or read_table(spark, tables, "telemetry")
+    return with_fuel_rate(messages(spark, tables), even_cuts(unparsed, "seq"))
 
 
 def points(spark: SparkSession, tables: Tables, tz: str, measures: Sequence[str] = MOTION) -> DataFrame:
-    return explode_points(messages(spark, tables), tz, measures)
+    return _ingested(spark, tables, "typed_points") or explode_points(raw_messages(spark, tables), tz, measures)
 
 
 def track(spark: SparkSession, tables: Tables, tz: str, details: Sequence[str] = MOTION) -> DataFrame:
@@ -51,11 +68,11 @@ def bundles(spark: SparkSession, tables: Tables, feeds: Sequence[str] = BUNDLE_F
 
 
 def notifications(spark: SparkSession, tables: Tables, tz: str = LOCAL_ZONE) -> DataFrame:
-    return accepted_notifications(bundles(spark, tables), tz)
+    return _ingested(spark, tables, "typed_notifications") or accepted_notifications(bundles(spark, tables), tz)
 
 
 def packets(spark: SparkSession, tables: Tables, tz: str = LOCAL_ZONE) -> DataFrame:
-    return counted_packets(read_feed(spark, tables, "packets"), tz)
+    return _ingested(spark, tables, "typed_packets") or counted_packets(read_feed(spark, tables, "packets"), tz)
 
 
 def current_counters(spark: SparkSession, tables: Tables, tz: str) -> DataFrame:

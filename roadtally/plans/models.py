@@ -30,7 +30,7 @@ def fault_risk_model(
     output: str | None = None,
     tz: str = LOCAL_ZONE,
 ) -> DataFrame:
-    """Learn from the counters before `first_day`, save the model, and give later days their risk of a fault tomorrow."""
+    """Learn from the counters before `first_day`, save the model, and score later days for a fault on the next."""
     examples = checkpoint(fault_risk.examples(inputs.current_counters(spark, tables, tz)))
     with new_run(spark, output) as run:
         model = run.write_table("model", fault_risk.fit(examples.where(F.col("datetime") < first_day)))

@@ -98,10 +98,12 @@ def latest_positions_stream(
     replay = Replay(_recordings(spark, tables, "telemetry"), batches)
     with new_run(spark, output) as run:
         _play(run, replay, tracks.start_latest_positions, replay.feeds["telemetry"])
-    return _stored(run, "positions")
+    return tracks.position_table(spark, run.folder.path).current()
 
 
-def trips_stream(spark: SparkSession, tables: Tables, *, output: str | None = None, batches: int = BATCHES) -> DataFrame:
+def trips_stream(
+    spark: SparkSession, tables: Tables, *, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """The live trip table, in which late points extend and join trips."""
     replay = Replay(_recordings(spark, tables, "telemetry"), batches)
     with new_run(spark, output) as run:

@@ -6,12 +6,14 @@ SELECT
     doc ->> 'DeviceID' AS device_id,
     substr(device_id, 5) AS vclid,
     CASE
-        WHEN json_type(litres) = 'DOUBLE' THEN IF(abs(litres::DOUBLE) >= 0.001 AND abs(litres::DOUBLE) < 1e7, litres::DOUBLE, 0)
+        WHEN json_type(litres) = 'DOUBLE'
+            THEN IF(abs(litres::DOUBLE) >= 0.001 AND abs(litres::DOUBLE) < 1e7, litres::DOUBLE, 0)
         WHEN regexp_full_match(litres ->> '$', '-?[0-9]+([.][0-9]+)?') THEN (litres ->> '$')::DOUBLE
         ELSE 0
     END AS fuel,
     CASE
-        WHEN json_type(km) = 'DOUBLE' THEN IF(abs(km::DOUBLE) >= 0.001 AND abs(km::DOUBLE) < 1e7, km::DOUBLE, 0)
+        WHEN json_type(km) = 'DOUBLE'
+            THEN IF(abs(km::DOUBLE) >= 0.001 AND abs(km::DOUBLE) < 1e7, km::DOUBLE, 0)
         WHEN regexp_full_match(km ->> '$', '-?[0-9]+([.][0-9]+)?') THEN (km ->> '$')::DOUBLE
         ELSE 0
     END AS odometer,

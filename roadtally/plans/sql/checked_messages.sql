@@ -1,6 +1,9 @@
 -- Every raw message as JSON, with the reason for rejecting it, if any.
 WITH documents AS (
-    SELECT seq, make_timestamp(epoch_us(received_at)) AS received_at, CASE WHEN json_valid(value) THEN value::JSON END AS doc
+    SELECT
+        seq,
+        make_timestamp(epoch_us(received_at)) AS received_at,
+        CASE WHEN json_valid(value) THEN value::JSON END AS doc
     FROM telemetry
 ), channels AS (
     SELECT seq, channel LIKE 'TY_0002_00_4%' AS holds_points, doc -> 'Parameter' -> channel AS samples

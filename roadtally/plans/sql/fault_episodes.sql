@@ -1,7 +1,7 @@
 -- The runs of one code on one vehicle without a gap above 24 hours.
 -- uses: fault_events
 WITH steps AS (
-    SELECT *, date_diff('millisecond', lag(sent_at) OVER (PARTITION BY vclid, fault_code ORDER BY sent_at), sent_at) AS gap
+    SELECT *, epoch_ms(sent_at) - epoch_ms(lag(sent_at) OVER (PARTITION BY vclid, fault_code ORDER BY sent_at)) AS gap
     FROM fault_events
 ), numbered AS (
     SELECT *, count(*) FILTER (gap > 24 * 3600 * 1000) OVER (PARTITION BY vclid, fault_code ORDER BY sent_at) AS episode

@@ -1,7 +1,10 @@
 -- Every trip on the whole minutes.
 -- uses: trips
 WITH ticks AS (
-    SELECT vclid, start_ts, unnest(generate_series(date_trunc('minute', start_ts), end_ts, INTERVAL 1 MINUTE)) AS minute_ts
+    SELECT
+        vclid,
+        start_ts,
+        unnest(generate_series(date_trunc('minute', start_ts), end_ts, INTERVAL 1 MINUTE)) AS minute_ts
     FROM trips
 ), framed AS (
     SELECT t.vclid, minute_ts, a, b, a.ts = minute_ts AS observed, epoch(minute_ts - a.ts) / epoch(b.ts - a.ts) AS share

@@ -7,7 +7,9 @@ WITH entries AS (
 ), changes AS (
     SELECT * FROM entries
     WINDOW w AS (PARTITION BY vclid ORDER BY valid_from NULLS FIRST)
-    QUALIFY row_number() OVER w = 1 OR plate IS DISTINCT FROM lag(plate) OVER w OR imei IS DISTINCT FROM lag(imei) OVER w
+    QUALIFY row_number() OVER w = 1
+        OR plate IS DISTINCT FROM lag(plate) OVER w
+        OR imei IS DISTINCT FROM lag(imei) OVER w
 )
 SELECT vclid, (row_number() OVER w)::INTEGER AS version, plate, imei, valid_from, lead(valid_from) OVER w AS valid_to
 FROM changes

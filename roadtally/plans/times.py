@@ -19,9 +19,11 @@ def format_times(spark: SparkSession, tables: Tables, *, pattern: str | None = N
     return rendered.select("seq", "local_time", "utc_time", "local_day")
 
 
-def parse_times(spark: SparkSession, tables: Tables, *, as_of: datetime = period.AS_OF, tz: str = LOCAL_ZONE) -> DataFrame:
+def parse_times(
+    spark: SparkSession, tables: Tables, *, as_of: datetime = period.AS_OF, tz: str = LOCAL_ZONE
+) -> DataFrame:
     """The GPS time texts as instants, with missing or bad ones filled by the time of the run."""
-    return times.parse_times(gps_times(inputs.messages(spark, tables)), "gpstime", as_of, tz)
+    return times.parse_times(gps_times(inputs.raw_messages(spark, tables)), "gpstime", as_of, tz)
 
 
 def shift_times(
@@ -36,7 +38,7 @@ def shift_times(
     on_error: OnError = "quarantine",
 ) -> DataFrame:
     """Store the GPS time texts shifted by hours and by days, as when correcting terminal clocks."""
-    shifted = times.shift_times(gps_times(inputs.messages(spark, tables)), "gpstime", hours, days, as_of, tz)
+    shifted = times.shift_times(gps_times(inputs.raw_messages(spark, tables)), "gpstime", hours, days, as_of, tz)
     with new_run(spark, output, on_error) as run:
         return run.triage("times", shifted).select("seq", "point_no", "hours_shifted", "days_shifted")
 
@@ -49,4 +51,4 @@ def lookback(spark: SparkSession, tables: Tables, *, hours: int = 24, as_of: dat
 
 def times_to_epoch(spark: SparkSession, tables: Tables, *, tz: str = LOCAL_ZONE) -> DataFrame:
     """The GPS time texts as epoch-millisecond text, with unreadable text passed through."""
-    return times.times_to_epoch(gps_times(inputs.messages(spark, tables)), "gpstime", tz).drop("gpstime")
+    return times.times_to_epoch(gps_times(inputs.raw_messages(spark, tables)), "gpstime", tz).drop("gpstime")

@@ -50,7 +50,8 @@ class JdbcCounters:
         self._transaction(
             (f"INSERT INTO {self._loads} (writer, load_no) VALUES (?, {load.number:d})", [load.writer]),
             (
-                f"UPDATE {counters} SET amount = amount + (SELECT MAX(s.amount) {increments} AND s.flag = {counters}.flag)"
+                f"UPDATE {counters}"
+                f" SET amount = amount + (SELECT MAX(s.amount) {increments} AND s.flag = {counters}.flag)"
                 f" WHERE flag IN (SELECT s.flag {increments})",
                 [attempt, attempt],
             ),

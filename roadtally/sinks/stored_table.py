@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from roadtally.files import Folder
 from roadtally.operators.lineage import cached
+from roadtally.operators.picking import last_per_key
 from roadtally.sinks import Load
 
 MAX_FOLDERS_PER_PART = 16
@@ -17,6 +18,11 @@ READABLE_VERSIONS = 50
 _ONLY_PART = "all"
 
 
+def day_part(day: Column) -> Column:
+    """One part per date of this century. All other values share one, so wrong clocks cannot make parts without end."""
+    return F.when(F.year(day).between(2000, 2099), day.cast("string")).otherwise("other")
+
+
 def _version_file(version: int) -> str:
     return f"versions/{version:012d}.json"
 
@@ -122,10 +128,15 @@ class StoredTable:
         """Put the changed rows in place of stored rows with the same keys. A key must not move between parts."""
         self.merge(changes, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new), load)
 
-    def append(self, rows: DataFrame, load: Load) -> None:
+    def append(self, rows: DataFrame, load: Load, properties: dict | None = None) -> None:
         """Add rows without rewriting old ones, except to compact parts that have grown too fragmented."""
         fragmented = [part for part, names in self._state["parts"].items() if len(names) >= MAX_FOLDERS_PER_PART]
-        self.replace(fragmented, self.read(fragmented).unionByName(rows.select(*self.schema.names)), load)
+        if fragmented:
+            rows = self._compact(self.read(fragmented).unionByName(rows.select(*self.schema.names)))
+        self.replace(fragmented, rows, load, properties)
+
+    def _compact(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _folders(self, parts: Collection[str]) -> list[str]:
         return [name for part in parts for name in self._state["parts"].get(part, [])]
@@ -137,3 +148,29 @@ class StoredTable:
                 self._written.remove(name)
                 update = name.partition("/part=")[0]
                 self.folder.discard(name if any(other.startswith(update) for other in self._written) else update)
+
+
+class LatestTable(StoredTable):
+    """One row per key, for keys such as vehicles, of which every batch touches some in every part.
+
+    Rewriting parts would then cost the whole table per batch. So a batch only appends its own rows; those
+    that they supersede are passed over by `current` and dropped when the table is compacted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
+        super().__init__(spark, path, f"{schema}, since_version bigint")
+        self.key = key
+
+    def current(self, among: DataFrame | None = None) -> DataFrame:
+        """The row of every key, or of just the keys that occur in `among`."""
+        rows = self.read()
+        if among is not None:
+            rows = rows.join(among.select(self.key).distinct(), self.key, "left_semi")
+        return self._compact(rows).drop("since_version")
+
+    def put(self, rows: DataFrame, load: Load, properties: dict | None = None) -> None:
+        """Insert or replace the rows of these distinct keys."""
+        self.append(rows.withColumn("since_version", F.lit(self.version + 1).cast("bigint")), load, properties)
+
+    def _compact(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, [self.key], ["since_version"])

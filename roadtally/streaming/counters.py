@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadtally.counters.daily import count_notifications, count_packets
 from roadtally.counters.statements import COUNTER_TABLE, count_statements, parse_statements, render_statements
 from roadtally.counters.table import CounterTable
-from roadtally.functions.clock import LOCAL_ZONE, local_day
+from roadtally.functions.clock import LOCAL_ZONE, local_date
 from roadtally.ingest.notifications import parse_notifications, union_feeds
 from roadtally.ingest.packets import Decoder, decode_json, parse_packets
 from roadtally.operators.lineage import cached
@@ -17,7 +17,7 @@ from roadtally.sinks import Load
 from roadtally.sinks.batch_log import BatchLog
 from roadtally.sinks.jdbc import JdbcCounters
 from roadtally.sinks.runs import OnError
-from roadtally.sinks.stored_table import StoredTable
+from roadtally.sinks.stored_table import StoredTable, day_part
 from roadtally.sources.jdbc import JdbcTable
 from roadtally.sources.tables import SCHEMAS, STATEMENT_SCHEMA
 from roadtally.streaming.runner import Forwarder, Quarantine, after_offsets, skip_backlog_once, start
@@ -101,7 +101,8 @@ def start_statements(
 ) -> StreamingQuery:
     """Publish one insert-or-add-one SQL statement per notification under `<output>/statements`."""
     merged = union_feeds(bundles)
-    statements, quarantine = statement_log(merged.sparkSession, output), Quarantine(merged.sparkSession, output, on_error)
+    statements = statement_log(merged.sparkSession, output)
+    quarantine = Quarantine(merged.sparkSession, output, on_error)
 
     def handle(notifications: DataFrame, load: Load) -> None:
         quarantine.take(notifications, load, item_no="line_no")
@@ -148,7 +149,8 @@ def start_deduplication(
     """
     merged = union_feeds(bundles)
     schema = "digest binary, line string, vclid string, type string, occurred_at timestamp"
-    table = StoredTable(merged.sparkSession, f"{output}/notifications", schema, local_day("occurred_at", "UTC"))
+    by_day = day_part(local_date("occurred_at", "UTC"))
+    table = StoredTable(merged.sparkSession, f"{output}/notifications", schema, by_day)
     quarantine = Quarantine(merged.sparkSession, output, on_error)
 
     def handle(notifications: DataFrame, load: Load) -> None:

@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadtally.analytics.delivery import match_heartbeats
-from roadtally.functions.clock import DAY, HOUR, MICROS, add_seconds, period_no
+from roadtally.functions.clock import DAY, HOUR, MICROS, add_seconds, local_date, period_no
 from roadtally.ingest.notifications import UNKNOWN_SENDER, accepted_notifications, union_feeds
 from roadtally.ingest.packets import Decoder, decode_json, parse_packets
 from roadtally.operators.lineage import cached
 from roadtally.operators.runs import sessions
 from roadtally.sinks import Load
-from roadtally.sinks.stored_table import StoredTable
+from roadtally.sinks.stored_table import LatestTable, StoredTable, day_part
 from roadtally.streaming.runner import start
 
 
+def _arrival_span(batch: DataFrame) -> tuple[int | None, int | None]:
+    """The batch's first and last `received_at`, in epoch microseconds."""
+    return batch.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").first()
+
+
 def start_fault_bursts(
     packets: DataFrame,
     output: str,
@@ -35,8 +40,8 @@ def start_fault_bursts(
     """
     spark, keys = packets.sparkSession, ["vclid", "window_start"]
     schema = "vclid string, window_start timestamp, packets bigint, faults bigint"
-    windows = StoredTable(spark, f"{output}/windows", schema, period_no("window_start", DAY))
-    alerts = StoredTable(spark, f"{output}/alerts", schema, period_no("window_start", DAY))
+    by_day = day_part(local_date("window_start", "UTC"))
+    windows, alerts = (StoredTable(spark, f"{output}/{name}", schema, by_day) for name in ("windows", "alerts"))
 
     def total(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(F.sum("packets").alias("packets"), F.sum("faults").alias("faults"))
@@ -70,28 +75,28 @@ def start_silence_alerts(
     its `resumed_at` when the vehicle is heard again.
     """
     spark = packets.sparkSession
-    vehicles = StoredTable(spark, f"{output}/last_heard", "vclid string, last_heard_at timestamp")
+    vehicles = LatestTable(spark, f"{output}/last_heard", "vclid string, last_heard_at timestamp", "vclid")
     schema = "vclid string, last_heard_at timestamp, alert_at timestamp, resumed_at timestamp"
     alerts = StoredTable(spark, f"{output}/alerts", schema, period_no("last_heard_at", DAY))
+    alert_at = add_seconds("last_heard_at", silence_seconds)
     next_heard = F.lead("first_at").over(Window.partitionBy("vclid").orderBy("first_at"))
 
     def handle(heard: DataFrame, load: Load) -> None:
-        earliest, latest = heard.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").first()
-        if latest is None:
+        first, last = _arrival_span(heard)
+        if first is None:
             return
-        clock_before = vehicles.properties.get("clock", earliest)
-        clock = max(clock_before, latest)
-        instants = heard.where("vclid IS NOT NULL").union(vehicles.read())
+        clock_before = vehicles.properties.get("clock", first)
+        clock = max(clock_before, last)
+        falls_due = F.unix_micros(alert_at).between(clock_before, clock - 1)
+        concerned = heard.union(vehicles.read().where(falls_due).select("vclid", "last_heard_at"))
+        instants = heard.where("vclid IS NOT NULL").union(vehicles.current(concerned))
         pauses = sessions(instants, ["vclid"], "received_at", "received_at", silence_seconds).select(
-            "vclid",
-            F.col("last_at").alias("last_heard_at"),
-            add_seconds("last_at", silence_seconds).alias("alert_at"),
-            next_heard.alias("resumed_at"),
+            "vclid", F.col("last_at").alias("last_heard_at"), next_heard.alias("resumed_at")
         )
         with cached(pauses):
-            just_due = f"unix_micros(alert_at) >= {clock_before} AND unix_micros(alert_at) < {clock}"
-            alerts.upsert(pauses.where(f"resumed_at IS NOT NULL OR ({just_due})"), ["vclid", "last_heard_at"], load)
-            vehicles.replace(vehicles.parts, pauses.where("resumed_at IS NULL"), load, {"clock": clock})
+            changed = pauses.where(F.isnotnull("resumed_at") | falls_due).withColumn("alert_at", alert_at)
+            alerts.upsert(changed, ["vclid", "last_heard_at"], load)
+            vehicles.put(pauses.where("resumed_at IS NULL"), load, {"clock": clock})
 
     return start(parse_packets(packets, decoder=decoder).select("vclid", "received_at"), handle, checkpoint, interval)
 
@@ -117,7 +122,7 @@ def start_heartbeat_match(
     notified = StoredTable(spark, f"{output}/notified", arrival, part)
 
     def handle(arrivals: DataFrame, load: Load) -> None:
-        first, last = arrivals.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").first()
+        first, last = _arrival_span(arrivals)
         if first is None:
             return
 
@@ -132,9 +137,11 @@ def start_heartbeat_match(
         candidates = stored_within(notified, 2 * within_seconds)
         matches.upsert(match_heartbeats(open_packets, candidates, within_seconds), ["seq"], load)
 
-    sent = parse_packets(packets, decoder=decoder).where("status = 'HB'").select("seq", "vclid", "sent_at", "received_at")
+    sent = parse_packets(packets, decoder=decoder).where("status = 'HB'")
     delivered = accepted_notifications(union_feeds(bundles)).where("type = 'HB'")
-    both = sent.union(delivered.selectExpr("NULL", "vclid", "occurred_at", "received_at"))
+    both = sent.select("seq", "vclid", "sent_at", "received_at").union(
+        delivered.selectExpr("NULL AS seq", "vclid", "occurred_at", "received_at")
+    )
     return start(both.where(F.col("vclid") != UNKNOWN_SENDER), handle, checkpoint, interval)
 
 
@@ -170,7 +177,8 @@ def start_throughput(
         .selectExpr("source", "window.start AS window_start", "* EXCEPT (source, window)")
     )
     schema = (
-        "source string, window_start timestamp, messages bigint, null_messages bigint, total_bytes bigint, max_bytes bigint"
+        "source string, window_start timestamp, messages bigint, null_messages bigint,"
+        " total_bytes bigint, max_bytes bigint"
     )
     table = StoredTable(totals.sparkSession, f"{output}/throughput", schema, period_no("window_start", DAY))
 

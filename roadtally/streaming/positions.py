@@ -1,27 +1,19 @@
 """The position feed and the fuel rate as continuous jobs."""
 
-from bisect import bisect_right
-from collections.abc import Callable, Sequence
-from functools import partial
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadtally.functions.clock import LOCAL_ZONE, period_ceiling, period_start
+from roadtally.functions.clock import LOCAL_ZONE
 from roadtally.ingest.telemetry import parse_messages
-from roadtally.operators import lineage
-from roadtally.operators.slices import cuts_below, even_cuts
-from roadtally.positions.fuel_rate import READINGS_SCHEMA, last_readings, with_fuel_rate
+from roadtally.operators.slices import even_cuts
+from roadtally.positions.fuel_rate import last_readings, with_fuel_rate
 from roadtally.positions.records import judge_points, message_heads, parse_points, tagged_points, with_record
-from roadtally.positions.subscriptions import Layout, load_layout, load_past_layouts
-from roadtally.positions.vehicles import VehicleLookup, with_vehicle_as_loaded
 from roadtally.sinks import Load
 from roadtally.sinks.batch_log import BatchLog
 from roadtally.sinks.runs import OnError
-from roadtally.sinks.stored_table import StoredTable
-from roadtally.sources.tables import Tables, read_table
+from roadtally.sinks.stored_table import LatestTable
+from roadtally.sources.tables import Tables
+from roadtally.streaming.lookups import FixedLookups, RefreshedLookups
 from roadtally.streaming.runner import Forwarder, Quarantine, counting_input, start
 
 _RATE_SCHEMA = "seq bigint, device_id string, prev_fuel double, prev_odometer double, real_time_fuel string"
@@ -30,7 +22,6 @@ _POINT_SCHEMA = """
     alt double, ang double, v double, gpstime string, gate_state string, engine string, acc string,
     real_time_fuel string, value string
 """
-_BEFORE_ALL_TIME = -(2**62)
 
 
 def rate_log(spark: SparkSession, output: str) -> BatchLog:
@@ -43,18 +34,13 @@ def point_log(spark: SparkSession, output: str) -> BatchLog:
     return BatchLog(spark, f"{output}/points", _POINT_SCHEMA)
 
 
-class _LastReadings(StoredTable):
+def _readings_table(spark: SparkSession, output: str) -> LatestTable:
     """Each device's last fuel and odometer, which never expire.
 
     They are kept in a table rather than in Spark's keyed state, which would hand all of a busy device's
     messages to one Python task. Updating it is a batch's last step, so a replay starts from the same readings.
     """
-
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, f"{output}/last_readings", READINGS_SCHEMA)
-
-    def advance(self, messages: DataFrame, load: Load) -> None:
-        self.replace(self.parts, last_readings(messages, self.read()), load)
+    return LatestTable(spark, f"{output}/last_readings", "device_id string, fuel double, odometer double", "device_id")
 
 
 def start_fuel_rates(
@@ -62,80 +48,17 @@ def start_fuel_rates(
 ) -> StreamingQuery:
     """Append every accepted message's fuel use per 100 km to `<output>/rates`."""
     spark = telemetry.sparkSession
-    readings, rates, quarantine = _LastReadings(spark, output), rate_log(spark, output), Quarantine(spark, output, on_error)
+    readings, quarantine = _readings_table(spark, output), Quarantine(spark, output, on_error)
+    rates = rate_log(spark, output)
 
     def handle(messages: DataFrame, load: Load) -> None:
         quarantine.take(messages, load, "telemetry")
         accepted = messages.where("error IS NULL")
-        rates.append(with_fuel_rate(accepted, even_cuts(accepted, "seq"), readings.read()), load)
-        readings.advance(accepted, load)
-
-    messages = parse_messages(counting_input(telemetry))
-    return start(messages.select("seq", "error", "payload", "device_id", "fuel", "odometer"), handle, checkpoint, interval)
-
-
-class _InForce(NamedTuple):
-    """The lookups for one batch: how to add vehicles, which layouts occur, and which of them a row takes."""
-
-    with_vehicle: Callable[[DataFrame], DataFrame]
-    layouts: Sequence[Layout]
-    layout_no: Column
-
-
-class _FixedLookups:
-    """The vehicles and the subscription as they were when the job started."""
-
-    def __init__(self, spark: SparkSession, tables: Tables, app: str):
-        read = partial(read_table, spark, tables)
-        layout = load_layout(read("field_dictionary"), read("user_settings"), app)
-        self._in_force = _InForce(VehicleLookup(read("vehicles")), [layout], F.lit(0))
-
-    def for_batch(self, parsed: DataFrame) -> _InForce:
-        return self._in_force
-
-
-class _RefreshedLookups:
-    """Lookups that are read again whenever the feed's clock, `received_at`, passes a refresh.
-
-    A message sees only the rows added up to its own refresh. That makes the output the same whether the
-    job keeps up or works off a backlog in which one batch spans many refreshes.
-    """
+        rates.append(with_fuel_rate(accepted, even_cuts(accepted, "seq"), readings.current(accepted)), load)
+        readings.put(last_readings(accepted), load)
 
-    def __init__(self, spark: SparkSession, tables: Tables, app: str, refresh_seconds: int):
-        self._read = partial(read_table, spark, tables)
-        self._app = app
-        self._seconds = refresh_seconds
-        self._refresh = F.unix_micros(period_start("received_at", refresh_seconds))
-        self._loaded_for: int | None = None
-
-    def _reload(self, refresh: int) -> None:
-        self._register = lineage.checkpoint(self._read("vehicles"))
-        self._latest_vehicles: VehicleLookup | None = None
-        settings = self._read("user_settings").where(F.col("tus_appid") == self._app)
-        changes = settings.select(F.unix_micros(period_ceiling("added_at", self._seconds))).dropna().distinct()
-        self._moments = [_BEFORE_ALL_TIME, *sorted(row[0] for row in changes.collect())]
-        self._layouts = load_past_layouts(self._read("field_dictionary"), settings, self._app, self._moments)
-        self._loaded_for = refresh
-
-    def _with_latest_vehicles(self, heads: DataFrame) -> DataFrame:
-        if self._latest_vehicles is None:
-            seen = self._register.where(f"added_at IS NULL OR unix_micros(added_at) <= {self._loaded_for}")
-            self._latest_vehicles = VehicleLookup(seen)
-        return self._latest_vehicles(heads)
-
-    def _with_past_vehicles(self, heads: DataFrame) -> DataFrame:
-        return with_vehicle_as_loaded(heads, self._register, self._seconds)
-
-    def for_batch(self, parsed: DataFrame) -> _InForce:
-        first, last = (refresh or 0 for refresh in parsed.agg(F.min(self._refresh), F.max(self._refresh)).first())
-        if self._loaded_for is None or last > self._loaded_for:
-            self._reload(last)
-        used = slice(bisect_right(self._moments, first) - 1, bisect_right(self._moments, last))
-        return _InForce(
-            self._with_latest_vehicles if first == self._loaded_for else self._with_past_vehicles,
-            self._layouts[used],
-            cuts_below(self._refresh + 1, self._moments[used][1:]),
-        )
+    columns = ["seq", "error", "payload", "device_id", "fuel", "odometer"]
+    return start(parse_messages(counting_input(telemetry)).select(*columns), handle, checkpoint, interval)
 
 
 def start_position_feed(
@@ -157,12 +80,12 @@ def start_position_feed(
     interval, and the records change their fields without a restart. Published records are never revised.
     """
     spark = telemetry.sparkSession
-    readings, quarantine = _LastReadings(spark, output), Quarantine(spark, output, on_error)
+    readings, quarantine = _readings_table(spark, output), Quarantine(spark, output, on_error)
     points, records = point_log(spark, output), BatchLog(spark, f"{output}/records", "value string", "text")
     if refresh_seconds:
-        lookups = _RefreshedLookups(spark, tables, app, refresh_seconds)
+        lookups = RefreshedLookups(spark, tables, app, refresh_seconds)
     else:
-        lookups = _FixedLookups(spark, tables, app)
+        lookups = FixedLookups(spark, tables, app)
 
     def handle(parsed: DataFrame, load: Load) -> None:
         if readings.holds(load):
@@ -171,11 +94,11 @@ def start_position_feed(
         judged = judge_points(parsed.withColumn("layout_no", layout_no), layouts)
         quarantine.take(judged, load, "telemetry", "point_no")
         heads = message_heads(parsed)
-        tagged = tagged_points(judged, with_fuel_rate(with_vehicle(heads), even_cuts(heads, "seq"), readings.read()))
-        published = points.append(with_record(tagged, layouts), load)
+        rated = with_fuel_rate(with_vehicle(heads), even_cuts(heads, "seq"), readings.current(heads))
+        published = points.append(with_record(tagged_points(judged, rated), layouts), load)
         records.append(published, load)
         if forward:
             forward(published)
-        readings.advance(heads, load)
+        readings.put(last_readings(heads), load)
 
     return start(parse_points(counting_input(telemetry), tz), handle, checkpoint, interval)

@@ -1,6 +1,6 @@
 """Live tables of where the trucks are and of their trips."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,10 +8,9 @@ from roadtally.analytics.tracks import TRIP_GAP, clean_track, newest_points
 from roadtally.functions.clock import DAY, LOCAL_ZONE, add_seconds, period_no
 from roadtally.ingest.telemetry import accepted_messages, explode_points
 from roadtally.operators.lineage import cached
-from roadtally.operators.picking import last_per_key
 from roadtally.operators.runs import sessions
 from roadtally.sinks import Load
-from roadtally.sinks.stored_table import StoredTable
+from roadtally.sinks.stored_table import LatestTable, StoredTable
 from roadtally.streaming.runner import start
 
 
@@ -20,19 +19,22 @@ def _points(telemetry: DataFrame, tz: str) -> DataFrame:
     return explode_points(messages, tz, ["lon", "lat", "v"]).drop("gpstime")
 
 
+def position_table(spark: SparkSession, output: str) -> LatestTable:
+    """The table that `start_latest_positions` keeps; its `current()` has one row per vehicle."""
+    schema = "vclid string, ts timestamp, seq bigint, point_no int, lon double, lat double, v double, engine string"
+    return LatestTable(spark, f"{output}/positions", schema, "vclid")
+
+
 def start_latest_positions(
     telemetry: DataFrame, output: str, checkpoint: str, *, tz: str = LOCAL_ZONE, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each vehicle's newest point in the table `<output>/positions`. A late point never pushes it back."""
-    schema = "vclid string, ts timestamp, seq bigint, point_no int, lon double, lat double, v double, engine string"
-    table = StoredTable(telemetry.sparkSession, f"{output}/positions", schema)
-
-    def newer(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        both = stored.withColumn("wins_ties", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
-        return last_per_key(both, ["vclid"], ["ts", "wins_ties"])
+    table = position_table(telemetry.sparkSession, output)
 
     def handle(points: DataFrame, load: Load) -> None:
-        table.replace(table.parts, newer(table.read(), newest_points(points)), load)
+        stored = table.current(points).selectExpr("vclid", "ts AS stored_ts")
+        arrived = newest_points(points).join(stored, "vclid", "left")
+        table.put(arrived.where("stored_ts IS NULL OR ts > stored_ts"), load)
 
     return start(_points(telemetry, tz), handle, checkpoint, interval)
 

@@ -21,12 +21,17 @@ VERSIONS = ["2.004.004", "2.004.004", "2.601.000", "2.602.002", " 2.601.000", No
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     rng = random.Random(seed)
-    events = [(_sender(rng), rng.choice(["HB", "FC"]), rng.randrange(-8, 44) * 6 * HOUR + rng.choice([0, 0, 0.001])) for _ in range(420)]
+    events = [
+        (_sender(rng), rng.choice(["HB", "FC"]), rng.randrange(-8, 44) * 6 * HOUR + rng.choice([0, 0, 0.001]))
+        for _ in range(420)
+    ]
     telemetry = _arrivals(rng, _messages(rng))
     keys = [field.key for field in CATALOGUE] + ["sdsd", "GPSsd", "gpsjd", None]
     return write_tables(
         folder,
-        telemetry=[row | {"device_key": rng.choice([None, "", f"key{row['seq'] % 211}", _sender(rng)])} for row in telemetry],
+        telemetry=[
+            row | {"device_key": rng.choice([None, "", f"key{row['seq'] % 211}", _sender(rng)])} for row in telemetry
+        ],
         heartbeat_bundles=_arrivals(rng, _bundles(rng, events)),
         fault_bundles=_arrivals(rng, _bundles(rng, events)),
         packets=_arrivals(rng, _packets(rng, events)),
@@ -83,7 +88,8 @@ def _drive(rng: random.Random, start: int, place: tuple[float, float]) -> list[t
         speed = rng.choice([0.0, 0.95, 1.0, 10.0, 80.0, 85.25, 85.25]) if rng.random() < 0.2 else speed
         gap = rng.choice([1, 30, 30, 30, 60, 60, 60] * 6 + [600, 601])
         degrees = speed * gap / HOUR / 160
-        seconds, lon, lat = seconds + gap, (lon + east * degrees + 180) % 360 - 180, lat + north * degrees * rng.random()
+        seconds += gap
+        lon, lat = (lon + east * degrees + 180) % 360 - 180, lat + north * degrees * rng.random()
     return way if rng.random() < 0.5 else [(start + way[-1][0] - seconds, *rest) for seconds, *rest in reversed(way)]
 
 
@@ -100,7 +106,12 @@ def _messages(rng: random.Random) -> list[tuple[float, str | None]]:
                 fuel, odometer = fuel + mostly(rng.randrange(9) / 20, 9, -1), odometer + rng.choice([0, 0.5, 0.8, 1.25])
                 engine = rng.choice([0, 1, "1", None]) if rng.random() < 0.2 else engine
                 fixes = [
-                    fix(at(seconds), mostly(lon, 181, "NaN", lon / 2, " +1.5e1 "), mostly(str(lat), None, "1d"), mostly(speed, ""))
+                    fix(
+                        at(seconds),
+                        mostly(lon, 181, "NaN", lon / 2, " +1.5e1 "),
+                        mostly(str(lat), None, "1d"),
+                        mostly(speed, ""),
+                    )
                     | mostly({}, {"PstnTime": "2024-02-30 08:00:00"}, {"PstnTime": None}, {"Lo": 0, "La": "-0.0"})
                     for seconds, lon, lat, speed in way[first : first + rng.choice([2, 2, 3])]
                 ]
@@ -108,7 +119,13 @@ def _messages(rng: random.Random) -> list[tuple[float, str | None]]:
                     mostly(f"DEV_{vehicle}", f"ALT_{vehicle}", "DEV", None),
                     fixes,
                     mostly([rng.randrange(2_000) / 20 for _ in fixes], [1.0] * 4, [None] * len(fixes)),
-                    mostly({}, {"x": "ok"}, {"X": [{"Value": 1e30}]}, {POSITION_CHANNEL: []}, {METER_CHANNELS["fuel"]: [{"Value": [1]}]}),
+                    mostly(
+                        {},
+                        {"x": "ok"},
+                        {"X": [{"Value": 1e30}]},
+                        {POSITION_CHANNEL: []},
+                        {METER_CHANNELS["fuel"]: [{"Value": [1]}]},
+                    ),
                     fuel=mostly(f"{fuel:.2f}", "N/A", "1e3", 1e7, 10**7, None),
                     odometer=mostly(odometer, 1, "5\n", 0.0001),
                     engine=engine,
@@ -122,23 +139,30 @@ def _bundles(rng: random.Random, events: list) -> list[tuple[float, str | None]]
     payloads = []
     for vehicle, kind, seconds in rng.sample(events, len(events) // 2):
         moment = at(seconds).astimezone(timezone(timedelta(minutes=rng.choice([0, 480, -210]))))
-        line = notification(rng.choice([vehicle] * 20 + [None, 7]), rng.choice([kind] * 20 + ["hb", None]), moment, rng.choice(VERSIONS))
-        odd = ["", " \t", line, f" {line}", line[:30], "[]", notification(moment="2024-01-20T09:15:02Z"), notification(Remark="a b\x85")]
+        line = notification(
+            rng.choice([vehicle] * 20 + [None, 7]), rng.choice([kind] * 20 + ["hb", None]), moment, rng.choice(VERSIONS)
+        )
+        odd = ["", " \t", line, f" {line}", line[:30], "[]"]
+        odd += [notification(moment="2024-01-20T09:15:02Z"), notification(Remark="a\u2028b\x85")]
         text = bundle(*rng.sample([line, *rng.sample(odd, 2)], 3), ending=rng.choice(["\n", "\r", "\r\n"]))
         url_safe = base64.urlsafe_b64encode(zlib.compress(b"\xff\n" + line.encode()) + b"tail").decode().rstrip("=")
-        payloads.append((seconds, rng.choice([text] * 20 + [f"{text[:9]}\r\n {text[9:]}", url_safe, text[:-8], "%%%", "", None, bundle()])))
+        odd_bundles = [f"{text[:9]}\r\n {text[9:]}", url_safe, text[:-8], "%%%", "", None, bundle()]
+        payloads.append((seconds, rng.choice([text] * 20 + odd_bundles)))
     return payloads
 
 
 def _packets(rng: random.Random, events: list) -> list[tuple[float, bytes | None]]:
-    entries = [{"code": 9}, {"code": 10}, {"code": "10"}, {"code": -3}, {"code": 111}, {"code": 2**31}, {"code": 1.5}, None, 5, {}]
+    entries = [{"code": code} for code in (9, 10, "10", -3, 111, 2**31, 1.5)] + [None, 5, {}]
     payloads = []
     for vehicle, kind, seconds in events:
-        code = rng.choice(["10001" if kind == "HB" else "18"] * 25 + ["018", "+18", "18.0", " 18", "10000", str(2**31), None])
+        code = rng.choice(
+            ["10001" if kind == "HB" else "18"] * 25 + ["018", "+18", "18.0", " 18", "10000", str(2**31), None]
+        )
         faults = rng.choice([rng.choices(entries, k=rng.randrange(7))] * 15 + ["{}", "[1,", None])
         moment = rng.choice([at(seconds)] * 40 + ["1705708800", "-1", "9" * 17, "soon", None])
         payload = packet(rng.choice([vehicle] * 15 + [None]), code, moment, faults)
-        payloads.append((seconds, rng.choice([payload] * 40 + [payload[:40], payload.replace(b"base", b"\xff"), b'{"base_info":[]}', b"", None])))
+        broken = [payload[:40], payload.replace(b"base", b"\xff"), b'{"base_info":[]}', b"", None]
+        payloads.append((seconds, rng.choice([payload] * 40 + broken)))
     return payloads
 
 

@@ -83,7 +83,9 @@ def real_day(text: str) -> date | None:
 def bundle_text(value: str | None) -> str | None:
     try:
         letters = "".join((value or "").split()).rstrip("=")
-        stream = base64.b64decode(letters.replace("-", "+").replace("_", "/") + "=" * (-len(letters) % 4), validate=True)
+        stream = base64.b64decode(
+            letters.replace("-", "+").replace("_", "/") + "=" * (-len(letters) % 4), validate=True
+        )
         return zlib.decompress(stream).decode(errors="replace")
     except (ValueError, zlib.error):
         return None
@@ -172,7 +174,10 @@ def merge_notification_counters(truth):
     before = {row["flag"]: row["amount"] for row in truth["notification_counters"]}
     for row in truth["notification_counts_stream"]:
         added = row["amount"] - before.get(row["flag"], 0)
-        yield row | {"added": added, "action": "inserted" if row["flag"] not in before else "updated" if added else "kept"}
+        yield row | {
+            "added": added,
+            "action": "inserted" if row["flag"] not in before else "updated" if added else "kept",
+        }
 
 
 @answer
@@ -247,7 +252,9 @@ def _fields(truth, app: str, moment: datetime) -> list[tuple]:
         if owner == app
     } | {"imei": None, "plate": None}
     chosen = ((no, names.get(field.key.replace("czjsd", "sdsd")), field) for no, field in enumerate(CATALOGUE))
-    return [(no, field.default_name if name is None else name, field) for no, name, field in chosen if field.key in names]
+    return [
+        (no, field.default_name if name is None else name, field) for no, name, field in chosen if field.key in names
+    ]
 
 
 def _apps(truth) -> set[str]:
@@ -269,8 +276,11 @@ def _records(truth, app: str, refreshed: bool = False) -> Iterator[dict]:
     register = grouped(truth["vehicles"], "vcl_id")
     for point in truth["track_points"]:
         arrival = arrivals[point["seq"]]
-        moment = arrival.replace(minute=arrival.minute // 30 * 30, second=0, microsecond=0) if refreshed else END_OF_TIME
-        entries = _in_force(register[point["vclid"]], moment) or [{"added_at": None, "vcl_no": "", "tmnlil_tmnl_id": ""}]
+        refresh = arrival.replace(minute=arrival.minute // 30 * 30, second=0, microsecond=0)
+        moment = refresh if refreshed else END_OF_TIME
+        entries = _in_force(register[point["vclid"]], moment) or [
+            {"added_at": None, "vcl_no": "", "tmnlil_tmnl_id": ""}
+        ]
         entry = greatest(entries, "added_at vcl_no tmnlil_tmnl_id")
         values = point | {
             "imei": entry["tmnlil_tmnl_id"],
@@ -354,7 +364,9 @@ def fuel_by_standard(truth):
     for gj, rows in grouped((row for row in vehicles if row["km"] > 0), "gj").items():
         km, litres = _total(rows, "km"), _total(rows, "litres")
         median = statistics.median(100 * row["litres"] / row["km"] for row in rows)
-        yield dict(gj=gj, vehicles=len(rows), km=km, litres=litres, per_100km=100 * litres / km, median_per_100km=median)
+        yield dict(
+            gj=gj, vehicles=len(rows), km=km, litres=litres, per_100km=100 * litres / km, median_per_100km=median
+        )
 
 
 @answer
@@ -470,14 +482,18 @@ def fault_spikes(truth):
 
 @answer
 def fault_code_sets(truth):
-    reports = [sorted(row["fault_code"] for row in rows) for rows in grouped(truth["fault_events"], "vclid", "sent_at").values()]
+    reports = [
+        sorted(row["fault_code"] for row in rows)
+        for rows in grouped(truth["fault_events"], "vclid", "sent_at").values()
+    ]
     singles = Counter(itertools.chain(*reports))
 
     def is_frequent(count):
         return count >= 5 and count * 200 >= len(reports)
 
     def grow(codes, holders):
-        for code, count in Counter(code for report in holders for code in report if not codes or code > codes[-1]).items():
+        extensions = Counter(code for report in holders for code in report if not codes or code > codes[-1])
+        for code, count in extensions.items():
             if is_frequent(count):
                 yield [*codes, code], count
                 yield from grow([*codes, code], [report for report in holders if code in report])
@@ -575,7 +591,9 @@ def exact_page_rank(edges: list[tuple]) -> dict:
     for source, target, weight in edges:
         flow[nodes.index(target), nodes.index(source)] += weight
     flow[:, flow.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * flow / flow.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    scores = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * flow / flow.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes))
+    )
     return dict(zip(nodes, scores.tolist()))
 
 
@@ -584,7 +602,9 @@ def zone_rank(truth):
     flows = truth["trip_flows"]
     arriving, leaving = grouped(flows, "destination"), grouped(flows, "origin")
     for zone, score in exact_page_rank([itemgetter("origin", "destination", "trips")(row) for row in flows]).items():
-        yield dict(zone=zone, score=score, trips_in=_total(arriving[zone], "trips"), trips_out=_total(leaving[zone], "trips"))
+        yield dict(
+            zone=zone, score=score, trips_in=_total(arriving[zone], "trips"), trips_out=_total(leaving[zone], "trips")
+        )
 
 
 @answer

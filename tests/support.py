@@ -22,7 +22,12 @@ from roadtally.sources.tables import SCHEMAS
 SHANGHAI = ZoneInfo("Asia/Shanghai")
 START = datetime(2024, 1, 20, tzinfo=UTC)
 
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def at(seconds: float) -> datetime:
@@ -50,7 +55,12 @@ def message(device="DEV_7", fixes=None, altitudes=None, channels=None, **reading
 
 def notification(vehicle="7", kind="HB", moment: datetime | str | None = START, version="2.601.000", **more) -> str:
     time = moment.isoformat(timespec="milliseconds") if isinstance(moment, datetime) else moment
-    fields = {"Equipment_ID": vehicle, "Message_Type": kind, "Occurrence_Date_Time": time, "Notification_Version": version}
+    fields = {
+        "Equipment_ID": vehicle,
+        "Message_Type": kind,
+        "Occurrence_Date_Time": time,
+        "Notification_Version": version,
+    }
     return json.dumps(fields | more, ensure_ascii=False)
 
 
@@ -61,7 +71,8 @@ def bundle(*lines: str, ending: str = "\n") -> str:
 def packet(vehicle="7", code="10001", moment: datetime | str | None = START, faults: list | str | None = None) -> bytes:
     time = str(round(moment.timestamp() * 1000)) if isinstance(moment, datetime) else moment
     status = {} if faults is None else {FAULT_CHANNEL: [faults if isinstance(faults, str) else json.dumps(faults)]}
-    return json.dumps({"device_id": vehicle, "base_info": {CODE_KEY: code, TIME_KEY: time}, "work_status": status}).encode()
+    header = {CODE_KEY: code, TIME_KEY: time}
+    return json.dumps({"device_id": vehicle, "base_info": header, "work_status": status}).encode()
 
 
 def write_table(path: Path, name: str, rows: Iterable[dict]) -> None:
@@ -91,7 +102,10 @@ def plan_of(result: DataFrame) -> str:
 def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with every time in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    fields = (field.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(field.type) else field for field in table.schema)
+    fields = (
+        field.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(field.type) else field
+        for field in table.schema
+    )
     return table.cast(pa.schema(fields)).to_pylist()
 
 

@@ -2,7 +2,6 @@
 
 import hashlib
 import itertools
-import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,7 +47,13 @@ def test_fuel_rate_by_hand(spark, tmp_path):
 
 
 def test_a_position_record_by_hand(spark, tmp_path):
-    point = {"PstnTime": "2020-05-12 04:49:25", "Lo": "116.3971284", "La": 39.9165276, "Direction": 90.25, "Speed": 0.35}
+    point = {
+        "PstnTime": "2020-05-12 04:49:25",
+        "Lo": "116.3971284",
+        "La": 39.9165276,
+        "Direction": 90.25,
+        "Speed": 0.35,
+    }
     keys = ["sjc", "GPSjd", "GPSwd", "hb", "GPSfx", "GPSsd", "GPScjsj", "czjsd", "mkzt", "fdjzt", "yszt", "bglyh"]
     second = message(fixes=[point, point | {"La": "--"}], altitudes=["43.76", 1], fuel="103.0", odometer=1010, engine=1)
     tables = write_tables(
@@ -108,7 +113,8 @@ def test_the_packet_decoder_can_be_replaced(spark, tmp_path):
         return F.struct(pairs["id"].alias("device_id"), pairs.alias("base_info"), nothing.alias("work_status"))
 
     tables = write_tables(tmp_path, packets=feed(b"id:7,kmxTimeStamp3:10001,MsgTime@long:1589230165000"))
-    assert tuples_of(counters.packet_counts(spark, tables, decoder=decode_pairs), "flag", "amount") == [("72020-05-12HB", 1)]
+    counted = counters.packet_counts(spark, tables, decoder=decode_pairs)
+    assert tuples_of(counted, "flag", "amount") == [("72020-05-12HB", 1)]
 
 
 def test_any_number_of_feeds_is_counted_in_any_zone(spark, tmp_path):
@@ -121,7 +127,13 @@ def test_any_number_of_feeds_is_counted_in_any_zone(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [ingest.telemetry_ingest, positions.position_feed, counters.notification_counts, counters.packet_counts, times.shift_times],
+    [
+        ingest.telemetry_ingest,
+        positions.position_feed,
+        counters.notification_counts,
+        counters.packet_counts,
+        times.shift_times,
+    ],
 )
 def test_a_job_asked_to_fail_leaves_no_current_output(spark, awkward, tmp_path, job):
     with pytest.raises(RejectedInput):
@@ -140,7 +152,9 @@ def test_running_a_load_twice_changes_nothing(spark, awkward, tmp_path, job):
 
 def test_a_new_load_is_added_on_top_of_the_last(spark, tmp_path):
     for first_seq in (1, 2):
-        tables = write_tables(tmp_path / f"day{first_seq}", fault_bundles=feed(bundle(notification()), first_seq=first_seq))
+        tables = write_tables(
+            tmp_path / f"day{first_seq}", fault_bundles=feed(bundle(notification()), first_seq=first_seq)
+        )
         merged = counters.merge_notification_counters(spark, tables, output=str(tmp_path / "out"))
     assert tuples_of(merged, "amount", "added", "action") == [(2, 1, "updated")]
 
@@ -174,11 +188,28 @@ def test_packed_bundles_unpack_to_the_ordered_lines(spark, truth):
             content = "\n".join(lines).encode()
             figures = {"line_count": len(lines), "content_bytes": len(content), "value": content.decode()}
             digest = hashlib.sha256(content).hexdigest()
-            expected.append({"vclid": vehicle, "datetime": day, "bundle_no": number, "content_sha256": digest} | figures)
+            expected.append(
+                {"vclid": vehicle, "datetime": day, "bundle_no": number, "content_sha256": digest} | figures
+            )
     packed = rows_of(counters.pack_bundles(spark, truth.tables))
     assert_same_rows([row | {"value": bundle_text(row["value"])} for row in packed], expected)
 
 
+def test_reports_can_start_from_the_ingested_tables(spark, awkward, tmp_path):
+    jobs = {
+        "messages": ingest.telemetry_ingest,
+        "points": ingest.track_points,
+        "notifications": ingest.notification_ingest,
+        "packets": ingest.packet_ingest,
+    }
+    tables = {}
+    for name, job in jobs.items():
+        job(spark, awkward.tables, output=str(tmp_path / name))
+        tables[f"typed_{name}"] = current_run(spark, str(tmp_path / name)) / name
+    for name in ("fuel_rate", "fuel_by_standard", "fault_locations", "missing_events", "count_reconciliation"):
+        assert_same_rows(JOBS[name](spark, tables), awkward[name])
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_are_no_obstacle(spark, tmp_path, name):
     rows = rows_of(JOBS[name](spark, write_tables(tmp_path)))

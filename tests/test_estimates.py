@@ -27,7 +27,9 @@ def test_active_vehicles(spark, truth):
 
 
 def test_vehicle_sketches_stay_small_for_a_large_fleet(spark):
-    reports = spark.range(600_000).selectExpr("string(id DIV 2) AS vclid", "concat('2024-01-0', 1 + id % 3) AS datetime")
+    reports = spark.range(600_000).selectExpr(
+        "string(id DIV 2) AS vclid", "concat('2024-01-0', 1 + id % 3) AS datetime"
+    )
     sketches = daily_vehicle_sketches(reports)
     assert all(len(row["sketch"]) < 20_000 for row in rows_of(sketches))
     [last] = rows_of(active_vehicles(sketches).where("datetime = '2024-01-03'"))
@@ -50,7 +52,8 @@ def test_feed_overlap_beyond_the_size_of_the_sketch(spark):
         more = [f"'HB' AS {kind}", "'1970-01-01' AS datetime", "int(NULL) AS fault_count"]
         return spark.range(first, last).selectExpr("string(id) AS vclid", *fixed, *more)
 
-    [row] = rows_of(feed_overlap(events(0, 300_000, "occurred_at", "type"), events(100_000, 500_000, "sent_at", "status")))
+    notifications, packets = events(0, 300_000, "occurred_at", "type"), events(100_000, 500_000, "sent_at", "status")
+    [row] = rows_of(feed_overlap(notifications, packets))
     assert list(row.values())[1:] == [about(count) for count in (300_000, 400_000, 500_000, 200_000)]
 
 
@@ -68,9 +71,13 @@ def test_fuel_rate_quantiles(spark, truth):
 
 
 def test_heavy_senders(spark, truth):
-    keyed = [(day_of(row["received_at"]), row["device_key"]) for row in truth["telemetry"] if row["device_key"] is not None]
+    keyed = [
+        (day_of(row["received_at"]), row["device_key"]) for row in truth["telemetry"] if row["device_key"] is not None
+    ]
     totals = Counter(day for day, _ in keyed)
-    expected = {(day, key, count, totals[day]) for (day, key), count in Counter(keyed).items() if count * 50 >= totals[day]}
+    expected = {
+        (day, key, count, totals[day]) for (day, key), count in Counter(keyed).items() if count * 50 >= totals[day]
+    }
     assert {tuple(row.values()) for row in rows_of(quality.heavy_senders(spark, truth.tables))} == expected
 
 

@@ -99,7 +99,8 @@ def test_distances_hold_across_the_date_line_and_between_antipodes(spark):
 
 def test_json_must_be_one_whole_value_of_the_layout(spark):
     # Made-up corrupted texts.
-    broken = ['{"a":"x"} y', '{"a":"x"}}', '{"a":"x"},{}', '[{"a":"x"}]', "{'a':'x'}", '{"a":"x","b":1}', "null", "", None]
+    broken = ['{"a":"x"} y', '{"a":"x"}}', '{"a":"x"},{}', '[{"a":"x"}]', "{'a':'x'}", '{"a":"x","b":1}']
+    broken += ["null", "", None]
     parsed = payloads.parse_json("x", "struct<a: string, b: array<string>>")["a"]
     assert_maps(spark, parsed, "string", {' {"a":"x","c":[{}]} ': "x"} | dict.fromkeys(broken))
 

@@ -57,7 +57,9 @@ def test_adjacent_rows_equal_lag_and_lead(events):
 
 def test_nearby_rows_equal_lag_and_lead_within_the_limit(events):
     def near(offset):
-        return F.when(F.abs(F.col("seq") - F.lag("seq", offset).over(by_key())) <= 600, F.lag("x", offset).over(by_key()))
+        return F.when(
+            F.abs(F.col("seq") - F.lag("seq", offset).over(by_key())) <= 600, F.lag("x", offset).over(by_key())
+        )
 
     result = with_nearby(events, ["key"], "ts", 600, previous=["x"], following=["x"])
     assert_same_rows(result.drop(SLICE), rows_of(events.withColumns({"prev_x": near(1), "next_x": near(-1)})))
@@ -73,10 +75,11 @@ def test_as_of_join_finds_the_latest_state_at_or_before(spark, events):
     states = events.where("x = 2 AND key <> ''").selectExpr("key", "ts AS since", "seq AS state")
     states = states.union(spark.sql("SELECT 'single', NULL, -1"))
     by_key = grouped(rows_of(states), "key")
-    expected = (
-        row | {"state": max((state["state"] for state in by_key[row["key"]] if state["state"] <= row["seq"]), default=None)}
-        for row in rows_of(events)
-    )
+
+    def latest(row):
+        return max((state["state"] for state in by_key[row["key"]] if state["state"] <= row["seq"]), default=None)
+
+    expected = (row | {"state": latest(row)} for row in rows_of(events))
     assert_same_rows(as_of_join(events, states, ["key"], "ts", "since").drop("since"), expected)
 
 
@@ -152,7 +155,9 @@ def test_page_rank_reaches_the_fixed_point(spark, edges):
 def test_shortest_paths_prefer_fewer_hops_and_then_the_least_predecessor(spark):
     chain = [(a, b, 1) for a, b in itertools.pairwise("sbcdefg")]
     edges = chain + [("s", "g", 9), ("s", "a", 1), ("a", "c", 1), ("s", "d", 3), ("g", "s", 1), ("z", "s", 1)]
-    found = shortest_paths(spark.createDataFrame(edges, ["source", "target", "weight"]), spark.sql("SELECT 's' AS node"))
+    found = shortest_paths(
+        spark.createDataFrame(edges, ["source", "target", "weight"]), spark.sql("SELECT 's' AS node")
+    )
     assert tuples_of(found) == [
         ("a", 1, 1, "s"),
         ("b", 1, 1, "s"),

@@ -72,7 +72,9 @@ def test_planted_detours_and_stops_are_flagged_and_nothing_else(spark):
         drive("unknown_route", NORTH, EAST),
     ]
     found = route_anomalies(spark.createDataFrame(itertools.chain(*tracks), TRACK))
-    assert tuples_of(found, "vclid", "verdict") == sorted((track[0][0], track[0][0].rstrip("0123456789")) for track in tracks)
+    assert tuples_of(found, "vclid", "verdict") == sorted(
+        (track[0][0], track[0][0].rstrip("0123456789")) for track in tracks
+    )
 
 
 def test_every_trip_between_zones_gets_a_verdict(spark, truth):
@@ -85,6 +87,9 @@ def test_a_convoy_is_counted_in_full_through_a_passing_crowd(spark, monkeypatch)
     monkeypatch.setattr(convoys, "TRUCKS_PER_BLOCK", 2)
     crowd = [(f"crowd{truck}", at(60 * minute), 180.0, 0.0, 30.0) for truck in range(3_000) for minute in range(9)]
     platoon = {"a": 179.9995, "b": -179.9995, "c": -179.9980}
-    samples = crowd + [(truck, at(60 * minute), lon, 0.0, 30.0) for truck, lon in platoon.items() for minute in range(12)]
+    samples = crowd + [
+        (truck, at(60 * minute), lon, 0.0, 30.0) for truck, lon in platoon.items() for minute in range(12)
+    ]
     found = convoys.convoys(spark.createDataFrame(samples, TRACK).withColumnRenamed("ts", "minute_ts"))
-    assert tuples_of(found, "vclid_a", "vclid_b", "minutes", "first_ts") == [("a", "b", 12, at(0)), ("b", "c", 12, at(0))]
+    pairs = tuples_of(found, "vclid_a", "vclid_b", "minutes", "first_ts")
+    assert pairs == [("a", "b", 12, at(0)), ("b", "c", 12, at(0))]

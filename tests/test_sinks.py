@@ -12,7 +12,7 @@ from roadtally.sinks import Load, stored_table
 from roadtally.sinks.batch_log import BatchLog
 from roadtally.sinks.jdbc import JdbcCounters
 from roadtally.sinks.runs import current_run, new_run
-from roadtally.sinks.stored_table import StoredTable
+from roadtally.sinks.stored_table import LatestTable, StoredTable
 from roadtally.sources.jdbc import JdbcTable
 from roadtally.sources.streams import from_kafka_records
 from roadtally.sources.tables import COUNTER_SCHEMA, read_table
@@ -63,6 +63,16 @@ def test_a_table_compacts_and_drops_only_its_own_old_files(spark, tmp_path, monk
     assert len(list(tmp_path.glob("data/*"))) == 2
 
 
+def test_the_latest_row_per_key_wins_before_and_after_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PART", 2)
+    table = LatestTable(spark, str(tmp_path), "id bigint, note string", "id")
+    table.put(notes(spark, 1, 3, "z"), Load("a", 0))
+    table.put(notes(spark, 2, 3, "y"), Load("a", 1))
+    assert tuples_of(table.current(spark.range(3))) == [(1, "z"), (2, "y")]
+    table.put(notes(spark, 3, 3, "x"), Load("a", 2))
+    assert tuples_of(table.current()) == tuples_of(table.read(), "id", "note") == [(1, "z"), (2, "y"), (3, "x")]
+
+
 def test_a_batch_log_never_revises_a_batch_nor_shows_a_failed_one(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id bigint, note string")
     log.append(notes(spark, 1, 1, "first"), Load("stream", 0))
@@ -96,7 +106,9 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
 
 def test_kafka_records_become_feed_rows_in_offset_order(spark):
     schema = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
-    records = spark.createDataFrame([("t", 0, 2**40 + 1, START, b"k", b"late"), ("t", 9, 2**40, START, None, b"early")], schema)
+    records = spark.createDataFrame(
+        [("t", 0, 2**40 + 1, START, b"k", b"late"), ("t", 9, 2**40, START, None, b"early")], schema
+    )
     rows = tuples_of(from_kafka_records(records, "telemetry"))
     assert [row[1:] for row in rows] == [(START, None, "early"), (START, "k", "late")]
     assert tuples_of(from_kafka_records(records, "statements"), "statement") == [("early",), ("late",)]
@@ -147,4 +159,5 @@ def test_database_counters_take_each_load_once_and_whole(spark, database):
         counters.add(counts(twin=10, new=500), Load("stream", 0))
     for _ in range(2):
         counters.add(counts(twin=10, new=5), Load("stream", 0))
-    assert tuples_of(counters.read(), "flag", "vclid", "amount") == [("new", "o'k", 5), ("twin", "a", 11), ("twin", "a", 12)]
+    stored = tuples_of(counters.read(), "flag", "vclid", "amount")
+    assert stored == [("new", "o'k", 5), ("twin", "a", 11), ("twin", "a", 12)]

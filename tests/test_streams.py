@@ -162,7 +162,8 @@ def test_the_statement_consumer_follows_the_statement_feed(spark, tmp_path):
         landing.send(bundle(notification("o'k\n\\")))
         landing.catch_up(counters.start_statements, {"fault": landing.stream})
         statements = folder_feed(spark, "statements", f"{landing.output}/statements")
-        counters.start_statement_consumer(statements, table, str(tmp_path / "b"), str(tmp_path / "c")).awaitTermination()
+        places = str(tmp_path / "consumer"), str(tmp_path / "consumer-checkpoint")
+        counters.start_statement_consumer(statements, table, *places).awaitTermination()
     assert tuples_of(StoredTable(spark, table).read(), "vclid", "amount", "gj") == [("o'k\n\\", 2, "G6")]
 
 
