@@ -20,6 +20,7 @@ from roadtally.functions.clock import (
 )
 from roadtally.ingest.notifications import UNKNOWN_SENDER
 from roadtally.operators.components import with_component
+from roadtally.operators.lineage import checkpoint
 from roadtally.operators.lookup import Lookup
 from roadtally.operators.ordered import with_adjacent
 from roadtally.operators.picking import last_per_key
@@ -169,6 +170,13 @@ def active_vehicles(sketches: DataFrame) -> DataFrame:
     )
 
 
+def register_conflicts(current_vehicles: DataFrame) -> DataFrame:
+    """The vehicles whose current plate or terminal is also another's, so that subscribers cannot tell them apart."""
+    marks = checkpoint(current_vehicles.unpivot("vclid", ["plate", "imei"], "field", "value").where("value <> ''"))
+    shared = marks.groupBy("field", "value").agg(F.count("*").alias("vehicles")).where("vehicles > 1")
+    return Lookup(shared, ["field", "value"]).attach(marks)
+
+
 def identity_groups(register: DataFrame) -> DataFrame:
     """Group the ids that ever shared a plate or a terminal, directly or through other ids."""
     entries = register.where("vcl_id IS NOT NULL").withColumnRenamed("vcl_id", "vclid")

@@ -1,10 +1,13 @@
 """Fuel economy, from meter readings put in GPS time order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.analytics.tracks import MAX_PLAUSIBLE_KMH, TRIP_GAP
 from roadtally.functions.clock import HOUR, LOCAL_ZONE, local_day, seconds_between
+from roadtally.functions.geo import distance_km
 from roadtally.operators.lineage import checkpoint
 from roadtally.operators.lookup import Lookup
 from roadtally.operators.medians import medians
@@ -19,6 +22,20 @@ LEG_DETAILS = ("device_id", "fuel", "odometer", "alt")
 
 QUANTILE_ACCURACY = 2_000
 
+_MAX_LEG_KM = f"seconds / {HOUR / MAX_PLAUSIBLE_KMH}D"
+
+
+def _legs(track: DataFrame, details: Sequence[str]) -> DataFrame:
+    readings = ["ts", "odometer", "fuel", *details]
+    metered = track.where(f"least(fuel, odometer) > 0 AND greatest(fuel, odometer) < {METER_LIMIT}")
+    messages = last_per_key(metered.select("seq", "vclid", "device_id", *readings), ["seq"], ["ts"])
+    return (
+        with_nearby(messages, ["device_id"], "ts", TRIP_GAP, previous=readings)
+        .withColumn("seconds", seconds_between("prev_ts", "ts"))
+        .selectExpr("*", "odometer - prev_odometer AS km", "fuel - prev_fuel AS litres")
+        .where(f"km >= 0 AND km <= {_MAX_LEG_KM} AND litres >= 0")
+    )
+
 
 def fuel_legs(track: DataFrame) -> DataFrame:
     """Time, distance, fuel and climb between each device's consecutive messages.
@@ -26,22 +43,8 @@ def fuel_legs(track: DataFrame) -> DataFrame:
     A message stands at the time of its last clean point, which undoes late arrival and drops repeats. Legs
     that span a pause, run backwards or are impossibly fast are left out.
     """
-    metered = track.where(f"least(fuel, odometer) > 0 AND greatest(fuel, odometer) < {METER_LIMIT}")
-    messages = last_per_key(metered.select("seq", "vclid", "ts", *LEG_DETAILS), ["seq"], ["ts"])
-    return (
-        with_nearby(messages, ["device_id"], "ts", TRIP_GAP, previous=["ts", "odometer", "fuel", "alt"])
-        .withColumn("seconds", seconds_between("prev_ts", "ts"))
-        .selectExpr(
-            "device_id",
-            "ts",
-            "vclid",
-            "seconds",
-            "odometer - prev_odometer AS km",
-            "fuel - prev_fuel AS litres",
-            "alt - prev_alt AS climb",
-        )
-        .where(f"km >= 0 AND km <= seconds / {HOUR / MAX_PLAUSIBLE_KMH}D AND litres >= 0")
-    )
+    legs = _legs(track, ["alt"])
+    return legs.selectExpr("device_id", "ts", "vclid", "seconds", "km", "litres", "alt - prev_alt AS climb")
 
 
 def daily_economy(legs: DataFrame, tz: str = LOCAL_ZONE) -> DataFrame:
@@ -83,6 +86,22 @@ def outliers(legs: DataFrame, min_km: float = 0.5, min_legs: int = 20, spreads:
     return norms.attach(rates).where(F.col("per_100km") > F.col("usual") + F.col("spread") * spreads)
 
 
+def odometer_audit(track: DataFrame, min_km: float = 10, tolerance: float = 0.1) -> DataFrame:
+    """Each device's odometer distance against the straight GPS distance over the same legs.
+
+    A device is `suspect` if the two differ by more than the tolerance over at least `min_km`. Its fuel
+    rates are then off by as much.
+    """
+    legs = _legs(track, ["lon", "lat"]).withColumn("gps_km", distance_km("prev_lon", "prev_lat", "lon", "lat"))
+    gap = F.abs(F.col("odometer_km") - F.col("gps_km"))
+    return (
+        legs.where(f"gps_km <= {_MAX_LEG_KM}")
+        .groupBy("device_id", "vclid")
+        .agg(F.expr("count(*) AS legs"), F.expr("sum(km) AS odometer_km"), F.expr("sum(gps_km) AS gps_km"))
+        .withColumn("suspect", (F.greatest("odometer_km", "gps_km") >= min_km) & (gap > F.col("gps_km") * tolerance))
+    )
+
+
 def rate_audit(rated_messages: DataFrame) -> DataFrame:
     """Per device, how many published rates were blank for which reason, how many negative and how many sound."""
     tests = {

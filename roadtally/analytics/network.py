@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.analytics.tracks import STANDING_BELOW_KMH
+from roadtally.analytics.tracks import STANDING_BELOW_KMH, TRIP_GAP
 from roadtally.functions.clock import seconds_between
-from roadtally.functions.geo import cell_id, grid_index, neighbouring_cells, zone
+from roadtally.functions.geo import cell_at, cell_indexes, neighbouring_cells, zone
 from roadtally.operators.components import with_component
 from roadtally.operators.graphs import page_rank, shortest_paths
 from roadtally.operators.lineage import checkpoint
 from roadtally.operators.lookup import Lookup
 from roadtally.operators.medians import medians
+from roadtally.operators.runs import runs
+from roadtally.operators.slices import slice_by_time
 
 ROUTE = ["origin", "destination"]
 
@@ -54,30 +56,47 @@ def fastest_routes(trips: DataFrame) -> DataFrame:
     return shortest_paths(edges, busiest.selectExpr("origin AS node")).toDF("zone", "seconds", "hops", "previous_zone")
 
 
+def _standing(track: DataFrame) -> DataFrame:
+    return track.where(F.col("v") < STANDING_BELOW_KMH).withColumn("cell", cell_at("lon", "lat", 1000))
+
+
+def _sites(tallies: DataFrame, min_points: int) -> Lookup:
+    """The `site` of every cell that has enough standing `points`. A site goes by the id of its least cell."""
+    dense = tallies.groupBy("cell").agg(F.sum("points").alias("points")).where(F.col("points") >= min_points)
+    dense = checkpoint(dense.select("cell"))
+    touching = dense.select(F.col("cell").alias("a"), F.explode(neighbouring_cells("cell")).alias("b")).where("a < b")
+    return Lookup(with_component(dense, "cell", touching.join(dense.toDF("b"), "b"), "site"), ["cell"])
+
+
 def stop_sites(track: DataFrame, min_points: int = 3) -> DataFrame:
     """Yards, depots and queues: areas of touching thousandth-of-a-degree cells in which trucks often stand."""
-    visits = checkpoint(
-        track.where(F.col("v") < STANDING_BELOW_KMH)
-        .groupBy(grid_index("lon", 1000).alias("cell_x"), grid_index("lat", 1000).alias("cell_y"), "vclid")
+    tallies = checkpoint(
+        _standing(track)
+        .groupBy("cell", "vclid")
         .agg(F.expr("count(*) AS points"), F.expr("sum(lon) AS lon_sum"), F.expr("sum(lat) AS lat_sum"))
-        .withColumn("cell", cell_id("cell_x", "cell_y"))
     )
-    dense = visits.groupBy("cell").agg(F.sum("points").alias("points")).where(F.col("points") >= min_points)
-    dense = checkpoint(dense.select("cell"))
-    touching = dense.select(F.col("cell").alias("a"), F.explode(neighbouring_cells("cell")).alias("b")).where("a < b")
-    links = touching.join(dense.toDF("b"), "b")
-    sites = Lookup(with_component(dense, "cell", links, "site"), ["cell"])
     return (
-        sites.attach(visits)
-        .groupBy("site")
+        _sites(tallies, min_points)
+        .attach(tallies)
+        .groupBy(*cell_indexes("site"))
         .agg(
-            F.expr("min_by(cell_x, cell) AS cell_x"),
-            F.expr("min_by(cell_y, cell) AS cell_y"),
             F.expr("count(DISTINCT cell) AS cells"),
             F.expr("sum(points) AS points"),
             F.expr("count(DISTINCT vclid) AS vehicles"),
             F.expr("sum(lon_sum) / sum(points) AS lon"),
             F.expr("sum(lat_sum) / sum(points) AS lat"),
         )
-        .drop("site")
+    )
+
+
+def site_visits(track: DataFrame, min_points: int = 3) -> DataFrame:
+    """Each stay of a truck at a stop site: its standing points there, up to another site or a ten-minute gap."""
+    standing = checkpoint(_standing(track).selectExpr("vclid", "ts", "cell", "1 AS points"))
+    at_sites = slice_by_time(_sites(standing, min_points).attach(standing), "ts")
+    return runs(at_sites, ["vclid"], "ts", same=["site"], max_gap=TRIP_GAP).select(
+        "vclid",
+        *cell_indexes("site"),
+        F.col("first_at").alias("arrived_at"),
+        F.col("last_at").alias("left_at"),
+        seconds_between("first_at", "last_at").alias("seconds"),
     )

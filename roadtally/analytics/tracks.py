@@ -115,6 +115,38 @@ def speeding_episodes(track: DataFrame, limit_kmh: float = 80, min_seconds: int
     )
 
 
+def open_door_driving(track: DataFrame, min_kmh: float = 10) -> DataFrame:
+    """The stretches driven with the door open, and where each began. Points without a door state are passed over."""
+    exposed = (F.col("gate_state") == "1") & (F.col("v") >= min_kmh)
+    marked = slice_by_time(track.where("gate_state <> ''"), "ts").withColumn("exposed", exposed)
+    measures = {"start": (F.min, F.struct("ts", "lon", "lat")), "max_v": (F.max, "v")}
+    return (
+        runs(marked, ["vclid"], "ts", same=["exposed"], max_gap=TRIP_GAP, measures=measures)
+        .where("exposed")
+        .selectExpr(
+            "vclid", "first_at AS start_ts", "last_at AS end_ts", "rows AS points", "max_v", "start.lon", "start.lat"
+        )
+    )
+
+
+def driving_stints(track: DataFrame, rest_seconds: int = 20 * MINUTE, max_seconds: int = 4 * HOUR) -> DataFrame:
+    """The spells of driving between rests, with the rest before each and whether it ran `overlong`.
+
+    Standing and silence both count as rest, but only once they last longer than `rest_seconds`.
+    """
+    moving = slice_by_time(track.where(F.col("v") >= STANDING_BELOW_KMH), "ts")
+    stints = slice_by_time(runs(moving, ["vclid"], "ts", max_gap=rest_seconds), "first_at")
+    seconds = seconds_between("first_at", "last_at")
+    return with_adjacent(stints, ["vclid"], "first_at", previous=["last_at"]).select(
+        "vclid",
+        F.col("first_at").alias("start_ts"),
+        F.col("last_at").alias("end_ts"),
+        seconds.alias("seconds"),
+        seconds_between("prev_last_at", "first_at").alias("rested_seconds"),
+        (seconds > max_seconds).alias("overlong"),
+    )
+
+
 def status_changes(track: DataFrame) -> DataFrame:
     """Every change of door, engine and ignition state. A point that lacks a state neither ends nor changes it."""
     keys = ["vclid", "signal"]

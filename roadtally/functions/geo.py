@@ -33,13 +33,16 @@ def zone(lon: ColumnOrName, lat: ColumnOrName) -> Column:
     return F.concat_ws(":", grid_index(lon, 10), grid_index(lat, 10))
 
 
-def cell_id(cell_x: ColumnOrName, cell_y: ColumnOrName) -> Column:
-    """One number for a grid cell. Cells sort by x, then y."""
-    return as_column(cell_x).cast("bigint") * _IDS_PER_COLUMN + as_column(cell_y)
+def cell_at(lon: ColumnOrName, lat: ColumnOrName, cells_per_degree: int) -> Column:
+    """One number for the grid cell around a position. Cells sort from west to east, then from south to north."""
+    return grid_index(lon, cells_per_degree).cast("bigint") * _IDS_PER_COLUMN + grid_index(lat, cells_per_degree)
 
 
-def cell_at(lon: ColumnOrName, lat: ColumnOrName, cells_per_degree: int) -> Column:
-    return cell_id(grid_index(lon, cells_per_degree), grid_index(lat, cells_per_degree))
+def cell_indexes(cell: ColumnOrName) -> tuple[Column, Column]:
+    """The grid indexes `cell_x` and `cell_y` inside a cell's number."""
+    cell = as_column(cell)
+    cell_x = F.rint(cell / _IDS_PER_COLUMN).cast("bigint")
+    return cell_x.cast("int").alias("cell_x"), (cell - cell_x * _IDS_PER_COLUMN).cast("int").alias("cell_y")
 
 
 def neighbouring_cells(cell: ColumnOrName) -> Column:

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEEDINGS = 20
-# Histogram bins widen away from the mean, so even far outliers add only a few of them.
-BINS_PER_UNIT = 8
+# Histogram bins widen away from the mean: 24 per feature cover ten standard deviations on either side, and
+# 116 cover a million. So the histogram has a few thousand cells, however many rows there are.
+BINS_PER_UNIT = 4
 MAX_MISPLACED_SHARE = 0.002
 
 
@@ -22,8 +23,10 @@ def with_cluster(rows: DataFrame, features: Sequence[str], k: int, name: str) ->
 
     The rows are read once per step and should be stored.
     """
-    bins = [F.floor(F.asinh(feature) * BINS_PER_UNIT) for feature in features]
-    histogram = rows.groupBy(*bins).agg(F.count("*"), *(F.round(F.avg(feature), 9) for feature in features))
+    # Rows that differ only by rounding noise must not be torn apart to fill a cluster.
+    features = [f"round({feature}, 9)" for feature in features]
+    bins = [F.floor(F.asinh(F.expr(feature)) * BINS_PER_UNIT) for feature in features]
+    histogram = rows.groupBy(*bins).agg(F.count("*"), *(F.round(F.avg(F.expr(feature)), 9) for feature in features))
     cells = np.array(sorted(histogram.collect()), float).reshape(-1, 2 * len(features) + 1)[:, len(features) :]
     if not len(cells):
         return rows.withColumn(name, F.lit(0))
@@ -49,9 +52,9 @@ def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
 
 def _move_centres(assigned: DataFrame, features: Sequence[str], k: int) -> np.ndarray:
     """The clusters' means. While clusters are missing, the row farthest from its centre founds one."""
-    point = F.array(*features)
+    point = F.array(*map(F.expr, features))
     summary = assigned.groupBy("_nearest.cluster").agg(
-        F.array(*(F.round(F.avg(feature), 12) for feature in features)).alias("mean"),
+        F.array(*(F.round(F.avg(F.expr(feature)), 12) for feature in features)).alias("mean"),
         F.max(F.struct("_nearest.distance", point.alias("point"))).alias("farthest"),
         (F.min(point) != F.max(point)).alias("is_mixed"),
     )

@@ -1,14 +1,20 @@
 """Many-to-one joins in which one key may hold a large share of the many."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.operators.lineage import checkpoint
 from roadtally.operators.slices import shuffle_partitions
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that the session allows a broadcast table; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,6 +38,6 @@ class Lookup:
 
     def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Add the lookup's columns to `facts`: by broadcast while it is small, else by a salted join."""
-        if self.size_bytes <= BROADCAST_LIMIT_BYTES:
+        if self.size_bytes <= broadcast_limit(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), self.keys, how)
         return salted_join(checkpoint(facts), self.rows, self.keys, how)

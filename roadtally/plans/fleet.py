@@ -39,6 +39,11 @@ def vehicle_identity_groups(spark: SparkSession, tables: Tables) -> DataFrame:
     return fleet.identity_groups(read_table(spark, tables, "vehicles"))
 
 
+def register_conflicts(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The plates and terminals under which the position feed publishes more than one vehicle."""
+    return fleet.register_conflicts(vehicles.current_vehicles(read_table(spark, tables, "vehicles")))
+
+
 def fleet_coverage(spark: SparkSession, tables: Tables, *, as_of: datetime = period.AS_OF) -> DataFrame:
     """The register checked against all feeds, to find unregistered senders and silent vehicles."""
     heard = inputs.messages(spark, tables), inputs.notifications(spark, tables), inputs.packets(spark, tables)

@@ -32,6 +32,11 @@ def fuel_outliers(spark: SparkSession, tables: Tables, *, tz: str = LOCAL_ZONE)
     return fuel.outliers(inputs.legs(spark, tables, tz))
 
 
+def odometer_audit(spark: SparkSession, tables: Tables, *, tz: str = LOCAL_ZONE) -> DataFrame:
+    """Each device's odometer checked against GPS, to find meters that are miscalibrated or tampered with."""
+    return fuel.odometer_audit(inputs.track(spark, tables, tz, ["device_id", "fuel", "odometer", "lon", "lat"]))
+
+
 def fuel_rate_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Why each device's published fuel rates were blank or negative."""
     return fuel.rate_audit(inputs.rated_messages(spark, tables))

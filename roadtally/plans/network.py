@@ -29,6 +29,11 @@ def stop_sites(spark: SparkSession, tables: Tables, *, tz: str = LOCAL_ZONE) ->
     return network.stop_sites(inputs.track(spark, tables, tz))
 
 
+def site_visits(spark: SparkSession, tables: Tables, *, tz: str = LOCAL_ZONE) -> DataFrame:
+    """When and for how long each truck stood at each stop site, to measure loading and waiting times."""
+    return network.site_visits(inputs.track(spark, tables, tz))
+
+
 def road_network(spark: SparkSession, tables: Tables, *, output: str | None = None, tz: str = LOCAL_ZONE) -> DataFrame:
     """Infer the fleet's roads and store them as `roads` and `road_cells`; returns each trip's legs on those roads."""
     road_map = roads.road_map(inputs.track(spark, tables, tz))

@@ -44,6 +44,16 @@ def speeding_episodes(spark: SparkSession, tables: Tables, *, limit_kmh: float =
     return named.select("vclid", "start_ts", "end_ts", "plate", "max_v", "peak_lon", "peak_lat")
 
 
+def open_door_driving(spark: SparkSession, tables: Tables, *, tz: str = LOCAL_ZONE) -> DataFrame:
+    """The stretches driven with the door open, which point to unsecured cargo or a broken sensor."""
+    return tracks.open_door_driving(inputs.track(spark, tables, tz, [*inputs.MOTION, "gate_state"]))
+
+
+def driving_stints(spark: SparkSession, tables: Tables, *, tz: str = LOCAL_ZONE) -> DataFrame:
+    """The spells of driving between rests of over twenty minutes, with those above four hours marked."""
+    return tracks.driving_stints(inputs.track(spark, tables, tz, ["v"]))
+
+
 def status_changes(spark: SparkSession, tables: Tables, *, tz: str = LOCAL_ZONE) -> DataFrame:
     """Every change of door, engine and ignition state, with its place and how long the old state held."""
     return tracks.status_changes(inputs.track(spark, tables, tz, ["lon", "lat", *STATUS_CHANNELS]))

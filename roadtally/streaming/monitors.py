@@ -15,7 +15,7 @@ from roadtally.operators.lineage import cached
 from roadtally.operators.runs import sessions
 from roadtally.sinks import Load
 from roadtally.sinks.stored_table import LatestTable, StoredTable, day_part
-from roadtally.streaming.runner import start
+from roadtally.streaming.runner import start, state_partitions
 
 
 def _arrival_span(batch: DataFrame) -> tuple[int | None, int | None]:
@@ -185,4 +185,6 @@ def start_throughput(
     def handle(changed: DataFrame, load: Load) -> None:
         table.upsert(changed, ["source", "window_start"], load)
 
-    return start(totals, handle, checkpoint, interval, "update")
+    # Tasks add up their rows first, so the state has one row per feed and open window at any volume.
+    with state_partitions(totals.sparkSession, len(feeds)):
+        return start(totals, handle, checkpoint, interval, "update")

@@ -1,6 +1,7 @@
 """What all continuous jobs share: the batch loop, the quarantine and the choice of where to begin."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,18 @@ def start(
     return writer.start(checkpointLocation=checkpoint)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Streams first started inside this block keep their state in that many partitions."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def counting_input(feed: DataFrame) -> DataFrame:
     """Report the raw messages of each batch as `observedMetrics['input']` in the query's progress."""
     return feed.observe("input", F.count("*").alias("messages"))

@@ -572,17 +572,34 @@ def vehicle_identity_groups(truth):
 
 
 @answer
-def stop_sites(truth):
+def points_at_sites(truth):
     cells = defaultdict(list)
     for row in truth["clean_track"]:
         if row["v"] < 1:
             cells[tuple(math.floor(Decimal(str(row[axis])) * 1000) for axis in ("lon", "lat"))].append(row)
     dense = (cell for cell, rows in cells.items() if len(rows) >= 3)
     for site in flood_fill(dense, lambda cell: itertools.product(*(range(index - 1, index + 2) for index in cell))):
-        rows = [row for cell in site for row in cells[cell]]
+        name = dict(zip(("cell_x", "cell_y"), min(site)))
+        yield from (row | name | {"cells": len(site)} for cell in site for row in cells[cell])
+
+
+@answer
+def stop_sites(truth):
+    for rows in grouped(truth["points_at_sites"], "cell_x", "cell_y").values():
         centre = {axis: _total(rows, axis) / len(rows) for axis in ("lon", "lat")}
-        sizes = {"cells": len(site), "points": len(rows), "vehicles": _vehicles(rows)}
-        yield dict(zip(("cell_x", "cell_y"), min(site))) | sizes | centre
+        yield pick(rows[0], "cell_x cell_y cells") | {"points": len(rows), "vehicles": _vehicles(rows)} | centre
+
+
+@answer
+def site_visits(truth):
+    visits = []
+    for row in sorted(truth["points_at_sites"], key=itemgetter("vclid", "ts")):
+        place = pick(row, "vclid cell_x cell_y")
+        stays = visits and place.items() <= visits[-1].items()
+        if not stays or row["ts"] - visits[-1]["left_at"] > timedelta(minutes=10):
+            visits.append(place | {"arrived_at": row["ts"]})
+        visits[-1] |= {"left_at": row["ts"], "seconds": (row["ts"] - visits[-1]["arrived_at"]) // timedelta(seconds=1)}
+    return visits
 
 
 def exact_page_rank(edges: list[tuple]) -> dict:

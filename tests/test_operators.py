@@ -121,12 +121,12 @@ def test_medians_are_exact(events, column):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("limit", [10, 1_000])
-def test_a_lookup_is_broadcast_only_below_its_limit(spark, events, monkeypatch, how, limit):
-    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", limit)
+@pytest.mark.parametrize("limit", ["-1", "10b", "1KB"])
+def test_a_lookup_is_broadcast_only_below_its_limit(spark, events, settings, how, limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
     names = spark.createDataFrame([("busy", "B"), ("", None), ("absent", "A")], ["key", "name"])
     joined = lookup.Lookup(names, ["key"]).attach(events, how)
-    assert ("Broadcast" in plan_of(joined)) == (limit == 1_000)
+    assert ("Broadcast" in plan_of(joined)) == (limit == "1KB")
     assert_same_rows(joined, rows_of(events.join(names, "key", how)))
     assert joined.where("key = 'busy'").select(F.spark_partition_id()).distinct().count() > 1
 
@@ -192,7 +192,9 @@ def test_least_squares_copes_with_dependent_terms(spark):
     assert np.dot(least_squares(rows, ["a", "b", "c"], "y"), [1, 2, 0]) == pytest.approx(6)
 
 
-@pytest.mark.parametrize("values, clusters", [([0.0] * 5, 1), ([0.0, 0.0, 1.0], 2), ([0.0, 1e-4, 2e-4, 3e-4, 9.0], 4)])
+@pytest.mark.parametrize(
+    "values, clusters", [([0.0] * 5, 1), ([0.0, 1e-15, 1.0], 2), ([0.0, 1e-4, 2e-4, 3e-4, 9.0], 4)]
+)
 def test_clusters_are_never_empty(spark, values, clusters):
     found = with_cluster(spark.createDataFrame([(value,) for value in values], ["x"]), ["x"], 4, "cluster")
     assert {row["cluster"] for row in rows_of(found)} == set(range(clusters))
