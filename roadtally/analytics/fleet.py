@@ -20,12 +20,11 @@ from roadtally.functions.clock import (
 )
 from roadtally.ingest.notifications import UNKNOWN_SENDER
 from roadtally.operators.components import with_component
-from roadtally.operators.lineage import checkpoint
 from roadtally.operators.lookup import Lookup
-from roadtally.operators.ordered import with_adjacent
+from roadtally.operators.ordered import with_adjacent, with_running
 from roadtally.operators.picking import last_per_key
 from roadtally.operators.runs import runs, sessions
-from roadtally.operators.slices import slice_by_time
+from roadtally.operators.slices import slice_by_range, slice_by_time
 
 SKETCH_LG_SIZE = 14
 
@@ -170,11 +169,21 @@ def active_vehicles(sketches: DataFrame) -> DataFrame:
     )
 
 
-def register_conflicts(current_vehicles: DataFrame) -> DataFrame:
-    """The vehicles whose current plate or terminal is also another's, so that subscribers cannot tell them apart."""
-    marks = checkpoint(current_vehicles.unpivot("vclid", ["plate", "imei"], "field", "value").where("value <> ''"))
-    shared = marks.groupBy("field", "value").agg(F.count("*").alias("vehicles")).where("vehicles > 1")
-    return Lookup(shared, ["field", "value"]).attach(marks)
+def register_conflicts(history: DataFrame) -> DataFrame:
+    """The validity periods that began with a plate or terminal which `other_holders` still had.
+
+    Takings and releases are counted along each one's timeline, so periods are never compared in pairs.
+    Of vehicles that take it at the same instant, the least id counts as first.
+    """
+    keys, order = ["field", "value"], ["at", "change", "vclid"]
+    periods = history.unpivot(["vclid", "valid_from", "valid_to"], ["plate", "imei"], *keys).where("value <> ''")
+    timeline = periods.selectExpr("*", "stack(2, valid_from, 1, valid_to, -1) AS (at, change)")
+    timeline = slice_by_range(timeline.where("change = 1 OR at IS NOT NULL"), keys, order)
+    return (
+        with_running(timeline, keys, order, {"holders": (F.sum, "change")})
+        .where("change = 1 AND holders > 1")
+        .selectExpr("vclid", *keys, "valid_from", "valid_to", "holders - 1 AS other_holders")
+    )
 
 
 def identity_groups(register: DataFrame) -> DataFrame:

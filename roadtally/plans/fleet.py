@@ -40,8 +40,8 @@ def vehicle_identity_groups(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def register_conflicts(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The plates and terminals under which the position feed publishes more than one vehicle."""
-    return fleet.register_conflicts(vehicles.current_vehicles(read_table(spark, tables, "vehicles")))
+    """The times a vehicle was given a plate or terminal that another still had, so that records mix the two up."""
+    return fleet.register_conflicts(vehicle_history(spark, tables))
 
 
 def fleet_coverage(spark: SparkSession, tables: Tables, *, as_of: datetime = period.AS_OF) -> DataFrame:

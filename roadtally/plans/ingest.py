@@ -9,7 +9,7 @@ from roadtally.ingest.notifications import unpack
 from roadtally.ingest.packets import Decoder, decode_json
 from roadtally.ingest.telemetry import MEASURES, METER_CHANNELS, STATUS_CHANNELS, parse_messages
 from roadtally.plans import inputs
-from roadtally.sinks.runs import OnError, new_run
+from roadtally.sinks.runs import IS_ACCEPTED, OnError, new_run
 from roadtally.sources.tables import Tables, read_feed
 
 
@@ -41,7 +41,7 @@ def unpack_bundles(
     """Store the non-blank lines of all readable bundles."""
     with new_run(spark, output, on_error) as run:
         stored = run.triage("lines", unpack(inputs.bundles(spark, tables, feeds)))
-    return stored.where("verdict = 'accepted'").select("feed", "seq", "line_no", "line")
+    return stored.where(IS_ACCEPTED).select("feed", "seq", "line_no", "line")
 
 
 def notification_ingest(

@@ -19,7 +19,7 @@ from roadtally.ingest.telemetry import MEASURES, accepted_messages, explode_poin
 from roadtally.operators.lineage import checkpoint
 from roadtally.operators.slices import even_cuts
 from roadtally.positions.fuel_rate import with_fuel_rate
-from roadtally.sinks.runs import Run
+from roadtally.sinks.runs import IS_ACCEPTED, Run
 from roadtally.sources.tables import Tables, read_feed, read_table
 
 # The bundle feeds, in the order that settles ties of arrival. Each is the table `<feed>_bundles`.
@@ -28,11 +28,13 @@ BUNDLE_FEEDS = ("heartbeat", "fault")
 MOTION = ("lon", "lat", "v")
 
 
-def _ingested(spark: SparkSession, tables: Tables, name: str) -> DataFrame | None:
-    if not isinstance(tables, Mapping) or name not in tables:
-        return None
-    stored = spark.read.parquet(tables[name])
-    return stored.where("verdict = 'accepted'") if "verdict" in stored.columns else stored
+def _is_given(tables: Tables, name: str) -> bool:
+    return isinstance(tables, Mapping) and name in tables
+
+
+def _read_typed(spark: SparkSession, path: str) -> DataFrame:
+    stored = spark.read.parquet(path)
+    return stored.where(IS_ACCEPTED) if "verdict" in stored.columns else stored
 
 
 def raw_messages(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -41,16 +43,21 @@ def raw_messages(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def messages(spark: SparkSession, tables: Tables) -> DataFrame:
-    return _ingested(spark, tables, "typed_messages") or raw_messages(spark, tables)
+    if _is_given(tables, "typed_messages"):
+        return _read_typed(spark, tables["typed_messages"])
+    return raw_messages(spark, tables)
 
 
 def rated_messages(spark: SparkSession, tables: Tables) -> DataFrame:
-    unparsed = _ingested(spark, tables, "typed_messages") or read_table(spark, tables, "telemetry")
-    return with_fuel_rate(messages(spark, tables), even_cuts(unparsed, "seq"))
+    accepted = messages(spark, tables)
+    quick_to_scan = accepted if _is_given(tables, "typed_messages") else read_table(spark, tables, "telemetry")
+    return with_fuel_rate(accepted, even_cuts(quick_to_scan, "seq"))
 
 
 def points(spark: SparkSession, tables: Tables, tz: str, measures: Sequence[str] = MOTION) -> DataFrame:
-    return _ingested(spark, tables, "typed_points") or explode_points(raw_messages(spark, tables), tz, measures)
+    if _is_given(tables, "typed_points"):
+        return _read_typed(spark, tables["typed_points"])
+    return explode_points(raw_messages(spark, tables), tz, measures)
 
 
 def track(spark: SparkSession, tables: Tables, tz: str, details: Sequence[str] = MOTION) -> DataFrame:
@@ -68,11 +75,15 @@ def bundles(spark: SparkSession, tables: Tables, feeds: Sequence[str] = BUNDLE_F
 
 
 def notifications(spark: SparkSession, tables: Tables, tz: str = LOCAL_ZONE) -> DataFrame:
-    return _ingested(spark, tables, "typed_notifications") or accepted_notifications(bundles(spark, tables), tz)
+    if _is_given(tables, "typed_notifications"):
+        return _read_typed(spark, tables["typed_notifications"])
+    return accepted_notifications(bundles(spark, tables), tz)
 
 
 def packets(spark: SparkSession, tables: Tables, tz: str = LOCAL_ZONE) -> DataFrame:
-    return _ingested(spark, tables, "typed_packets") or counted_packets(read_feed(spark, tables, "packets"), tz)
+    if _is_given(tables, "typed_packets"):
+        return _read_typed(spark, tables["typed_packets"])
+    return counted_packets(read_feed(spark, tables, "packets"), tz)
 
 
 def current_counters(spark: SparkSession, tables: Tables, tz: str) -> DataFrame:

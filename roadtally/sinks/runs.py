@@ -19,6 +19,7 @@ from roadtally.files import Folder, scratch_folder
 OnError = Literal["quarantine", "fail"]
 
 REPORT = "_report.json"
+IS_ACCEPTED = "verdict = 'accepted'"
 
 
 class RejectedInput(ValueError):

@@ -40,6 +40,7 @@ class StoredTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._part = F.lit(_ONLY_PART) if part is None else part.cast("string")
+        self._clustering = [] if part is None else ["part"]
         versions = self.folder.names("versions/*.json")
         if versions:
             self._state = self.folder.read_json(versions[-1])
@@ -95,7 +96,8 @@ class StoredTable:
             return
         version = self.version + 1
         data = f"data/{version:012d}-{uuid.uuid4().hex}"
-        by_part = rows.select(*self.schema.names, self._part.alias("part")).hint("rebalance", "part")
+        # Rebalancing gives a small part one file, and splits a large one among tasks.
+        by_part = rows.select(*self.schema.names, self._part.alias("part")).hint("rebalance", *self._clustering)
         by_part.write.partitionBy("part").parquet(self.folder / data)
 
         replaced = set(parts)

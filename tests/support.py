@@ -13,6 +13,7 @@ from zoneinfo import ZoneInfo
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from roadtally.ingest.packets import CODE_KEY, FAULT_CHANNEL, TIME_KEY
@@ -30,6 +31,11 @@ _ARROW_TYPES = {
 }
 
 
+def mostly_thorough(names: Iterable[str], *always: str) -> list:
+    """Test parameters, of which all but a few are left to the thorough run."""
+    return [pytest.param(name, marks=() if name in always else pytest.mark.thorough) for name in names]
+
+
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 

@@ -19,6 +19,7 @@ from tests.support import (
     feed,
     fix,
     message,
+    mostly_thorough,
     notification,
     packet,
     rows_of,
@@ -210,7 +211,7 @@ def test_reports_can_start_from_the_ingested_tables(spark, awkward, tmp_path):
         assert_same_rows(JOBS[name](spark, tables), awkward[name])
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", mostly_thorough(JOBS, "position_feed_all_apps", "packet_counts_stream"))
 def test_empty_tables_are_no_obstacle(spark, tmp_path, name):
     rows = rows_of(JOBS[name](spark, write_tables(tmp_path)))
     assert len(rows) == (4 if name == "fuel_model" else 0)

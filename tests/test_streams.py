@@ -6,15 +6,30 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadtally.files import Folder
+from roadtally.plans import replays
+from roadtally.plans.catalogue import JOBS
 from roadtally.sinks.stored_table import StoredTable
 from roadtally.sources.streams import folder_feed
 from roadtally.streaming import counters, monitors, positions, tracks
 from roadtally.streaming.replay import Replay
 from roadtally.streaming.runner import Quarantine
-from tests.support import at, bundle, feed, fix, message, notification, packet, tuples_of, write_table, write_tables
+from tests.support import (
+    at,
+    bundle,
+    feed,
+    fix,
+    message,
+    mostly_thorough,
+    notification,
+    packet,
+    tuples_of,
+    write_table,
+    write_tables,
+)
 from tests.test_exact_jobs import check_job
 
 HOUR = 3_600
+REPLAYS = [name for name, job in JOBS.items() if job.__module__ == replays.__name__]
 
 
 class Landing:
@@ -41,20 +56,7 @@ class Landing:
         return tuples_of(StoredTable(self.spark, f"{self.output}/{name}").read(), *columns)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "position_feed_stream",
-        "fuel_rate_stream",
-        "notification_counts_stream",
-        "notification_dedup_stream",
-        "trips_stream",
-        "fault_bursts_stream",
-        "silence_alerts_stream",
-        "heartbeat_match_stream",
-        "feed_throughput_stream",
-    ],
-)
+@pytest.mark.parametrize("name", mostly_thorough(REPLAYS, "position_feed_stream", "notification_counts_stream"))
 def test_a_crash_after_every_single_write_loses_and_doubles_nothing(spark, awkward, monkeypatch, name):
     publish, play, crashes = Folder.publish, Replay.play, []
 
