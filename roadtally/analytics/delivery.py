@@ -11,15 +11,15 @@ from roadtally.operators.slices import slice_by_range
 def match_heartbeats(packets: DataFrame, notifications: DataFrame, within: int) -> DataFrame:
     """Add to each packet its `matches` and the `delay_ms` of the earliest.
 
-    Both sides have `vclid`, `sent_at` and `received_at`; packets also `seq`. A match is a notification of the
-    same vehicle and instant received at most `within` seconds before or after the packet.
+    Both sides have `vclid`, `sent_at` and `received_at`. Packets also have `seq`, and notifications the `count`
+    of copies that a row stands for. A match is a notification of the same vehicle and instant, received at
+    most `within` seconds before or after the packet.
 
     A join would pair every copy of a packet with every copy of its notification. Instead the arrivals are
     counted from the latest to the earliest, and each packet reads the count at both ends of its time span.
     """
     keys, order = ["vclid", "sent_at"], ["age", "side", "seq"]
-    arrivals = notifications.groupBy(*keys, "received_at").count()
-    timeline = arrivals.selectExpr(
+    timeline = notifications.selectExpr(
         *keys, "-unix_micros(received_at) AS age", "0 AS side", "count", "received_at AS notified_at"
     ).unionByName(
         packets.selectExpr(*keys, "seq", "received_at", "explode(array(-1, 1)) AS side").withColumn(

@@ -45,7 +45,7 @@ _CONVERTERS = {str: str, int: int, float: float, datetime: datetime.fromisoforma
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = _parser().parse_args(arguments)
-    args.command(spark or build_session(), args)
+    args.command(spark or build_session(settings=dict(args.conf)), args)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--tables", help="folder that holds <name>.parquet for each input table")
     common.add_argument("--table", metavar="NAME=LOCATION", help="one table's path, or jdbc:<url>#<table>", **repeated)
     common.add_argument("--jdbc-options", type=Path, metavar="FILE", help="JSON file with the login and other options")
+    common.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting, over the library's own", **repeated)
     live = argparse.ArgumentParser(add_help=False, parents=[common])
     live.add_argument("--feed", metavar="NAME=LOCATION", help="a folder, or kafka://<brokers>/<topic>", **repeated)
     live.add_argument("--feed-option", metavar="KEY=VALUE", help="for Spark's file or Kafka source", **repeated)

@@ -22,6 +22,9 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block. Lost parts are computed again."""
+    if rows.is_cached:
+        yield rows
+        return
     try:
         yield rows.persist()
     finally:

@@ -1,6 +1,6 @@
 """The continuous jobs run over recorded feeds.
 
-Each replays its feeds in `batches` pieces, stopping the job after every piece and resuming it from its
+Each replays its feeds in `batches` pieces or more, stopping the job after every piece and resuming it from its
 checkpoint, and returns what the job has stored at the end.
 """
 

@@ -12,6 +12,7 @@ from roadtally.files import Folder
 from roadtally.operators.lineage import cached
 from roadtally.operators.picking import last_per_key
 from roadtally.sinks import Load
+from roadtally.sources.tables import empty_table
 
 MAX_FOLDERS_PER_PART = 16
 READABLE_VERSIONS = 50
@@ -80,6 +81,8 @@ class StoredTable:
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows of these parts, or of the whole table."""
         folders = self._folders(self.parts if parts is None else parts)
+        if not folders:
+            return empty_table(self.spark, self._state["schema"])
         return self.spark.read.schema(self.schema).parquet(*(self.folder / name for name in folders))
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

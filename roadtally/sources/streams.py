@@ -6,25 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadtally.operators.slices import shuffle_partitions
 from roadtally.sources.tables import schema_of
 
 MAX_TOPIC_PARTITIONS = 2**16
 
+# How much of a feed one micro-batch takes per shuffle partition, so that a backlog comes in portions that fit.
+BATCH_ROWS_PER_PARTITION = 500_000
+BATCH_BYTES_PER_PARTITION = 64 * 2**20
 
-def folder_feed(spark: SparkSession, name: str, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Follow the Parquet files that arrive under a folder, oldest first.
 
-    `options` are those of Spark's file source; `maxBytesPerTrigger` bounds the size of a batch.
-    """
-    reader = spark.readStream.schema(schema_of(name)).option("recursiveFileLookup", "true")
-    return reader.options(**options or {}).parquet(folder)
+def whole_folder(spark: SparkSession, name: str, folder: str, **options: str) -> DataFrame:
+    """Follow the Parquet files under a folder, taking all that are new at once."""
+    return spark.readStream.load(folder, "parquet", schema_of(name), recursiveFileLookup="true", **options)
+
+
+def folder_feed(spark: SparkSession, name: str, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Follow the Parquet files that arrive under a folder, oldest first. `options` go to Spark's file source."""
+    settings = dict(options or {})
+    if "maxFilesPerTrigger" not in settings:
+        settings.setdefault("maxBytesPerTrigger", str(BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)))
+    return whole_folder(spark, name, folder, **settings)
 
 
 def kafka_feed(
     spark: SparkSession, name: str, brokers: str, topic: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Follow a topic. `options` are those of Spark's Kafka source, such as `startingOffsets`."""
-    settings = {"kafka.bootstrap.servers": brokers, "subscribe": topic, **(options or {})}
+    settings = {
+        "kafka.bootstrap.servers": brokers,
+        "subscribe": topic,
+        "maxOffsetsPerTrigger": str(BATCH_ROWS_PER_PARTITION * shuffle_partitions(spark)),
+        **(options or {}),
+    }
     return from_kafka_records(spark.readStream.format("kafka").options(**settings).load(), name)
 
 

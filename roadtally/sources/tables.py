@@ -71,7 +71,7 @@ def read_feed(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet()
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
 def _conform(rows: DataFrame, schema: str) -> DataFrame:

@@ -119,7 +119,7 @@ def start_heartbeat_match(
     spark, part = packets.sparkSession, period_no("received_at", DAY)
     arrival = "vclid string, sent_at timestamp, received_at timestamp"
     matches = StoredTable(spark, f"{output}/matches", f"seq bigint, {arrival}, matches bigint, delay_ms bigint", part)
-    notified = StoredTable(spark, f"{output}/notified", arrival, part)
+    notified = StoredTable(spark, f"{output}/notified", f"{arrival}, count bigint", part)
 
     def handle(arrivals: DataFrame, load: Load) -> None:
         first, last = _arrival_span(arrivals)
@@ -131,7 +131,7 @@ def start_heartbeat_match(
             days = [day for day in table.parts if since // (DAY * MICROS) <= int(day) <= until // (DAY * MICROS)]
             return table.read(days).where(F.unix_micros("received_at").between(since, until))
 
-        notified.append(arrivals.where("seq IS NULL"), load)
+        notified.append(arrivals.where("seq IS NULL").groupBy("vclid", "sent_at", "received_at").count(), load)
         waiting = stored_within(matches, within_seconds).select(*arrivals.columns)
         open_packets = waiting.union(arrivals.where("seq IS NOT NULL"))
         candidates = stored_within(notified, 2 * within_seconds)

@@ -1,5 +1,6 @@
 """Playing recorded feeds through a continuous job, to rehearse it or to rebuild its tables."""
 
+import math
 from collections.abc import Callable, Mapping
 from functools import reduce
 
@@ -9,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadtally.files import Folder, scratch_folder
 from roadtally.functions import ColumnOrName
-from roadtally.operators.slices import cuts_below, even_cuts
-from roadtally.sources.streams import folder_feed
+from roadtally.operators.slices import cuts_below, even_cuts, shuffle_partitions
+from roadtally.sources.streams import BATCH_ROWS_PER_PARTITION, whole_folder
 
 BATCHES = 3
 _BACKLOG = -1
@@ -19,7 +20,8 @@ _BACKLOG = -1
 class Replay:
     """Cuts feeds at the same places of a common order, and lets the pieces arrive in landing folders one by one.
 
-    `feeds` has a stream for each landing folder. Rows that match `backlog` arrive first, as a piece of their own.
+    There are `batches` pieces, or more if they would be too large for a micro-batch. Rows that match `backlog`
+    arrive first, as a piece of their own. `feeds` has a stream for each landing folder.
     """
 
     def __init__(
@@ -32,14 +34,15 @@ class Replay:
         is_live = F.lit(True) if backlog is None else ~backlog
         positions = reduce(DataFrame.union, (rows.where(is_live).select(order) for rows in recordings.values()))
         spark = positions.sparkSession
-        cuts = even_cuts(positions.toDF("position"), "position", batches)
+        needed = math.ceil(positions.count() / (BATCH_ROWS_PER_PARTITION * shuffle_partitions(spark)))
+        cuts = even_cuts(positions.toDF("position"), "position", max(batches, needed))
         piece = F.when(is_live, cuts_below(order, cuts)).otherwise(_BACKLOG)
 
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
         self._pieces = range(0 if backlog is None else _BACKLOG, len(cuts) + 1)
         for name, rows in recordings.items():
             rows.withColumn("piece", piece).write.partitionBy("piece").parquet(self._folder / f"waiting/{name}")
-        self.feeds = {name: folder_feed(spark, name, self._folder.make(f"landing/{name}")) for name in recordings}
+        self.feeds = {name: whole_folder(spark, name, self._folder.make(f"landing/{name}")) for name in recordings}
 
     def play(self, start_job: Callable[[], StreamingQuery]) -> int:
         """Deliver each piece while the job is stopped, then start it until it has caught up. Returns the rows read."""

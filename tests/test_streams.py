@@ -9,6 +9,7 @@ from roadtally.files import Folder
 from roadtally.plans import replays
 from roadtally.plans.catalogue import JOBS
 from roadtally.sinks.stored_table import StoredTable
+from roadtally.sources import streams
 from roadtally.sources.streams import folder_feed
 from roadtally.streaming import counters, monitors, positions, tracks
 from roadtally.streaming.replay import Replay
@@ -149,6 +150,27 @@ def test_only_the_first_start_skips_a_backlog(spark, tmp_path, backlog):
     assert landing.table("counters", "amount") == [(2,)]
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "BATCH_BYTES_PER_PARTITION", 1)
+    landing = Landing(spark, tmp_path, "packets")
+    for _ in range(3):
+        landing.send(packet())
+    query = landing.catch_up(counters.start_packet_counts, landing.stream, f"{landing.output}/counters")
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
+    assert landing.table("counters", "amount") == [(3,)]
+
+
+@pytest.mark.thorough
+@pytest.mark.parametrize(
+    "name", ["fuel_rate_stream", "latest_positions_stream", "silence_alerts_stream", "trips_stream"]
+)
+def test_many_small_batches_and_compactions_change_nothing(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr("roadtally.streaming.replay.BATCH_ROWS_PER_PARTITION", 14)
+    monkeypatch.setattr("roadtally.sinks.stored_table.MAX_FOLDERS_PER_PART", 2)
+    monkeypatch.setattr("roadtally.sinks.stored_table.READABLE_VERSIONS", 0)
+    check_job(spark, awkward, name)
+
+
 def test_the_checkpoint_wins_over_new_starting_offsets(spark, tmp_path):
     landing = Landing(spark, tmp_path, "heartbeat_bundles")
     for offset in (1, 99):
