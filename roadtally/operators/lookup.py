@@ -40,4 +40,6 @@ class Lookup:
         """Add the lookup's columns to `facts`: by broadcast while it is small, else by a salted join."""
         if self.size_bytes <= broadcast_limit(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        return salted_join(checkpoint(facts), self.rows, self.keys, how)
+        # The row id gives identical rows different salts, and the checkpoint keeps it the same on a retry.
+        told_apart = checkpoint(facts.withColumn("_row", F.monotonically_increasing_id()))
+        return salted_join(told_apart, self.rows, self.keys, how).drop("_row")

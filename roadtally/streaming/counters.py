@@ -26,7 +26,7 @@ from roadtally.streaming.runner import Forwarder, Quarantine, after_offsets, ski
 def _open_counters(spark: SparkSession, location: str | JdbcTable, name: str) -> CounterTable | JdbcCounters:
     if isinstance(location, JdbcTable):
         return JdbcCounters(spark, location)
-    return CounterTable(spark, location, SCHEMAS[name])
+    return CounterTable(spark, location, SCHEMAS[name], has_twins=name == "packet_counters")
 
 
 def start_notification_counts(

@@ -131,6 +131,13 @@ def test_a_lookup_is_broadcast_only_below_its_limit(spark, events, settings, how
     assert joined.where("key = 'busy'").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_a_salted_lookup_spreads_even_identical_rows(spark):
+    copies = spark.range(800).selectExpr("'busy' AS key")
+    joined = lookup.Lookup(spark.sql("SELECT 'busy' AS key, 1 AS extra"), ["key"]).attach(copies)
+    per_task = [count for _, count in tuples_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 800 and max(per_task) < 400
+
+
 def test_components_span_long_chains_and_big_stars(spark, monkeypatch, settings):
     monkeypatch.setattr(components, "ARROW_BATCHES_PER_CHUNK", 1)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
