@@ -22,6 +22,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 
+    def uri(self) -> str:
+        """The full address, for readers that do not know Hadoop's default file system."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 

@@ -36,6 +36,16 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
     return nodes.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
 
 
+def least_connected(size: int, ends: np.ndarray) -> np.ndarray:
+    """Within one task: for each node below `size`, the least that the links in the columns of `ends` lead to."""
+    root = np.arange(size)
+    while np.ptp(roots := root[ends], axis=0).any():
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _is_stars(edges: DataFrame) -> bool:
     """Whether every child has a single edge, and so points straight at a root."""
     ends = edges.selectExpr("stack(2, child, true, parent, false) AS (node, is_child)")
@@ -64,10 +74,6 @@ def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = pa.concat_batches(chunk)
         nodes = pc.unique(pa.concat_arrays(edges.columns)).sort()
         ends = np.stack([pc.index_in(column, nodes).to_numpy() for column in edges.columns])
-        root = np.arange(len(nodes))
-        while np.ptp(roots := root[ends], axis=0).any():
-            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
+        root = least_connected(len(nodes), ends)
         children = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch([nodes.take(children), nodes.take(root[children])], schema=edges.schema)
