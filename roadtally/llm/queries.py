@@ -4,7 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.files import scratch_folder
-from roadtally.llm import jaccard, mixing, packing, quality, secret_scan, warc
+from roadtally.llm import (
+    jaccard,
+    language_model,
+    mixing,
+    packing,
+    passages,
+    personal_data,
+    quality,
+    secret_scan,
+    vector_search,
+    warc,
+)
 from roadtally.llm.spans import span_report
 from roadtally.llm.tables import read_corpus_table
 
@@ -23,11 +34,42 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's log10 probability under a model of nine tenths of the documents, beside a unigram baseline."""
+    docs = read_corpus_table(spark, tables, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
+    model = language_model.train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scores = language_model.score_documents(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """The credentials and random strings in each document."""
     return span_report(secret_scan.find_secrets(read_corpus_table(spark, tables, "documents")), secret_scan.DETECTORS)
 
 
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product at ten fractional bits."""
+    embeddings = read_corpus_table(spark, tables, "embeddings")
+    vectors = embeddings.select("vec_id", vector_search.fixed_point(F.col("embedding"), 1024).alias("vector"))
+    wanted = vectors.where("vec_id % 100 = 0").withColumnRenamed("vec_id", "query_id")
+    return vector_search.search(vector_search.build_vector_file(vectors), wanted, k=10)
+
+
+def deduplicated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document without the passages of fifty words or more that repeat an earlier one, and what was cut."""
+    docs = read_corpus_table(spark, tables, "documents")
+    return passages.remove_passages(docs, passages.repeated_passages(docs)).selectExpr(
+        "doc_id",
+        "size(passages) AS n_passages",
+        "coalesce(array_max(passages.n_words), 0) AS longest_passage_words",
+        "sort_array(array_distinct(passages.source_id)) AS source_ids",
+        "array_join(transform(passages, cut -> concat_ws(':', cut.start, cut.end)), ',') AS removed_spans",
+        "text",
+    )
+
+
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = packing.cut_pieces(read_corpus_table(spark, tables, "documents"))
@@ -39,6 +81,13 @@ def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     return jaccard.similarity_classes(read_corpus_table(spark, tables, "documents"), shingle_words=4, threshold=0.85)
 
 
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """The personal data in each document, by patterns and by a tagger that learns from their matches."""
+    docs = read_corpus_table(spark, tables, "documents")
+    tagger = personal_data.train_tagger(personal_data.label_by_patterns(docs))
+    return span_report(personal_data.find_personal_data(docs, tagger), personal_data.DETECTORS)
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's quality signals, and whether the rules certified for its language keep it."""
     verdicts = quality.quality_verdicts(*(read_corpus_table(spark, tables, name) for name in ("documents", "labels")))
