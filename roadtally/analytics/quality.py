@@ -18,8 +18,7 @@ from roadtally.functions.clock import (
     micros_between,
     millis_between,
 )
-from roadtally.functions.numbers import READING_PATTERN
-from roadtally.functions.payloads import parse_json
+from roadtally.ingest.channels import channel_texts, first_sample, sample_number
 from roadtally.ingest.notifications import UNKNOWN_SENDER, all_lines, parse_lines
 from roadtally.operators.lineage import checkpoint, evaluate_once
 from roadtally.operators.lookup import Lookup
@@ -64,23 +63,17 @@ def feed_quality(messages: DataFrame, bundles: DataFrame, packets: DataFrame, tz
 
 def channel_profile(feed: DataFrame) -> DataFrame:
     """Every channel that occurs in raw telemetry: how often it is sent, holds a sample, and holds a number."""
-    parsed = evaluate_once(feed, channels=parse_json("value", "struct<Parameter: map<string, variant>>")["Parameter"])
-    channels = parsed.selectExpr(
+    channels = evaluate_once(feed, channels=channel_texts("value")).selectExpr(
         "received_at", "map_keys(channels) AS names", "posexplode_outer(channels) AS (place, channel, samples)"
     )
     is_last_mention = "array_position(reverse(names), channel) = array_size(names) - place"
-    first_sample = F.try_variant_get("samples", "$[0].Value", "variant")
-    sampled = evaluate_once(channels.where(is_last_mention), sample=first_sample)
-    is_number = F.expr("kind IN ('BIGINT', 'DOUBLE') OR kind LIKE 'DECIMAL%'") | (
-        F.expr("kind = 'STRING'") & F.expr("string(sample)").rlike(READING_PATTERN)
-    )
-    typed = sampled.withColumn("kind", F.schema_of_variant("sample"))
+    sampled = evaluate_once(channels.where(is_last_mention), sample=first_sample("samples"))
     return (
-        evaluate_once(typed, number=F.when(is_number, F.expr("try_cast(sample AS double)")))
+        evaluate_once(sampled, number=sample_number("sample"))
         .groupBy("channel")
         .agg(
             F.expr("count(*) AS messages"),
-            F.expr("count_if(kind <> 'VOID') AS sampled"),
+            F.expr("count(sample) AS sampled"),
             F.expr("count(number) AS numeric"),
             F.expr("min(number) AS min_value"),
             F.expr("max(number) AS max_value"),

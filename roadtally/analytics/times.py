@@ -13,6 +13,7 @@ from roadtally.functions.clock import (
     local_day,
     local_time_text,
     parse_local_time,
+    parse_time,
     wall_clock,
 )
 
@@ -27,9 +28,11 @@ def format_times(rows: DataFrame, time: str, tz: str = LOCAL_ZONE, pattern: str
     return rows.withColumns({name: F.coalesce(text, F.lit("")) for name, text in texts.items()})
 
 
-def parse_times(rows: DataFrame, text: str, as_of: datetime, tz: str = LOCAL_ZONE) -> DataFrame:
+def parse_times(
+    rows: DataFrame, text: str, as_of: datetime, tz: str = LOCAL_ZONE, pattern: str | None = None
+) -> DataFrame:
     """Add local time text as the instant `parsed_at`. Unreadable text gives `as_of` and is marked as `filled`."""
-    parsed = rows.withColumn("parsed_at", parse_local_time(text, tz))
+    parsed = rows.withColumn("parsed_at", parse_time(text, pattern, tz) if pattern else parse_local_time(text, tz))
     return parsed.withColumns({"parsed_at": F.coalesce("parsed_at", instant(as_of)), "filled": F.isnull("parsed_at")})
 
 

@@ -1,6 +1,7 @@
 """Strict time parsing and local calendars. No result depends on the session's or the machine's zone."""
 
-from datetime import datetime
+import re
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ _DAY_TEXT = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME_TEXT = r"\d\d:\d\d:\d\d"
 _OFFSET_TEXT = r"\.\d{3}(?:Z|[+-]\d\d:\d\d)"
 
+# The written forms of the fields of a datetime pattern that are not just a run of digits.
+_PATTERN_FIELDS = {"yyyy": r"(?!0000)\d{4}", "XX": r"(?:Z|[+-]\d{4})", "XXX": r"(?:Z|[+-]\d\d:\d\d)"}
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -34,6 +38,10 @@ def instant(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP '{moment.isoformat()}'")
 
 
+def or_now(moment: datetime | None) -> datetime:
+    return moment or datetime.now(UTC)
+
+
 def parse_day(text: ColumnOrName) -> Column:
     """The date written as `yyyy-MM-dd`, or null."""
     return _cast_if_written_as(text, _DAY_TEXT, "date")
@@ -50,6 +58,26 @@ def parse_iso_time(text: ColumnOrName) -> Column:
     return _cast_if_written_as(text, f"{_DAY_TEXT}T{_TIME_TEXT}{_OFFSET_TEXT}", "timestamp")
 
 
+def parse_time(text: ColumnOrName, pattern: str, tz: str) -> Column:
+    """The instant written exactly in a Spark datetime pattern, or null. One without a zone or offset is read in `tz`.
+
+    Spark alone also takes a short fraction or a letter in the other case, so the text must first have the right shape.
+    """
+    text, shape, has_zone = as_column(text), "", False
+    for token in re.finditer(r"'([^']*)'|([A-Za-z])\2*|.", pattern):
+        if not token[2]:
+            shape += {"[": "(?:", "]": ")?", "''": "'"}.get(token[0]) or re.escape(token[1] or token[0])
+        elif re.fullmatch("S+|yy|MM|dd|HH|hh|mm|ss", token[0]):
+            shape += rf"\d{{{len(token[0])}}}"
+        else:
+            shape += _PATTERN_FIELDS.get(token[0], ".+?")
+            has_zone |= token[2] in "XxZzOV"
+    shaped = F.when(text.rlike(rf"\A{shape}\z"), text)
+    if has_zone:
+        return F.try_to_timestamp(shaped, F.lit(pattern))
+    return F.to_utc_timestamp(F.try_to_timestamp(F.concat(shaped, F.lit(" Z")), F.lit(f"{pattern} XXX")), tz)
+
+
 def wall_clock(time: ColumnOrName, tz: str) -> Column:
     """What a clock in `tz` shows at the instant, cut to whole seconds."""
     return F.timestamp_add("SECOND", F.unix_seconds(F.from_utc_timestamp(time, tz)), F.expr(_EPOCH))

@@ -8,7 +8,7 @@ from roadtally.functions import ColumnOrName, as_column
 EARTH_RADIUS_KM = 6371.0
 METRES_PER_DEGREE = 111_195.0
 
-_IDS_PER_COLUMN = 1_000_000_000
+IDS_PER_COLUMN = 1_000_000_000
 
 
 def distance_km(lon_a: ColumnOrName, lat_a: ColumnOrName, lon_b: ColumnOrName, lat_b: ColumnOrName) -> Column:
@@ -35,17 +35,17 @@ def zone(lon: ColumnOrName, lat: ColumnOrName) -> Column:
 
 def cell_at(lon: ColumnOrName, lat: ColumnOrName, cells_per_degree: int) -> Column:
     """One number for the grid cell around a position. Cells sort from west to east, then from south to north."""
-    return grid_index(lon, cells_per_degree).cast("bigint") * _IDS_PER_COLUMN + grid_index(lat, cells_per_degree)
+    return grid_index(lon, cells_per_degree).cast("bigint") * IDS_PER_COLUMN + grid_index(lat, cells_per_degree)
 
 
 def cell_indexes(cell: ColumnOrName) -> tuple[Column, Column]:
     """The grid indexes `cell_x` and `cell_y` inside a cell's number."""
     cell = as_column(cell)
-    cell_x = F.rint(cell / _IDS_PER_COLUMN).cast("bigint")
-    return cell_x.cast("int").alias("cell_x"), (cell - cell_x * _IDS_PER_COLUMN).cast("int").alias("cell_y")
+    cell_x = F.rint(cell / IDS_PER_COLUMN).cast("bigint")
+    return cell_x.cast("int").alias("cell_x"), (cell - cell_x * IDS_PER_COLUMN).cast("int").alias("cell_y")
 
 
 def neighbouring_cells(cell: ColumnOrName) -> Column:
     """The ids of a cell and of the eight that touch it."""
     cell = as_column(cell)
-    return F.array(*(cell + (dx * _IDS_PER_COLUMN + dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)))
+    return F.array(*(cell + (dx * IDS_PER_COLUMN + dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)))

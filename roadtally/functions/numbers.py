@@ -14,10 +14,15 @@ _LAST_EXACT_INTEGER = float(2**53)
 _HALVES_SPLITTER = float(2**27 + 1)
 
 
+def reading(text: ColumnOrName) -> Column:
+    """A plain decimal as a double, or null."""
+    text = as_column(text)
+    return F.when(text.rlike(READING_PATTERN), text.try_cast("double"))
+
+
 def meter_reading(text: ColumnOrName) -> Column:
     """A plain decimal as a double. Anything else is 0, which stands for "no reading"."""
-    text = as_column(text)
-    return F.when(text.rlike(READING_PATTERN), text.try_cast("double")).otherwise(0.0)
+    return reading(text).otherwise(0.0)
 
 
 def decimal_number(text: ColumnOrName) -> Column:

@@ -1,32 +1,47 @@
 """Strict JSON parsing, and the Base64 and zlib wrapping of bundles."""
 
 import base64
+import secrets
+import sys
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions import ColumnOrName, as_column
 
+PIECE_BYTES = 2**20
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_SEAL = secrets.token_hex(8)
+
+# JSON's grammar for a string after its opening quote, and for a number.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+
+# Tasks get the zlib steps below by value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def parse_json(text: ColumnOrName, layout: str) -> Column:
     """Parse text that is exactly one JSON value of that layout; anything else gives null.
 
-    On its own, `from_json` returns half-filled rows and overlooks whatever follows the first value.
-    Parsing the text inside an envelope brings both to light.
+    On its own, `from_json` returns half-filled rows and overlooks whatever follows the first value. So the text is
+    parsed as the first of two members of an envelope. Both have a random name, which no payload can know: one that
+    adds a member or closes the envelope itself leaves other names than these two.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}')),
-        f"struct<found: array<{layout}>, closed: boolean, corrupt: string>",
+        F.concat(F.lit(f'{{"members":{{"{_SEAL}":'), text, F.lit(f',"{_SEAL}":null}}}}')),
+        f"struct<members: map<string, {layout}>, corrupt: string>",
         _STRICT_JSON,
     )
 
     def only_value(parsed: Column) -> Column:
-        found = parsed["found"]
-        return F.when(F.isnull(parsed["corrupt"]) & parsed["closed"] & (F.size(found) == 1), F.get(found, 0))
+        is_intact = F.isnull(parsed["corrupt"]) & (F.map_keys(parsed["members"]) == F.lit([_SEAL, _SEAL]))
+        return F.when(is_intact, F.get(F.map_values(parsed["members"]), 0))
 
     return F.get(F.transform(F.array(envelope), only_value), 0)
 
@@ -39,25 +54,34 @@ def mask_quoted_brackets(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, r'"[\[{]', '"_')
 
 
-def inflate_lines(encoded: ColumnOrName) -> Column:
-    """The lines of UTF-8 text inside Base64 of a zlib stream, or null if that is cut, damaged or absent.
+def spell_out_scalars(text: ColumnOrName) -> Column:
+    """JSON whose members can be read as text without losing their type or any digit.
 
-    Both Base64 alphabets are read, and white space or missing padding does no harm. Only CR and LF end a line.
+    Every string that is a member's value gets a colon in front, and every number becomes a string as it was written.
     """
+    marked = F.regexp_replace(text, rf'(?:(:)[ \t\r\n]*+)?"({_STRING_REST})', '$1"$1$2')
+    return F.regexp_replace(marked, rf'\G((?:"{_STRING_REST}|[^"0-9-]++)*+)({_NUMBER})(?=\s*+[,\]}}])', '$1"$2"')
+
 
-    def lines_of(text: bytes | None) -> list[str] | None:
-        letters = b"".join((text or b"").split()).rstrip(b"=")
-        try:
-            stream = base64.b64decode(letters + b"=" * (-len(letters) % 4), altchars=b"-_", validate=True)
-            return [line.decode(errors="replace") for line in zlib.decompress(stream).splitlines()]
-        except (ValueError, zlib.error):
-            return None
+def inflate_lines(bundles: DataFrame) -> DataFrame:
+    """Open each row's `value`, Base64 of a zlib stream of UTF-8 text, into one row or more with a list of `lines`.
 
-    @F.arrow_udf("array<string>")
-    def inflate(texts: pa.Array) -> pa.Array:
-        return pa.array(map(lines_of, texts.to_pylist()), pa.list_(pa.string()))
+    `first_line_no` numbers a list's first line. If the stream is cut, damaged or absent, there is one row whose list
+    is null, and only then is `value` kept. Both Base64 alphabets are read, and white space or missing padding does no
+    harm. Only CR and LF end a line. A task holds about `PIECE_BYTES` of text at a time, however large a bundle is.
+    """
+
+    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pieces in _gathered_pieces(batch["value"].cast(pa.large_binary()).to_pylist()):
+                rows, first_line_nos, lists = map(list, zip(*pieces))
+                unreadable = pa.array([row if lines is None else None for row, _, lines in pieces], pa.int64())
+                opened = batch.drop_columns("value").take(rows).append_column("value", batch["value"].take(unreadable))
+                opened = opened.append_column("first_line_no", pa.array(first_line_nos, pa.int32()))
+                yield opened.append_column("lines", pa.array(lists, pa.list_(pa.string())))
 
-    return inflate(as_column(encoded).cast("binary"))
+    others = bundles.drop("value").schema.toDDL()
+    return bundles.mapInArrow(inflate, f"{others}, value string, first_line_no int, lines array<string>")
 
 
 def deflate_text(text: ColumnOrName) -> Column:
@@ -69,3 +93,73 @@ def deflate_text(text: ColumnOrName) -> Column:
         return pa.array(streams, pa.binary())
 
     return F.replace(F.base64(deflate(F.encode(text, "UTF-8"))), F.lit("\r\n"))
+
+
+def without_lines(encoded: ColumnOrName, line_nos: ColumnOrName) -> Column:
+    """A readable bundle packed anew without these lines and with all other bytes, or null if only blank ones remain."""
+
+    def repack(text: bytes, unwanted: list[int]) -> str | None:
+        deflater, stream, has_content, unwanted = zlib.compressobj(), bytearray(), False, set(unwanted)
+        lines = (line for piece in _whole_lines(_zlib_stream(text)) for line in piece.splitlines(keepends=True))
+        for line_no, line in enumerate(lines):
+            if line_no not in unwanted:
+                stream += deflater.compress(line)
+                has_content = has_content or bool(line.strip(b" \t\r\n"))
+        return base64.b64encode(stream + deflater.flush()).decode() if has_content else None
+
+    @F.arrow_udf("string")
+    def repack_all(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        return pa.array(map(repack, texts.to_pylist(), lists.to_pylist()), pa.string())
+
+    return repack_all(as_column(encoded).cast("binary"), line_nos)
+
+
+def _zlib_stream(text: bytes | None) -> bytes:
+    letters = b"".join((text or b"").split()).rstrip(b"=")
+    return base64.b64decode(letters + b"=" * (-len(letters) % 4), altchars=b"-_", validate=True)
+
+
+def _whole_lines(stream: bytes) -> Iterator[bytearray]:
+    """The stream's content in one piece or more of about `PIECE_BYTES`, cut only at the ends of lines."""
+    inflater, pending = zlib.decompressobj(), bytearray()
+    while True:
+        searched = len(pending)
+        pending += inflater.decompress(stream, PIECE_BYTES)
+        if inflater.eof:
+            yield pending
+            return
+        if len(pending) == searched:
+            raise zlib.error("the stream is cut")
+        # The last byte stays behind: it may be a CR whose LF is still to come.
+        if end := max(pending.rfind(b"\n", searched, -1), pending.rfind(b"\r", searched, -2)) + 1:
+            yield pending[:end]
+            del pending[:end]
+        stream = inflater.unconsumed_tail
+
+
+def _readable_pieces(text: bytes | None) -> Iterator[bytearray] | None:
+    """A bundle's pieces, or None if it is damaged. As that shows only at the end, a large one is inflated twice."""
+    try:
+        pieces = _whole_lines(stream := _zlib_stream(text))
+        first = next(pieces)
+        return _whole_lines(stream) if sum(1 for _ in pieces) else iter([first])
+    except (ValueError, zlib.error):
+        return None
+
+
+def _gathered_pieces(texts: list[bytes | None]) -> Iterator[list[tuple[int, int, list[str] | None]]]:
+    """The row, first line number and lines of every piece of the bundles, in lists of about `PIECE_BYTES`."""
+    gathered, size = [], 0
+    for row, pieces in enumerate(map(_readable_pieces, texts)):
+        if pieces is None:
+            gathered.append((row, 0, None))
+        line_no = 0
+        for piece in pieces or ():
+            lines = [line.decode(errors="replace") for line in piece.splitlines()]
+            gathered.append((row, line_no, lines))
+            line_no, size = line_no + len(lines), size + len(piece)
+            if size >= PIECE_BYTES:
+                yield gathered
+                gathered, size = [], 0
+    if gathered:
+        yield gathered

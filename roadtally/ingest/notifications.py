@@ -11,6 +11,7 @@ from roadtally.functions.payloads import inflate_lines, parse_json
 from roadtally.operators.lineage import evaluate_once
 
 # The emission standard that each notification version stands for.
+Standards = Mapping[str, str]
 EMISSION_STANDARDS = {"2.004.004": "G5", "2.601.000": "G6", "2.602.002": "G4"}
 
 # What the counters call a sender without an id.
@@ -41,12 +42,13 @@ def all_lines(bundles: DataFrame) -> DataFrame:
 
     A bundle without lines keeps one row with a null `line_no`: blank if it is empty, `bad_bundle` if unreadable.
     """
-    opened = bundles.withColumn("lines", inflate_lines("value")).selectExpr(
-        "* EXCEPT (value)",
+    opened = inflate_lines(bundles).selectExpr(
+        "* EXCEPT (value, lines)",
         "IF(lines IS NULL, 'bad_bundle', NULL) AS error",
-        "IF(lines IS NULL, value, NULL) AS payload",
+        "value AS payload",
+        "posexplode_outer(lines) AS (line_no, line)",
     )
-    lines = opened.selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_no, line)")
+    lines = opened.withColumn("line_no", F.expr("first_line_no + line_no")).drop("first_line_no")
     return lines.withColumn("blank", F.expr(r"coalesce(trim(LEADING ' \t' FROM line) = '', error IS NULL)"))
 
 
@@ -56,8 +58,8 @@ def unpack(bundles: DataFrame) -> DataFrame:
 
 
 @cache
-def _notification_columns(tz: str) -> dict[str, Column]:
-    standards = F.create_map(*(F.lit(text) for pair in EMISSION_STANDARDS.items() for text in pair))
+def _notification_columns(tz: str, versions: tuple[tuple[str, str], ...]) -> dict[str, Column]:
+    standards = F.create_map(*(F.lit(text) for pair in versions for text in pair)).cast("map<string, string>")
     columns = {
         "vclid": F.coalesce("fields.Equipment_ID", F.lit(UNKNOWN_SENDER)),
         "type": F.expr("IF(fields.Message_Type = 'HB', 'HB', 'FC')"),
@@ -73,21 +75,34 @@ def _notification_columns(tz: str) -> dict[str, Column]:
     }
 
 
-def parse_lines(lines: DataFrame, tz: str = LOCAL_ZONE) -> DataFrame:
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's texts as the struct `fields`, which is null if the line is no JSON object."""
+    return evaluate_once(lines, fields=parse_json("line", _LAYOUT))
+
+
+def with_meaning(timed: DataFrame, tz: str, standards: Standards) -> DataFrame:
+    """Turn `fields` and `occurred_at` into a verdict and the columns that `parse_lines` describes."""
+    return timed.withColumns(_notification_columns(tz, tuple(standards.items()))).drop("fields")
+
+
+def parse_lines(lines: DataFrame, tz: str = LOCAL_ZONE, standards: Standards = EMISSION_STANDARDS) -> DataFrame:
     """Add each line's sender, type, instant, local day and emission standard (`gj`).
 
     Only the exact type `HB` is a heartbeat; everything else is a fault, whichever feed brought it.
     A line is rejected as `bad_json` or `bad_time`.
     """
-    parsed = evaluate_once(lines, fields=parse_json("line", _LAYOUT))
-    timed = evaluate_once(parsed, occurred_at=parse_iso_time("fields.Occurrence_Date_Time"))
-    return timed.withColumns(_notification_columns(tz)).drop("fields")
+    timed = evaluate_once(with_fields(lines), occurred_at=parse_iso_time("fields.Occurrence_Date_Time"))
+    return with_meaning(timed, tz, standards)
 
 
-def parse_notifications(bundles: DataFrame, tz: str = LOCAL_ZONE) -> DataFrame:
+def parse_notifications(
+    bundles: DataFrame, tz: str = LOCAL_ZONE, standards: Standards = EMISSION_STANDARDS
+) -> DataFrame:
     """Unpack merged bundle feeds and parse their lines, keeping rejected bundles and lines."""
-    return parse_lines(unpack(bundles), tz)
+    return parse_lines(unpack(bundles), tz, standards)
 
 
-def accepted_notifications(bundles: DataFrame, tz: str = LOCAL_ZONE) -> DataFrame:
-    return parse_notifications(bundles, tz).where("error IS NULL").drop("error", "payload")
+def accepted_notifications(
+    bundles: DataFrame, tz: str = LOCAL_ZONE, standards: Standards = EMISSION_STANDARDS
+) -> DataFrame:
+    return parse_notifications(bundles, tz, standards).where("error IS NULL").drop("error", "payload")

@@ -1,6 +1,6 @@
 """Binary packets: heartbeats, fault reports and other traffic."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -70,29 +70,36 @@ def _header_columns() -> dict[str, Column]:
 
 
 @cache
-def _body_columns() -> dict[str, Column]:
+def _body_columns(fault_code: int) -> dict[str, Column]:
     fault_list = F.expr(f"get(packet.work_status['{FAULT_CHANNEL}'], 0)")
     return {
         "sent_at": F.when(F.col("millis").between(*_TIME_RANGE), F.timestamp_millis("millis")),
-        "faults": F.when(F.col("code") == FAULT_CODE, parse_json(mask_quoted_brackets(fault_list), "array<string>")),
+        "faults": F.when(F.col("code") == fault_code, parse_json(mask_quoted_brackets(fault_list), "array<string>")),
     }
 
 
-def parse_packets(feed: DataFrame, tz: str = LOCAL_ZONE, decoder: Decoder = decode_json) -> DataFrame:
+def parse_packets(
+    feed: DataFrame,
+    tz: str = LOCAL_ZONE,
+    decoder: Decoder = decode_json,
+    fault_code: int = FAULT_CODE,
+    heartbeats_above: int = HEARTBEAT_CODES_ABOVE,
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """One typed row per packet, with its `status`.
 
     `HB` and `FC` are heartbeats and fault reports, and `ignored` is other traffic. `undecodable`, `bad_code`,
     `bad_time` and `bad_faults` are rejections. A fault report has `fault_count` entries in `fault_codes`,
-    with a null for each that names no code.
+    with a null for each that names no code. `keep` names more columns of the feed, or the decoded `packet`.
     """
     decoded = evaluate_once(feed, packet=_decoded(decoder))
-    typed = evaluate_once(evaluate_once(decoded, **_header_columns()), **_body_columns())
+    typed = evaluate_once(evaluate_once(decoded, **_header_columns()), **_body_columns(fault_code))
     status = F.expr(f"""
         CASE WHEN packet IS NULL THEN 'undecodable'
              WHEN code IS NULL AND packet.base_info['{CODE_KEY}'] IS NOT NULL THEN 'bad_code'
-             WHEN code IS NULL OR (code <> {FAULT_CODE} AND code <= {HEARTBEAT_CODES_ABOVE}) THEN 'ignored'
+             WHEN code IS NULL OR (code <> {fault_code:d} AND code <= {heartbeats_above:d}) THEN 'ignored'
              WHEN sent_at IS NULL THEN 'bad_time'
-             WHEN code <> {FAULT_CODE} THEN 'HB'
+             WHEN code <> {fault_code:d} THEN 'HB'
              WHEN faults IS NULL THEN 'bad_faults'
              ELSE 'FC' END
     """)
@@ -109,6 +116,7 @@ def parse_packets(feed: DataFrame, tz: str = LOCAL_ZONE, decoder: Decoder = deco
         local_day("sent_at", tz).alias("datetime"),
         F.expr("IF(status = 'FC', array_size(faults), NULL) AS fault_count"),
         F.when(F.expr("status = 'FC'"), _fault_codes()).alias("fault_codes"),
+        *keep,
     )
 
 

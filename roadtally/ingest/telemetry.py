@@ -1,6 +1,6 @@
 """Telemetry messages and the GPS points inside them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ METER_CHANNELS = {"fuel": "J_0001_00_250_Timing@double", "odometer": "J_0001_EE_
 STATUS_CHANNELS = {"gate_state": "TY_0002_00_16@int", "engine": "TY_0002_00_15@int", "acc": "TY_0002_00_12@int"}
 POSITION_CHANNEL = "TY_0002_00_4@string"
 ALTITUDE_CHANNEL = "TY_0002_00_4_GeoAltitude@double"
+CHANNELS = {**METER_CHANNELS, **STATUS_CHANNELS, "positions": POSITION_CHANNEL, "altitudes": ALTITUDE_CHANNEL}
 
 # A point's measures: where each is found, and its decimal places.
 MEASURES = {
@@ -33,12 +34,13 @@ _LIST_CHANNELS = {POSITION_CHANNEL: ("PstnTime", "Lo", "La", "Direction", "Speed
 _PAIRS = "IF(array_size(positions) = array_size(altitudes), arrays_zip(positions, altitudes), NULL)"
 
 
-def _layout() -> str:
+def _layout(aliases: tuple[tuple[str, str], ...] = ()) -> str:
     """The known part of a message, with scalars as text. Other channels are skipped unread, whatever their shape."""
     values = dict.fromkeys(_SCALAR_CHANNELS, "string")
     for channel, members in _LIST_CHANNELS.items():
         values[channel] = f"array<struct<{', '.join(f'{member}: string' for member in members)}>>"
-    channels = ", ".join(f"`{channel}`: array<struct<Value: {value}>>" for channel, value in values.items())
+    names = (dict(aliases).get(channel, channel).replace("`", "``") for channel in values)
+    channels = ", ".join(f"`{name}`: array<struct<Value: {value}>>" for name, value in zip(names, values.values()))
     return f"struct<DeviceID: string, Parameter: struct<{channels}>>"
 
 
@@ -51,26 +53,26 @@ def _first_value(channel: str) -> Column:
 
 
 @cache
-def _parsed() -> Column:
-    return parse_json("value", _layout())
+def _parsed(aliases: tuple[tuple[str, str], ...]) -> Column:
+    return parse_json("value", _layout(aliases)).cast(_layout())
 
 
-def _has_nested_scalar() -> Column:
+def _has_nested_scalar(aliases: tuple[tuple[str, str], ...]) -> Column:
     """Whether a list or object stands where a scalar belongs. Only the few messages in doubt are read again."""
     texts = [f"{_samples(channel)}.Value" for channel in _SCALAR_CHANNELS]
     for channel, members in _LIST_CHANNELS.items():
         texts += [f"get({_samples(channel)}, 0).Value.{member}" for member in members]
     has_bracket = F.expr(f"concat_ws('', {', '.join(texts)})").rlike(r"[\[{]")
     has_more_lists = F.expr(" OR ".join(f"array_size({_samples(channel)}) > 1" for channel in _LIST_CHANNELS))
-    masked = parse_json(mask_quoted_brackets("value"), _layout())
+    masked = parse_json(mask_quoted_brackets("value"), _layout(aliases))
     return F.when(has_more_lists | has_bracket, F.to_json(masked["Parameter"]).rlike(r':"[\[{]'))
 
 
 @cache
-def _error() -> Column:
+def _error(aliases: tuple[tuple[str, str], ...]) -> Column:
     sizes = (F.array_size(_samples(channel)) for channel in [*_SCALAR_CHANNELS, *_LIST_CHANNELS])
     return (
-        F.when(F.isnull("message.Parameter") | _has_nested_scalar(), "bad_json")
+        F.when(F.isnull("message.Parameter") | _has_nested_scalar(aliases), "bad_json")
         .when(F.expr(f"coalesce(length(message.DeviceID), 0) < {DEVICE_PREFIX_LENGTH}"), "bad_device")
         .when(F.least(*sizes) == 0, "empty_samples")
     )
@@ -89,16 +91,19 @@ def _message_columns() -> list[Column]:
     return [F.when(F.isnull("error"), column).alias(name) for name, column in columns.items()]
 
 
-def parse_messages(feed: DataFrame) -> DataFrame:
+def parse_messages(feed: DataFrame, channels: Mapping[str, str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per raw message, read from the first sample of each channel.
 
     A message is rejected as `bad_json` (unreadable, or a known channel misshapen), `bad_device` (no usable
     id) or `empty_samples`. An unreadable meter gives 0 and a missing status ''. The GPS lists stay as
     they came, in `positions` and `altitudes`, for `explode_points`.
+
+    `channels` gives some of the `CHANNELS` another name, and `keep` names more columns of the feed to pass on.
     """
-    parsed = evaluate_once(feed, message=_parsed())
+    aliases = tuple((CHANNELS[column], name) for column, name in (channels or {}).items())
+    judged = evaluate_once(evaluate_once(feed, message=_parsed(aliases)), error=_error(aliases))
     payload = F.expr("IF(error IS NULL, NULL, value) AS payload")
-    return evaluate_once(parsed, error=_error()).select("seq", "received_at", "error", payload, *_message_columns())
+    return judged.select("seq", "received_at", "error", payload, *_message_columns(), *keep)
 
 
 def accepted_messages(feed: DataFrame) -> DataFrame:
