@@ -5,36 +5,32 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtally.analytics.tracks import MAX_PLAUSIBLE_KMH, TRIP_GAP, with_jump_test, with_steps, with_trip
-from roadtally.functions.clock import HOUR, period_no
-from roadtally.functions.geo import cell_at, neighbouring_cells
+from roadtally.analytics.road_cells import CELL_KM, CELLS_PER_DEGREE, centre_lines
+from roadtally.analytics.tracks import MAX_PLAUSIBLE_KMH, with_jump_test, with_steps, with_trip
+from roadtally.functions.clock import HOUR
+from roadtally.functions.geo import cell_at, cell_indexes, distance_km, neighbouring_cells
 from roadtally.operators.components import with_component
-from roadtally.operators.lineage import checkpoint
+from roadtally.operators.lineage import checkpoint, stage
 from roadtally.operators.lookup import Lookup
-from roadtally.operators.ordered import with_nearby, with_row_number
-from roadtally.operators.picking import first_per_key
+from roadtally.operators.ordered import with_row_number, with_running
 from roadtally.operators.runs import runs
-from roadtally.operators.slices import slice_by_time
+from roadtally.operators.slices import SLICE, slice_by_time
 
 TRIP = ["vclid", "start_ts"]
 
-CELLS_PER_DEGREE = 500
 TRACE_SPACING_KM = 0.1
-THINNING_SECONDS = 30
-# Shorter steps are GPS noise and give no direction; longer ones cut corners.
-MIN_STEP_KM, MAX_STEP_KM = 0.06, 2.0
-DIRECTIONS = 12
-# A direction counts in a cell if it has this share of the busiest one's traffic.
-MIN_DIRECTION_SHARE = 0.05
-# Roads cross where the directions agree less than three adjacent ones do.
-MIN_AGREEMENT = 0.9
+# Points this close in time are averaged, so that GPS noise does not add up to distance.
+SMOOTHING_SECONDS = 7
+# A long step may cut a corner. One of this length is half as good evidence for a road as a short one.
+HALF_WEIGHT_STEP_KM = 1.0
 
 
 class RoadMap(NamedTuple):
-    """`cells` draws the roads, `roads` describes each, and `legs` matches the trips to them."""
+    """`cells` draws the map, `roads` and `junctions` describe its parts, and `legs` matches the trips to the roads."""
 
     cells: DataFrame
     roads: DataFrame
+    junctions: DataFrame
     legs: DataFrame
 
 
@@ -45,96 +41,126 @@ def trip_points(track: DataFrame) -> DataFrame:
 
 
 def traces(points: DataFrame) -> DataFrame:
-    """Each trip's path as samples about 100 m apart, with the `km` that each stands for, speed and `bearing`."""
-    thinned = first_per_key(points.withColumn("period", period_no("ts", THINNING_SECONDS)), ["vclid", "period"], ["ts"])
+    """Each trip's path as samples at most 100 m apart, drawn from all its points however near or far apart they are.
+
+    A sample has the `km` that it stands for, the speed and length of its step, and `from_fix_km` to the nearest point.
+    As for trips, a step that is too fast to be true was not driven.
+    """
+    nearby = Window.partitionBy(*TRIP, SLICE, F.signum("lon")).orderBy(F.unix_seconds("ts"))
+    nearby = nearby.rangeBetween(-SMOOTHING_SECONDS, SMOOTHING_SECONDS)
+    means = {axis: F.avg(axis).over(nearby) for axis in ("lon", "lat")}
     steps = (
-        with_steps(thinned)
+        with_steps(slice_by_time(points, "ts").withColumns(means))
         .selectExpr("*", f"step_km / step_seconds * {HOUR} AS kmh", f"ceil(step_km / {TRACE_SPACING_KM}D) AS samples")
-        .where(f"step_km >= {MIN_STEP_KM}D AND kmh <= {MAX_PLAUSIBLE_KMH} AND abs(lon - prev_lon) < 180")
-        .selectExpr("*", "explode(sequence(1, samples)) AS sample_no")
+        .where(f"samples > 0 AND kmh <= {MAX_PLAUSIBLE_KMH}")
+        .selectExpr("*", "explode(sequence(1, samples)) AS sample_no", "pmod(lon - prev_lon + 180, 360) - 180 AS east")
         .selectExpr("*", "(sample_no - 0.5D) / samples AS share")
     )
     return steps.selectExpr(
         *TRIP,
         "timestamp_millis(unix_millis(prev_ts) + bigint(1000 * step_seconds * share)) AS ts",
-        "prev_lon + (lon - prev_lon) * share AS lon",
+        "pmod(prev_lon + east * share + 180, 360) - 180 AS lon",
         "prev_lat + (lat - prev_lat) * share AS lat",
-        "atan2((lon - prev_lon) * cos(radians(lat)), lat - prev_lat) AS bearing",
         "step_km / samples AS km",
         "kmh",
-        f"step_km <= {MAX_STEP_KM}D AS is_precise",
+        "step_km",
+        "step_km * least(share, 1 - share) AS from_fix_km",
     )
 
 
 def road_map(track: DataFrame) -> RoadMap:
-    """Infer the roads and match every trip to them.
+    """Infer the roads and their junctions, and match every trip to the roads.
 
-    Traces are laid on a grid of about 200 m. A cell is a junction if the traffic in and around it runs in
-    different directions, or if trips begin or end there. A road is a chain of the other cells that trucks
-    drive through one after the other. It is named after its least cell.
+    Traces are laid on a grid of about 200 m and thinned to centre lines. Touching cells near which three lines or more
+    meet form a junction, and the cells between junctions form a road. Each is named after its least cell.
     """
     points = trip_points(track)
-    direction = F.expr(f"int(pmod(floor(bearing / pi() * {DIRECTIONS}), {DIRECTIONS}))")
-    samples = traces(points).withColumns({"cell": cell_at("lon", "lat", CELLS_PER_DEGREE), "direction": direction})
-    samples = checkpoint(samples.drop("bearing"))
-    place = F.struct("ts", cell_at("lon", "lat", CELLS_PER_DEGREE).alias("cell"))
-    trips = checkpoint(points.groupBy(*TRIP).agg(F.min(place).alias("start"), F.max(place).alias("end")))
-
-    lanes = Lookup(_lanes(samples.where("is_precise"), trips), ["cell", "direction"])
-    on_lane = lanes.attach(samples.select(*TRIP, "ts", "km", "cell", "direction"), "left")
-    on_lane = on_lane.selectExpr(*TRIP, "ts", "km", "IF(driven_km IS NULL, NULL, cell) AS cell")
-    links = with_nearby(on_lane, TRIP, "ts", TRIP_GAP, previous=["cell"]).selectExpr("prev_cell AS a", "cell AS b")
-    means = (F.expr(f"sum({name} * driven_km) / sum(driven_km) AS {name}") for name in ("lon", "lat", "kmh"))
-    cells = lanes.rows.groupBy("cell").agg(*means, F.expr("sum(driven_km) AS driven_km"))
-    cells = Lookup(with_component(cells, "cell", links.distinct(), "road_id"), ["cell"])
-
-    legs = _legs(cells.attach(on_lane), trips)
-    roads = Lookup(_roads(cells.rows, legs), ["road_id"])
+    samples = stage(traces(points).withColumn("cell", cell_at("lon", "lat", CELLS_PER_DEGREE)))
+    driven = checkpoint(
+        samples.groupBy("cell").agg(
+            F.expr("sum(km) AS driven_km"),
+            F.expr("sum(km / kmh) AS hours"),
+            F.expr(f"sum(km / (1 + pow(step_km / {HALF_WEIGHT_STEP_KM}, 2))) AS evidence"),
+            F.expr(f"0.5D + min(from_fix_km) / {CELL_KM}D AS slack"),
+        )
+    )
+    judged = stage(centre_lines(driven).join(driven, "cell", "left"))
+    cells = stage(_roads_and_junctions(judged))
+    homes = judged.select("cell", "home").join(cells.selectExpr("cell AS home", "road_id"), "home").drop("home")
+    legs = _legs(Lookup(homes, ["cell"]).attach(samples.select(*TRIP, "ts", "km", "cell")), points)
+
+    centres = (F.avg(axis).alias(axis) for axis in ("lon", "lat"))
+    junctions = cells.where("junction_id IS NOT NULL").groupBy("junction_id").agg(*centres)
+    ends = checkpoint(_road_ends(cells, junctions))
+    meeting = ends.groupBy("junction_id").agg(F.sort_array(F.collect_list("road_id")).alias("road_ids"))
+    roads = Lookup(_roads(cells, ends, legs), ["road_id"])
     described = roads.attach(legs, "left").selectExpr(
         *TRIP, "leg_no", "road_id", "entered_at", "left_at", "km", "length_km AS road_km", "trips AS road_trips"
     )
-    return RoadMap(cells.rows, roads.rows, described)
-
-
-def _lanes(samples: DataFrame, trips: DataFrame) -> DataFrame:
-    """The cells that are no junction, once for each direction in which they are really driven."""
-    cell = Window.partitionBy("cell")
-    means = (F.expr(f"sum({name} * km) / sum(km) AS {name}") for name in ("lon", "lat", "kmh"))
-    driven = (
-        samples.groupBy("cell", "direction")
-        .agg(*means, F.expr("sum(km) AS driven_km"))
-        .withColumn("share", F.col("driven_km") / F.max("driven_km").over(cell))
-        .where(F.col("share") >= MIN_DIRECTION_SHARE)
+    return RoadMap(cells, roads.rows, junctions.join(meeting, "junction_id"), described)
+
+
+def _touching(cells: DataFrame, others: DataFrame, *same: str) -> DataFrame:
+    """Each cell with each of the `others` that it touches, whose id is then `other`."""
+    around = cells.withColumn("other", F.explode(neighbouring_cells("cell")))
+    return around.join(others.withColumnRenamed("cell", "other"), ["other", *same])
+
+
+def _roads_and_junctions(judged: DataFrame) -> DataFrame:
+    """The cells of the centre lines with the traffic on and beside them, and either a `road_id` or a `junction_id`."""
+    lon, lat = ((index + 0.5) / CELLS_PER_DEGREE for index in cell_indexes("cell"))
+    traffic = judged.groupBy(F.expr("home AS cell")).agg(*(F.sum(name).alias(name) for name in ("driven_km", "hours")))
+    cells = judged.where("cell = home").select("cell", lon.alias("lon"), lat.alias("lat"), "arms", "length_km")
+    kinds = cells.selectExpr("cell", "arms > 2 AS is_junction")
+    links = _touching(kinds, kinds, "is_junction").selectExpr("cell AS a", "other AS b").where("a < b")
+    return with_component(cells.join(traffic, "cell"), "cell", links, "part").selectExpr(
+        "* EXCEPT (arms, part)", "IF(arms > 2, NULL, part) AS road_id", "IF(arms > 2, part, NULL) AS junction_id"
     )
-    doubled_angle = F.expr(f"2 * pi() * direction / {DIRECTIONS}")
-    agreement = F.hypot(F.avg(F.cos(doubled_angle)), F.avg(F.sin(doubled_angle)))
-    around = F.explode(neighbouring_cells("cell")).alias("cell")
-    crossings = driven.select(around, "direction").distinct().groupBy("cell").agg(agreement.alias("agreement"))
-    ends = trips.selectExpr("explode(array(start.cell, end.cell)) AS cell").groupBy("cell").count()
-    terminals = ends.where("count > 1").select(around)
-    junctions = crossings.where(f"agreement < {MIN_AGREEMENT}").select("cell").union(terminals)
-    return driven.join(junctions, "cell", "left_anti").drop("share")
-
-
-def _legs(matched: DataFrame, trips: DataFrame) -> DataFrame:
-    """Each trip's stretches on one road, in order. A trip that touched no road gets one leg without a road."""
+
+
+def _road_ends(cells: DataFrame, junctions: DataFrame) -> DataFrame:
+    """Each road and junction that touch, with the `gap_km` from the road's last cell to the junction's centre."""
+    centred = cells.select("cell", "junction_id").join(junctions, "junction_id")
+    on_roads = cells.where("road_id IS NOT NULL").selectExpr("cell", "road_id", "lon AS x", "lat AS y", "length_km")
+    gap = distance_km("lon", "lat", "x", "y") - F.col("length_km") / 2
+    return _touching(centred, on_roads).groupBy("road_id", "junction_id").agg(F.min(gap).alias("gap_km"))
+
+
+def _legs(matched: DataFrame, points: DataFrame) -> DataFrame:
+    """Each trip's stretches on one road, in order.
+
+    The way through a junction counts for the road before it, or at a trip's start for the one after it. A trip that
+    touched no road gets one leg without a road.
+    """
     stretches = runs(slice_by_time(matched, "ts"), TRIP, "ts", same=["road_id"], measures={"km": (F.sum, "km")})
-    legs = trips.join(stretches, TRIP, "left").selectExpr(
+    on_road = "IF(road_id IS NULL, NULL, struct(first_at, road_id)) AS road"
+    stretches = checkpoint(slice_by_time(stretches.selectExpr(*TRIP, "first_at AS ts", "last_at", "km", on_road), "ts"))
+    openings = stretches.groupBy(*TRIP).agg(F.min("road").alias("opening"))
+    filled = with_running(stretches, TRIP, ["ts"], {"road": (F.max, "road")}).join(openings, TRIP)
+    filled = filled.withColumn("road_id", F.expr("coalesce(road, opening).road_id"))
+    joined = runs(filled, TRIP, "ts", same=["road_id"], measures={"km": (F.sum, "km"), "left_at": (F.max, "last_at")})
+    trips = points.groupBy(*TRIP).agg(F.max("ts").alias("end_ts"))
+    legs = trips.join(joined, TRIP, "left").selectExpr(
         *TRIP,
         "road_id",
-        "coalesce(first_at, start.ts) AS entered_at",
-        "coalesce(last_at, end.ts) AS left_at",
+        "coalesce(first_at, start_ts) AS entered_at",
+        "coalesce(left_at, end_ts) AS left_at",
         "coalesce(km, 0) AS km",
     )
-    return checkpoint(with_row_number(legs, TRIP, ["entered_at"], "leg_no").withColumn("leg_no", F.expr("int(leg_no)")))
+    numbered = with_row_number(checkpoint(legs), TRIP, ["entered_at"], "leg_no")
+    return checkpoint(numbered.withColumn("leg_no", F.expr("int(leg_no)")))
 
 
-def _roads(cells: DataFrame, legs: DataFrame) -> DataFrame:
+def _roads(cells: DataFrame, ends: DataFrame, legs: DataFrame) -> DataFrame:
+    """Each road's extent, speed and use, and its length from junction to junction, which no single trip affects."""
     extent = (F.expr(f"{edge}({axis}) AS {edge}_{axis}") for edge in ("min", "max") for axis in ("lon", "lat"))
-    shapes = cells.groupBy("road_id").agg(*extent, F.expr("sum(kmh * driven_km) / sum(driven_km) AS mean_kmh"))
+    speed = F.expr("try_divide(sum(driven_km), sum(hours)) AS mean_kmh")
+    shapes = cells.groupBy("road_id").agg(*extent, speed, F.expr("sum(length_km) AS length_km"))
+    gaps = ends.groupBy("road_id").agg(F.expr("sum(gap_km) AS gap_km"))
     use = legs.groupBy("road_id").agg(
-        F.expr("max(km) AS length_km"),
-        F.expr("count(DISTINCT vclid, start_ts) AS trips"),
-        F.expr("count(DISTINCT vclid) AS vehicles"),
+        F.expr("count(DISTINCT vclid, start_ts) AS trips"), F.expr("count(DISTINCT vclid) AS vehicles")
+    )
+    roads = shapes.where("road_id IS NOT NULL").join(use, "road_id", "left").join(gaps, "road_id", "left")
+    return roads.fillna(0, ["trips", "vehicles", "gap_km"]).selectExpr(
+        "* EXCEPT (length_km, gap_km)", "length_km + gap_km AS length_km"
     )
-    return shapes.join(use, "road_id")

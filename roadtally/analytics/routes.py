@@ -31,7 +31,11 @@ def route_anomalies(track: DataFrame) -> DataFrame:
     """
     track = checkpoint(track.select("vclid", "ts", "lon", "lat", "v"))
     points = trip_points(track)
-    journeys = Lookup(with_route(trips(track)).where("origin <> destination").drop("points", "max_v"), TRIP)
+    cell = cell_at("lon", "lat", CELLS_PER_DEGREE).alias("cell")
+    visits = checkpoint(traces(points).groupBy(*TRIP, cell).agg(F.sum("km").alias("cell_km")))
+    traced = visits.groupBy(*TRIP).agg(F.sum("cell_km").alias("km"))
+    between_zones = with_route(trips(track)).where("origin <> destination").drop("points", "max_v", "km")
+    journeys = Lookup(between_zones.join(traced, TRIP, "left").fillna(0, ["km"]), TRIP)
     sizes = journeys.rows.groupBy(*ROUTE).agg(F.count("*").alias("route_trips"))
     routes = Lookup(sizes.join(medians(journeys.rows, ROUTE, "km", "usual_km"), ROUTE), ROUTE)
 
@@ -48,17 +52,15 @@ def route_anomalies(track: DataFrame) -> DataFrame:
     evidence = ["route_trips", "km", "usual_km", "off_route_km", "unusual_stops", "unusual_stop_seconds"]
     return (
         routes.attach(journeys.rows)
-        .join(_off_route(points, journeys, routes), TRIP, "left")
+        .join(_off_route(visits, journeys, routes), TRIP, "left")
         .join(_unusual_stops(points, journeys), TRIP, "left")
         .fillna(0, evidence)
         .selectExpr(*TRIP, *ROUTE, verdict, *evidence, "stop_lon", "stop_lat")
     )
 
 
-def _off_route(points: DataFrame, journeys: Lookup, routes: Lookup) -> DataFrame:
+def _off_route(visits: DataFrame, journeys: Lookup, routes: Lookup) -> DataFrame:
     """Each trip's distance through places that few other trips on its route come near."""
-    cell = cell_at("lon", "lat", CELLS_PER_DEGREE).alias("cell")
-    visits = checkpoint(traces(points).groupBy(*TRIP, cell).agg(F.sum("km").alias("cell_km")))
     visits = journeys.attach(visits).select(*TRIP, *ROUTE, "cell", "cell_km")
     passing = (
         visits.select(*TRIP, *ROUTE, F.explode(neighbouring_cells("cell")).alias("cell"))

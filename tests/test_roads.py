@@ -53,6 +53,43 @@ def test_three_roads_that_meet_are_found_and_trips_are_matched_to_them(spark):
     assert {row["trips"] for row in roads.values()} == {16}
 
 
+def reported(vehicle: str, start: complex, km: float, kmh: float, seconds: int) -> list[tuple]:
+    """A noisy track due north at a steady speed, with a point every so many seconds."""
+    rng, times = random.Random(vehicle), range(0, round(km / kmh * 3600) + 1, seconds)
+    noise = (complex(rng.gauss(0, 3e-5), rng.gauss(0, 3e-5)) for _ in times)
+    places = (start + 1j * kmh * time / 3600 / 111.195 + error for time, error in zip(times, noise))
+    return [(vehicle, at(time), place.real, place.imag, kmh) for time, place in zip(times, places)]
+
+
+def test_dense_slow_and_sparse_reports_each_give_their_road_and_distance(spark):
+    kinds = {"dense": (10, 60.0, 1), "slow": (10, 6.0, 30), "dense and slow": (5, 6.0, 1), "sparse": (42, 70.0, 120)}
+    tracks = (
+        reported(f"{kind}{truck}", WEST + place / 2, *kinds[kind])
+        for place, kind in enumerate(kinds)
+        for truck in range(5)
+    )
+    found = road_map(spark.createDataFrame(itertools.chain(*tracks), TRACK))
+    legs = rows_of(found.legs)
+    assert len(legs) == 20 and found.roads.count() == 4 and found.junctions.count() == 0
+    for leg in legs:
+        assert [leg["km"], leg["road_km"]] == pytest.approx([kinds[leg["vclid"][:-1]][0]] * 2, rel=0.07)
+
+
+def test_a_shallow_fork_and_a_crossing_are_junctions_and_a_u_turn_is_none(spark):
+    ways = {
+        "fork": [(WEST, WEST + 0.1, WEST + 0.2 + side * 0.008j) for side in (1, -1)],
+        "crossing": [(WEST + 1, WEST + 1.2), (WEST + 1.08 - 0.08j, WEST + 1.12 + 0.08j)],
+        "turn": [(WEST + 2, WEST + 2.1), (WEST + 2, WEST + 2.09, WEST + 2)],
+    }
+    tracks = (drive(f"{kind}{no}{truck}", *ways[kind][no]) for kind in ways for no in (0, 1) for truck in range(3))
+    found = road_map(spark.createDataFrame(itertools.chain(*tracks), TRACK))
+    legs = grouped((row | {"kind": row["vclid"][:-2]} for row in rows_of(found.legs)), "kind")
+    used = {kind: sorted({leg["road_id"] for leg in rows}) for kind, rows in legs.items()}
+    assert [len(used[kind]) for kind in ways] == [3, 4, 1] and len(legs["fork"]) == len(legs["crossing"]) == 12
+    assert tuples_of(found.junctions, "road_ids") == [(used["fork"],), (used["crossing"],)]
+    assert max((leg["km"], leg["road_km"]) for leg in legs["turn"]) == pytest.approx((16.8, 9.3), rel=0.05)
+
+
 def test_every_trip_is_matched(spark, truth):
     legs = grouped(rows_of(network.road_network(spark, truth.tables)), "vclid", "start_ts")
     assert legs.keys() == grouped(truth["trips"], "vclid", "start_ts").keys()
