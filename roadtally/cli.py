@@ -19,7 +19,7 @@ from roadtally.session import build_session
 from roadtally.sinks.kafka import KafkaTopic
 from roadtally.sinks.runs import OnError, current_run, new_run
 from roadtally.sources.jdbc import JdbcTable
-from roadtally.sources.streams import folder_feed, kafka_feed
+from roadtally.sources.streams import folder_feed, kafka_feed, kafka_options
 from roadtally.sources.tables import SCHEMAS, locate
 from roadtally.streaming import counters, monitors, positions, tracks
 
@@ -27,6 +27,7 @@ CONTINUOUS_JOBS = {
     "position_feed": positions.start_position_feed,
     "fuel_rates": positions.start_fuel_rates,
     "notification_counts": counters.start_notification_counts,
+    "partition_takeover": counters.start_partition_takeover,
     "packet_counts": counters.start_packet_counts,
     "statements": counters.start_statements,
     "statement_consumer": counters.start_statement_consumer,
@@ -58,7 +59,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    feeds = _Given("--feed", {name: _feed(spark, name, place, dict(args.feed_option)) for name, place in args.feed})
+    feeds = _Given("--feed", {name: _feed(spark, name, place, args) for name, place in args.feed})
     special = {
         "feeds": lambda: feeds,
         "bundles": lambda: {name.removesuffix("_bundles"): feeds[name] for name in feeds if name.endswith("_bundles")},
@@ -105,11 +106,13 @@ def _topic(place: str) -> KafkaTopic:
     return KafkaTopic(brokers, topic)
 
 
-def _feed(spark: SparkSession, name: str, place: str, options: Mapping[str, str]) -> DataFrame:
+def _feed(spark: SparkSession, name: str, place: str, args: argparse.Namespace) -> DataFrame:
+    options = {key: value for key, value in args.feed_option if ":" not in key}
+    options |= {key.removeprefix(f"{name}:"): value for key, value in args.feed_option if key.startswith(f"{name}:")}
     if not place.startswith(_KAFKA):
         return folder_feed(spark, name, place, options)
-    source = _topic(place)
-    return kafka_feed(spark, name, source.brokers, source.topic, options)
+    source, start_offsets = _topic(place), (vars(args).get("offsets") or {}).get(name.removesuffix("_bundles"))
+    return kafka_feed(spark, name, kafka_options(spark, source.brokers, source.topic, start_offsets) | options)
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -127,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting, over the library's own", **repeated)
     live = argparse.ArgumentParser(add_help=False, parents=[common])
     live.add_argument("--feed", metavar="NAME=LOCATION", help="a folder, or kafka://<brokers>/<topic>", **repeated)
-    live.add_argument("--feed-option", metavar="KEY=VALUE", help="for Spark's file or Kafka source", **repeated)
+    live.add_argument("--feed-option", metavar="[NAME:]KEY=VALUE", help="for all feeds' sources, or one", **repeated)
     live.add_argument("--checkpoint", required=True, help="folder from which the job resumes")
 
     parser = argparse.ArgumentParser(prog="roadtally", description="Truck-fleet telemetry on Spark.")
@@ -165,9 +168,9 @@ def _reading(kind: Any) -> dict[str, Any] | None:
     """How to read an option of this type from text, or None if it can only be given in Python."""
     if kind == OnError:
         return {"choices": typing.get_args(OnError)}
-    if kind == Sequence[str]:
-        return {"nargs": "+"}
     plain = (typing.get_args(kind) or [kind])[0]
-    if typing.get_origin(plain) is Mapping:
+    if typing.get_origin(kind) is Sequence:
+        return {"nargs": "+", "type": plain}
+    if Mapping in (typing.get_origin(kind), typing.get_origin(plain)):
         return {"type": json.loads, "metavar": "JSON"}
     return next(({"type": convert} for known, convert in _CONVERTERS.items() if plain is known), None)

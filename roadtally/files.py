@@ -29,8 +29,8 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
-    def size(self) -> int:
-        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+    def size(self, name: str = "") -> int:
+        return self._fs.getContentSummary(self._at(name)).getLength()
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted relative paths that match a glob pattern."""

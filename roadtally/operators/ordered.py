@@ -41,6 +41,26 @@ def with_adjacent(
     return _unpack_adjacent(rows, previous, following)
 
 
+def with_previous(
+    sliced: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], earlier: DataFrame | None = None
+) -> DataFrame:
+    """Add `prev_<column>` like `with_adjacent`, but shuffle the rows only once, which pays when they are wide.
+
+    Every slice is opened by one extra row with the last values of the slice before it, or with the key's row in
+    `earlier`. The input is read twice, so it should be stored. `order` must not be null.
+    """
+    lasts = sliced.groupBy(*keys, SLICE).agg(*(F.max_by(name, order).alias(name) for name in columns))
+    if earlier is not None:
+        lasts = lasts.unionByName(earlier, allowMissingColumns=True)
+    carried = lasts.withColumns({name: F.lag(name).over(Window.partitionBy(*keys).orderBy(SLICE)) for name in columns})
+    inside = Window.partitionBy(*keys, SLICE).orderBy(order)
+    return (
+        sliced.unionByName(carried, allowMissingColumns=True)
+        .withColumns({f"prev_{name}": F.lag(name).over(inside) for name in columns})
+        .where(F.isnotnull(order))
+    )
+
+
 def with_nearby(
     rows: DataFrame,
     keys: Sequence[str],

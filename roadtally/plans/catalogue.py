@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from roadtally.plans import (
+    archive,
     counters,
     faults,
     fleet,
@@ -20,7 +21,7 @@ from roadtally.plans import (
     tracks,
 )
 
-_MODULES = (positions, counters, ingest, times, tracks, network, fuel, faults, fleet, quality, models, replays)
+_MODULES = (positions, counters, ingest, times, tracks, network, fuel, faults, fleet, quality, archive, models, replays)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.analytics import fleet, fuel, tracks
 from roadtally.counters.daily import count_notifications
-from roadtally.functions.clock import LOCAL_ZONE
+from roadtally.functions.clock import LOCAL_ZONE, or_now
 from roadtally.operators.lineage import checkpoint
-from roadtally.plans import inputs, period
+from roadtally.plans import inputs
 from roadtally.positions import vehicles
 from roadtally.sinks.runs import new_run
 from roadtally.sources.tables import Tables, read_table
@@ -44,10 +44,10 @@ def register_conflicts(spark: SparkSession, tables: Tables) -> DataFrame:
     return fleet.register_conflicts(vehicle_history(spark, tables))
 
 
-def fleet_coverage(spark: SparkSession, tables: Tables, *, as_of: datetime = period.AS_OF) -> DataFrame:
+def fleet_coverage(spark: SparkSession, tables: Tables, *, as_of: datetime | None = None) -> DataFrame:
     """The register checked against all feeds, to find unregistered senders and silent vehicles."""
     heard = inputs.messages(spark, tables), inputs.notifications(spark, tables), inputs.packets(spark, tables)
-    return fleet.coverage(read_table(spark, tables, "vehicles"), *heard, as_of)
+    return fleet.coverage(read_table(spark, tables, "vehicles"), *heard, or_now(as_of))
 
 
 def standard_changes(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -1,12 +1,12 @@
 """Jobs that turn the raw feeds into typed tables and set bad input aside."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.functions.clock import LOCAL_ZONE
-from roadtally.ingest.notifications import unpack
-from roadtally.ingest.packets import Decoder, decode_json
+from roadtally.ingest.notifications import EMISSION_STANDARDS, Standards, unpack
+from roadtally.ingest.packets import FAULT_CODE, HEARTBEAT_CODES_ABOVE, Decoder, decode_json
 from roadtally.ingest.telemetry import MEASURES, METER_CHANNELS, STATUS_CHANNELS, parse_messages
 from roadtally.plans import inputs
 from roadtally.sinks.runs import IS_ACCEPTED, OnError, new_run
@@ -14,12 +14,17 @@ from roadtally.sources.tables import Tables, read_feed
 
 
 def telemetry_ingest(
-    spark: SparkSession, tables: Tables, *, output: str | None = None, on_error: OnError = "quarantine"
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    output: str | None = None,
+    channels: Mapping[str, str] | None = None,
+    on_error: OnError = "quarantine",
 ) -> DataFrame:
     """Store telemetry as typed messages with clean readings; returns every message, a rejected one with its reason."""
     with new_run(spark, output, on_error) as run:
         feed = run.counting("input_messages", read_feed(spark, tables, "telemetry"))
-        stored = run.triage("messages", parse_messages(feed).drop("positions", "altitudes"))
+        stored = run.triage("messages", parse_messages(feed, channels).drop("positions", "altitudes"))
     return stored.select("seq", "error", "device_id", "vclid", *METER_CHANNELS, *STATUS_CHANNELS)
 
 
@@ -51,11 +56,12 @@ def notification_ingest(
     feeds: Sequence[str] = inputs.BUNDLE_FEEDS,
     output: str | None = None,
     tz: str = LOCAL_ZONE,
+    standards: Standards = EMISSION_STANDARDS,
     on_error: OnError = "quarantine",
 ) -> DataFrame:
     """Store notifications with their type, local day and standard; returns every line, also the rejected ones."""
     with new_run(spark, output, on_error) as run:
-        stored = inputs.triaged_notifications(run, inputs.bundles(spark, tables, feeds), tz)
+        stored = inputs.triaged_notifications(run, inputs.bundles(spark, tables, feeds), tz, standards)
     lines = stored.where("line_no IS NOT NULL")
     return lines.select("feed", "seq", "line_no", "error", "vclid", "type", "occurred_at", "datetime", "gj")
 
@@ -67,9 +73,12 @@ def packet_ingest(
     output: str | None = None,
     tz: str = LOCAL_ZONE,
     decoder: Decoder = decode_json,
+    fault_code: int = FAULT_CODE,
+    heartbeats_above: int = HEARTBEAT_CODES_ABOVE,
     on_error: OnError = "quarantine",
 ) -> DataFrame:
     """Store heartbeat and fault packets as typed rows; returns every packet with its status."""
     with new_run(spark, output, on_error) as run:
-        stored = inputs.triaged_packets(run, tables, tz, decoder)
+        feed = read_feed(spark, tables, "packets")
+        stored = inputs.triaged_packets(run, feed, tz, decoder, fault_code, heartbeats_above)
     return stored.select("seq", "status", "vclid", "code", "sent_at", "datetime", "fault_count")

@@ -13,14 +13,14 @@ from roadtally.analytics.tracks import clean_track
 from roadtally.counters.daily import count_notifications
 from roadtally.counters.table import add_counts
 from roadtally.functions.clock import LOCAL_ZONE
-from roadtally.ingest.notifications import accepted_notifications, parse_notifications, union_feeds
-from roadtally.ingest.packets import Decoder, counted_packets, decode_json, parse_packets
+from roadtally.ingest.notifications import Standards, accepted_notifications, parse_notifications, union_feeds
+from roadtally.ingest.packets import counted_packets, parse_packets
 from roadtally.ingest.telemetry import MEASURES, accepted_messages, explode_points
-from roadtally.operators.lineage import checkpoint
+from roadtally.operators.lineage import checkpoint, stage
 from roadtally.operators.slices import even_cuts
 from roadtally.positions.fuel_rate import with_fuel_rate
 from roadtally.sinks.runs import IS_ACCEPTED, Run
-from roadtally.sources.tables import Tables, read_feed, read_table
+from roadtally.sources.tables import Tables, locate, read_feed, read_table
 
 # The bundle feeds, in the order that settles ties of arrival. Each is the table `<feed>_bundles`.
 BUNDLE_FEEDS = ("heartbeat", "fault")
@@ -49,9 +49,9 @@ def messages(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def rated_messages(spark: SparkSession, tables: Tables) -> DataFrame:
-    accepted = messages(spark, tables)
-    quick_to_scan = accepted if _is_given(tables, "typed_messages") else read_table(spark, tables, "telemetry")
-    return with_fuel_rate(accepted, even_cuts(quick_to_scan, "seq"))
+    accepted = messages(spark, tables).select("seq", "received_at", "device_id", "fuel", "odometer")
+    stored = accepted if _is_given(tables, "typed_messages") else stage(accepted)
+    return with_fuel_rate(stored, even_cuts(stored, "seq"))
 
 
 def points(spark: SparkSession, tables: Tables, tz: str, measures: Sequence[str] = MOTION) -> DataFrame:
@@ -66,6 +66,11 @@ def track(spark: SparkSession, tables: Tables, tz: str, details: Sequence[str] =
     return clean_track(points(spark, tables, tz, measures), details)
 
 
+def haul_track(spark: SparkSession, tables: Tables, tz: str) -> DataFrame:
+    """The clean track of the line-haul fleet, whose feed is laid out like the main one."""
+    return track(spark, {"telemetry": locate(tables, "haul_telemetry")}, tz)
+
+
 def legs(spark: SparkSession, tables: Tables, tz: str) -> DataFrame:
     return fuel_legs(track(spark, tables, tz, LEG_DETAILS))
 
@@ -92,12 +97,12 @@ def current_counters(spark: SparkSession, tables: Tables, tz: str) -> DataFrame:
     return add_counts(read_table(spark, tables, "notification_counters"), counts)
 
 
-def triaged_notifications(run: Run, merged_bundles: DataFrame, tz: str) -> DataFrame:
+def triaged_notifications(run: Run, merged_bundles: DataFrame, tz: str, standards: Standards) -> DataFrame:
     """Parse bundles into the run's folder, with bad bundles and lines set aside."""
-    return run.triage("notifications", parse_notifications(merged_bundles, tz).drop("line"))
+    return run.triage("notifications", parse_notifications(merged_bundles, tz, standards).drop("line"))
 
 
-def triaged_packets(run: Run, tables: Tables, tz: str, decoder: Decoder = decode_json) -> DataFrame:
-    """Parse packets into the run's folder, with bad ones and other traffic set aside."""
-    parsed = parse_packets(run.counting("input_packets", read_feed(run.spark, tables, "packets")), tz, decoder)
+def triaged_packets(run: Run, feed: DataFrame, *reading) -> DataFrame:
+    """Parse packets into the run's folder, with bad ones and other traffic set aside; see `parse_packets`."""
+    parsed = parse_packets(run.counting("input_packets", feed), *reading)
     return run.triage("packets", parsed, ignored=parsed["status"] == "ignored")

@@ -9,14 +9,12 @@ from roadtally.analytics import fuel, tracks
 from roadtally.functions.clock import LOCAL_ZONE, instant, seconds_between
 from roadtally.models import fault_risk, fuel_use, profiles, trip_time
 from roadtally.operators.lineage import checkpoint
-from roadtally.plans import inputs, period
+from roadtally.plans import inputs
 from roadtally.sinks.runs import new_run
 from roadtally.sources.tables import Tables
 
 
-def fuel_model(
-    spark: SparkSession, tables: Tables, *, test_from: datetime = period.TEST_FROM, tz: str = LOCAL_ZONE
-) -> DataFrame:
+def fuel_model(spark: SparkSession, tables: Tables, *, test_from: datetime, tz: str = LOCAL_ZONE) -> DataFrame:
     """How distance, time, climbing and speed drive fuel use, as a baseline for judging trucks."""
     return fuel_use.fuel_model(inputs.legs(spark, tables, tz), test_from)
 
@@ -25,8 +23,8 @@ def fault_risk_model(
     spark: SparkSession,
     tables: Tables,
     *,
-    first_day: str = period.SCORE_FROM,
-    last_day: str = period.SCORE_TO,
+    first_day: str,
+    last_day: str,
     output: str | None = None,
     tz: str = LOCAL_ZONE,
 ) -> DataFrame:
@@ -48,7 +46,7 @@ def trip_time_model(
     spark: SparkSession,
     tables: Tables,
     *,
-    test_from: datetime = period.TEST_FROM,
+    test_from: datetime,
     output: str | None = None,
     tz: str = LOCAL_ZONE,
 ) -> DataFrame:

@@ -34,15 +34,32 @@ def site_visits(spark: SparkSession, tables: Tables, *, tz: str = LOCAL_ZONE) ->
     return network.site_visits(inputs.track(spark, tables, tz))
 
 
-def road_network(spark: SparkSession, tables: Tables, *, output: str | None = None, tz: str = LOCAL_ZONE) -> DataFrame:
-    """Infer the fleet's roads and store them as `roads` and `road_cells`; returns each trip's legs on those roads."""
-    road_map = roads.road_map(inputs.track(spark, tables, tz))
-    with new_run(spark, output) as run:
+def _store_road_map(track: DataFrame, output: str | None) -> DataFrame:
+    road_map = roads.road_map(track)
+    with new_run(track.sparkSession, output) as run:
         run.write_table("roads", road_map.roads)
+        run.write_table("junctions", road_map.junctions)
         run.write_table("road_cells", road_map.cells)
         return run.write_table("legs", road_map.legs)
 
 
+def road_network(spark: SparkSession, tables: Tables, *, output: str | None = None, tz: str = LOCAL_ZONE) -> DataFrame:
+    """Infer the fleet's network and store its `roads`, `junctions` and `road_cells`; returns each trip's legs on it."""
+    return _store_road_map(inputs.track(spark, tables, tz), output)
+
+
 def route_anomalies(spark: SparkSession, tables: Tables, *, tz: str = LOCAL_ZONE) -> DataFrame:
     """Every trip between two zones, judged against the usual route for detours and unusual stops."""
     return routes.route_anomalies(inputs.track(spark, tables, tz))
+
+
+def haul_road_network(
+    spark: SparkSession, tables: Tables, *, output: str | None = None, tz: str = LOCAL_ZONE
+) -> DataFrame:
+    """The network between the line-haul fleet's depots, and each run's legs on it; see `road_network`."""
+    return _store_road_map(inputs.haul_track(spark, tables, tz), output)
+
+
+def haul_route_anomalies(spark: SparkSession, tables: Tables, *, tz: str = LOCAL_ZONE) -> DataFrame:
+    """Every run of the line-haul fleet, judged against the customary ways and halts between its depots."""
+    return routes.route_anomalies(inputs.haul_track(spark, tables, tz))

@@ -4,7 +4,7 @@ Each replays its feeds in `batches` pieces or more, stopping the job after every
 checkpoint, and returns what the job has stored at the end.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadtally.counters.table import CounterTable
-from roadtally.functions.clock import MINUTE, instant, period_start
-from roadtally.plans import period
+from roadtally.functions.clock import instant, period_start
 from roadtally.plans.inputs import BUNDLE_FEEDS
 from roadtally.positions.records import record_names
 from roadtally.sinks.runs import Run, new_run
 from roadtally.sinks.stored_table import StoredTable
-from roadtally.sources.tables import FEED_SCHEMAS, SCHEMAS, Tables, read_feed, read_table
+from roadtally.sources.streams import from_kafka_records
+from roadtally.sources.tables import FEED_SCHEMAS, Tables, read_feed, read_table
 from roadtally.streaming import counters, monitors, positions, tracks
 from roadtally.streaming.replay import BATCHES, Replay
 
@@ -43,9 +42,13 @@ def _stored(run: Run, name: str) -> DataFrame:
     return StoredTable(run.spark, run.folder / name).read()
 
 
+def _published(run: Run) -> DataFrame:
+    return positions.point_log(run.spark, run.folder.path).read().where("error IS NULL")
+
+
 def _copy_counters(run: Run, tables: Tables, name: str) -> str:
     path = run.folder / "counters"
-    CounterTable(run.spark, path, SCHEMAS[name]).start_from(read_table(run.spark, tables, name))
+    counters.open_counters(run.spark, path, name).start_from(read_table(run.spark, tables, name))
     return path
 
 
@@ -55,8 +58,8 @@ def position_feed_stream(
     """Everything that the continuous position feed publishes for `app`, with lookups loaded at the start."""
     replay = Replay(_recordings(spark, tables, "telemetry"), batches)
     with new_run(spark, output) as run:
-        _play(run, replay, positions.start_position_feed, replay.feeds["telemetry"], tables, app=app)
-    published = positions.point_log(spark, run.folder.path).read().withColumn("names", record_names())
+        _play(run, replay, positions.start_position_feed, replay.feeds["telemetry"], tables, app=app, refresh_seconds=0)
+    published = _published(run).withColumn("names", record_names())
     return published.select("seq", "point_no", "imei", "plate", "lon", "lat", "real_time_fuel", "names", "value")
 
 
@@ -66,7 +69,7 @@ def position_feed_refresh(
     *,
     output: str | None = None,
     app: str = "dispatch",
-    refresh_seconds: int = 30 * MINUTE,
+    refresh_seconds: int = positions.REFRESH_SECONDS,
     batches: int = BATCHES,
 ) -> DataFrame:
     """The continuous position feed while vehicles and subscriptions change, with both reloaded at an interval."""
@@ -75,7 +78,7 @@ def position_feed_refresh(
     with new_run(spark, output) as run:
         _play(run, replay, job, replay.feeds["telemetry"], tables)
     derived = {"refreshed_at": period_start("received_at", refresh_seconds), "names": record_names()}
-    published = positions.point_log(spark, run.folder.path).read().withColumns(derived)
+    published = _published(run).withColumns(derived)
     return published.select(
         "seq", "point_no", "refreshed_at", "imei", "plate", "date", "alt", "v", "real_time_fuel", "names", "value"
     )
@@ -98,7 +101,7 @@ def latest_positions_stream(
     replay = Replay(_recordings(spark, tables, "telemetry"), batches)
     with new_run(spark, output) as run:
         _play(run, replay, tracks.start_latest_positions, replay.feeds["telemetry"])
-    return tracks.position_table(spark, run.folder.path).current()
+    return _stored(run, "positions")
 
 
 def trips_stream(
@@ -136,7 +139,7 @@ def notification_counts_from_offsets(
     spark: SparkSession,
     tables: Tables,
     *,
-    stopped_at: datetime = period.HANDOVER,
+    stopped_at: datetime,
     output: str | None = None,
     batches: int = BATCHES,
 ) -> DataFrame:
@@ -153,6 +156,25 @@ def notification_counts_from_offsets(
     return _stored(run, "counters")
 
 
+def take_over_topics(
+    topics: Mapping[str, DataFrame],
+    offsets: Mapping[str, Mapping[int, int]],
+    *,
+    output: str | None = None,
+    batches: int = BATCHES,
+) -> DataFrame:
+    """What each partition of the recorded bundle topics delivered after it was taken over at its own offset.
+
+    `topics` has each feed's records with the columns of Spark's Kafka source.
+    """
+    names = {feed: f"{feed}_bundles" for feed in topics}
+    replay = Replay({name: from_kafka_records(topics[feed], name) for feed, name in names.items()}, batches)
+    streams = {feed: replay.feeds[name] for feed, name in names.items()}
+    with new_run(next(iter(topics.values())).sparkSession, output) as run:
+        _play(run, replay, counters.start_partition_takeover, streams, run.folder / "counters", offsets=offsets)
+    return _stored(run, "partitions")
+
+
 def notification_dedup_stream(
     spark: SparkSession, tables: Tables, *, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
@@ -160,7 +182,7 @@ def notification_dedup_stream(
     replay = Replay(_recordings(spark, tables, *_BUNDLE_TABLES.values()), batches)
     with new_run(spark, output) as run:
         _play(run, replay, counters.start_deduplication, _bundle_feeds(replay))
-    return _stored(run, "notifications").drop("digest")
+    return counters.notification_log(spark, run.folder.path).read()
 
 
 def packet_counts_stream(
@@ -178,7 +200,7 @@ def packet_counts_from_latest(
     spark: SparkSession,
     tables: Tables,
     *,
-    started_at: datetime = period.HANDOVER,
+    started_at: datetime,
     output: str | None = None,
     batches: int = BATCHES,
 ) -> DataFrame:

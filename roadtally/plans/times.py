@@ -1,14 +1,14 @@
-"""Jobs that repair or convert the feeds' time columns."""
+"""Jobs that repair or convert the feeds' time columns. `as_of` is the time of the run, by default now."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.analytics import times
-from roadtally.functions.clock import LOCAL_ZONE
+from roadtally.functions.clock import LOCAL_ZONE, or_now
 from roadtally.ingest.packets import parse_packets
 from roadtally.ingest.telemetry import gps_times
-from roadtally.plans import inputs, period
+from roadtally.plans import inputs
 from roadtally.sinks.runs import OnError, new_run
 from roadtally.sources.tables import Tables, read_feed
 
@@ -20,10 +20,15 @@ def format_times(spark: SparkSession, tables: Tables, *, pattern: str | None = N
 
 
 def parse_times(
-    spark: SparkSession, tables: Tables, *, as_of: datetime = period.AS_OF, tz: str = LOCAL_ZONE
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    pattern: str | None = None,
+    as_of: datetime | None = None,
+    tz: str = LOCAL_ZONE,
 ) -> DataFrame:
     """The GPS time texts as instants, with missing or bad ones filled by the time of the run."""
-    return times.parse_times(gps_times(inputs.raw_messages(spark, tables)), "gpstime", as_of, tz)
+    return times.parse_times(gps_times(inputs.raw_messages(spark, tables)), "gpstime", or_now(as_of), tz, pattern)
 
 
 def shift_times(
@@ -32,20 +37,21 @@ def shift_times(
     *,
     hours: int = 8,
     days: int = -1,
-    as_of: datetime = period.AS_OF,
+    as_of: datetime | None = None,
     output: str | None = None,
     tz: str = LOCAL_ZONE,
     on_error: OnError = "quarantine",
 ) -> DataFrame:
     """Store the GPS time texts shifted by hours and by days, as when correcting terminal clocks."""
-    shifted = times.shift_times(gps_times(inputs.raw_messages(spark, tables)), "gpstime", hours, days, as_of, tz)
+    texts = gps_times(inputs.raw_messages(spark, tables))
+    shifted = times.shift_times(texts, "gpstime", hours, days, or_now(as_of), tz)
     with new_run(spark, output, on_error) as run:
         return run.triage("times", shifted).select("seq", "point_no", "hours_shifted", "days_shifted")
 
 
-def lookback(spark: SparkSession, tables: Tables, *, hours: int = 24, as_of: datetime = period.AS_OF) -> DataFrame:
+def lookback(spark: SparkSession, tables: Tables, *, hours: int = 24, as_of: datetime | None = None) -> DataFrame:
     """The heartbeat and fault packets sent in the last hours."""
-    recent = times.lookback(inputs.packets(spark, tables), "sent_at", hours, as_of)
+    recent = times.lookback(inputs.packets(spark, tables), "sent_at", hours, or_now(as_of))
     return recent.select("seq", "vclid", "status", "sent_at")
 
 

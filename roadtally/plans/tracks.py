@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.analytics import convoys as convoy_search
 from roadtally.analytics import tracks
-from roadtally.functions.clock import LOCAL_ZONE, instant, seconds_between
+from roadtally.functions.clock import LOCAL_ZONE, instant, or_now, seconds_between
 from roadtally.ingest.telemetry import STATUS_CHANNELS
-from roadtally.plans import inputs, period
+from roadtally.plans import inputs
 from roadtally.positions.vehicles import with_vehicle
 from roadtally.sources.tables import Tables, read_table
 
@@ -19,11 +19,11 @@ def clean_track(spark: SparkSession, tables: Tables, *, tz: str = LOCAL_ZONE) ->
 
 
 def latest_positions(
-    spark: SparkSession, tables: Tables, *, as_of: datetime = period.AS_OF, tz: str = LOCAL_ZONE
+    spark: SparkSession, tables: Tables, *, as_of: datetime | None = None, tz: str = LOCAL_ZONE
 ) -> DataFrame:
     """Where each vehicle was last seen and how long ago, with its plate and state."""
     newest = with_vehicle(tracks.newest_points(inputs.points(spark, tables, tz)), read_table(spark, tables, "vehicles"))
-    age = seconds_between("ts", instant(as_of)).alias("age_seconds")
+    age = seconds_between("ts", instant(or_now(as_of))).alias("age_seconds")
     return newest.select("vclid", "plate", "imei", "ts", "lon", "lat", "v", "engine", age)
 
 

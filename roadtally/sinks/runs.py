@@ -54,11 +54,6 @@ class Run:
         rows.write.partitionBy(*partition_by).parquet(self.folder / name)
         return self.spark.read.schema(rows.schema).parquet(self.folder / name)
 
-    def write_lines(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write the column `value` as lines of text, and return the lines as stored."""
-        rows.select("value").write.text(self.folder / name)
-        return self.spark.read.text(self.folder / name)
-
     def triage(self, name: str, rows: DataFrame, ignored: Column | None = None) -> DataFrame:
         """In one pass, write good rows under `verdict=accepted` and those with an `error` under `verdict=quarantined`.
 
@@ -71,10 +66,6 @@ class Run:
         fail_if_asked(stored.where("verdict = 'quarantined'"), self.on_error)
         return stored
 
-    def quarantine(self, rows: DataFrame) -> None:
-        """Write just the rows that have an `error`."""
-        fail_if_asked(self.write_table("quarantine", rows.where("error IS NOT NULL")), self.on_error)
-
     def report(self) -> dict[str, Any]:
         return self.facts | {name: observation.get["rows"] for name, observation in self._counts.items()}
 

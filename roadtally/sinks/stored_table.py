@@ -6,17 +6,20 @@ from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from roadtally.files import Folder
+from roadtally.functions.clock import local_date
+from roadtally.operators.folding import VERSION, Fold
 from roadtally.operators.lineage import cached
-from roadtally.operators.picking import last_per_key
+from roadtally.operators.pruning import among_values_of, within_times_of
 from roadtally.sinks import Load
 from roadtally.sources.tables import empty_table
 
-MAX_FOLDERS_PER_PART = 16
+FOLDERS_PER_MERGE = 4
 READABLE_VERSIONS = 50
 _ONLY_PART = "all"
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
 
 
 def day_part(day: Column) -> Column:
@@ -24,6 +27,10 @@ def day_part(day: Column) -> Column:
     return F.when(F.year(day).between(2000, 2099), day.cast("string")).otherwise("other")
 
 
+def utc_day_part(time: str) -> Column:
+    return day_part(local_date(time, "UTC"))
+
+
 def _version_file(version: int) -> str:
     return f"versions/{version:012d}.json"
 
@@ -32,25 +39,40 @@ class StoredTable:
     """A partitioned Parquet table with atomic, repeat-proof updates, for one writer at a time.
 
     Plain Parquet cannot swap several partitions at once, nor tell whether a batch was already added.
-    So an update writes the parts it touches to a new folder, and then one small version file that lists
-    each part's folders and each writer's last load. Parts that an update does not touch are not read.
+    So an update writes a new folder, and then one small version file that lists each part's folders and each
+    writer's last load. A stream only appends what its batch changes, and readers combine that by the table's `Fold`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, part: Column | None = None):
-        """Open a table. Readers need only the path; a writer adds the schema of a new one and what to partition by."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        part: Column | None = None,
+        fold: Fold | None = None,
+        sort_by: str | None = None,
+    ):
+        """Open a table. Readers need only the path; a writer adds the schema of a new one and how it is laid out.
+
+        Files are sorted by `sort_by`, so that `matching` can skip most of them.
+        """
         self.spark = spark
         self.folder = Folder(spark, path)
         self._part = F.lit(_ONLY_PART) if part is None else part.cast("string")
         self._clustering = [] if part is None else ["part"]
+        self._sort_by = sort_by
+        folding = {"fold": fold._asdict()} if fold else {}
         versions = self.folder.names("versions/*.json")
         if versions:
-            self._state = self.folder.read_json(versions[-1])
+            self._state = self.folder.read_json(versions[-1]) | folding
         elif schema:
-            self._state = {"version": 0, "schema": schema, "parts": {}, "loads": {}, "properties": {}}
+            self._state = {"version": 0, "schema": schema, "parts": {}, "loads": {}, "properties": {}} | folding
             self.folder.write_json(_version_file(0), self._state)
         else:
             raise FileNotFoundError(f"no table at {path}")
         self.schema = StructType.fromDDL(self._state["schema"])
+        self._fold = Fold(**self._state["fold"]) if "fold" in self._state else None
+        self._sizes: dict[str, int] = {}
         self._written: set[str] = set()
         self._superseded: deque[set[str]] = deque()
 
@@ -80,35 +102,81 @@ class StoredTable:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows of these parts, or of the whole table."""
-        folders = self._folders(self.parts if parts is None else parts)
-        if not folders:
-            return empty_table(self.spark, self._state["schema"])
-        return self.spark.read.schema(self.schema).parquet(*(self.folder / name for name in folders))
+        return self._current(self.unfolded(parts))
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose keys are not stored yet. They are read several times and should be cached.
+    def unfolded(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows as they lie in the files, where a key may have several."""
+        return self._read_folders(self._folders(self.parts if parts is None else parts))
 
-        Stored keys are first narrowed to the matches, so that a small batch never makes the table shuffle.
-        """
-        known = self.read(self.parts_of(rows)).join(rows.select(*keys), list(keys), "left_semi")
-        return rows.join(known.select(*keys), list(keys), "left_anti")
+    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows whose keys, among them `sort_by`, occur in `rows`. These are read more than once."""
+        if not self.parts:
+            return self.read()
+        near = within_times_of if self.schema[self._sort_by].dataType == TimestampType() else among_values_of
+        stored = self.unfolded(self.parts_of(rows) if self._clustering else None).where(near(rows, self._sort_by))
+        return self._current(stored.join(rows.select(*keys).distinct(), list(keys), "left_semi"))
+
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys are not stored yet. They are read several times and should be cached."""
+        return rows.join(self.matching(rows, keys).select(*keys), list(keys), "left_anti")
 
     def replace(self, parts: Collection[str], rows: DataFrame, load: Load, properties: dict | None = None) -> None:
         """Empty these parts and add the rows, at one stroke. A load that the table holds changes nothing."""
+        if not self.holds(load):
+            self._commit(self._folders(parts), self._versioned(rows, 0), load, properties)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        load: Load,
+        properties: dict | None = None,
+    ) -> None:
+        """Rewrite the parts in which `changes` fall as `combine(their stored rows, changes)`. This suits bulk loads."""
+        if self.holds(load):
+            return
+        with cached(changes):
+            parts = self.parts_of(changes)
+            self.replace(parts, combine(self.read(parts), changes), load, properties)
+
+    def append(self, rows: DataFrame, load: Load, properties: dict | None = None) -> None:
+        """Add rows, once. Old ones are rewritten only where several folders of about one size have piled up."""
         if self.holds(load):
             return
-        version = self.version + 1
+        rows = self._versioned(rows, self.version + 1)
+        if merged := [name for names in self._state["parts"].values() for name in self._worth_merging(names)]:
+            rows = self._read_folders(merged).unionByName(rows)
+            rows = self._fold(rows) if self._fold else rows
+        self._commit(merged, rows, load, properties)
+
+    def _worth_merging(self, names: list[str]) -> list[str]:
+        """A part's newest folders, back to one that is over twice as large as all later ones together.
+
+        A row is thus rewritten only when its folder grows by half, and a part has few folders however large it gets.
+        """
+        if len(names) < FOLDERS_PER_MERGE:
+            return []
+        self._sizes |= {name: self.folder.size(name) for name in names if name not in self._sizes}
+        first = len(names) - 1
+        while first and self._sizes[names[first - 1]] <= 2 * sum(map(self._sizes.get, names[first:])):
+            first -= 1
+        return names[first:] if len(names) - first >= FOLDERS_PER_MERGE else []
+
+    def _commit(self, dropped: Collection[str], rows: DataFrame, load: Load, properties: dict | None) -> None:
+        version, dropped = self.version + 1, set(dropped)
         data = f"data/{version:012d}-{uuid.uuid4().hex}"
         # Rebalancing gives a small part one file, and splits a large one among tasks.
-        by_part = rows.select(*self.schema.names, self._part.alias("part")).hint("rebalance", *self._clustering)
-        by_part.write.partitionBy("part").parquet(self.folder / data)
-
-        replaced = set(parts)
-        folders = {part: names for part, names in self._state["parts"].items() if part not in replaced}
-        written = self.folder.names(f"{data}/part=*")
-        for name in written:
-            part = name.partition("/part=")[2]
-            folders[part] = [*folders.get(part, []), name]
+        by_part = rows.withColumn("part", self._part).hint("rebalance", *self._clustering)
+        if self._sort_by:
+            writer = by_part.sortWithinPartitions("part", self._sort_by).write.options(**_SMALL_PAGES)
+        else:
+            writer = by_part.write
+        writer.partitionBy("part").parquet(self.folder / data)
+
+        written, folders = self.folder.names(f"{data}/part=*"), {}
+        for name in [*self._folders(self.parts), *written]:
+            if name not in dropped:
+                folders.setdefault(name.partition("/part=")[2], []).append(name)
         state = self._state | {
             "version": version,
             "parts": folders,
@@ -117,31 +185,22 @@ class StoredTable:
         }
         self.folder.write_json(_version_file(version), state)
         self._written.update(written, [_version_file(version)])
-        self._superseded.append(self._written & {*self._folders(replaced), _version_file(version - 1)})
+        self._superseded.append(self._written & {*dropped, _version_file(version - 1)})
+        self._sizes = {name: size for name, size in self._sizes.items() if name not in dropped}
         self._state = state
         self._drop_superseded()
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: Load) -> None:
-        """Rewrite the parts in which `changes` fall as `combine(their stored rows, changes)`."""
-        if self.holds(load):
-            return
-        with cached(changes):
-            parts = self.parts_of(changes)
-            self.replace(parts, combine(self.read(parts), changes), load)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], load: Load) -> None:
-        """Put the changed rows in place of stored rows with the same keys. A key must not move between parts."""
-        self.merge(changes, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new), load)
+    def _versioned(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows.selectExpr(*self.schema.names, f"{version}L AS {VERSION}")
 
-    def append(self, rows: DataFrame, load: Load, properties: dict | None = None) -> None:
-        """Add rows without rewriting old ones, except to compact parts that have grown too fragmented."""
-        fragmented = [part for part, names in self._state["parts"].items() if len(names) >= MAX_FOLDERS_PER_PART]
-        if fragmented:
-            rows = self._compact(self.read(fragmented).unionByName(rows.select(*self.schema.names)))
-        self.replace(fragmented, rows, load, properties)
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return (self._fold(rows).where(self._fold.shown) if self._fold else rows).select(*self.schema.names)
 
-    def _compact(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def _read_folders(self, names: Sequence[str]) -> DataFrame:
+        schema = f"{self._state['schema']}, {VERSION} bigint"
+        if not names:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(self.folder / name for name in names)).fillna({VERSION: 0})
 
     def _folders(self, parts: Collection[str]) -> list[str]:
         return [name for part in parts for name in self._state["parts"].get(part, [])]
@@ -153,29 +212,3 @@ class StoredTable:
                 self._written.remove(name)
                 update = name.partition("/part=")[0]
                 self.folder.discard(name if any(other.startswith(update) for other in self._written) else update)
-
-
-class LatestTable(StoredTable):
-    """One row per key, for keys such as vehicles, of which every batch touches some in every part.
-
-    Rewriting parts would then cost the whole table per batch. So a batch only appends its own rows; those
-    that they supersede are passed over by `current` and dropped when the table is compacted.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
-        super().__init__(spark, path, f"{schema}, since_version bigint")
-        self.key = key
-
-    def current(self, among: DataFrame | None = None) -> DataFrame:
-        """The row of every key, or of just the keys that occur in `among`."""
-        rows = self.read()
-        if among is not None:
-            rows = rows.join(among.select(self.key).distinct(), self.key, "left_semi")
-        return self._compact(rows).drop("since_version")
-
-    def put(self, rows: DataFrame, load: Load, properties: dict | None = None) -> None:
-        """Insert or replace the rows of these distinct keys."""
-        self.append(rows.withColumn("since_version", F.lit(self.version + 1).cast("bigint")), load, properties)
-
-    def _compact(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, [self.key], ["since_version"])

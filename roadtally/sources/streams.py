@@ -1,8 +1,9 @@
 """The feeds as streams, from a landing folder or from Kafka. Both give the columns of the feed's table."""
 
+import json
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +12,10 @@ from roadtally.sources.tables import schema_of
 
 MAX_TOPIC_PARTITIONS = 2**16
 
+# How far a stopped consumer had come in each feed: the last `seq` that it read from a folder, or for every
+# partition of a topic the next offset to read.
+Offsets = Mapping[str, int | Mapping[int | str, int]]
+
 # How much of a feed one micro-batch takes per shuffle partition, so that a backlog comes in portions that fit.
 BATCH_ROWS_PER_PARTITION = 500_000
 BATCH_BYTES_PER_PARTITION = 64 * 2**20
@@ -29,17 +34,28 @@ def folder_feed(spark: SparkSession, name: str, folder: str, options: Mapping[st
     return whole_folder(spark, name, folder, **settings)
 
 
-def kafka_feed(
-    spark: SparkSession, name: str, brokers: str, topic: str, options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Follow a topic. `options` are those of Spark's Kafka source, such as `startingOffsets`."""
-    settings = {
+def kafka_options(
+    spark: SparkSession, brokers: str, topic: str, start_offsets: Mapping[int | str, int] | None = None
+) -> dict[str, str]:
+    """The Kafka source's options for a topic. `start_offsets` must list all its partitions, as Spark demands."""
+    options = {
         "kafka.bootstrap.servers": brokers,
         "subscribe": topic,
         "maxOffsetsPerTrigger": str(BATCH_ROWS_PER_PARTITION * shuffle_partitions(spark)),
-        **(options or {}),
     }
-    return from_kafka_records(spark.readStream.format("kafka").options(**settings).load(), name)
+    if isinstance(start_offsets, int):
+        raise ValueError(f"topic {topic} needs an offset for each of its partitions, not one for all")
+    return options | ({"startingOffsets": json.dumps({topic: dict(start_offsets)})} if start_offsets else {})
+
+
+def kafka_feed(spark: SparkSession, name: str, options: Mapping[str, str]) -> DataFrame:
+    """Follow a topic, given its `kafka_options` and any others of Spark's Kafka source."""
+    return from_kafka_records(spark.readStream.format("kafka").options(**options).load(), name)
+
+
+def topic_position() -> tuple[Column, Column]:
+    """The `partition_no` and `offset` inside the `seq` that `from_kafka_records` gives."""
+    return F.expr(f"int(seq % {MAX_TOPIC_PARTITIONS})"), F.expr(f"seq DIV {MAX_TOPIC_PARTITIONS}")
 
 
 def from_kafka_records(records: DataFrame, name: str) -> DataFrame:

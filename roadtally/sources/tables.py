@@ -24,6 +24,7 @@ FEED_SCHEMAS = {
 }
 SCHEMAS = {
     **FEED_SCHEMAS,
+    "haul_telemetry": TELEMETRY_SCHEMA,
     "vehicles": "vcl_id string, vcl_no string, tmnlil_tmnl_id string, added_at timestamp",
     "field_dictionary": "tpd_id bigint, tpd_key string",
     "user_settings": "tus_tpd_id bigint, tus_appid string, tus_sendparam string, added_at timestamp",

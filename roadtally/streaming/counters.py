@@ -9,21 +9,30 @@ from pyspark.sql.streaming import StreamingQuery
 from roadtally.counters.daily import count_notifications, count_packets
 from roadtally.counters.statements import COUNTER_TABLE, count_statements, parse_statements, render_statements
 from roadtally.counters.table import CounterTable
-from roadtally.functions.clock import LOCAL_ZONE, local_date
-from roadtally.ingest.notifications import parse_notifications, union_feeds
-from roadtally.ingest.packets import Decoder, decode_json, parse_packets
+from roadtally.functions.clock import LOCAL_ZONE
+from roadtally.ingest.notifications import (
+    EMISSION_STANDARDS,
+    Standards,
+    all_lines,
+    parse_lines,
+    parse_notifications,
+    union_feeds,
+)
+from roadtally.ingest.packets import FAULT_CODE, HEARTBEAT_CODES_ABOVE, Decoder, decode_json, parse_packets
+from roadtally.operators.folding import Fold
 from roadtally.operators.lineage import cached
 from roadtally.sinks import Load
 from roadtally.sinks.batch_log import BatchLog
 from roadtally.sinks.jdbc import JdbcCounters
 from roadtally.sinks.runs import OnError
-from roadtally.sinks.stored_table import StoredTable, day_part
+from roadtally.sinks.stored_table import StoredTable, utc_day_part
 from roadtally.sources.jdbc import JdbcTable
+from roadtally.sources.streams import Offsets, topic_position
 from roadtally.sources.tables import SCHEMAS, STATEMENT_SCHEMA
-from roadtally.streaming.runner import Forwarder, Quarantine, after_offsets, skip_backlog_once, start
+from roadtally.streaming.runner import Forwarder, Quarantine, first_offsets, from_offsets, skip_backlog_once, start
 
 
-def _open_counters(spark: SparkSession, location: str | JdbcTable, name: str) -> CounterTable | JdbcCounters:
+def open_counters(spark: SparkSession, location: str | JdbcTable, name: str) -> CounterTable | JdbcCounters:
     if isinstance(location, JdbcTable):
         return JdbcCounters(spark, location)
     return CounterTable(spark, location, SCHEMAS[name], has_twins=name == "packet_counters")
@@ -35,24 +44,68 @@ def start_notification_counts(
     output: str,
     checkpoint: str,
     *,
-    offsets: Mapping[str, int] | None = None,
+    offsets: Offsets | None = None,
     tz: str = LOCAL_ZONE,
+    standards: Standards = EMISSION_STANDARDS,
     on_error: OnError = "quarantine",
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Add the bundle feeds' notifications to the stored counters, each feed from just after its `offsets` entry.
+    """Add the bundle feeds' notifications to the stored counters, each feed from where its `offsets` entry says.
 
     The counter table is the only state. No watermark is needed to bound it, so no event is ever too late.
     """
-    merged = union_feeds(after_offsets(bundles, offsets or {}, checkpoint))
-    table = _open_counters(merged.sparkSession, counters, "notification_counters")
-    quarantine = Quarantine(merged.sparkSession, output, on_error)
+    spark = next(iter(bundles.values())).sparkSession
+    merged = union_feeds(from_offsets(bundles, first_offsets(spark, offsets or {}, checkpoint)))
+    table, quarantine = open_counters(spark, counters, "notification_counters"), Quarantine(spark, output, on_error)
 
     def handle(notifications: DataFrame, load: Load) -> None:
         quarantine.take(notifications, load, item_no="line_no")
         table.add(count_notifications(notifications.where("error IS NULL")), load)
 
-    return start(parse_notifications(merged, tz).drop("line"), handle, checkpoint, interval)
+    return start(parse_notifications(merged, tz, standards).drop("line"), handle, checkpoint, interval)
+
+
+def start_partition_takeover(
+    bundles: Mapping[str, DataFrame],
+    counters: str | JdbcTable,
+    output: str,
+    checkpoint: str,
+    *,
+    offsets: Mapping[str, Mapping[int | str, int]],
+    tz: str = LOCAL_ZONE,
+    standards: Standards = EMISSION_STANDARDS,
+    on_error: OnError = "quarantine",
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Take over the counting of partitioned topics from a stopped consumer group, each partition at its own offset.
+
+    The table `<output>/partitions` accounts for every partition: where it started, the offset to resume from, and
+    the unreadable bundles, heartbeats and faults that it has delivered since.
+    """
+    spark = next(iter(bundles.values())).sparkSession
+    starts = first_offsets(spark, offsets, checkpoint)
+    table, quarantine = open_counters(spark, counters, "notification_counters"), Quarantine(spark, output, on_error)
+    tallies = {"bad_bundles": "error = 'bad_bundle'", "heartbeats": "type = 'HB'", "faults": "type = 'FC'"}
+    fold = Fold(["feed", "partition_no"], sums=list(tallies), maxima=["start_offset", "next_offset"])
+    schema = "feed string, partition_no int, " + ", ".join(f"{name} bigint" for name in [*fold.maxima, *tallies])
+    partitions = StoredTable(spark, f"{output}/partitions", schema, fold=fold)
+    if not partitions.version:
+        opening = [(feed, int(no), first, first, 0, 0, 0) for feed in starts for no, first in starts[feed].items()]
+        partitions.append(spark.createDataFrame(opening, schema), Load("takeover"))
+    partition_no, offset = topic_position()
+
+    def handle(lines: DataFrame, load: Load) -> None:
+        quarantine.take(lines.where("NOT blank"), load, item_no="line_no")
+        table.add(count_notifications(lines.where("error IS NULL")), load)
+        delivered = lines.groupBy("feed", partition_no.alias("partition_no")).agg(
+            F.expr("0L AS start_offset"),
+            F.max(offset + 1).alias("next_offset"),
+            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in tallies.items()),
+        )
+        partitions.append(delivered, load)
+
+    unread = all_lines(union_feeds(from_offsets(bundles, starts)))
+    return start(parse_lines(unread, tz, standards).drop("line"), handle, checkpoint, interval)
 
 
 def start_packet_counts(
@@ -64,6 +117,8 @@ def start_packet_counts(
     from_latest: bool = False,
     tz: str = LOCAL_ZONE,
     decoder: Decoder = decode_json,
+    fault_code: int = FAULT_CODE,
+    heartbeats_above: int = HEARTBEAT_CODES_ABOVE,
     on_error: OnError = "quarantine",
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -73,14 +128,15 @@ def start_packet_counts(
     """
     if from_latest:
         skip_backlog_once(packets, checkpoint)
-    table = _open_counters(packets.sparkSession, counters, "packet_counters")
+    table = open_counters(packets.sparkSession, counters, "packet_counters")
     quarantine = Quarantine(packets.sparkSession, output, on_error)
 
     def handle(parsed: DataFrame, load: Load) -> None:
         quarantine.take(parsed, load, "packets")
         table.add(count_packets(parsed), load)
 
-    return start(parse_packets(packets, tz, decoder).drop("fault_codes"), handle, checkpoint, interval)
+    typed = parse_packets(packets, tz, decoder, fault_code, heartbeats_above)
+    return start(typed.drop("fault_codes"), handle, checkpoint, interval)
 
 
 def statement_log(spark: SparkSession, output: str) -> BatchLog:
@@ -95,6 +151,7 @@ def start_statements(
     *,
     counter_table: str = COUNTER_TABLE,
     tz: str = LOCAL_ZONE,
+    standards: Standards = EMISSION_STANDARDS,
     on_error: OnError = "quarantine",
     forward: Forwarder | None = None,
     interval: str | None = None,
@@ -110,7 +167,7 @@ def start_statements(
         if forward:
             forward(published.withColumnRenamed("statement", "value"))
 
-    return start(parse_notifications(merged, tz).drop("line"), handle, checkpoint, interval)
+    return start(parse_notifications(merged, tz, standards).drop("line"), handle, checkpoint, interval)
 
 
 def start_statement_consumer(
@@ -124,7 +181,7 @@ def start_statement_consumer(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Give the statement feed its effect on the stored counters, in bulk and without running any of it."""
-    table = _open_counters(statements.sparkSession, counters, "notification_counters")
+    table = open_counters(statements.sparkSession, counters, "notification_counters")
     quarantine = Quarantine(statements.sparkSession, output, on_error)
 
     def handle(parsed: DataFrame, load: Load) -> None:
@@ -134,6 +191,11 @@ def start_statement_consumer(
     return start(parse_statements(statements, counter_table), handle, checkpoint, interval)
 
 
+def notification_log(spark: SparkSession, output: str) -> BatchLog:
+    """The notifications that `start_deduplication` has forwarded."""
+    return BatchLog(spark, f"{output}/notifications", "line string, vclid string, type string, occurred_at timestamp")
+
+
 def start_deduplication(
     bundles: Mapping[str, DataFrame],
     output: str,
@@ -142,21 +204,22 @@ def start_deduplication(
     on_error: OnError = "quarantine",
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each distinct notification line once to the table `<output>/notifications`.
+    """Append each distinct notification line once to `<output>/notifications`, whose files are never rewritten.
 
-    Copies of a line share their day, so a batch is checked against just the days that it mentions. Copies
-    may thus come any time later, without a state store that grows for ever.
+    Copies of a line share their time, so a batch is checked against just the digests of the times that it mentions.
+    Copies may thus come any time later, without a state store that grows for ever.
     """
     merged = union_feeds(bundles)
-    schema = "digest binary, line string, vclid string, type string, occurred_at timestamp"
-    by_day = day_part(local_date("occurred_at", "UTC"))
-    table = StoredTable(merged.sparkSession, f"{output}/notifications", schema, by_day)
-    quarantine = Quarantine(merged.sparkSession, output, on_error)
+    spark, time = merged.sparkSession, "occurred_at"
+    seen = StoredTable(spark, f"{output}/digests", f"digest binary, {time} timestamp", utc_day_part(time), sort_by=time)
+    forwarded, quarantine = notification_log(spark, output), Quarantine(spark, output, on_error)
 
     def handle(notifications: DataFrame, load: Load) -> None:
         quarantine.take(notifications, load, item_no="line_no")
-        lines = notifications.where("error IS NULL").select("line", "vclid", "type", "occurred_at").distinct()
-        with cached(lines.withColumn("digest", F.unhex(F.sha2("line", 256)))) as candidates:
-            table.append(table.unseen(candidates, ["digest"]), load)
+        lines = notifications.where("error IS NULL").select("line", "vclid", "type", time).distinct()
+        digest = F.unhex(F.sha2("line", 256))
+        with cached(lines.withColumn("digest", digest)) as candidates:
+            fresh = forwarded.append(seen.unseen(candidates, ["digest", time]), load)
+        seen.append(fresh.withColumn("digest", digest), load)
 
     return start(parse_notifications(merged), handle, checkpoint, interval)

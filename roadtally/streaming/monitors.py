@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadtally.analytics.delivery import match_heartbeats
-from roadtally.functions.clock import DAY, HOUR, MICROS, add_seconds, local_date, period_no
+from roadtally.functions.clock import HOUR, MICROS, add_seconds
 from roadtally.ingest.notifications import UNKNOWN_SENDER, accepted_notifications, union_feeds
 from roadtally.ingest.packets import Decoder, decode_json, parse_packets
+from roadtally.operators.folding import Fold
 from roadtally.operators.lineage import cached
 from roadtally.operators.runs import sessions
 from roadtally.sinks import Load
-from roadtally.sinks.stored_table import LatestTable, StoredTable, day_part
-from roadtally.streaming.runner import start, state_partitions
+from roadtally.sinks.stored_table import StoredTable, utc_day_part
+from roadtally.streaming.runner import start
 
 
 def _arrival_span(batch: DataFrame) -> tuple[int | None, int | None]:
@@ -35,21 +36,15 @@ def start_fault_bursts(
 ) -> StreamingQuery:
     """Keep in `<output>/alerts` the hourly sliding windows in which a vehicle reported `min_faults` or more.
 
-    A fault counts however late it comes, so no window can ever be closed. Their totals therefore live in a
-    table by day, of which a batch touches only its own days, and not in a state store that could only grow.
+    A fault counts however late it comes, so no window can ever be closed. A batch therefore appends what it adds
+    to each window, and the table shows those whose sums have reached the limit.
     """
-    spark, keys = packets.sparkSession, ["vclid", "window_start"]
+    fold = Fold(["vclid", "window_start"], sums=["packets", "faults"], shown=f"faults >= {min_faults:d}")
     schema = "vclid string, window_start timestamp, packets bigint, faults bigint"
-    by_day = day_part(local_date("window_start", "UTC"))
-    windows, alerts = (StoredTable(spark, f"{output}/{name}", schema, by_day) for name in ("windows", "alerts"))
-
-    def total(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.sum("packets").alias("packets"), F.sum("faults").alias("faults"))
+    alerts = StoredTable(packets.sparkSession, f"{output}/alerts", schema, utc_day_part("window_start"), fold)
 
     def handle(reports: DataFrame, load: Load) -> None:
-        days = windows.parts_of(reports)
-        windows.replace(days, total(windows.read(days).unionByName(reports)), load)
-        alerts.replace(days, windows.read(days).where(F.col("faults") >= min_faults), load)
+        alerts.append(reports.groupBy(*fold.keys).agg(*(F.sum(name).alias(name) for name in fold.sums)), load)
 
     reports = (
         parse_packets(packets, decoder=decoder)
@@ -75,9 +70,10 @@ def start_silence_alerts(
     its `resumed_at` when the vehicle is heard again.
     """
     spark = packets.sparkSession
-    vehicles = LatestTable(spark, f"{output}/last_heard", "vclid string, last_heard_at timestamp", "vclid")
-    schema = "vclid string, last_heard_at timestamp, alert_at timestamp, resumed_at timestamp"
-    alerts = StoredTable(spark, f"{output}/alerts", schema, period_no("last_heard_at", DAY))
+    schema = "vclid string, last_heard_at timestamp"
+    vehicles = StoredTable(spark, f"{output}/last_heard", schema, fold=Fold(["vclid"]), sort_by="vclid")
+    schema, fold = f"{schema}, alert_at timestamp, resumed_at timestamp", Fold(["vclid", "last_heard_at"])
+    alerts = StoredTable(spark, f"{output}/alerts", schema, utc_day_part("last_heard_at"), fold)
     alert_at = add_seconds("last_heard_at", silence_seconds)
     next_heard = F.lead("first_at").over(Window.partitionBy("vclid").orderBy("first_at"))
 
@@ -87,16 +83,17 @@ def start_silence_alerts(
             return
         clock_before = vehicles.properties.get("clock", first)
         clock = max(clock_before, last)
-        falls_due = F.unix_micros(alert_at).between(clock_before, clock - 1)
-        concerned = heard.union(vehicles.read().where(falls_due).select("vclid", "last_heard_at"))
-        instants = heard.where("vclid IS NOT NULL").union(vehicles.current(concerned))
+        due_since = (F.timestamp_micros(F.lit(now - silence_seconds * MICROS)) for now in (clock_before, clock - 1))
+        falls_due = F.col("last_heard_at").between(*due_since)
+        concerned = heard.union(vehicles.unfolded().where(falls_due).select("vclid", "last_heard_at"))
+        instants = heard.where("vclid IS NOT NULL").union(vehicles.matching(concerned, ["vclid"]))
         pauses = sessions(instants, ["vclid"], "received_at", "received_at", silence_seconds).select(
             "vclid", F.col("last_at").alias("last_heard_at"), next_heard.alias("resumed_at")
         )
         with cached(pauses):
             changed = pauses.where(F.isnotnull("resumed_at") | falls_due).withColumn("alert_at", alert_at)
-            alerts.upsert(changed, ["vclid", "last_heard_at"], load)
-            vehicles.put(pauses.where("resumed_at IS NULL"), load, {"clock": clock})
+            alerts.append(changed, load)
+            vehicles.append(pauses.where("resumed_at IS NULL"), load, {"clock": clock})
 
     return start(parse_packets(packets, decoder=decoder).select("vclid", "received_at"), handle, checkpoint, interval)
 
@@ -113,29 +110,23 @@ def start_heartbeat_match(
 ) -> StreamingQuery:
     """Keep in `<output>/matches` every heartbeat packet, with how often and how soon it came as a notification.
 
-    A packet gets its row at once, and the row is brought up to date while notifications may still match.
+    A packet gets its row at once, and a new one whenever a notification of its vehicle and instant arrives.
     Spark's outer stream join would hold an unmatched packet back until a watermark had passed it.
     """
-    spark, part = packets.sparkSession, period_no("received_at", DAY)
-    arrival = "vclid string, sent_at timestamp, received_at timestamp"
-    matches = StoredTable(spark, f"{output}/matches", f"seq bigint, {arrival}, matches bigint, delay_ms bigint", part)
-    notified = StoredTable(spark, f"{output}/notified", f"{arrival}, count bigint", part)
+    spark, keys = packets.sparkSession, ["vclid", "sent_at"]
+    arrival, by_day = "vclid string, sent_at timestamp, received_at timestamp", utc_day_part("sent_at")
+    schema = f"seq bigint, {arrival}, matches bigint, delay_ms bigint"
+    matches = StoredTable(spark, f"{output}/matches", schema, by_day, Fold(["seq", *keys]), sort_by="sent_at")
+    notified = StoredTable(spark, f"{output}/notified", f"{arrival}, count bigint", by_day, sort_by="sent_at")
 
     def handle(arrivals: DataFrame, load: Load) -> None:
-        first, last = _arrival_span(arrivals)
-        if first is None:
+        if matches.holds(load):
             return
-
-        def stored_within(table: StoredTable, seconds: int) -> DataFrame:
-            since, until = first - seconds * MICROS, last + seconds * MICROS
-            days = [day for day in table.parts if since // (DAY * MICROS) <= int(day) <= until // (DAY * MICROS)]
-            return table.read(days).where(F.unix_micros("received_at").between(since, until))
-
-        notified.append(arrivals.where("seq IS NULL").groupBy("vclid", "sent_at", "received_at").count(), load)
-        waiting = stored_within(matches, within_seconds).select(*arrivals.columns)
-        open_packets = waiting.union(arrivals.where("seq IS NOT NULL"))
-        candidates = stored_within(notified, 2 * within_seconds)
-        matches.upsert(match_heartbeats(open_packets, candidates, within_seconds), ["seq"], load)
+        notifications = arrivals.where("seq IS NULL")
+        notified.append(notifications.groupBy(*keys, "received_at").count(), load)
+        waiting = matches.matching(notifications, keys).select(*arrivals.columns)
+        concerned = waiting.union(arrivals.where("seq IS NOT NULL"))
+        matches.append(match_heartbeats(concerned, notified.matching(arrivals, keys), within_seconds), load)
 
     sent = parse_packets(packets, decoder=decoder).where("status = 'HB'")
     delivered = accepted_notifications(union_feeds(bundles)).where("type = 'HB'")
@@ -151,40 +142,29 @@ def start_throughput(
     checkpoint: str,
     *,
     window: str = "5 minutes",
-    max_disorder: str = "1 day",
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each raw feed's messages and bytes per window of `received_at` in the table `<output>/throughput`.
 
-    Open windows are Spark's aggregation state. `received_at` is the broker's own clock, so a window can be
-    let go once every feed is `max_disorder` past it.
+    A batch appends its own sums and maxima, so a message counts in its window however late it is read.
     """
-    sizes = (
-        feed.withWatermark("received_at", max_disorder).select(
-            F.lit(name).alias("source"), "received_at", F.octet_length("value").cast("bigint").alias("bytes")
-        )
-        for name, feed in feeds.items()
-    )
-    totals = (
-        reduce(DataFrame.union, sizes)
-        .groupBy("source", F.window("received_at", window))
-        .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("count_if(bytes IS NULL) AS null_messages"),
-            F.expr("sum(coalesce(bytes, 0)) AS total_bytes"),
-            F.expr("max(coalesce(bytes, 0)) AS max_bytes"),
-        )
-        .selectExpr("source", "window.start AS window_start", "* EXCEPT (source, window)")
-    )
-    schema = (
-        "source string, window_start timestamp, messages bigint, null_messages bigint,"
-        " total_bytes bigint, max_bytes bigint"
+    measures = {
+        "messages": "count(*)",
+        "null_messages": "count_if(bytes IS NULL)",
+        "total_bytes": "sum(coalesce(bytes, 0))",
+        "max_bytes": "max(coalesce(bytes, 0))",
+    }
+    size = F.octet_length("value").cast("bigint").alias("bytes")
+    sizes = reduce(
+        DataFrame.union, (feed.select(F.lit(name).alias("source"), "received_at", size) for name, feed in feeds.items())
     )
-    table = StoredTable(totals.sparkSession, f"{output}/throughput", schema, period_no("window_start", DAY))
+    schema = "source string, window_start timestamp, " + ", ".join(f"{name} bigint" for name in measures)
+    fold = Fold(["source", "window_start"], sums=["messages", "null_messages", "total_bytes"], maxima=["max_bytes"])
+    table = StoredTable(sizes.sparkSession, f"{output}/throughput", schema, utc_day_part("window_start"), fold)
 
-    def handle(changed: DataFrame, load: Load) -> None:
-        table.upsert(changed, ["source", "window_start"], load)
+    def handle(batch: DataFrame, load: Load) -> None:
+        figures = (F.expr(measure).alias(name) for name, measure in measures.items())
+        totals = batch.groupBy("source", F.window("received_at", window)).agg(*figures)
+        table.append(totals.withColumn("window_start", F.col("window.start")), load)
 
-    # Tasks add up their rows first, so the state has one row per feed and open window at any volume.
-    with state_partitions(totals.sparkSession, len(feeds)):
-        return start(totals, handle, checkpoint, interval, "update")
+    return start(sizes, handle, checkpoint, interval)

@@ -1,26 +1,31 @@
 """The position feed and the fuel rate as continuous jobs."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadtally.functions.clock import LOCAL_ZONE
+from roadtally.functions.clock import LOCAL_ZONE, MINUTE
 from roadtally.ingest.telemetry import parse_messages
+from roadtally.operators.folding import Fold
 from roadtally.operators.slices import even_cuts
 from roadtally.positions.fuel_rate import last_readings, with_fuel_rate
-from roadtally.positions.records import judge_points, message_heads, parse_points, tagged_points, with_record
+from roadtally.positions.records import judge_points, points_of, with_record
 from roadtally.sinks import Load
 from roadtally.sinks.batch_log import BatchLog
 from roadtally.sinks.runs import OnError
-from roadtally.sinks.stored_table import LatestTable
+from roadtally.sinks.stored_table import StoredTable
 from roadtally.sources.tables import Tables
 from roadtally.streaming.lookups import FixedLookups, RefreshedLookups
 from roadtally.streaming.runner import Forwarder, Quarantine, counting_input, start
 
+REFRESH_SECONDS = 30 * MINUTE
+
 _RATE_SCHEMA = "seq bigint, device_id string, prev_fuel double, prev_odometer double, real_time_fuel string"
 _POINT_SCHEMA = """
     seq bigint, point_no int, received_at timestamp, imei string, plate string, date string, lon double, lat double,
     alt double, ang double, v double, gpstime string, gate_state string, engine string, acc string,
-    real_time_fuel string, value string
+    real_time_fuel string, value string, error string, payload string
 """
 
 
@@ -30,17 +35,22 @@ def rate_log(spark: SparkSession, output: str) -> BatchLog:
 
 
 def point_log(spark: SparkSession, output: str) -> BatchLog:
-    """What `start_position_feed` has published for which point, as a typed table."""
+    """What `start_position_feed` made of each point, as a typed table. Those without an `error` were published."""
     return BatchLog(spark, f"{output}/points", _POINT_SCHEMA)
 
 
-def _readings_table(spark: SparkSession, output: str) -> LatestTable:
+def _readings_table(spark: SparkSession, output: str) -> StoredTable:
     """Each device's last fuel and odometer, which never expire.
 
     They are kept in a table rather than in Spark's keyed state, which would hand all of a busy device's
     messages to one Python task. Updating it is a batch's last step, so a replay starts from the same readings.
     """
-    return LatestTable(spark, f"{output}/last_readings", "device_id string, fuel double, odometer double", "device_id")
+    schema = "device_id string, fuel double, odometer double"
+    return StoredTable(spark, f"{output}/last_readings", schema, fold=Fold(["device_id"]), sort_by="device_id")
+
+
+def _rated(accepted: DataFrame, readings: StoredTable) -> DataFrame:
+    return with_fuel_rate(accepted, even_cuts(accepted, "seq"), readings.matching(accepted, ["device_id"]))
 
 
 def start_fuel_rates(
@@ -54,8 +64,8 @@ def start_fuel_rates(
     def handle(messages: DataFrame, load: Load) -> None:
         quarantine.take(messages, load, "telemetry")
         accepted = messages.where("error IS NULL")
-        rates.append(with_fuel_rate(accepted, even_cuts(accepted, "seq"), readings.current(accepted)), load)
-        readings.put(last_readings(accepted), load)
+        rates.append(_rated(accepted, readings), load)
+        readings.append(last_readings(accepted), load)
 
     columns = ["seq", "error", "payload", "device_id", "fuel", "odometer"]
     return start(parse_messages(counting_input(telemetry)).select(*columns), handle, checkpoint, interval)
@@ -68,7 +78,8 @@ def start_position_feed(
     checkpoint: str,
     *,
     app: str,
-    refresh_seconds: int | None = None,
+    refresh_seconds: int = REFRESH_SECONDS,
+    channels: Mapping[str, str] | None = None,
     tz: str = LOCAL_ZONE,
     on_error: OnError = "quarantine",
     forward: Forwarder | None = None,
@@ -76,8 +87,8 @@ def start_position_feed(
 ) -> StreamingQuery:
     """Publish one application's position records, as JSON lines under `<output>/records`.
 
-    `tables` has the vehicle register and the subscriptions. With `refresh_seconds` they are reloaded at that
-    interval, and the records change their fields without a restart. Published records are never revised.
+    `tables` has the vehicle register and the subscriptions. They are reloaded every `refresh_seconds`, or
+    with 0 only at the start, and the records change their fields without a restart. Published ones are never revised.
     """
     spark = telemetry.sparkSession
     readings, quarantine = _readings_table(spark, output), Quarantine(spark, output, on_error)
@@ -87,18 +98,17 @@ def start_position_feed(
     else:
         lookups = FixedLookups(spark, tables, app)
 
-    def handle(parsed: DataFrame, load: Load) -> None:
+    def handle(messages: DataFrame, load: Load) -> None:
         if readings.holds(load):
             return
-        with_vehicle, layouts, layout_no = lookups.for_batch(parsed)
-        judged = judge_points(parsed.withColumn("layout_no", layout_no), layouts)
-        quarantine.take(judged, load, "telemetry", "point_no")
-        heads = message_heads(parsed)
-        rated = with_fuel_rate(with_vehicle(heads), even_cuts(heads, "seq"), readings.current(heads))
-        published = points.append(with_record(tagged_points(judged, rated), layouts), load)
-        records.append(published, load)
+        with_vehicle, layouts, layout_no = lookups.for_batch(messages)
+        accepted = messages.where("error IS NULL")
+        tagged = with_vehicle(_rated(accepted, readings)).withColumn("layout_no", layout_no)
+        judged = points.append(with_record(judge_points(points_of(tagged, layouts, tz), layouts), layouts), load)
+        quarantine.take(messages.unionByName(judged, allowMissingColumns=True), load, "telemetry", "point_no")
+        published = records.append(judged.where("error IS NULL"), load)
         if forward:
             forward(published)
-        readings.put(last_readings(heads), load)
+        readings.append(last_readings(accepted), load)
 
-    return start(parse_points(counting_input(telemetry), tz), handle, checkpoint, interval)
+    return start(parse_messages(counting_input(telemetry), channels), handle, checkpoint, interval)

@@ -1,9 +1,8 @@
 """What all continuous jobs share: the batch loop, the quarantine and the choice of where to begin."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +11,7 @@ from roadtally.operators.lineage import cached
 from roadtally.sinks import Load
 from roadtally.sinks.batch_log import BatchLog
 from roadtally.sinks.runs import OnError, fail_if_asked
+from roadtally.sources.streams import Offsets, topic_position
 
 BatchHandler = Callable[[DataFrame, Load], None]
 
@@ -21,35 +21,21 @@ Forwarder = Callable[[DataFrame], None]
 _FIRST_START = "first-start.json"
 
 
-def start(
-    stream: DataFrame, handle: BatchHandler, checkpoint: str, interval: str | None, output_mode: str = "append"
-) -> StreamingQuery:
+def start(stream: DataFrame, handle: BatchHandler, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Hand each micro-batch to `handle`, every `interval` (such as '5 seconds'), or else until the backlog is done."""
     context = stream.sparkSession.sparkContext
 
     def handle_batch(batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
-            # Spark commits a batch's state and metrics as it is read, even if the sinks have it already.
+            # Spark gathers a batch's metrics as it is read, even if the sinks have it already.
             batch.count()
             handle(batch, Load(context.getLocalProperty("sql.streaming.queryId"), batch_no))
 
-    writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode)
+    writer = stream.writeStream.foreachBatch(handle_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=checkpoint)
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Streams first started inside this block keep their state in that many partitions."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
-
-
 def counting_input(feed: DataFrame) -> DataFrame:
     """Report the raw messages of each batch as `observedMetrics['input']` in the query's progress."""
     return feed.observe("input", F.count("*").alias("messages"))
@@ -64,13 +50,25 @@ def skip_backlog_once(stream: DataFrame, checkpoint: str) -> None:
         folder.write_json(_FIRST_START, {})
 
 
-def after_offsets(feeds: Mapping[str, DataFrame], offsets: Mapping[str, int], checkpoint: str) -> dict[str, DataFrame]:
-    """Each feed from just after its offset. The offsets of the first start are saved, and hold from then on."""
-    folder = Folder(next(iter(feeds.values())).sparkSession, checkpoint)
+def first_offsets(spark: SparkSession, offsets: Offsets, checkpoint: str) -> Offsets:
+    """The offsets of the job's first start. They are saved then, and win over those of every later start."""
+    folder = Folder(spark, checkpoint)
     if not folder.has(_FIRST_START):
         folder.write_json(_FIRST_START, dict(offsets))
-    saved = folder.read_json(_FIRST_START)
-    return {name: feed.where(F.col("seq") > saved[name]) if name in saved else feed for name, feed in feeds.items()}
+    return folder.read_json(_FIRST_START)
+
+
+def from_offsets(feeds: Mapping[str, DataFrame], offsets: Offsets) -> dict[str, DataFrame]:
+    """Each feed without the rows that its entry in `offsets` marks as consumed."""
+
+    def is_unread(consumed: int | Mapping[int | str, int]) -> Column:
+        if isinstance(consumed, int):
+            return F.col("seq") > consumed
+        partition_no, offset = topic_position()
+        starts = F.map_from_arrays(F.lit(list(map(int, consumed))), F.lit(list(consumed.values())))
+        return offset >= F.zeroifnull(F.try_element_at(starts.cast("map<int, bigint>"), partition_no))
+
+    return {name: feed.where(is_unread(offsets[name])) if name in offsets else feed for name, feed in feeds.items()}
 
 
 class Quarantine(BatchLog):
@@ -91,4 +89,5 @@ class Quarantine(BatchLog):
             F.expr("binary(payload) AS payload"),
         )
         fail_if_asked(rejected, self.on_error)
-        self.append(rejected.hint("rebalance"), load)
+        if not rejected.isEmpty():
+            self.append(rejected.hint("rebalance"), load)

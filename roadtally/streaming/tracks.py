@@ -1,16 +1,17 @@
 """Live tables of where the trucks are and of their trips."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadtally.analytics.tracks import TRIP_GAP, clean_track, newest_points
 from roadtally.functions.clock import DAY, LOCAL_ZONE, add_seconds, period_no
 from roadtally.ingest.telemetry import accepted_messages, explode_points
+from roadtally.operators.folding import EARLIEST, Fold
 from roadtally.operators.lineage import cached
 from roadtally.operators.runs import sessions
 from roadtally.sinks import Load
-from roadtally.sinks.stored_table import LatestTable, StoredTable
+from roadtally.sinks.stored_table import StoredTable, utc_day_part
 from roadtally.streaming.runner import start
 
 
@@ -19,22 +20,19 @@ def _points(telemetry: DataFrame, tz: str) -> DataFrame:
     return explode_points(messages, tz, ["lon", "lat", "v"]).drop("gpstime")
 
 
-def position_table(spark: SparkSession, output: str) -> LatestTable:
-    """The table that `start_latest_positions` keeps; its `current()` has one row per vehicle."""
-    schema = "vclid string, ts timestamp, seq bigint, point_no int, lon double, lat double, v double, engine string"
-    return LatestTable(spark, f"{output}/positions", schema, "vclid")
-
-
 def start_latest_positions(
     telemetry: DataFrame, output: str, checkpoint: str, *, tz: str = LOCAL_ZONE, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each vehicle's newest point in the table `<output>/positions`. A late point never pushes it back."""
-    table = position_table(telemetry.sparkSession, output)
+    """Keep each vehicle's newest point in the table `<output>/positions`. A late point never pushes it back.
+
+    A batch appends its own newest points without reading any, and the table shows the one with the greatest time.
+    """
+    schema = "vclid string, ts timestamp, seq bigint, point_no int, lon double, lat double, v double, engine string"
+    newest = Fold(["vclid"], winner=f"struct(ts, {EARLIEST})")
+    table = StoredTable(telemetry.sparkSession, f"{output}/positions", schema, fold=newest, sort_by="vclid")
 
     def handle(points: DataFrame, load: Load) -> None:
-        stored = table.current(points).selectExpr("vclid", "ts AS stored_ts")
-        arrived = newest_points(points).join(stored, "vclid", "left")
-        table.put(arrived.where("stored_ts IS NULL OR ts > stored_ts"), load)
+        table.append(newest_points(points), load)
 
     return start(_points(telemetry, tz), handle, checkpoint, interval)
 
@@ -49,7 +47,8 @@ def start_trips(
     spark = telemetry.sparkSession
     schema = "vclid string, start_ts timestamp, end_ts timestamp, points bigint, max_v double"
     trips = StoredTable(spark, f"{output}/trips", schema, period_no("end_ts", DAY))
-    counted = StoredTable(spark, f"{output}/counted_points", "vclid string, ts timestamp", period_no("ts", DAY))
+    seconds = "vclid string, ts timestamp"
+    counted = StoredTable(spark, f"{output}/counted_points", seconds, utc_day_part("ts"), sort_by="ts")
 
     def handle(points: DataFrame, load: Load) -> None:
         with cached(clean_track(points, ["v"])) as track, cached(counted.unseen(track, ["vclid", "ts"])) as fresh:

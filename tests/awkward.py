@@ -3,6 +3,7 @@ including the deliberately corrupted payloads.
 """
 
 import base64
+import itertools
 import random
 import zlib
 from datetime import timedelta, timezone
@@ -25,7 +26,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         (_sender(rng), rng.choice(["HB", "FC"]), rng.randrange(-8, 44) * 6 * HOUR + rng.choice([0, 0, 0.001]))
         for _ in range(420)
     ]
-    telemetry = _arrivals(rng, _messages(rng))
+    telemetry = _arrivals(rng, _with_signals(_messages(rng)))
     keys = [field.key for field in CATALOGUE] + ["sdsd", "GPSsd", "gpsjd", None]
     return write_tables(
         folder,
@@ -34,7 +35,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         ],
         heartbeat_bundles=_arrivals(rng, _bundles(rng, events)),
         fault_bundles=_arrivals(rng, _bundles(rng, events)),
-        packets=_arrivals(rng, _packets(rng, events)),
+        packets=_arrivals(rng, _with_battery(_packets(rng, events))),
         vehicles=[
             {
                 "vcl_id": rng.choice([*IDS[:-2], None, f"parked{rng.randrange(30)}", f"parked{rng.randrange(30)}"]),
@@ -135,6 +136,23 @@ def _messages(rng: random.Random) -> list[tuple[float, str | None]]:
     return payloads
 
 
+def _with_signals(payloads: list[tuple[float, str | None]]) -> list[tuple[float, str | None]]:
+    samples = itertools.cycle(['[{"Value":900}]', '[{"Value":"-1.5"}]', '[{"Value":"1e3"}]', '[{"Value":1e999}]', "7"])
+    channels = '"Parameter": {{"XQ_0007_00_31@int":{},"XQ_0007_00_44@double":{},'
+    return [
+        (seconds, text and text.replace('"Parameter": {', channels.format(next(samples), next(samples))))
+        for seconds, text in payloads
+    ]
+
+
+def _with_battery(payloads: list[tuple[float, bytes | None]]) -> list[tuple[float, bytes | None]]:
+    entries = itertools.cycle([b'["24.5","1"]', b'["27"]', b'["N/A"]', b"[]", b'["-0.25"]'])
+    return [
+        (seconds, payload and payload.replace(b": {}}", b': {"XQ_0007_00_52@double":%s}}' % next(entries)))
+        for seconds, payload in payloads
+    ]
+
+
 def _bundles(rng: random.Random, events: list) -> list[tuple[float, str | None]]:
     payloads = []
     for vehicle, kind, seconds in rng.sample(events, len(events) // 2):

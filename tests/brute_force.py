@@ -13,6 +13,7 @@ import statistics
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from functools import cache
@@ -24,10 +25,10 @@ import numpy as np
 from roadtally.plans import definitions
 from roadtally.positions.subscriptions import CATALOGUE
 from roadtally.sources.tables import SCHEMAS
-from tests.support import day_of, rows_of
+from tests.jobs import HANDOVER
+from tests.support import SHANGHAI, day_of, rows_of
 
 FEEDS = ("heartbeat", "fault")
-HANDOVER = datetime(2024, 1, 24, tzinfo=UTC)
 END_OF_TIME = datetime.max.replace(tzinfo=UTC)
 MILLISECOND = timedelta(milliseconds=1)
 
@@ -191,6 +192,86 @@ def counter_backfill(truth):
     yield from (row | {"restated": False} for row in truth["notification_counts_stream"] if not in_range(row))
 
 
+def _read_stray_time(text) -> dict:
+    clock, offset = r"\d\d:\d\d:\d\d", r"(Z|[+-]\d\d:\d\d)"
+    for number, form in enumerate([f"T{clock}{offset}", rf" {clock}\.\d{{3}}{offset}", rf"T{clock}\.\d{{3}}"], 1):
+        with suppress(TypeError, ValueError):
+            moment = datetime.fromisoformat(re.fullmatch(r"\d{4}-\d\d-\d\d" + form, text)[0])
+            zoned = moment.replace(tzinfo=moment.tzinfo or SHANGHAI)
+            return {"pattern_no": number, "occurred_at": zoned.astimezone(UTC)}
+    return {}
+
+
+@answer
+def quarantine_recovery(truth):
+    standards, recovered = {"2.004.004": "G5", "2.601.000": "G6", "2.602.002": "G4", "3.100.007": "G7"}, []
+    for row in truth["lines"]:
+        if row["error"] == "bad_time":
+            fields, key = json.loads(row["line"]), pick(row, "feed seq line_no")
+            if time := _read_stray_time(fields.get("Occurrence_Date_Time")):
+                mended = fields | {"Occurrence_Date_Time": time["occurred_at"].isoformat(timespec="milliseconds")}
+                standard = {"gj": standards.get(fields.get("Notification_Version"), "")}
+                recovered.append(key | _read_notification(json.dumps(mended)) | time | standard)
+            else:
+                yield key | dict.fromkeys(["pattern_no", "occurred_at", "flag", "amount", "gj"])
+    table = grouped(_add_one_by_one(truth["notification_counts_stream"], recovered), "flag")
+    for row in recovered:
+        (stored,) = table[row["vclid"] + row["datetime"] + row["type"]]
+        yield pick(row, "feed seq line_no pattern_no occurred_at") | pick(stored, "flag amount gj")
+
+
+@answer
+def vehicle_erasure(truth):
+    departed = {row["vclid"] for row in truth["current_vehicles"] if not row["imei"]}
+    keys = {row["seq"]: row["device_key"] and row["device_key"][4:] for row in truth["telemetry"]}
+    senders = (keys[row["seq"]] if row["error"] else row["vclid"] for row in truth["telemetry_ingest"])
+    erased = Counter((sender, "telemetry") for sender in senders)
+    erased.update((row["vclid"], "packets") for row in truth["packet_ingest"])
+    erased.update((row["vclid"], name) for name in ("notification_counters", "packet_counters") for row in truth[name])
+    repacked = Counter()
+    for (feed, _), rows in grouped(truth["lines"], "feed", "seq").items():
+        ids = (json.loads(row["line"]).get("Equipment_ID") for row in rows if row["error"] != "bad_json")
+        lost = [(owner, f"{feed}_bundles") for id_ in ids if (owner := "null" if id_ is None else str(id_)) in departed]
+        erased.update(lost)
+        repacked.update(set(lost) if len(lost) < len(rows) else ())
+    sources = "telemetry heartbeat_bundles fault_bundles packets notification_counters packet_counters".split()
+    for key in itertools.product(departed, sources):
+        yield {"vclid": key[0], "source": key[1], "erased": erased[key], "repacked": repacked[key]}
+
+
+def _signal_readings(truth) -> Iterator[tuple]:
+    """The seq, vehicle, signal, time and raw value of every would-be reading."""
+    payloads = {(name, row["seq"]): row for name in ("telemetry", "packets") for row in truth[name]}
+    for seq, points in grouped(truth["clean_track"], "seq").items():
+        channels = json.loads(payloads["telemetry", seq]["value"])["Parameter"]
+        for signal, channel in {"rpm": "XQ_0007_00_31@int", "coolant": "XQ_0007_00_44@double"}.items():
+            with suppress(LookupError, TypeError):
+                value = channels[channel][0]["Value"]
+                yield seq, points[0]["vclid"], signal, max(point["ts"] for point in points), value
+    for row in truth["packet_ingest"]:
+        with suppress(LookupError, TypeError):
+            raw = payloads["packets", row["seq"]]
+            in_time = timedelta(days=-30) <= row["sent_at"] - raw["received_at"] <= timedelta(hours=1)
+            if row["vclid"] is not None and in_time and (row["code"] in (17, 19) or row["code"] > 10_000):
+                entries = json.loads(raw["value"])["work_status"]["XQ_0007_00_52@double"]
+                yield row["seq"], row["vclid"], "battery", row["sent_at"], entries[0]
+
+
+@answer
+def signal_history(truth):
+    days = defaultdict(dict)
+    for _, vehicle, signal, time, value in sorted(_signal_readings(truth), key=itemgetter(0)):
+        is_decimal = isinstance(value, str) and re.fullmatch(r"-?[0-9]+([.][0-9]+)?", value)
+        is_number = is_decimal or type(value) in (int, float)
+        if is_number and math.isfinite(float(value)):
+            days[vehicle, signal, day_of(time)].setdefault(time, float(value))
+    for (vehicle, signal, day), series in days.items():
+        values = [series[time] for time in sorted(series)]
+        figures = len(values), min(values), max(values), statistics.fmean(values), values[-1]
+        names = "vclid signal datetime readings min_value max_value mean_value last_value".split()
+        yield dict(zip(names, (vehicle, signal, day, *figures)))
+
+
 @answer
 def notification_statements(truth):
     for row in truth["notifications"]:

@@ -1,17 +1,21 @@
 """Cases worked out by hand, and what the batch jobs write, refuse and repeat. Corrupted payloads are made up."""
 
+import base64
 import hashlib
 import itertools
+import zlib
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from roadtally.counters.loads import ConflictingLoad
 from roadtally.counters.statements import parse_statements, render_statements
 from roadtally.ingest.telemetry import ALTITUDE_CHANNEL, METER_CHANNELS, POSITION_CHANNEL
-from roadtally.plans import counters, ingest, positions, times
-from roadtally.plans.catalogue import JOBS
+from roadtally.plans import archive, counters, ingest, positions, times
 from roadtally.sinks.runs import REPORT, RejectedInput, current_run
 from tests.brute_force import bundle_text, grouped
+from tests.jobs import JOBS
 from tests.support import (
     START,
     assert_same_rows,
@@ -72,8 +76,8 @@ def test_a_position_record_by_hand(spark, tmp_path):
         '"ang":90.2,"v":0.3,"gpstime":"2020-05-12 04:49:25","zAcc":0,"gateState":"","engine":"1","acc":"",'
         '"realTimeFuel":"30.00"}'
     ]
-    rejected = spark.read.parquet(run / "parsed/verdict=quarantined")
-    assert tuples_of(rejected, "seq", "point_no", "error") == [(2, None, "bad_json"), (3, 1, "bad_lat")]
+    assert tuples_of(spark.read.parquet(run / "messages/verdict=quarantined"), "seq", "error") == [(2, "bad_json")]
+    assert tuples_of(spark.read.json(run / "quarantine"), "seq", "point_no", "error") == [(3, 1, "bad_lat")]
     assert run.read_json(REPORT) == {"input_messages": 3}
 
 
@@ -93,6 +97,74 @@ def test_only_misshapen_known_channels_reject_a_message(spark, tmp_path):
     assert [error for _, error in tuples_of(found, "seq", "error")] == list(cases.values())
 
 
+def test_a_payload_with_a_tail_is_no_json_whatever_the_tail_is(spark, tmp_path):
+    tails = ['],"x":[1', '],"closed":true} junk', ',"x":null', "}}", '},"x":{"y":1']
+    tables = write_tables(
+        tmp_path,
+        telemetry=feed(*(message() + tail for tail in tails)),
+        fault_bundles=feed(bundle(*(notification() + tail for tail in tails))),
+        packets=feed(*(packet() + tail.encode() for tail in tails)),
+    )
+    assert tuples_of(ingest.telemetry_ingest(spark, tables), "error") == [("bad_json",)] * len(tails)
+    assert tuples_of(ingest.notification_ingest(spark, tables), "error") == [("bad_json",)] * len(tails)
+    assert tuples_of(ingest.packet_ingest(spark, tables), "status") == [("undecodable",)] * len(tails)
+
+
+def test_each_channel_is_profiled_alone(spark, tmp_path):
+    channels = {
+        '"f":[{"Value":1}]': ("f", 1, 1, 1.0),
+        '"diag":{"k":1,"k":2}': ("diag", 0, 0, None),
+        '"[a:" : [ {"Value" : "-2.5"} ]': ("[a:", 1, 1, -2.5),
+        '"quoted":[{"Value":"1e3"}]': ("quoted", 1, 0, None),
+        '"bare":[{"Value":1e3}]': ("bare", 1, 1, 1000.0),
+        '"text":"[{\\"Value\\":1}]"': ("text", 0, 0, None),
+        '"nested":[[{"Value":1}]]': ("nested", 0, 0, None),
+        '"second":[{"Value":null},{"Value":1}]': ("second", 0, 0, None),
+        '"list":[{"Value":[1]}]': ("list", 1, 0, None),
+        f'"long":[{{"Value":0.5{"0" * 1200}}}]': ("long", 1, 1, 0.5),
+    }
+    texts = [f'{{"Parameter":{{{",".join(channels)}}}}}', '{"Parameter":{1:2}}', '{"Parameter":{"f":01}}']
+    found = JOBS["channel_profile"](spark, write_tables(tmp_path, telemetry=feed(*texts)))
+    assert tuples_of(found, "channel", "sampled", "numeric", "max_value") == sorted(channels.values())
+    assert set(tuples_of(found, "messages")) == {(1,)}
+
+
+def test_applications_with_long_ids_get_folders_of_their_own(spark, tmp_path):
+    apps = ["车" * 30, "车" * 31]
+    settings = [{"tus_appid": app} for app in apps]
+    tables = write_tables(tmp_path, telemetry=feed(message(fixes=[fix(START)])), user_settings=settings)
+    manifest = positions.position_feed_all_apps(spark, tables, output=str(tmp_path / "out"))
+    assert tuples_of(manifest.where("field_name = 'plate'"), "app_id", "records") == [(app, 1) for app in apps]
+    assert all(current_run(spark, str(tmp_path / "out")).has(positions.app_folder(app)) for app in apps)
+
+
+def test_channels_versions_codes_and_time_patterns_are_arguments(spark, tmp_path):
+    point = fix(START) | {"PstnTime": "20/01/2024 08:00"}
+    tables = write_tables(
+        tmp_path,
+        telemetry=feed(message(fixes=[point], fuel=1, channels={"new fuel": [{"Value": 2}]})),
+        fault_bundles=feed(bundle(notification(version="9.9"))),
+        packets=feed(packet(code="5", faults=[1, 2]), packet(code="18")),
+    )
+    assert tuples_of(ingest.telemetry_ingest(spark, tables, channels={"fuel": "new fuel"}), "fuel") == [(2,)]
+    assert tuples_of(counters.notification_counts(spark, tables, standards={"9.9": "G9"}), "gj") == [("G9",)]
+    counted = counters.packet_counts(spark, tables, fault_code=5, heartbeats_above=9)
+    assert tuples_of(counted, "type", "amount") == [("FC", 2), ("HB", 1)]
+    assert tuples_of(times.parse_times(spark, tables, pattern="dd/MM/yyyy HH:mm"), "parsed_at") == [(START,)]
+
+
+def test_the_time_of_a_run_is_now_unless_given(spark, tmp_path):
+    tables = write_tables(tmp_path, packets=feed(packet(moment=datetime.now(UTC) - timedelta(hours=23)), packet()))
+    assert tuples_of(times.lookback(spark, tables), "seq") == [(1,)]
+
+
+def test_large_highly_compressed_bundles_give_every_line_and_a_cut_one_none(spark, tmp_path):
+    large = bundle(*(f"{number}{' ' * (number % 5) * 1000}" for number in range(3_000)), ending="\r\n")
+    lines = ingest.unpack_bundles(spark, write_tables(tmp_path, fault_bundles=feed(*[large] * 30, large[:-8])))
+    counts = lines.groupBy("seq").agg(F.count("*"), F.count_if(F.expr("line = line_no || space(line_no % 5 * 1000)")))
+    assert tuples_of(counts.toDF("seq", "lines", "intact")) == [(seq, 3_000, 3_000) for seq in range(1, 31)]
+
+
 def test_packets_must_hold_texts(spark, tmp_path):
     cases = {
         packet(): "HB",
@@ -144,11 +216,11 @@ def test_a_job_asked_to_fail_leaves_no_current_output(spark, awkward, tmp_path,
 
 
 @pytest.mark.parametrize(
-    "job", [counters.merge_notification_counters, counters.repair_packet_counters, counters.counter_backfill]
+    "name", ["merge_notification_counters", "repair_packet_counters", "counter_backfill", "quarantine_recovery"]
 )
-def test_running_a_load_twice_changes_nothing(spark, awkward, tmp_path, job):
+def test_running_a_load_twice_changes_nothing(spark, awkward, tmp_path, name):
     for _ in range(2):
-        assert_same_rows(job(spark, awkward.tables, output=str(tmp_path)), awkward[job.__name__])
+        assert_same_rows(JOBS[name](spark, awkward.tables, output=str(tmp_path)), awkward[name])
 
 
 def test_a_new_load_is_added_on_top_of_the_last(spark, tmp_path):
@@ -160,6 +232,68 @@ def test_a_new_load_is_added_on_top_of_the_last(spark, tmp_path):
     assert tuples_of(merged, "amount", "added", "action") == [(2, 1, "updated")]
 
 
+@pytest.mark.parametrize(
+    "name, table, payloads",
+    [
+        ("merge_notification_counters", "fault_bundles", [bundle(notification()), bundle(notification("8"))]),
+        ("repair_packet_counters", "packets", [packet(), packet("8")]),
+    ],
+)
+def test_a_grown_feed_adds_only_its_new_rows_and_a_changed_one_is_refused(spark, tmp_path, name, table, payloads):
+    def load(folder: str, rows: list[dict]) -> list[tuple]:
+        tables = write_tables(tmp_path / folder, **{table: rows})
+        return tuples_of(JOBS[name](spark, tables, output=str(tmp_path / "out")), "amount")
+
+    same, other = payloads
+    assert load("first", feed(same)) == [(1,)]
+    assert load("grown", feed(same, same)) == [(2,)]
+    with pytest.raises(ConflictingLoad):
+        load("changed", feed(other, same, same))
+    assert load("both ends", feed(same, same, same, same, first_seq=0)) == [(4,)]
+
+
+def test_a_damaged_statement_is_set_aside_and_a_rerun_adds_nothing(spark, tmp_path):
+    rows = [("fault", seq, 0, 0, "7", "2024-01-20", "HB", "G6") for seq in (1, 2, 3)]
+    columns = ["feed", "seq", "feed_no", "line_no", "vclid", "datetime", "type", "gj"]
+    cut = F.expr("IF(seq = 2, left(statement, 40), statement)")
+    statements = render_statements(spark.createDataFrame(rows, columns)).withColumn("statement", cut)
+    stored = {"flag": "72024-01-20HB", "vclid": "7", "datetime": "2024-01-20", "type": "HB", "amount": 10, "gj": "G4"}
+    tables, output = write_tables(tmp_path, notification_counters=[stored]), str(tmp_path / "out")
+    for _ in range(2):
+        applied = counters.apply_statements(statements, tables, output=output)
+        assert tuples_of(applied, "amount", "gj", "statements") == [(12, "G4", 2)]
+    rejected = spark.read.parquet(current_run(spark, output) / "statements/verdict=quarantined")
+    assert tuples_of(rejected, "seq", "error") == [(2, "bad_statement")]
+
+
+def test_a_later_recovery_with_more_patterns_adds_only_the_further_lines(spark, tmp_path):
+    written = ["2024-01-20T09:15:02Z", "2024-01-20T17:15:02.000", "2024-02-30T09:15:02Z", "2024-01-20T17:15:02.5"]
+    lines = [*(notification(moment=text) for text in written), "cut {"]
+    tables = write_tables(tmp_path, fault_bundles=feed(bundle(*lines)))
+    output, moment = str(tmp_path / "out"), datetime(2024, 1, 20, 9, 15, 2, tzinfo=UTC)
+    counters.quarantine_recovery(spark, tables, output=output, time_patterns=counters.STRAY_TIME_PATTERNS[:1])
+    found = tuples_of(counters.quarantine_recovery(spark, tables, output=output), "pattern_no", "occurred_at", "amount")
+    assert found == [(None, None, None), (None, None, None), (1, moment, 2), (3, moment, 2)]
+    left = spark.read.parquet(current_run(spark, output) / "recovery/verdict=quarantined")
+    assert tuples_of(left, "line_no", "error") == [(2, "bad_time"), (3, "bad_time"), (4, "bad_json")]
+
+
+def test_erasure_leaves_everything_else_byte_for_byte(spark, tmp_path):
+    def packed(content: bytes) -> str:
+        return base64.b64encode(zlib.compress(content)).decode()
+
+    gone, kept = notification("7", moment="soon").encode(), b"\xff\r\n" + notification("07").encode() + b"\r"
+    bundles = [packed(kept + gone + b"\n \n"), packed(gone + b"\n\t\n"), f" {packed(kept)}", packed(gone)[:-8]]
+    tables = write_tables(tmp_path, fault_bundles=feed(*bundles), packets=feed(packet("7", code="x"), b"\xff", None))
+    vehicles, output = spark.createDataFrame([("7",), ("7",), (None,)], "vclid string"), str(tmp_path / "out")
+    certificate = archive.erase_vehicles(vehicles, tables, output=output)
+    assert tuples_of(certificate.where("erased > 0")) == [("7", "fault_bundles", 2, 1), ("7", "packets", 1, 0)]
+    cleaned = {name: spark.read.parquet(current_run(spark, output) / f"{name}.parquet") for name in archive.OWNERS}
+    assert tuples_of(cleaned["packets"], "seq", "value") == [(2, b"\xff"), (3, None)]
+    expected = [(1, packed(kept + b" \n")), *enumerate(bundles[2:], 3)]
+    assert tuples_of(cleaned["fault_bundles"], "seq", "value") == expected
+
+
 def test_a_backfill_rewrites_only_its_days(spark, sample, tmp_path):
     counters.merge_notification_counters(spark, sample.tables, output=str(tmp_path))
     counters.counter_backfill(spark, sample.tables, first_day="2024-01-21", last_day="2024-01-22", output=str(tmp_path))

@@ -1,10 +1,13 @@
 """The command line, from arguments to files."""
 
+import json
+
 import pytest
 
 from roadtally.cli import CONTINUOUS_JOBS, main
 from roadtally.plans.catalogue import JOBS
 from roadtally.sinks.stored_table import StoredTable
+from roadtally.sources.streams import folder_feed
 from tests.support import bundle, feed, notification, packet, tuples_of, write_table, write_tables
 
 
@@ -37,3 +40,27 @@ def test_following_a_folder(spark, tmp_path):
     places = f"--counters {tmp_path}/counters --output {tmp_path}/out --checkpoint {tmp_path}/checkpoint"
     main(f'follow notification_counts --feed old_bundles={tmp_path}/in --offsets {{"old":1}} {places}'.split(), spark)
     assert tuples_of(StoredTable(spark, f"{tmp_path}/counters").read(), "amount") == [(2,)]
+
+
+def test_each_topic_starts_at_its_own_partitions_offsets(spark, tmp_path, monkeypatch):
+    opened = {}
+
+    def open_topic(spark, name, options):
+        opened[name] = options
+        return folder_feed(spark, name, str(tmp_path / "nothing"))
+
+    def follow(offsets: str) -> None:
+        feeds = "--feed a_bundles=kafka://broker/beats --feed b_bundles=kafka://broker/faults"
+        options = "--feed-option failOnDataLoss=false --feed-option b_bundles:minPartitions=9"
+        places = f"--counters {tmp_path}/counters --output {tmp_path}/out --checkpoint {tmp_path}/checkpoint"
+        main(f"follow notification_counts {feeds} {options} --offsets {offsets} {places}".split(), spark)
+
+    (tmp_path / "nothing").mkdir()
+    monkeypatch.setattr("roadtally.cli.kafka_feed", open_topic)
+    follow('{"a":{"0":5,"1":0},"b":{"0":70}}')
+    assert json.loads(opened["a_bundles"]["startingOffsets"]) == {"beats": {"0": 5, "1": 0}}
+    assert json.loads(opened["b_bundles"]["startingOffsets"]) == {"faults": {"0": 70}}
+    assert [options["failOnDataLoss"] for options in opened.values()] == ["false", "false"]
+    assert [options.get("minPartitions") for options in opened.values()] == [None, "9"]
+    with pytest.raises(ValueError, match="each of its partitions"):
+        follow('{"a":5}')

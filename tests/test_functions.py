@@ -100,6 +100,7 @@ def test_distances_hold_across_the_date_line_and_between_antipodes(spark):
 def test_json_must_be_one_whole_value_of_the_layout(spark):
     # Made-up corrupted texts.
     broken = ['{"a":"x"} y', '{"a":"x"}}', '{"a":"x"},{}', '[{"a":"x"}]', "{'a':'x'}", '{"a":"x","b":1}']
+    broken += ['{"a":"x"}],"x":[1', '{"a":"x"},"x":null', '{"a":"x"}}} y', '{}},"members":{"":{"a":"x"}']
     broken += ["null", "", None]
     parsed = payloads.parse_json("x", "struct<a: string, b: array<string>>")["a"]
     assert_maps(spark, parsed, "string", {' {"a":"x","c":[{}]} ': "x"} | dict.fromkeys(broken))
@@ -110,4 +111,5 @@ def test_inflating_undoes_deflating(spark):
     [encoded] = evaluate(spark, payloads.deflate_text("x"), "string", [f"{text}\r\n\rlast"])
     assert encoded.isprintable()
     cases = {encoded: [text, "", "last"], encoded[:-12]: None, bundle(): [], "": None, None: None}
-    assert_maps(spark, payloads.inflate_lines("x"), "string", cases)
+    opened = payloads.inflate_lines(spark.createDataFrame(enumerate(cases), "seq int, value string"))
+    assert [row.lines for row in opened.orderBy("seq").collect()] == list(cases.values())

@@ -1,18 +1,22 @@
 """Stored tables, batch logs, run folders and the database connectors."""
 
+import re
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from roadtally import files
+from roadtally.counters.table import CounterTable
+from roadtally.operators.folding import Fold
 from roadtally.plans import positions
 from roadtally.sinks import Load, stored_table
 from roadtally.sinks.batch_log import BatchLog
 from roadtally.sinks.jdbc import JdbcCounters
 from roadtally.sinks.runs import current_run, new_run
-from roadtally.sinks.stored_table import LatestTable, StoredTable
+from roadtally.sinks.stored_table import StoredTable
 from roadtally.sources.jdbc import JdbcTable
 from roadtally.sources.streams import from_kafka_records
 from roadtally.sources.tables import COUNTER_SCHEMA, read_table
@@ -27,15 +31,52 @@ def notes(spark, first: int, last: int, note: str):
     return spark.range(first, last + 1).withColumn("note", F.lit(note))
 
 
-def test_an_upsert_rewrites_only_the_parts_it_touches(spark, tmp_path):
+def rows_written(folder) -> list[int]:
+    """How many rows each of a table's updates wrote."""
+    updates = sorted(folder.glob("data/*"))
+    return [sum(pq.read_metadata(file).num_rows for file in update.rglob("*.parquet")) for update in updates]
+
+
+def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
     table = by_tens(spark, tmp_path)
     table.append(notes(spark, 8, 11, "old"), Load("writer", 0))
-    table.upsert(notes(spark, 11, 12, "new"), ["id"], Load("writer", 1))
+    changes = notes(spark, 11, 12, "new")
+    table.merge(changes, lambda old, new: old.join(new, "id", "left_anti").union(new), Load("writer", 1))
     expected = [(8, "old"), (9, "old"), (10, "old"), (11, "new"), (12, "new")]
     assert tuples_of(StoredTable(spark, str(tmp_path)).read()) == expected
     assert sorted(path.name for path in tmp_path.glob("data/*/part=*")) == ["part=0", "part=1", "part=1"]
 
 
+@pytest.mark.parametrize("has_twins", [False, True])
+def test_small_batches_on_a_large_day_write_about_their_own_rows(spark, tmp_path, has_twins):
+    def counts(size: int, sender: str):
+        return spark.range(size).selectExpr(
+            "id || '2024-01-20HB' AS flag", f"'{sender}' AS vclid", "'day' AS datetime", "'HB' AS type", "1L AS amount"
+        )
+
+    table = CounterTable(spark, str(tmp_path), COUNTER_SCHEMA, has_twins)
+    table.start_from(counts(50_000, "first").union(counts(int(has_twins), "twin")))
+    for number in range(6):
+        table.add(counts(10, "later"), Load("stream", number))
+    assert rows_written(tmp_path) == [50_000 + has_twins, *[10] * 6]
+    stored = tuples_of(StoredTable(spark, str(tmp_path)).read().groupBy("vclid", "amount").count())
+    assert stored == [("first", 1, 49_990), ("first", 7, 10), *[("twin", 7, 1)] * has_twins]
+
+
+@pytest.mark.parametrize("key", ["id", "time"])
+def test_a_lookup_passes_its_keys_down_to_sorted_files(spark, tmp_path, key):
+    def rows(first: int, end: int):
+        return spark.range(first, end).selectExpr("id", "timestamp_seconds(1700000000 + id) AS time")
+
+    table = StoredTable(spark, str(tmp_path), "id bigint, time timestamp", sort_by=key)
+    table.append(rows(0, 200_000), Load("stream"))
+    found = table.matching(rows(5, 8).union(rows(199_999, 200_002)), [key])
+    assert sorted(row.id for row in found.collect()) == [5, 6, 7, 199_999]
+    assert re.search(rf"PushedFilters: \[(IsNotNull\({key}\), )?(In|Or)\(", plan_of(found))
+    files = [pq.ParquetFile(file).read()["id"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert files and all(ids == sorted(ids) for ids in files)
+
+
 def test_a_load_is_recognised_after_a_restart_but_not_confused_with_another_writers(spark, tmp_path):
     for load in [Load("a", 0), Load("a", 1), Load("a", 0), Load("a", 1), Load("b", 0)]:
         by_tens(spark, tmp_path).append(notes(spark, 1, 1, f"{load.writer}{load.number}"), load)
@@ -51,7 +92,7 @@ def test_a_second_writer_fails_instead_of_losing_an_update(spark, tmp_path):
 
 
 def test_a_table_compacts_and_drops_only_its_own_old_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PART", 2)
+    monkeypatch.setattr(stored_table, "FOLDERS_PER_MERGE", 2)
     monkeypatch.setattr(stored_table, "READABLE_VERSIONS", 0)
     by_tens(spark, tmp_path).append(notes(spark, 0, 0, "earlier run"), Load("a", 0))
     earlier = set(tmp_path.rglob("*"))
@@ -64,13 +105,13 @@ def test_a_table_compacts_and_drops_only_its_own_old_files(spark, tmp_path, monk
 
 
 def test_the_latest_row_per_key_wins_before_and_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PART", 2)
-    table = LatestTable(spark, str(tmp_path), "id bigint, note string", "id")
-    table.put(notes(spark, 1, 3, "z"), Load("a", 0))
-    table.put(notes(spark, 2, 3, "y"), Load("a", 1))
-    assert tuples_of(table.current(spark.range(3))) == [(1, "z"), (2, "y")]
-    table.put(notes(spark, 3, 3, "x"), Load("a", 2))
-    assert tuples_of(table.current()) == tuples_of(table.read(), "id", "note") == [(1, "z"), (2, "y"), (3, "x")]
+    monkeypatch.setattr(stored_table, "FOLDERS_PER_MERGE", 2)
+    table = StoredTable(spark, str(tmp_path), "id bigint, note string", fold=Fold(["id"]), sort_by="id")
+    table.append(notes(spark, 1, 3, "z"), Load("a", 0))
+    table.append(notes(spark, 2, 3, "y"), Load("a", 1))
+    assert tuples_of(table.matching(spark.range(3), ["id"])) == [(1, "z"), (2, "y")]
+    table.append(notes(spark, 3, 3, "x"), Load("a", 2))
+    assert tuples_of(table.read()) == tuples_of(table.unfolded(), "id", "note") == [(1, "z"), (2, "y"), (3, "x")]
 
 
 def test_a_batch_log_never_revises_a_batch_nor_shows_a_failed_one(spark, tmp_path):

@@ -7,13 +7,13 @@ from pyspark.errors import StreamingQueryException
 
 from roadtally.files import Folder
 from roadtally.plans import replays
-from roadtally.plans.catalogue import JOBS
 from roadtally.sinks.stored_table import StoredTable
 from roadtally.sources import streams
 from roadtally.sources.streams import folder_feed
 from roadtally.streaming import counters, monitors, positions, tracks
 from roadtally.streaming.replay import Replay
 from roadtally.streaming.runner import Quarantine
+from tests.jobs import JOBS
 from tests.support import (
     at,
     bundle,
@@ -57,7 +57,7 @@ class Landing:
         return tuples_of(StoredTable(self.spark, f"{self.output}/{name}").read(), *columns)
 
 
-@pytest.mark.parametrize("name", mostly_thorough(REPLAYS, "position_feed_stream", "notification_counts_stream"))
+@pytest.mark.parametrize("name", mostly_thorough(REPLAYS, *(name for name in REPLAYS if name.endswith("_stream"))))
 def test_a_crash_after_every_single_write_loses_and_doubles_nothing(spark, awkward, monkeypatch, name):
     publish, play, crashes = Folder.publish, Replay.play, []
 
@@ -160,13 +160,10 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, monkeypatch
     assert landing.table("counters", "amount") == [(3,)]
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize(
-    "name", ["fuel_rate_stream", "latest_positions_stream", "silence_alerts_stream", "trips_stream"]
-)
+@pytest.mark.parametrize("name", mostly_thorough(REPLAYS, "packet_counts_stream"))
 def test_many_small_batches_and_compactions_change_nothing(spark, awkward, monkeypatch, name):
     monkeypatch.setattr("roadtally.streaming.replay.BATCH_ROWS_PER_PARTITION", 14)
-    monkeypatch.setattr("roadtally.sinks.stored_table.MAX_FOLDERS_PER_PART", 2)
+    monkeypatch.setattr("roadtally.sinks.stored_table.FOLDERS_PER_MERGE", 2)
     monkeypatch.setattr("roadtally.sinks.stored_table.READABLE_VERSIONS", 0)
     check_job(spark, awkward, name)
 
@@ -180,6 +177,37 @@ def test_the_checkpoint_wins_over_new_starting_offsets(spark, tmp_path):
     assert landing.table("counters", "amount") == [(3,)]
 
 
+def test_a_takeover_resumes_every_partition_at_its_own_offset_whatever_a_restart_says(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "fault_bundles")
+    for offset, starts in enumerate([{1: 1, 2: 0, 4: 9}, {1: 0, 2: 9}]):
+        landing.sent = offset * streams.MAX_TOPIC_PARTITIONS
+        landing.send(bundle(notification()), bundle() if offset else bundle(notification(kind="FC")), "made-up junk")
+        inputs = {"fault": landing.stream}, f"{landing.output}/counters"
+        landing.catch_up(counters.start_partition_takeover, *inputs, offsets={"fault": starts})
+    accounts = [row[1:] for row in landing.table("partitions")]
+    assert accounts == [(1, 1, 2, 0, 1, 0), (2, 0, 2, 0, 0, 1), (3, 0, 2, 2, 0, 0), (4, 9, 9, 0, 0, 0)]
+    assert landing.table("counters", "type", "amount") == [("FC", 1), ("HB", 1)]
+
+
+def test_a_message_three_days_late_is_counted_in_its_window(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "packets")
+    for second in (0, 72 * HOUR, 73 * HOUR, 1):
+        landing.send(b"abc", second=second)
+        landing.catch_up(monitors.start_throughput, {"packets": landing.stream})
+    assert landing.table("throughput", "window_start", "messages", "total_bytes", "max_bytes")[0] == (at(0), 2, 6, 3)
+
+
+def test_a_follower_of_the_distinct_notifications_sees_each_once_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadtally.sinks.stored_table.FOLDERS_PER_MERGE", 2)
+    landing, lines = Landing(spark, tmp_path, "fault_bundles"), [notification(moment=at(second)) for second in range(4)]
+    for count in range(1, 5):
+        landing.send(bundle(*lines[:count]))
+        landing.catch_up(counters.start_deduplication, {"fault": landing.stream})
+    every_file = spark.read.parquet(f"{landing.output}/notifications", recursiveFileLookup=True)
+    assert tuples_of(every_file, "line") == [(line,) for line in lines]
+    assert not list(tmp_path.glob("output/quarantine/*"))
+
+
 def test_the_statement_consumer_follows_the_statement_feed(spark, tmp_path):
     landing, table = Landing(spark, tmp_path, "fault_bundles"), str(tmp_path / "counters")
     for _ in range(2):
