@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.llm.arrays import as_lists, find, offsets_of, row_sums, run_offsets
+from roadtally.llm.arrays import as_lists, find, offsets_of, row_sums
 from roadtally.llm.blocks import BLOCK_BYTES, documents_of, entries, in_blocks, to_blocks, to_buckets
 from roadtally.llm.tables import one_row_per_id, store, whole_text
 from roadtally.llm.words import combine_hashes, rehash, word_hashes
@@ -76,7 +76,8 @@ def similarity_classes(
     linked = with_component(classes, "doc_id", found.selectExpr("doc_id AS a", "root AS b"), "component_id")
     linked = linked.join(found.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
     outcomes = linked.selectExpr("set_key", "component_id", "coalesce(links, 0) + copies - 1 AS n_links")
-    alone = described.where("set_key IS NULL").selectExpr("doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links")
+    alone = described.where("set_key IS NULL")
+    alone = alone.selectExpr("doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links")
     return alone.unionByName(salted_join(members, outcomes, ["set_key"]).drop("set_key"))
 
 
@@ -220,10 +221,11 @@ def _in_cells(sets: DataFrame, cell_sets: int) -> DataFrame:
 def _tiles(sets: DataFrame) -> DataFrame:
     """A copy of each set for every tile (`cell_a`, `cell_b`) in which its cell's prefixes have enough matches."""
     postings = sets.selectExpr("cell", "matches", "explode(slice(shared, 1, prefix_length)) AS shingle")
-    lists = store(postings.groupBy("shingle", "cell").agg(F.min("matches").alias("matches"), F.count("*").alias("sets")))
-    meetings = lists.alias("a").join(lists.alias("b"), "shingle").where("a.cell < b.cell OR a.cell = b.cell AND a.sets > 1")
+    lists = store(postings.groupBy("shingle", "cell").agg(F.min("matches").alias("matches"), F.count("*").alias("n")))
+    meetings = lists.alias("a").join(lists.alias("b"), "shingle")
     tiles = (
-        meetings.groupBy(F.col("a.cell").alias("cell_a"), F.col("b.cell").alias("cell_b"))
+        meetings.where("a.cell < b.cell OR a.cell = b.cell AND a.n > 1")
+        .groupBy(F.col("a.cell").alias("cell_a"), F.col("b.cell").alias("cell_b"))
         .agg(F.expr("count(*) >= min(least(a.matches, b.matches)) AS enough"))
         .where("enough")
     )

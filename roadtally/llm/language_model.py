@@ -102,12 +102,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         F.sum(F.when(F.col("count") > 0, F.col("times"))).alias("tail_known"),
         F.sum(F.col("times") * F.log10(F.zeroifnull("count") + SMOOTHING)).alias("tail_mass"),
     )
+    tail_mass, normaliser = F.zeroifnull("tail_mass"), F.col("n_tokens") * math.log10(model.total_mass)
     return partial.join(tails, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("tail_known")).alias("n_known"),
-        (F.col("base") + F.zeroifnull("tail_mass") - F.col("n_tokens") * math.log10(model.total_mass)).alias("base_score"),
-        (F.col("score") + F.zeroifnull("tail_mass")).alias("score"),
+        (F.col("base") + tail_mass - normaliser).alias("base_score"),
+        (F.col("score") + tail_mass).alias("score"),
     )
 
 
@@ -115,7 +116,8 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """A batch's distinct tokens, the index of each of its tokens among them, and each text's offsets."""
     words, offsets = split_words(texts)
     distinct = pa.concat_arrays([words.dictionary.cast(pa.string()), pa.array([END_TOKEN])])
-    return distinct, np.insert(words.indices.to_numpy(), offsets[1:], len(distinct) - 1), offsets + np.arange(len(offsets))
+    tokens = np.insert(words.indices.to_numpy(), offsets[1:], len(distinct) - 1)
+    return distinct, tokens, offsets + np.arange(len(offsets))
 
 
 def _symbols(texts: pa.Array, modelled: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +135,8 @@ def _warm_up(network: LogBilinear, modelled: pa.Array, texts: DataFrame, limit:
     drawn = texts.where(F.pmod(F.hash("text"), max(1, texts.count())) < 2 * limit)
     sample = sample_rows(drawn.where(F.octet_length("text") <= _WARM_UP_TEXT_BYTES).distinct(), limit, "text").toArrow()
     if len(sample):
-        network.train(*_symbols(sample["text"].combine_chunks(), modelled), _WARM_UP_STEP_TOKENS, np.random.default_rng(0))
+        symbols, offsets = _symbols(sample["text"].combine_chunks(), modelled)
+        network.train(symbols, offsets, _WARM_UP_STEP_TOKENS, np.random.default_rng(0))
 
 
 def _train_everywhere(start: LogBilinear, modelled: pa.Array, texts: DataFrame) -> np.ndarray:

@@ -123,7 +123,7 @@ def _lanes(rows: DataFrame, weights: DataFrame, cycle_slots: int) -> DataFrame:
 
 
 def _earliest_deadline_cycle(quotas: DataFrame) -> DataFrame:
-    """For each `offset` of one cycle of `period` slots, the lane that it goes to and which `turn` of that lane it is."""
+    """For each `offset` in a cycle of `period` slots, the lane that gets it and which `turn` of that lane it is."""
     lanes, period = F.col("lanes"), F.col("period")
 
     def state(served: Column, order: Column) -> Column:

@@ -23,7 +23,9 @@ TOKENIZER = "byte_bpe_50k.json"
 _PLACE_COLUMNS = ("piece_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str | None = None, *, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer: str | None = None, *, capacity: int = CAPACITY, end_id: int = 0
+) -> DataFrame:
     """Encode every row of `docs` (`doc_id`, `text`), add `end_id`, and cut after each `capacity` ids.
 
     `tokenizer` is the path of a `tokenizers` file. Returns `doc_id`, `start` (the document's ids before the piece),
@@ -68,8 +70,9 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = CAPACITY, seed: int = 0) -
     places = pieces.sparkSession.createDataFrame(_places(lengths, plan_patterns(lengths, demand, capacity)))
 
     ranked = with_shuffled_rank(rows, "length", ["doc_id", "start"], seed)
+    is_its_place = F.expr("length = piece_length AND first_rank <= rank AND rank < end_rank")
     # There are a few patterns per length at most, so the capacity bounds this broadcast.
-    placed = ranked.join(F.broadcast(places), F.expr("length = piece_length AND first_rank <= rank AND rank < end_rank"))
+    placed = ranked.join(F.broadcast(places), is_its_place)
     piece = F.col("piece").withField("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
     piece = piece.withField("offset", F.expr("first_offset + (rank - first_rank) % per_sequence * length"))
     return placed.select(piece.alias("piece")).select("piece.*")
@@ -79,7 +82,8 @@ def assemble_sequences(packed: DataFrame, *, capacity: int = CAPACITY) -> DataFr
     """One row per sequence: `sequence_id`, its `ids` padded with zeros, and its pieces' `doc_ids` and `lengths`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
-    return (packed.groupBy("sequence_id").agg(pieces)).select(
+    sequences = packed.groupBy("sequence_id").agg(pieces)
+    return sequences.select(
         "sequence_id",
         F.rpad(ids, 4 * capacity, F.lit(b"\0")).alias("ids"),
         F.col("pieces.doc_id").alias("doc_ids"),

@@ -27,7 +27,9 @@ from roadtally.llm.words import combine_hashes, rehash, word_bounds, word_hashes
 from roadtally.operators.lookup import salted_join
 
 PASSAGE_SCHEMA = "doc_id bigint, start bigint, end bigint, n_words bigint, source_id bigint, similarity double"
-_PASSAGE_TYPES = dict.fromkeys(["doc_id", "start", "end", "n_words", "source_id"], pa.int64()) | {"similarity": pa.float64()}
+_PASSAGE_TYPES = pa.schema(
+    dict.fromkeys(["doc_id", "start", "end", "n_words", "source_id"], pa.int64()) | {"similarity": pa.float64()}
+)
 _EXCERPT_SCHEMA = "doc_id bigint, start bigint, text string, source_id bigint, source_start bigint, source_end bigint"
 
 
@@ -55,14 +57,16 @@ def repeated_passages(
         raise ValueError("need 0 < shingle_words <= min_words, 0 < min_agreeing <= hashes and 0 < threshold <= 1")
     search = _Search(min_words, shingle_words, threshold, hashes, min_agreeing)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).dropna()
-    excerpts = store(_with_first_holders(texts, block_bytes, search.windows, search.excerpts, _EXCERPT_SCHEMA, ("from", "to")))
+    extent = ("from", "to")
+    excerpts = store(_with_first_holders(texts, block_bytes, search.windows, search.excerpts, _EXCERPT_SCHEMA, extent))
 
     place = ["source_id", "source_start", "source_end"]
     candidates = excerpts.where("source_id IS NOT NULL")
-    wanted = candidates.select(*place).distinct().join(texts.withColumnRenamed("doc_id", "source_id"), "source_id")
-    quoted = F.substring("text", F.col("source_start") + 1, F.col("source_end") - F.col("source_start"))
-    sources = wanted.groupBy(*place).agg(F.max_by(quoted, "text").alias("source_text"))
-    verified = store(salted_join(candidates, sources, place).mapInArrow(lambda rows: search.verify(rows), PASSAGE_SCHEMA))
+    originals = one_row_per_id(texts).selectExpr("doc_id AS source_id", "row.text")
+    quoted = F.expr("substring(text, source_start + 1, source_end - source_start) AS source_text")
+    sources = candidates.select(*place).distinct().join(originals, "source_id").select(*place, quoted)
+    pairs = salted_join(candidates, sources, place)
+    verified = store(pairs.mapInArrow(lambda batches: search.verify(batches), PASSAGE_SCHEMA))
 
     stretches = excerpts.where("source_id IS NULL").select("doc_id", "start", "text")
     verbatim = _with_first_holders(stretches, block_bytes // 2, search.phrases, search.verbatim, PASSAGE_SCHEMA)
@@ -72,7 +76,8 @@ def repeated_passages(
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """For each document that `repeated_passages` takes: `doc_id`, its `text` without the `passages`, and their list."""
-    lists = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(*passages.columns[1:]))).alias("passages"))
+    passage = F.struct("start", "end", "n_words", "source_id", "similarity")
+    lists = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
     marked = one_row_per_id(docs.select("doc_id", "text")).join(lists, "doc_id", "left")
     cut = replace_spans(F.col("row.text"), F.col("passages"), "")
     return marked.select("doc_id", cut.alias("text"), F.coalesce("passages", F.array()).alias("passages"))
@@ -195,7 +200,8 @@ class _Search:
     def verify(self, candidates: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The parts of each candidate that really are similar to a part of its source."""
         for batch in bounded_batches(candidates):
-            (own, offsets), (theirs, their_offsets) = self._shingles(batch["text"]), self._shingles(batch["source_text"])
+            own, offsets = self._shingles(batch["text"])
+            theirs, their_offsets = self._shingles(batch["source_text"])
             word_starts, word_ends = word_bounds(batch["text"])
             tail, found = self.shingle_words - 1, []
             for row, candidate in enumerate(batch.select(["doc_id", "start", "source_id"]).to_pylist()):
@@ -205,7 +211,7 @@ class _Search:
                     start, stop = word_starts[offsets[row] + first], word_ends[offsets[row] + end + tail - 1]
                     where = {"start": candidate["start"] + start, "end": candidate["start"] + stop}
                     found.append(candidate | where | {"n_words": end + tail - first, "similarity": similarity})
-            yield pa.RecordBatch.from_pylist(found, pa.schema(_PASSAGE_TYPES))
+            yield pa.RecordBatch.from_pylist(found, _PASSAGE_TYPES)
 
     def phrases(self, block: pa.Table) -> _Keyed:
         """Every position in the stretches, keyed by the `min_words` words that start there."""
@@ -225,7 +231,8 @@ class _Search:
         origin = phrases.rows["start"].to_numpy()[phrases.row_of_word[runs.start]]
         bounds = (origin + bound for bound in phrases.characters(runs.start, runs.end))
         n_words = runs.end - runs.start + self.min_words - 1
-        return pa.table([phrases.doc_ids(runs.start), *bounds, n_words, sources, np.ones(len(sources))], list(_PASSAGE_TYPES))
+        columns = [phrases.doc_ids(runs.start), *bounds, n_words, sources, np.ones(len(sources))]
+        return pa.table(columns, _PASSAGE_TYPES.names)
 
     def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, offsets = word_hashes(texts)
@@ -244,7 +251,8 @@ class _Search:
             if len(matched) < math.ceil(self.threshold * self.width) or matched[-1] + 1 - matched[0] < self.width:
                 continue
             low = max(0, min(places[matched].min(), len(source) - self.width))
-            ours, theirs = passage[matched[0] : matched[-1] + 1], source[low : max(places[matched].max() + 1, low + self.width)]
+            high = max(places[matched].max() + 1, low + self.width)
+            ours, theirs = passage[matched[0] : matched[-1] + 1], source[low:high]
             common = _count_distinct(places[matched])
             similarity = common / (_count_distinct(ours) + _count_distinct(theirs) - common)
             breaks = np.maximum(np.diff(matched), np.abs(np.diff(places[matched])) * (similarity < self.threshold))

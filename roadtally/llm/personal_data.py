@@ -46,17 +46,22 @@ def _is_mailbox(text: str) -> bool:
     return "." in text and re.search(r"@|[\[(]at[\])]", text) is not None
 
 
+# What holds for each kind in any notation. A network of this size cannot work out a check digit.
+CHECKS = {"email": _is_mailbox, "ip": _is_address, "card": _is_card, "phone": _is_phone}
+
+
+def _detector(kind: str, pattern: str, hint: str) -> Detector:
+    return Detector(kind, pattern, hint, accepts=lambda match: CHECKS[kind](match[0]))
+
+
 # (*SKIP) changes no match. It keeps a long run that leads nowhere from being tried again at each of its characters.
 DETECTORS = (
-    Detector("email", r"[A-Za-z0-9._%+-]+(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", hint="@", accepts=bool),
-    Detector("ip", r"[0-9]+(*SKIP)(?:\.[0-9]+){3}", hint=r"[0-9]\.[0-9]+\.", accepts=lambda match: _is_address(match[0])),
-    Detector("card", r"[0-9](?:[\x20-]?[0-9])+", hint=r"([\x20-]?[0-9]){12}", accepts=lambda match: _is_card(match[0])),
-    Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", hint=r"\+[0-9]", accepts=lambda match: _is_phone(match[0])),
+    _detector("email", r"[A-Za-z0-9._%+-]+(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", hint="@"),
+    _detector("ip", r"[0-9]+(*SKIP)(?:\.[0-9]+){3}", hint=r"[0-9]\.[0-9]+\."),
+    _detector("card", r"[0-9](?:[\x20-]?[0-9])+", hint=r"([\x20-]?[0-9]){12}"),
+    _detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", hint=r"\+[0-9]"),
 )
 
-# What holds for each kind in any notation. A network of this size cannot work out a check digit.
-CHECKS = {"email": _is_mailbox, "ip": _is_address, "card": _is_card, "phone": _is_phone}
-
 # Other ways to write each kind, as a pattern and its replacement.
 NOTATIONS = {
     "email": [("@", " [at] "), ("@", "(at)"), (r"\.?[0-9]+", "")],
@@ -97,7 +102,8 @@ def train_tagger(labelled: DataFrame, *, max_snippets: int = 4000, steps: int =
     )
     has_span, has_digit = F.size("spans") > 0, text.rlike("[0-9]")
     shares = [(has_span, 2), (~has_span & has_digit, 4), (~has_span & ~has_digit, 4)]
-    rows = [row for wanted, part in shares for row in sample_rows(snippets.where(wanted), max_snippets // part, "text").collect()]
+    samples = (sample_rows(snippets.where(wanted), max_snippets // part, "text") for wanted, part in shares)
+    rows = [row for sample in samples for row in sample.collect()]
 
     examples, chooser = [(row.text, [Span(*span) for span in row.spans]) for row in rows], random.Random(seed)
     marked = [example for example in examples if example[1]]

@@ -40,8 +40,8 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
     model = language_model.train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    scores = language_model.score_documents(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = language_model.score_documents(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
@@ -73,7 +73,8 @@ def deduplicated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = packing.cut_pieces(read_corpus_table(spark, tables, "documents"))
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
 def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:

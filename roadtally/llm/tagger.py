@@ -1,7 +1,7 @@
 """A character-level bidirectional LSTM with a CRF output layer (Lample et al., 2016), in NumPy.
 
-The network is small and its activations are piecewise linear, so that it can read every character of a corpus. Arrays are
-laid out as (time, feature, window), which makes each step a few operations on whole batches of windows.
+The network is small and its activations are piecewise linear, so that it can read every character of a corpus.
+Arrays are laid out as (time, feature, window), which makes each step a few operations on whole batches of windows.
 """
 
 import string
@@ -25,7 +25,7 @@ _ADAM_DECAYS = 0.9, 0.99
 
 
 class SpanTagger:
-    """Tags each character as outside (0), or as the beginning (2k + 1) or inside (2k + 2) of a span of the k-th kind."""
+    """Tags each character as outside (0), or as the beginning (2k + 1) or inside (2k + 2) of a span of kind k."""
 
     def __init__(self, kinds: Sequence[str], hidden: int = 8, embedding: int = 7, seed: int = 0):
         self.kinds, self.hidden, self.seed = list(kinds), hidden, seed
@@ -116,8 +116,9 @@ class SpanTagger:
 
         for_inputs = self.weights["cells"][:, :, : -size - 1].swapaxes(1, 2) @ for_sums
         by_feature = (for_inputs[:, 0] + for_inputs[::-1, 1]).swapaxes(0, 1)
+        by_character = [np.bincount(symbols.ravel(), row.ravel(), _BEYOND_ASCII + 1) for row in by_feature]
         return loss, {
-            "characters": np.stack([np.bincount(symbols.ravel(), row.ravel(), _BEYOND_ASCII + 1) for row in by_feature]),
+            "characters": np.stack(by_character),
             "cells": (for_sums @ inputs.swapaxes(2, 3)).sum(axis=0),
             "output": (for_emissions @ states.swapaxes(1, 2)).sum(axis=0),
             "bias": for_emissions.sum(axis=(0, 2))[:, None],

@@ -43,7 +43,7 @@ class VectorFile:
 
 
 def fixed_point(embedding: Column, scale: int) -> Column:
-    """floor(scale * x) for every component. Null if the vector or any component is null, not finite or beyond 64 bits."""
+    """floor(scale * x) for every component, or null if any is null, not finite or beyond 64 bits."""
     scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
     return F.when(F.forall(scaled, lambda x: F.abs(x) < _LONG_LIMIT), F.transform(scaled, lambda x: F.floor(x)))
 
@@ -84,7 +84,8 @@ def search(index: VectorFile, queries: DataFrame, k: int = 10, *, tile_bytes: in
         raise ValueError("k must be positive")
     # Among equal vectors, only the k least ids besides the query's own can be in any result.
     copy_no = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
-    cells = store(index.rows.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}").select("vec_id", "cells", "reach"))
+    eligible = index.rows.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}")
+    cells = store(eligible.select("vec_id", "cells", "reach"))
     shards = block_count(cells, index.size * len(index.edges), tile_bytes)
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
@@ -100,7 +101,7 @@ def search(index: VectorFile, queries: DataFrame, k: int = 10, *, tile_bytes: in
         unread = ordered.where(f"place > {depth}").selectExpr("query_id", "bound", "vec_id AS next_id")
         last = best.where(f"rank = {k}").join(unread, "query_id")
         uncertain = last.where("bound > score OR bound = score AND next_id < vec_id")
-        pending = store(pending.drop("to_beat").join(uncertain.selectExpr("query_id", "double(score) AS to_beat"), "query_id"))
+        pending = store(pending.join(uncertain, "query_id").selectExpr("query_id", "vector", "double(score) to_beat"))
         settled.append(best.join(pending, "query_id", "left_anti"))
         waiting, depth = pending.count(), depth * _READ_GROWTH
     return reduce(DataFrame.union, settled).select("query_id", "rank", "vec_id", "score", "read")
@@ -109,13 +110,15 @@ def search(index: VectorFile, queries: DataFrame, k: int = 10, *, tile_bytes: in
 def cell_boxes(edges: np.ndarray, cells: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The centre and the half-widths of a box that certainly holds each vector."""
     borders = np.pad(edges, [(0, 0), (1, 1)], constant_values=(-np.inf, np.inf))
-    low, high = (borders[np.arange(len(edges)), cells.astype(np.intp) + side].clip(-reach[:, None], reach[:, None]) for side in (0, 1))
+    sides = (borders[np.arange(len(edges)), cells.astype(np.intp) + side] for side in (0, 1))
+    low, high = (side.clip(-reach[:, None], reach[:, None]) for side in sides)
     return (low + high) / 2, (high - low) / 2 + _ROUNDING_SLACK * reach[:, None]
 
 
 def _one_vector_per_id(rows: DataFrame, key: str) -> DataFrame:
     usable = rows.where(F.col(key).isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    return usable.groupBy(F.col(key).cast("long").alias(key)).agg(F.max(F.col("vector").cast("array<long>")).alias("vector"))
+    typed = usable.select(F.col(key).cast("long"), F.col("vector").cast("array<long>"))
+    return typed.groupBy(key).agg(F.max("vector").alias("vector"))
 
 
 def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
@@ -131,16 +134,20 @@ def _in_bound_order(
 ) -> DataFrame:
     """Each query's first `depth` candidates by falling `bound`, with their `place`. Every block meets every shard."""
 
-    def in_tiles(rows: DataFrame, key: str, own: str, own_count: int, other: str, other_count: int):
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64(key), own_count).cast("int"))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))).groupBy("block", "shard")
+    def one_of(count: int, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), count).cast("int")
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     def scan(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)), *_scan_tile(edges, shard, block, k, depth)]
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "bound"])
+        nothing = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        columns = zip(nothing, *_scan_tile(edges, shard, block, k, depth))
+        return pa.table(list(map(np.concatenate, columns)), ["query_id", "vec_id", "bound"])
 
-    tiles = in_tiles(cells, "vec_id", "shard", shards, "block", blocks)
-    tiles = tiles.cogroup(in_tiles(queries, "query_id", "block", blocks, "shard", shards))
+    cells = cells.select("*", one_of(shards, "vec_id").alias("shard"), each_of(blocks).alias("block"))
+    queries = queries.select("*", one_of(blocks, "query_id").alias("block"), each_of(shards).alias("shard"))
+    tiles = cells.groupBy("block", "shard").cogroup(queries.groupBy("block", "shard"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("bound"), "vec_id"))
     candidates = tiles.applyInArrow(scan, "query_id bigint, vec_id bigint, bound double")
     return candidates.withColumn("place", place).where(f"place <= {depth}")
@@ -172,8 +179,10 @@ def _with_scores(candidates: DataFrame, vectors: DataFrame, queries: DataFrame)
     pairs = pairs.join(queries.selectExpr("query_id", "vector AS query"), "query_id")
 
     def inner_product(number_type: str) -> Column:
-        products = F.zip_with("query", "vector", lambda q, x: F.try_multiply(F.zeroifnull(q).cast(number_type), F.zeroifnull(x)))
-        return F.aggregate(products, F.lit(0).cast(number_type), lambda total, product: F.try_add(total, product))
+        def product(left: Column, right: Column) -> Column:
+            return F.try_multiply(F.zeroifnull(left).cast(number_type), F.zeroifnull(right))
+
+        return F.aggregate(F.zip_with("query", "vector", product), F.lit(0).cast(number_type), F.try_add)
 
     nearest = F.greatest(F.least(inner_product("double"), F.lit(_LONG_LIMIT)), F.lit(-_LONG_LIMIT)).cast("long")
     return pairs.select("query_id", "vec_id", F.coalesce(inner_product("long"), nearest).alias("score"))

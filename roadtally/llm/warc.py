@@ -77,7 +77,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in itertools.chain.from_iterable(batch[0].to_pylist() for batch in batches):
-            file_system, name = FileSystem.from_uri(uri)
+            file_system, name = _locate(uri)
             with io.BufferedReader(file_system.open_input_file(name), 2**20) as stream:
                 for records in _in_batches(read_records(stream)):
                     yield pa.RecordBatch.from_pylist([{"path": uri} | record for record in records], schema)
@@ -187,6 +187,11 @@ def format_record(fields: dict[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode() + _END + block + _END
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a Hadoop address. The two name the same S3 store differently."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _read_dictionary(stream: BinaryIO) -> zstandard.ZstdCompressionDict | None:
     """The dictionary in the file's first frame, where it may itself be compressed."""
     magic = int.from_bytes(stream.read(4), "little")
@@ -289,8 +294,9 @@ def _train_dictionary(rows: DataFrame, count: int, limit: int) -> bytes:
     drawn = rows.where(F.pmod(F.xxhash64("page_id", "url"), max(count, 1)) < 2 * limit)
     openings = drawn.withColumn("payload", F.substring("payload", 1, _SAMPLE_BYTES_PER_PAGE))
     sample = sample_rows(openings, limit, "url", "page_id").toArrow()
+    records = list(_page_records(sample, {}, ""))
     try:
-        return zstandard.train_dictionary(_DICTIONARY_BYTES, list(_page_records(sample, {}, "")), k=1024, d=8).as_bytes()
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, records, k=1024, d=8).as_bytes()
     except zstandard.ZstdError:
         return b""
 
@@ -323,7 +329,7 @@ def _page_records(pages: pa.Table, first_ids: dict[tuple[int, bytes], int], date
 
 def _write_archive(folder_uri: str, name: str, dictionary: bytes, records: Iterable[bytes]) -> int:
     """Write under a hidden name and then rename, so that a repeated task leaves one whole file."""
-    file_system, folder = FileSystem.from_uri(folder_uri)
+    file_system, folder = _locate(folder_uri)
     trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     compressor = zstandard.ZstdCompressor(dict_data=trained, write_checksum=True)
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"

@@ -23,7 +23,8 @@ def table(spark, schema: str, rows) -> DataFrame:
     """The rows, filled up with nulls, and with extra columns whose names clash with the operators' own."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     made = spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
-    return made.repartition(3).select("*", *(F.lit("extra").alias(name) for name in CLASHING if name not in fields.names))
+    extra = (F.lit("extra").alias(name) for name in CLASHING if name not in fields.names)
+    return made.repartition(3).select("*", *extra)
 
 
 def documents(spark, rows) -> DataFrame:

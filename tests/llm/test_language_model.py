@@ -37,8 +37,8 @@ def test_the_model_beats_the_exact_baseline_on_held_out_documents(spark, sample,
     held_out = {doc["doc_id"]: zlib.crc32(str(doc["doc_id"]).encode()) % 10 == 0 for doc in corpus}
     counts = count_tokens(doc["text"] for doc in corpus if not held_out[doc["doc_id"]])
     total, found = counts.total(), rows_of(queries.language_model_scores(spark, sample.tables))
-    gains = [(row.pop("score") - row["base_score"], row) for row in found]
-    assert sum(gain for gain, row in gains if row["held_out"]) > 0.05 * sum(r["n_tokens"] for r in found if r["held_out"])
+    gain = sum((row.pop("score") - row["base_score"]) * row["held_out"] for row in found)
+    assert gain > 0.05 * sum(row["n_tokens"] for row in found if row["held_out"])
     expected = (
         {"doc_id": doc["doc_id"], "held_out": held_out[doc["doc_id"]], "train_tokens": total}
         | baseline(doc["text"], counts, total)

@@ -24,7 +24,8 @@ def slot_by_slot(weights: dict[str, int], blocks: dict[str, int]) -> list[tuple]
 
 
 def test_the_schedule_is_earliest_deadline_first_over_many_cycles(spark):
-    weights, sizes = {"": 1, "books": 3, "code": 2, "web": 13, "wiki": 1}, {None: 41, "books": 99, "code": 80, "web": 900}
+    weights = {"": 1, "books": 3, "code": 2, "web": 13, "wiki": 1}
+    sizes = {None: 41, "books": 99, "code": 80, "web": 900}
     rows = [(doc_id, None, None, source) for source, size in sizes.items() for doc_id in range(size)]
     docs = documents(spark, [*rows, *[(None, None, None, "wiki")] * 50, (1, None, None, "unlisted")])
     plan = schedule_sources(docs, weights | {"absent": 5, "unlisted": 0}, block_size=2, cycle_slots=40)

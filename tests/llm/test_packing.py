@@ -30,7 +30,8 @@ def tokenizer() -> Tokenizer:
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
 def test_the_encoder_gives_the_tokenizers_ids(monkeypatch, name):
     monkeypatch.setattr(tokens, "MEMO_BYTES", 2000)
-    plain, encoder = Tokenizer.from_file(tokenizer_file(name)), tokens.TextEncoder(Path(tokenizer_file(name)).read_text())
+    definition = Path(tokenizer_file(name)).read_text(encoding="utf-8")
+    plain, encoder = Tokenizer.from_str(definition), tokens.TextEncoder(definition)
 
     @settings(max_examples=200, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(TRICKY_PARTS)).map("".join), min_size=1))

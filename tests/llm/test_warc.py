@@ -89,7 +89,8 @@ def test_damage_costs_only_its_own_record(error, damaged):
 
 
 def test_extension_frames_are_skipped_and_cut_files_are_reported():
-    assert errors_of(frame(RECORD) + struct.pack("<II", 0x184D2A50, 2) + b"ab" + frame(RECORD)[:-6]) == [None, "truncated"]
+    extension = struct.pack("<II", 0x184D2A50, 2) + b"ab"
+    assert errors_of(frame(RECORD) + extension + frame(RECORD)[:-6]) == [None, "truncated"]
     assert errors_of(struct.pack("<II", warc.DICTIONARY_MAGIC, 99) + b"ab") == ["bad_dictionary"]
     assert errors_of(b"") == []
 
@@ -98,5 +99,6 @@ def test_a_dictionary_may_be_stored_plain_and_is_needed():
     samples = [warc.format_record(FIELDS, " ".join(prose(seed, 30)).encode()) for seed in range(300)]
     dictionary = zstandard.train_dictionary(2048, samples)
     body = zstandard.ZstdCompressor(dict_data=dictionary).compress(RECORD)
-    assert errors_of(struct.pack("<II", warc.DICTIONARY_MAGIC, len(dictionary)) + dictionary.as_bytes() + body) == [None]
+    opening = struct.pack("<II", warc.DICTIONARY_MAGIC, len(dictionary)) + dictionary.as_bytes()
+    assert errors_of(opening + body) == [None]
     assert errors_of(body) == ["bad_frame"]
