@@ -16,9 +16,9 @@ LATEST, EARLIEST = VERSION, f"-{VERSION}"
 class Fold(NamedTuple):
     """Rows with equal `keys` become one, with the `sums` added up and the `maxima` at their greatest.
 
-    All other columns come from the row for which the SQL expression `winner` is greatest. Readers see only the
-    results for which `shown` holds. With `has_twins`, a key may have several rows of version 0; they then stay
-    apart, and each of them receives the key's later sums.
+    All other columns come from the row for which the SQL expression `winner` is greatest. A row of just keys and sums
+    vanishes when the sums cancel out, which is how it is withdrawn. Readers see only the results for which `shown`
+    holds. With `has_twins`, a key may have several rows of version 0; each of them then receives its later sums.
     """
 
     keys: Sequence[str]
@@ -46,4 +46,7 @@ class Fold(NamedTuple):
             for name in rows.columns
             if name not in self.keys
         )
-        return rows.groupBy(*self.keys).agg(*values).select(*rows.columns)
+        folded = rows.groupBy(*self.keys).agg(*values).select(*rows.columns)
+        if {*self.keys, *self.sums, VERSION} == set(rows.columns):
+            return folded.where(" OR ".join(f"{name} <> 0" for name in self.sums))
+        return folded

@@ -14,6 +14,8 @@ from roadtally.sinks import Load
 from roadtally.sinks.stored_table import StoredTable, utc_day_part
 from roadtally.streaming.runner import start
 
+_TRIP_FOLD = Fold(["vclid", "start_ts", "end_ts", "max_v"], sums=["points"])
+
 
 def _points(telemetry: DataFrame, tz: str) -> DataFrame:
     messages = accepted_messages(telemetry).select("seq", "received_at", "vclid", "engine", "positions", "altitudes")
@@ -46,33 +48,28 @@ def start_trips(
     """
     spark = telemetry.sparkSession
     schema = "vclid string, start_ts timestamp, end_ts timestamp, points bigint, max_v double"
-    trips = StoredTable(spark, f"{output}/trips", schema, period_no("end_ts", DAY))
+    trips = StoredTable(spark, f"{output}/trips", schema, period_no("end_ts", DAY), _TRIP_FOLD, sort_by="end_ts")
     seconds = "vclid string, ts timestamp"
     counted = StoredTable(spark, f"{output}/counted_points", seconds, utc_day_part("ts"), sort_by="ts")
 
     def handle(points: DataFrame, load: Load) -> None:
         with cached(clean_track(points, ["v"])) as track, cached(counted.unseen(track, ["vclid", "ts"])) as fresh:
-            _grow_trips(trips, fresh, load)
+            trips.append(_trip_changes(trips, fresh), load)
             counted.append(fresh, load)
 
     return start(_points(telemetry, tz), handle, checkpoint, interval)
 
 
-def _grow_trips(trips: StoredTable, points: DataFrame, load: Load) -> None:
-    """Merge new points with their vehicles' recent trips, and rewrite the days on which a trip changed."""
-    first_day = points.agg(F.min(period_no(add_seconds("ts", -TRIP_GAP), DAY))).first()[0]
-    if first_day is None:
-        return
-    vehicles = points.select("vclid").distinct()
-    recent = trips.read([day for day in trips.parts if int(day) >= first_day]).join(vehicles, "vclid", "left_semi")
-    spans = recent.withColumn("changed", F.lit(False)).union(points.selectExpr("vclid", "ts", "ts", "1L", "v", "true"))
-    measures = {"points": (F.sum, "points"), "max_v": (F.max, "max_v"), "changed": (F.max, "changed")}
+def _trip_changes(trips: StoredTable, points: DataFrame) -> DataFrame:
+    """The trips that new points make of their vehicles' recent ones, and with negative points those they replace."""
+    reach = add_seconds("ts", -TRIP_GAP)
+    since = points.agg(F.min(F.unix_seconds(reach))).first()[0]
+    if since is None:
+        return trips.read([])
+    stored = trips.read([day for day in trips.parts if int(day) >= since // DAY])
+    vehicles = points.groupBy("vclid").agg(F.min(reach).alias("reach"))
+    recent = stored.where(f"end_ts >= timestamp_seconds({since})").join(vehicles, "vclid").where("end_ts >= reach")
+    spans = recent.drop("reach").union(points.selectExpr("vclid", "ts", "ts", "1L", "v"))
+    measures = {"points": (F.sum, "points"), "max_v": (F.max, "max_v")}
     merged = sessions(spans, ["vclid"], "start_ts", "end_ts", TRIP_GAP, measures)
-
-    with cached(merged.withColumnsRenamed({"first_at": "start_ts", "last_at": "end_ts"})) as merged:
-        spanned = F.explode(F.sequence(period_no("start_ts", DAY), period_no("end_ts", DAY)))
-        days = [day for (day,) in merged.where("changed").select(spanned).distinct().collect() if day >= first_day]
-        parts = [str(day) for day in days]
-        untouched = trips.read(parts).join(vehicles, "vclid", "left_anti")
-        rewritten = merged.where(period_no("end_ts", DAY).isin(days)).drop("changed")
-        trips.replace(parts, untouched.unionByName(rewritten), load)
+    return _TRIP_FOLD(recent.drop("reach").withColumn("points", -F.col("points")).union(merged))
