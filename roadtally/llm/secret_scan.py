@@ -56,13 +56,14 @@ class TokenEfficiencyTest:
     """Tells random strings from language by their characters per token under `ranks`, a tiktoken rank file's content.
 
     Strings of at least `min_length` characters fail at `max_ratio` or below. Rare words tokenize worse than common
-    ones, so strings spelled like a word, in letters of one case, fail only at `max_word_ratio`.
+    ones, so a string spelled like a word, in letters of one case, needs `min_word_length` and `max_word_ratio`.
     """
 
     ranks: bytes
     min_length: int = 16
     max_ratio: float = 1.9
-    max_word_ratio: float = 1.6
+    min_word_length: int = 24
+    max_word_ratio: float = 1.75
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
@@ -79,7 +80,8 @@ class TokenEfficiencyTest:
             return False
         like_a_word = candidate.isalpha() and (candidate[1:].islower() or candidate.isupper())
         if like_a_word:
-            return self.characters_per_token(candidate.lower()) <= self.max_word_ratio
+            is_long = len(candidate) >= self.min_word_length
+            return is_long and self.characters_per_token(candidate.lower()) <= self.max_word_ratio
         return self.characters_per_token(candidate) <= self.max_ratio
 
     def detector(self) -> Detector:

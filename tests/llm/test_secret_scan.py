@@ -58,6 +58,7 @@ def test_digests_identifiers_and_words_are_left_alone(token_test):
         "usr/lib/x86_64-linux-gnu",
         "getElementsByTagName",
         "Donaudampfschifffahrt",
+        "gepfzuchpfkeitbe",
         "INTERNATIONALIZATION",
         "xq" * 20,
     ]
