@@ -3,6 +3,7 @@
 import json
 import tempfile
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,8 +31,17 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
-    def size(self, name: str = "") -> int:
-        return self._fs.getContentSummary(self._at(name)).getLength()
+    def size(self) -> int:
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def parquet_rows(self, name: str) -> int:
+        """How many rows the Parquet files in a subfolder hold, by their footers."""
+        parquet, rows = self._jvm.org.apache.parquet.hadoop, 0
+        for status in self._fs.globStatus(self._at(f"{name}/*.parquet")):
+            file = parquet.util.HadoopInputFile.fromStatus(status, self._fs.getConf())
+            with closing(parquet.ParquetFileReader.open(file)) as reader:
+                rows += reader.getRecordCount()
+        return rows
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted relative paths that match a glob pattern."""

@@ -73,11 +73,11 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
         "node AS source", "struct(0D AS cost, 0 AS hops, IF(false, node, NULL) AS previous) AS best", "true AS improved"
     )
     offer = "IF(is_loop, best, struct(best.cost + weight AS cost, best.hops + 1 AS hops, source AS previous))"
+    wanted_edges = F.expr("explode(IF(improved, array(true, false), array(true)))")
     while not state.where("improved").isEmpty():
         for _ in range(PATH_STEPS_PER_CHECKPOINT):
             state = (
-                links.join(state, "source")
-                .where("is_loop OR improved")
+                links.join(state.withColumn("is_loop", wanted_edges), ["source", "is_loop"])
                 .groupBy(F.expr("target AS source"))
                 .agg(F.expr(f"min({offer}) AS best"), F.expr("min(IF(is_loop, best, NULL)) AS before"))
                 .selectExpr("source", "best", "NOT best <=> before AS improved")

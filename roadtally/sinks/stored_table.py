@@ -150,13 +150,13 @@ class StoredTable:
         self._commit(merged, rows, load, properties)
 
     def _worth_merging(self, names: list[str]) -> list[str]:
-        """A part's newest folders, back to one that is over twice as large as all later ones together.
+        """A part's newest folders, back to one with over twice as many rows as all later ones together.
 
         A row is thus rewritten only when its folder grows by half, and a part has few folders however large it gets.
         """
         if len(names) < FOLDERS_PER_MERGE:
             return []
-        self._sizes |= {name: self.folder.size(name) for name in names if name not in self._sizes}
+        self._sizes |= {name: self.folder.parquet_rows(name) for name in names if name not in self._sizes}
         first = len(names) - 1
         while first and self._sizes[names[first - 1]] <= 2 * sum(map(self._sizes.get, names[first:])):
             first -= 1

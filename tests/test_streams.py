@@ -85,7 +85,7 @@ def test_a_crash_after_every_single_write_loses_and_doubles_nothing(spark, awkwa
     assert len(crashes) >= 2
 
 
-def test_a_running_position_feed_picks_up_new_lookups_at_the_next_refresh(spark, tmp_path):
+def test_a_running_position_feed_picks_up_new_lookups_every_half_hour(spark, tmp_path):
     def store_lookups(plate: str, speed_name: str) -> str:
         return write_tables(
             tmp_path / "tables",
@@ -101,12 +101,11 @@ def test_a_running_position_feed_picks_up_new_lookups_at_the_next_refresh(spark,
         landing.output,
         landing.checkpoint,
         app="app",
-        refresh_seconds=600,
         forward=lambda rows: forwarded.extend(row.value for row in rows.collect()),
         interval="100 milliseconds",
     )
     try:
-        for second in (0, 599, 600):
+        for second in (0, 1_799, 1_800):
             landing.send(message(fixes=[fix(at(second))]), second=second)
             query.processAllAvailable()
             store_lookups("new", "kmh")
