@@ -46,6 +46,7 @@ class LogBilinear:
 
         Tokens are taken in small groups of one class, each of which shares its noise samples.
         """
+        symbols = symbols.astype(np.min_scalar_type(self.size))
         histories = self._histories(symbols, offsets)
         shuffled = random.permutation(len(symbols))
         by_class = shuffled[np.argsort(self._class_of[symbols[shuffled]], kind="stable")]
@@ -53,19 +54,20 @@ class LogBilinear:
         group_offsets, class_offsets = offsets_of(-(-sizes // _GROUP_TOKENS)), offsets_of(sizes)
         groups = np.full((group_offsets[-1], _GROUP_TOKENS), -1)
         groups.flat[group_offsets[owners_of(class_offsets)] * _GROUP_TOKENS + places_of(class_offsets)] = by_class
+        scratch = np.empty_like(self.weights)
         for tokens in np.array_split(random.permutation(groups), max(1, groups.size // step_tokens)):
             noise = self.draw_noise(symbols[tokens[:, 0]], random)
-            ascent = self.contrast_gradient(histories[tokens], symbols[tokens], noise, tokens >= 0)
-            self._squared_gradients += np.square(ascent)
-            ascent /= np.sqrt(self._squared_gradients)
-            self.weights += _LEARNING_RATE * ascent
+            ascent = self.contrast_gradient(histories.take(tokens, axis=0), symbols[tokens], noise, tokens >= 0)
+            self._squared_gradients += np.square(ascent, out=scratch)
+            ascent /= np.sqrt(self._squared_gradients, out=scratch)
+            self.weights += np.multiply(ascent, _LEARNING_RATE, out=scratch)
 
     def draw_noise(self, targets: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """For each target, output rows drawn by unigram probability: some classes, and some symbols of its class."""
         draws = random.random((2, len(targets), _NOISE_SAMPLES))
         bounds = self._cumulative[self._class_offsets]
         low, mass = bounds[self._class_of[targets], None], np.diff(bounds)[self._class_of[targets], None]
-        anywhere, within = (np.searchsorted(self._cumulative[1:-1], at, "right") for at in (draws[0], low + draws[1] * mass))
+        anywhere, within = np.searchsorted(self._cumulative[1:-1], [draws[0], low + draws[1] * mass], side="right")
         return np.hstack([self._class_row(anywhere), within])
 
     def contrast_gradient(
@@ -83,9 +85,10 @@ class LogBilinear:
         shared_errors *= counted[:, :, None]
         target_errors = (1 - _chance_of_data(np.einsum("gtd,gtd->gt", predictions, target_vectors))) * counted
         pull = shared_errors @ shared_vectors + target_errors[:, :, None] * target_vectors
-        pull = pull.reshape(targets.size, -1)[:, :-1]
+        pull = pull.reshape(targets.size, -1)[:, :-1].copy()
 
-        gradient = np.zeros_like(self.weights)
+        # `add.at` is ten times slower on an array whose data type came out of a pickle, as that of the weights may.
+        gradient = np.zeros(len(self.weights), np.float32)
         for_context, for_mixing, for_output = self._tables(gradient)
         _add_rows(for_output, shared, shared_errors.swapaxes(1, 2) @ predictions)
         _add_rows(for_output, targets, target_errors[:, :, None] * predictions)
@@ -97,6 +100,7 @@ class LogBilinear:
         """The natural logarithm of each symbol's normalised probability after those before it in its text."""
         context, mixing, output = self._tables(self.weights)
         output = np.column_stack([output[:, :-1], output[:, -1] + self._log_prior])
+        symbols = symbols.astype(np.min_scalar_type(self.size))
         histories, classes = self._histories(symbols, offsets), self._class_of[symbols]
         by_class, result = np.argsort(classes, kind="stable"), np.empty(len(symbols))
         for number, (start, end) in enumerate(pairwise(offsets_of(np.bincount(classes)))):
@@ -134,8 +138,8 @@ def _chance_of_data(corrections: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    width = table.shape[1]
-    np.add.at(table.reshape(-1), (rows.reshape(-1, 1) * width + np.arange(width)).ravel(), values.ravel())
+    places = np.arange(table.size).reshape(table.shape).take(rows, axis=0)
+    np.add.at(table.reshape(-1), places.ravel(), values.ravel())
 
 
 def _log_softmax(logits: np.ndarray, rows: int | np.ndarray) -> np.ndarray:
