@@ -21,22 +21,23 @@ CYCLE_SLOTS = 3600
 _POOLED_LANE = "pooled"
 
 
-def tempered_weights(docs: DataFrame, temperature: float = 2.0) -> DataFrame:
-    """Weights (`source`, `weight`) that tone down the sources with more documents than the average one.
+def tempered_weights(docs: DataFrame, temperature: float = 2.0, size: Column | None = None) -> DataFrame:
+    """Weights (`source`, `weight`) that tone down the sources with more documents, or more `size`, than average.
 
-    Such a source weighs `mean * (size / mean) ** (1 / temperature)`, and every other weighs its size. No source is
+    Such a source weighs `mean * (total / mean) ** (1 / temperature)`, and every other its total. No source is
     asked for more than it has, so a tiny one cannot end the mixture early.
     """
-    sizes = docs.groupBy(_source()).count()
-    mean = sizes.agg(F.avg("count")).first()[0] or 1.0
-    weight = F.least(F.col("count").cast("double"), mean * F.pow(F.col("count") / mean, 1 / temperature))
-    return sizes.select("source", weight.alias("weight"))
+    totals = _totals(_sized(docs, size))
+    mean = totals.agg(F.avg("total")).first()[0] or 1.0
+    weight = F.least(F.col("total").cast("double"), mean * F.pow(F.col("total") / mean, 1 / temperature))
+    return totals.select("source", weight.alias("weight"))
 
 
 def schedule_sources(
     docs: DataFrame,
     weights: Mapping[str, float] | DataFrame,
     *,
+    size: Column | None = None,
     block_size: int = 1,
     cycle_slots: int = CYCLE_SLOTS,
     seed: int = 0,
@@ -48,6 +49,9 @@ def schedule_sources(
     the document's `position` and `in_mixture`. The mixture ends at the first slot whose source has run out;
     later documents are the surplus, and keep the slots that they would have had.
 
+    With `size`, such as a count of tokens, weights, blocks and positions are in its unit instead of in documents.
+    A document then belongs to the block in which it starts, and a size that is null or below 1 counts as 1.
+
     Shares are rounded down to whole slots of `cycle_slots` and scaled to a sum of 1. Sources below one slot are
     pooled and scheduled as one. A source without a positive weight, or in a pool below one slot, gets no slots
     and is not in the mixture; a weight without documents is ignored. A null source is the source "". Rows with
@@ -56,23 +60,23 @@ def schedule_sources(
     """
     if block_size < 1 or cycle_slots < 1:
         raise ValueError("block_size and cycle_slots must be positive")
-    rows = docs.select("doc_id", _source())
+    rows = _sized(docs, size)
     lanes = _lanes(rows, _weight_table(docs.sparkSession, weights), cycle_slots)
-    quotas = lanes.groupBy("lane").agg(_whole(F.sum("slots")).alias("quota"), F.sum("count").alias("documents"))
+    quotas = lanes.groupBy("lane").agg(_whole(F.sum("slots")).alias("quota"), F.sum("total").alias("total"))
     # One row for each slot of the cycle, which bounds both broadcasts.
     cycle = stage(_earliest_deadline_cycle(quotas.where("quota > 0")))
-    served = F.broadcast(cycle.where("turn = 0").select("lane", "quota", "period", "documents"))
+    served = F.broadcast(cycle.where("turn = 0").select("lane", "quota", "period", "total"))
     turns = F.broadcast(cycle.select("lane", "turn", "offset"))
 
     def with_slot(blocks: DataFrame) -> DataFrame:
         placed = blocks.withColumn("turn", F.expr("block % quota")).join(turns, ["lane", "turn"], "left")
         return placed.withColumn("slot", F.expr("block div quota * period + offset"))
 
-    first_missing = served.withColumn("block", F.expr(f"(documents + {block_size - 1}) div {block_size}"))
+    first_missing = served.withColumn("block", F.expr(f"(total + {block_size - 1}) div {block_size}"))
     end = with_slot(first_missing).agg(F.min("slot")).first()[0] or 0
 
     in_lanes = Lookup(lanes.select("source", "lane"), ["source"]).attach(rows, "left").fillna({"lane": ""})
-    ranked = with_shuffled_rank(in_lanes, "lane", ["doc_id", "source"], seed).join(served, "lane", "left")
+    ranked = with_shuffled_rank(in_lanes, "lane", rows.columns, seed, "size").join(served, "lane", "left")
     return with_slot(ranked.withColumn("block", F.expr(f"IF(quota > 0, rank div {block_size}, NULL)"))).selectExpr(
         "doc_id",
         "source",
@@ -86,12 +90,15 @@ def schedule_sources(
     )
 
 
-def mix_documents(docs: DataFrame, weights: Mapping[str, float] | DataFrame, **options) -> DataFrame:
+def mix_documents(
+    docs: DataFrame, weights: Mapping[str, float] | DataFrame, *, size: Column | None = None, **options
+) -> DataFrame:
     """The documents of the mixture that `schedule_sources` plans, in its order and with all their columns.
 
     Rows that share their id and source, null included, are one document, and stay or go together.
     """
-    plan = schedule_sources(docs.select("doc_id", _source()).distinct(), weights, **options)
+    distinct = _sized(docs, size).groupBy("doc_id", "source").agg(F.max("size").alias("size"))
+    plan = schedule_sources(distinct, weights, size=F.col("size"), **options)
     places = stage(plan.where("in_mixture").select(F.struct("doc_id", "source").alias("key"), "position"))
     rows = docs.select(F.struct("doc_id", _source()).alias("key"), F.struct("*").alias("row"))
     return rows.join(places.hint("shuffle_hash"), "key").orderBy("position").select("row.*")
@@ -101,6 +108,15 @@ def _source() -> Column:
     return F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source")
 
 
+def _sized(docs: DataFrame, size: Column | None) -> DataFrame:
+    at_least_one = F.lit(1) if size is None else F.greatest(size, F.lit(1))
+    return docs.select("doc_id", _source(), at_least_one.cast("long").alias("size"))
+
+
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("source").agg(F.sum("size").alias("total"))
+
+
 def _whole(slots: Column) -> Column:
     """Round down, but not a whole number that floating point has left a hair short."""
     return F.floor(slots + 1e-6)
@@ -115,8 +131,8 @@ def _weight_table(spark: SparkSession, weights: Mapping[str, float] | DataFrame)
 
 
 def _lanes(rows: DataFrame, weights: DataFrame, cycle_slots: int) -> DataFrame:
-    """Each weighted `source` with its `count` of rows, its fractional `slots` per cycle and the `lane` it runs in."""
-    present = stage(rows.groupBy("source").count().join(weights, "source"))
+    """Each weighted `source` with its `total` size, its fractional `slots` per cycle and the `lane` it runs in."""
+    present = stage(_totals(rows).join(weights, "source"))
     total = present.agg(F.sum("weight")).first()[0] or 1.0
     lane = F.when(_whole(F.col("slots")) > 0, F.concat(F.lit("="), "source")).otherwise(_POOLED_LANE)
     return present.withColumn("slots", F.col("weight") / total * cycle_slots).withColumn("lane", lane)
@@ -144,7 +160,7 @@ def _earliest_deadline_cycle(quotas: DataFrame) -> DataFrame:
 
     start = state(F.array_repeat(F.lit(0), F.size(lanes)), F.array().cast("array<int>"))
     order = F.aggregate(F.sequence(F.lit(0), period - 1), start, fill)["order"]
-    listed = F.sort_array(F.collect_list(F.struct("lane", "quota", "documents")))
+    listed = F.sort_array(F.collect_list(F.struct("lane", "quota", "total")))
     together = quotas.agg(listed.alias("lanes"), F.sum("quota").alias("period")).where("period > 0")
     slots = together.select("period", F.posexplode(F.transform(order, lambda index: F.get(lanes, index))))
     turn = F.row_number().over(Window.partitionBy("col.lane").orderBy("pos")) - 1

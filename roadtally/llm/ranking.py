@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from roadtally.operators.slices import shuffle_partitions
 
 
-def with_shuffled_rank(rows: DataFrame, group: str, identity: Sequence[str], seed: int = 0) -> DataFrame:
-    """Add `rank`, which numbers each group's rows from 0 in the order of a hash of their `identity`.
+def with_shuffled_rank(
+    rows: DataFrame, group: str, identity: Sequence[str], seed: int = 0, size: str | None = None
+) -> DataFrame:
+    """Add `rank`: how many of the group's rows, or how much of their `size`, come first by a hash of their `identity`.
 
-    A window sees one slice of a group's hash range, and the slices' sizes give each its first rank. The ranks
+    A window sees one slice of a group's hash range, and the slices' totals give each its first rank. The ranks
     do not depend on the number of slices. `group` must not be null, and `rows` is read twice.
     """
-    slice_width = 2**62 // shuffle_partitions(rows.sparkSession) + 1
+    slice_width, own = 2**62 // shuffle_partitions(rows.sparkSession) + 1, F.col(size) if size else F.lit(1)
     drawn = rows.withColumn("_draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 2))
     sliced = drawn.withColumn("_slice", F.expr(f"_draw div {slice_width}"))
-    before = F.sum("count").over(Window.partitionBy(group).orderBy("_slice")) - F.col("count")
-    firsts = sliced.groupBy(group, "_slice").count().select(group, "_slice", before.alias("_first"))
-    place = F.row_number().over(Window.partitionBy(group, "_slice").orderBy("_draw", *identity))
-    return sliced.join(firsts, [group, "_slice"]).select(*rows.columns, (F.col("_first") + place - 1).alias("rank"))
+    totals = sliced.groupBy(group, "_slice").agg(F.sum(own).alias("_total"))
+    before = F.sum("_total").over(Window.partitionBy(group).orderBy("_slice")) - F.col("_total")
+    so_far = Window.partitionBy(group, "_slice").orderBy("_draw", *identity).rowsBetween(Window.unboundedPreceding, 0)
+    placed = sliced.join(totals.select(group, "_slice", before.alias("_first")), [group, "_slice"])
+    return placed.select(*rows.columns, (F.col("_first") + F.sum(own).over(so_far) - own).alias("rank"))

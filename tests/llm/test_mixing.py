@@ -3,6 +3,9 @@
 import math
 from collections import Counter
 from fractions import Fraction
+from itertools import accumulate
+
+from pyspark.sql import functions as F
 
 from roadtally.llm import queries
 from roadtally.llm.mixing import mix_documents, schedule_sources, tempered_weights
@@ -48,6 +51,13 @@ def test_a_hot_source_is_toned_down_and_tiny_ones_neither_vanish_nor_end_the_mix
     assert {"hot", "a", "b", "tiny"} == set(order[:20])
 
 
+def test_weights_can_be_shares_of_the_characters(spark):
+    rows = [(doc_id, None, None, *(("long", 90) if doc_id < 50 else ("short", doc_id % 9))) for doc_id in range(2000)]
+    mixed = mix_documents(documents(spark, rows), {"long": 1, "short": 1}, size=F.col("n_chars"), block_size=100)
+    sizes = [row["n_chars"] if row["source"] == "long" else -max(row["n_chars"], 1) for row in rows_of(mixed)]
+    assert sizes.count(90) == 50 and max(map(abs, accumulate(sizes))) < 100 + 90
+
+
 def test_every_prefix_of_the_sample_is_within_one_document_of_its_weights(spark, sample, corpus):
     found = tuples_of(queries.source_mixture(spark, sample.tables), "position", "source", "weight", "in_mixture")
     weights, served = {source: weight for _, source, weight, _ in found}, Counter()
