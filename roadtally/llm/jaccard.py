@@ -4,9 +4,10 @@ Shingles are ordered from rare to frequent. If a set of n shingles needs an over
 n - t + m shingles hold the first m that it shares with any partner. Each set picks the m with the least estimated
 cost, and two sets are verified only if their prefixes share the smaller of their two m.
 
-No pair of documents becomes a row. Equal sets are joined once. Distinct sets are gathered in cells of bounded size,
-likely partners together; each two cells whose prefixes meet are one tile of work; and a tile returns only a count
-and a spanning forest of its links. Shingles are compared by their 64-bit hashes.
+No pair of documents becomes a row. Documents that differ only in shingles which no other has, such as copies or a
+filled-in template, form a class that is joined once. Classes are gathered in cells of bounded size, likely partners
+together; each two cells whose prefixes meet are one tile of work; and a tile returns only a count and a spanning
+forest of its links. Shingles are compared by their 64-bit hashes.
 """
 
 import math
@@ -26,13 +27,13 @@ from roadtally.llm.blocks import BLOCK_BYTES, documents_of, entries, in_blocks,
 from roadtally.llm.tables import one_row_per_id, store, whole_text
 from roadtally.llm.words import combine_hashes, rehash, word_hashes
 from roadtally.operators.components import least_connected, with_component
-from roadtally.operators.lookup import salted_join
+from roadtally.operators.lookup import Lookup, salted_join
 
 CELL_SETS = 512
 _SHINGLES_PER_SET = 1024
 _MATRIX_COLUMNS = 4096
 _SET_SCHEMA = """
-    doc_id bigint, n_shingles bigint, set_key binary,
+    doc_id bigint, n_shingles bigint, class_key binary, is_clique boolean,
     matches int, family bigint, prefix_length int, shared array<bigint>
 """
 
@@ -67,18 +68,22 @@ def similarity_classes(
     answered = blocks.groupBy("block").cogroup(frequencies.groupBy("block"))
     described = store(answered.applyInArrow(lambda block, answers: join.describe(block, answers), _SET_SCHEMA))
 
-    members = described.where("set_key IS NOT NULL").select("doc_id", "n_shingles", "set_key")
-    classes = store(members.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-    sets = described.where("set_key IS NOT NULL").drop("set_key").join(classes.drop("set_key"), "doc_id")
-    tiles = _tiles(_in_cells(sets, cell_sets)).groupBy("cell_a", "cell_b")
+    members = described.where("class_key IS NOT NULL")
+    by_class = members.groupBy("class_key", "is_clique", "family", "n_shingles")
+    classes = store(by_class.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+    sets = members.select("doc_id", "n_shingles", "matches", "prefix_length", "shared")
+    tiles = _tiles(store(sets.join(_in_cells(classes, cell_sets), "doc_id"))).groupBy("cell_a", "cell_b")
     found = store(tiles.applyInArrow(lambda tile: join.link(tile), "doc_id bigint, root bigint, links bigint"))
 
     linked = with_component(classes, "doc_id", found.selectExpr("doc_id AS a", "root AS b"), "component_id")
     linked = linked.join(found.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
-    outcomes = linked.selectExpr("set_key", "component_id", "coalesce(links, 0) + copies - 1 AS n_links")
-    alone = described.where("set_key IS NULL")
-    alone = alone.selectExpr("doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links")
-    return alone.unionByName(salted_join(members, outcomes, ["set_key"]).drop("set_key"))
+    n_links = "coalesce(links, 0) + IF(is_clique, copies - 1, 0) AS n_links"
+    outcomes = linked.selectExpr("class_key", "component_id", n_links)
+    placed = salted_join(members.select("doc_id", "n_shingles", "class_key"), outcomes, ["class_key"])
+    alone = described.where("class_key IS NULL").selectExpr("doc_id", "n_shingles", "0L AS n_links")
+    return alone.unionByName(placed, allowMissingColumns=True).selectExpr(
+        "doc_id", "n_shingles", "IF(n_links > 0, component_id, doc_id) AS component_id", "n_links"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -123,15 +128,16 @@ class _Join:
 
         That is the `shared` shingles from rare to frequent, how many of them belong to the prefix, and a `family`:
         the min-hash of the frequent ones, which sets that meet on a frequent shingle are likely to have in common.
+        Two members of a class overlap in exactly their shared shingles, which decides whether it `is_clique`.
         """
         docs = documents_of(block)
         shingles, offsets = self._sets(docs["text"])
         known = find(self._count_keys(shingles), entries(frequencies, "key"))
         partners = np.append(entries(frequencies, "count") - 1, np.float32(0))[known]
         sizes, n_shared = np.diff(offsets), row_sums(partners > 0, offsets)
-        may_link = (sizes > 0) & (n_shared * self.threshold.denominator >= sizes * self.threshold.numerator)
+        may_link = (sizes > 0) & self._reaches_threshold(n_shared, sizes)
 
-        set_keys, shared = [None] * len(docs), [np.zeros(0, np.uint64)]
+        class_keys, shared = [None] * len(docs), [np.zeros(0, np.uint64)]
         matches, prefix_lengths = np.zeros((2, len(docs)), np.int32)
         families = np.zeros(len(docs), np.uint64)
         for row in np.flatnonzero(may_link):
@@ -142,13 +148,14 @@ class _Join:
             matches[row] = cheapest_matches(partners[own][order], shortest, self.max_matches)
             prefix_lengths[row] = shortest + matches[row] - 1 - unshared
             families[row] = rehash(ordered[shortest - 1 :]).min()
-            set_keys[row] = xxhash.xxh3_128_digest(shingles[own])
+            class_keys[row] = xxhash.xxh3_128_digest(ordered[unshared:], seed=int(unshared))
             shared.append(ordered[unshared:])
         return pa.table(
             {
                 "doc_id": docs["doc_id"],
                 "n_shingles": sizes,
-                "set_key": pa.array(set_keys, pa.binary()),
+                "class_key": pa.array(class_keys, pa.binary()),
+                "is_clique": self._reaches_threshold(n_shared, 2 * sizes - n_shared),
                 "matches": matches,
                 "family": families.view(np.int64),
                 "prefix_length": prefix_lengths,
@@ -173,12 +180,15 @@ class _Join:
         left, right, is_candidate = left[rows], right[columns], is_candidate[rows][:, columns]
         overlap = _overlaps(shared, left, right)
         union = np.add.outer(sizes[left], sizes[right]) - overlap
-        a, b = np.nonzero(is_candidate & (overlap * self.threshold.denominator >= union * self.threshold.numerator))
+        a, b = np.nonzero(is_candidate & self._reaches_threshold(overlap, union))
 
         ends, links = np.stack([left[a], right[b]]), np.zeros(len(ids), np.int64)
         np.add.at(links, ends.ravel(), copies[ends[::-1].ravel()])
         return pa.table({"doc_id": ids, "root": ids[least_connected(len(ids), ends)], "links": links}).filter(links > 0)
 
+    def _reaches_threshold(self, overlap: np.ndarray, union: np.ndarray) -> np.ndarray:
+        return overlap * self.threshold.denominator >= union * self.threshold.numerator
+
     def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingle hashes in rising order, end to end, and their offsets."""
         words, word_offsets = word_hashes(texts)
@@ -208,14 +218,12 @@ def _sum_up(tallies: pa.Table) -> pa.Table:
     return to_blocks(tallies, shared, key=whole_keys, count=totals[shared].astype(np.float32))
 
 
-def _in_cells(sets: DataFrame, cell_sets: int) -> DataFrame:
-    """Cut each family into cells of about `cell_sets` sets, or fewer if the sets are large."""
+def _in_cells(classes: DataFrame, cell_sets: int) -> DataFrame:
+    """Each class's `doc_id`, `copies` and `cell`. A cell has about `cell_sets` of one family, or fewer large ones."""
     load = F.sum(F.greatest(F.col("n_shingles") / _SHINGLES_PER_SET, F.lit(1.0)))
-    stored = store(sets)
-    large = stored.groupBy("family").agg(F.ceil(load / cell_sets).alias("parts")).where("parts > 1")
-    parts = salted_join(stored.select("doc_id", "family"), large, ["family"]).drop("family")
-    cell = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), "parts"))
-    return store(stored.join(parts, "doc_id", "left").withColumn("cell", cell).drop("family", "parts"))
+    large = classes.groupBy("family").agg(F.ceil(load / cell_sets).alias("parts")).where("parts > 1")
+    cell = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), "parts")).alias("cell")
+    return Lookup(large, ["family"]).attach(classes, "left").select("doc_id", "copies", cell)
 
 
 def _tiles(sets: DataFrame) -> DataFrame:

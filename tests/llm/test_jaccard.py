@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from roadtally.llm import queries
 from roadtally.llm.jaccard import cheapest_matches, drop_near_duplicates, similarity_classes
@@ -41,6 +42,17 @@ def test_a_hot_group_a_chain_and_odd_rows_equal_brute_force_over_many_tiles(spar
     assert tuples_of(found) == brute_force(texts, 4, 85)
 
 
+def test_a_template_filled_in_very_often_is_joined_once_with_every_link_counted(spark):
+    def filled(seed: str, length: int, ids: range):
+        text = F.concat_ws(" ", *(F.lit(word) for word in prose(seed, length)), "id", F.lit("yours very truly"))
+        return spark.range(ids.start, ids.stop).select(F.col("id").alias("doc_id"), text.alias("text"))
+
+    # The number changes four shingles, which leaves the long letters similar enough and the short ones not.
+    docs = filled("long", 60, range(50_000)).union(filled("short", 40, range(50_000, 50_003)))
+    found = similarity_classes(docs, shingle_words=4, threshold=0.85).groupBy("component_id", "n_links").count()
+    assert tuples_of(found) == [(0, 49_999, 50_000), (50_000, 0, 1), (50_001, 0, 1), (50_002, 0, 1)]
+
+
 def test_prefixes_grow_only_while_their_lists_are_short():
     assert cheapest_matches(np.array([3] * 100), 16, 8) == 8
     assert cheapest_matches(np.array([3] * 18 + [10**6] * 82), 16, 8) == 3
