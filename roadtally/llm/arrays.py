@@ -72,3 +72,9 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES)
     for batch in batches:
         for part in bounded_slices(batch["text"], limit):
             yield batch[part]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed. It would stay with the Python worker, which outlives the task."""
+    pa.default_memory_pool().release_unused()

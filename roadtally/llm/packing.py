@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.llm.arrays import BATCH_BYTES, as_binaries, bounded_batches, offsets_of, owners_of, places_of
+from roadtally.llm.arrays import as_binaries, bounded_batches, offsets_of, owners_of, places_of
 from roadtally.llm.cutting_stock import Plan, plan_patterns
 from roadtally.llm.ranking import with_shuffled_rank
 from roadtally.llm.tables import store, tokenizer_file, whole_text
@@ -42,7 +42,7 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = TextEncoder(shared.value["definition"])
-        for batch in bounded_batches(batches, 2 * BATCH_BYTES):
+        for batch in bounded_batches(batches):
             ids, offsets = shared.value["encoder"].encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
             piece_offsets = offsets_of(-(-sizes // capacity))

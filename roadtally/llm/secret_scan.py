@@ -6,7 +6,6 @@ they are set aside before that test.
 """
 
 import base64
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -14,10 +13,10 @@ from pathlib import Path
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.llm.spans import SPANS, Detector, merge_findings, pattern_spans, replace_spans
+from roadtally.llm.spans import SPANS, Detector, merge_findings, pattern_spans, replaced
 from roadtally.llm.tables import tokenizer_file, whole_text
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -90,33 +89,38 @@ class TokenEfficiencyTest:
         return Detector("random", whole_run, hint=run, accepts=lambda match: self.is_random(match[1]))
 
 
-def secret_spans(spark: SparkSession, text: Column, vocabulary: str | None = None, **limits) -> Column:
-    """The `SPANS` of a whole text: those of `DETECTORS`, and of kind `random` those that only the token test finds.
+def find_secrets(docs: DataFrame, vocabulary: str | None = None, **limits) -> DataFrame:
+    """`doc_id` and `spans` for every row of `docs` (`doc_id`, `text`), without a shuffle.
+
+    The spans are those of `DETECTORS`, and of kind `random` those that only the token test finds. `vocabulary` is
+    the path of a tiktoken rank file, and `limits` are those of `TokenEfficiencyTest`.
 
-    `vocabulary` is the path of a tiktoken rank file, and `limits` are those of `TokenEfficiencyTest`.
+    A null or empty text has no spans. Rows with a null or repeated id are each scanned. Spans of different kinds
+    may overlap, and at equal starts follow the order of `DETECTORS`. An empty table gives no rows.
     """
-    ranks = Path(vocabulary or tokenizer_file(VOCABULARY)).read_bytes()
-    test = spark.sparkContext.broadcast(TokenEfficiencyTest(ranks, **limits).__dict__)
+    test = _load_test(vocabulary, limits)
 
     @F.arrow_udf(SPANS)
-    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        by_tokens = [TokenEfficiencyTest(**test.value).detector()]
-        for texts in batches:
-            yield merge_findings(pattern_spans(texts, DETECTORS), pattern_spans(texts, by_tokens))
+    def scan(texts: pa.Array) -> pa.Array:
+        return _secret_spans(texts, test)
 
-    return scan(whole_text(text))
+    return docs.select("doc_id", scan(whole_text()).alias("spans"))
 
 
-def find_secrets(docs: DataFrame, vocabulary: str | None = None, **limits) -> DataFrame:
-    """`doc_id` and the `spans` of `secret_spans` for every row of `docs` (`doc_id`, `text`), without a shuffle.
+def redact_secrets(docs: DataFrame, vocabulary: str | None = None, **limits) -> DataFrame:
+    """Every row with all its columns, and `[REDACTED]` in `text` for what `find_secrets` finds. Null stays null."""
+    test = _load_test(vocabulary, limits)
 
-    A null or empty text has no spans. Rows with a null or repeated id are each scanned. Spans of different kinds
-    may overlap, and at equal starts follow the order of `DETECTORS`. An empty table gives no rows.
-    """
-    return docs.select("doc_id", secret_spans(docs.sparkSession, F.col("text"), vocabulary, **limits).alias("spans"))
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array) -> pa.Array:
+        return replaced(texts, _secret_spans(texts, test), "[REDACTED]")
 
+    return docs.withColumn("text", F.coalesce(redact(whole_text()), "text"))
 
-def redact_secrets(docs: DataFrame, vocabulary: str | None = None, **limits) -> DataFrame:
-    """Every row with all its columns, and `[REDACTED]` in `text` for each secret. A null text stays null."""
-    spans = secret_spans(docs.sparkSession, F.col("text"), vocabulary, **limits)
-    return docs.withColumn("text", replace_spans(F.col("text"), spans, "[REDACTED]"))
+
+def _load_test(vocabulary: str | None, limits: dict) -> TokenEfficiencyTest:
+    return TokenEfficiencyTest(Path(vocabulary or tokenizer_file(VOCABULARY)).read_bytes(), **limits)
+
+
+def _secret_spans(texts: pa.Array, test: TokenEfficiencyTest) -> pa.Array:
+    return merge_findings(pattern_spans(texts, DETECTORS), pattern_spans(texts, [test.detector()]))

@@ -99,24 +99,30 @@ def span_report(found: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     )
 
 
-def replace_spans(text: Column, spans: Column, template: str) -> Column:
-    """The text with each of its sorted spans replaced by `template`, which may name the span's fields in braces.
+def replaced(texts: pa.Array, spans: pa.Array, template: str) -> pa.Array:
+    """Each text with its sorted spans replaced by `template`, which may name a span's fields in braces.
 
-    Overlapping spans are replaced together, as the first of them. A text without spans is left as it is.
+    Overlapping spans are replaced together, as the first of them. A text without spans gives null.
     """
 
-    def replace(original: str | None, marked: list[dict] | None) -> str | None:
+    def replace(text: pa.Scalar, marked: list[dict] | None) -> str | None:
         if not marked:
             return None
-        parts, done = [], 0
+        original, parts, done = text.as_py(), [], 0
         for span in marked:
             if span["start"] >= done:
                 parts += original[done : span["start"]], template.format(**span)
             done = max(done, span["end"])
         return "".join([*parts, original[done:]])
 
+    return pa.array(map(replace, texts, spans.to_pylist()), pa.string())
+
+
+def replace_spans(text: Column, spans: Column, template: str) -> Column:
+    """The text with its spans `replaced`. One without spans stays as it is, and is not sent to Python."""
+
     @F.arrow_udf("string")
-    def replace_all(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        return pa.array(map(replace, texts.to_pylist(), lists.to_pylist()), pa.string())
+    def replace(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        return replaced(texts, lists, template)
 
-    return F.coalesce(replace_all(F.when(F.size(spans) > 0, whole_text(text)), spans), text)
+    return F.coalesce(replace(F.when(F.size(spans) > 0, whole_text(text)), spans), text)

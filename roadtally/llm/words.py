@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from roadtally.llm.arrays import bytes_of, offsets_of
+from roadtally.llm.arrays import bytes_of, offsets_of, release_memory
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -29,6 +29,7 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Like `split_words`, with a 64-bit hash for each word."""
     words, offsets = split_words(texts)
+    release_memory()
     distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     return hashes[words.indices.to_numpy()], offsets
