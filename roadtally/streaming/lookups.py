@@ -11,6 +11,7 @@ from roadtally.functions.clock import period_ceiling, period_start
 from roadtally.operators.slices import cuts_below
 from roadtally.positions.subscriptions import Layout, load_layout, load_past_layouts
 from roadtally.positions.vehicles import VehicleLookup, with_vehicle_as_loaded
+from roadtally.session import side_by_side
 from roadtally.sources.tables import Tables, read_table
 
 
@@ -27,8 +28,12 @@ class FixedLookups:
 
     def __init__(self, spark: SparkSession, tables: Tables, app: str):
         read = partial(read_table, spark, tables)
-        layout = load_layout(read("field_dictionary"), read("user_settings"), app)
-        self._in_force = InForce(VehicleLookup(read("vehicles")), [layout], F.lit(0))
+        with_vehicle, layout = side_by_side(
+            spark,
+            lambda: VehicleLookup(read("vehicles")),
+            lambda: load_layout(read("field_dictionary"), read("user_settings"), app),
+        )
+        self._in_force = InForce(with_vehicle, [layout], F.lit(0))
 
     def for_batch(self, batch: DataFrame) -> InForce:
         return self._in_force

@@ -11,6 +11,7 @@ from roadtally.operators.folding import Fold
 from roadtally.operators.slices import even_cuts
 from roadtally.positions.fuel_rate import last_readings, with_fuel_rate
 from roadtally.positions.records import judge_points, points_of, with_record
+from roadtally.session import side_by_side
 from roadtally.sinks import Load
 from roadtally.sinks.batch_log import BatchLog
 from roadtally.sinks.runs import OnError
@@ -50,7 +51,10 @@ def _readings_table(spark: SparkSession, output: str) -> StoredTable:
 
 
 def _rated(accepted: DataFrame, readings: StoredTable) -> DataFrame:
-    return with_fuel_rate(accepted, even_cuts(accepted, "seq"), readings.matching(accepted, ["device_id"]))
+    cuts, earlier = side_by_side(
+        accepted.sparkSession, lambda: even_cuts(accepted, "seq"), lambda: readings.matching(accepted, ["device_id"])
+    )
+    return with_fuel_rate(accepted, cuts, earlier)
 
 
 def start_fuel_rates(
