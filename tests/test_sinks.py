@@ -97,9 +97,9 @@ def test_a_table_compacts_and_drops_only_its_own_old_files(spark, tmp_path, monk
     by_tens(spark, tmp_path).append(notes(spark, 0, 0, "earlier run"), Load("a", 0))
     earlier = set(tmp_path.rglob("*"))
     table = by_tens(spark, tmp_path)
-    for number in range(1, 5):
+    for number in range(1, 6):
         table.append(notes(spark, number, number, "this run"), Load("a", number))
-    assert by_tens(spark, tmp_path).read().count() == 5
+    assert by_tens(spark, tmp_path).read().count() == 6
     assert earlier <= set(tmp_path.rglob("*"))
     assert len(list(tmp_path.glob("data/*"))) == 2
 
