@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.llm.arrays import as_lists, find, offsets_of, row_sums
+from roadtally.llm.arrays import as_lists, find, offsets_of, release_memory, row_sums
 from roadtally.llm.blocks import BLOCK_BYTES, documents_of, entries, in_blocks, to_blocks, to_buckets
 from roadtally.llm.tables import one_row_per_id, store, whole_text
 from roadtally.llm.words import combine_hashes, rehash, word_hashes
@@ -192,6 +192,7 @@ class _Join:
     def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingle hashes in rising order, end to end, and their offsets."""
         words, word_offsets = word_hashes(texts)
+        release_memory()
         steps = range(self.shingle_words)
         shingles, sets = combine_hashes(words, steps), []
         for start, end in pairwise(word_offsets.tolist()):

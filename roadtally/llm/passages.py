@@ -169,10 +169,10 @@ class _Search:
         docs = documents_of(block)
         shingles, offsets = self._shingles(docs["text"])
         parts = []
-        for seed in range(self.hashes):
-            hashes = rehash(shingles, seed)
-            windows = compact_windows(hashes, offsets[:-1], offsets[1:] - self.shingle_words + 1, self.width)
-            parts.append([hashes[windows.centre].view(np.int64), *windows.starts(self.width)])
+        # Shingle hashes are well mixed already, so an odd factor is enough to order them anew.
+        for seed, factor in enumerate(rehash(np.arange(self.hashes, dtype=np.uint64)) | np.uint64(1)):
+            windows = compact_windows(shingles * factor, offsets[:-1], offsets[1:] - self.shingle_words + 1, self.width)
+            parts.append([rehash(shingles[windows.centre], seed).view(np.int64), *windows.starts(self.width)])
         return _Keyed(docs, owners_of(offsets), *word_bounds(docs["text"]), *np.hstack(parts), self.min_words)
 
     def excerpts(self, windows: _Keyed, held: dict[str, np.ndarray]) -> pa.Table:
