@@ -1,24 +1,24 @@
-"""Interleaving sources at target weights by proportionate-fair scheduling (Baruah et al., 1996).
+"""Interleaving sources at target weights, each within less than one block of its share in every prefix.
 
-Block j of a source with weight w is released at slot floor(j / w) and is due before slot ceil((j + 1) / w).
-Every slot goes to the released block with the earliest deadline, which keeps each source within less than one
-block of its share in every prefix of the mixture.
-
-With weights that are whole numbers of slots per cycle, the schedule repeats. So one cycle is worked out, and
-every block finds its slot by arithmetic. Everything is built from Spark's own functions.
+Each source's documents are shuffled and cut into blocks, which take the slots of a proportionate-fair schedule.
+Only ids are shuffled until the order is known. Everything is built from Spark's own functions.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtally.llm.pfair import SPAN_SLOTS, fair_schedule
 from roadtally.llm.ranking import with_shuffled_rank
 from roadtally.operators.lineage import stage
 from roadtally.operators.lookup import Lookup
 
-CYCLE_SLOTS = 3600
-_POOLED_LANE = "pooled"
+MAX_LANES = 1024
+_WEIGHT_DIGITS = 14
+_NO_LANE = -1
 
 
 def tempered_weights(docs: DataFrame, temperature: float = 2.0, size: Column | None = None) -> DataFrame:
@@ -39,54 +39,56 @@ def schedule_sources(
     *,
     size: Column | None = None,
     block_size: int = 1,
-    cycle_slots: int = CYCLE_SLOTS,
+    max_lanes: int = MAX_LANES,
+    span_slots: int = SPAN_SLOTS,
     seed: int = 0,
 ) -> DataFrame:
     """Give every row of `docs` (`doc_id`, `source`) its place in a mixture with the given relative weights.
 
     Each source's documents are shuffled by `seed` and cut into blocks of `block_size`. Returns `doc_id`, `source`,
     the `weight` that the schedule holds, the `block` within the source, its `release`, `deadline` and `slot`,
-    the document's `position` and `in_mixture`. The mixture ends at the first slot whose source has run out;
-    later documents are the surplus, and keep the slots that they would have had.
+    the document's `position` and `in_mixture`. The mixture ends at the first slot whose source has run out.
+    The surplus follows source by source, without release or deadline.
 
     With `size`, such as a count of tokens, weights, blocks and positions are in its unit instead of in documents.
     A document then belongs to the block in which it starts, and a size that is null or below 1 counts as 1.
 
-    Shares are rounded down to whole slots of `cycle_slots` and scaled to a sum of 1. Sources below one slot are
-    pooled and scheduled as one. A source without a positive weight, or in a pool below one slot, gets no slots
-    and is not in the mixture; a weight without documents is ignored. A null source is the source "". Rows with
+    Weights count to fourteen digits of their sum. The `max_lanes` heaviest sources are each scheduled on their own,
+    and any others together, at the sum of their weights. A source without a positive weight gets no slots and is
+    not in the mixture; a weight without documents is ignored. A null source is the source "". Rows with
     a null or repeated id are each scheduled. Equal deadlines go to the source whose name sorts first.
     An empty table gives no rows.
     """
-    if block_size < 1 or cycle_slots < 1:
-        raise ValueError("block_size and cycle_slots must be positive")
+    if min(block_size, max_lanes, span_slots) < 1:
+        raise ValueError("block_size, max_lanes and span_slots must be positive")
     rows = _sized(docs, size)
-    lanes = _lanes(rows, _weight_table(docs.sparkSession, weights), cycle_slots)
-    quotas = lanes.groupBy("lane").agg(_whole(F.sum("slots")).alias("quota"), F.sum("total").alias("total"))
-    # One row for each slot of the cycle, which bounds both broadcasts.
-    cycle = stage(_earliest_deadline_cycle(quotas.where("quota > 0")))
-    served = F.broadcast(cycle.where("turn = 0").select("lane", "quota", "period", "total"))
-    turns = F.broadcast(cycle.select("lane", "turn", "offset"))
-
-    def with_slot(blocks: DataFrame) -> DataFrame:
-        placed = blocks.withColumn("turn", F.expr("block % quota")).join(turns, ["lane", "turn"], "left")
-        return placed.withColumn("slot", F.expr("block div quota * period + offset"))
-
-    first_missing = served.withColumn("block", F.expr(f"(total + {block_size - 1}) div {block_size}"))
-    end = with_slot(first_missing).agg(F.min("slot")).first()[0] or 0
-
-    in_lanes = Lookup(lanes.select("source", "lane"), ["source"]).attach(rows, "left").fillna({"lane": ""})
-    ranked = with_shuffled_rank(in_lanes, "lane", rows.columns, seed, "size").join(served, "lane", "left")
-    return with_slot(ranked.withColumn("block", F.expr(f"IF(quota > 0, rank div {block_size}, NULL)"))).selectExpr(
+    sources = _with_lanes(stage(_totals(rows).join(_weight_table(docs.sparkSession, weights), "source")), max_lanes)
+    lanes = sorted(sources.groupBy("lane").agg(F.sum("quota"), F.sum("total")).collect())
+    quotas, stocks = [quota for _, quota, _ in lanes], [-(-total // block_size) for *_, total in lanes]
+    period = max(sum(quotas), 1)
+
+    first_missed_deadline = min((-(-(stock + 1) * period // quota) for stock, quota in zip(stocks, quotas)), default=0)
+    schedule = fair_schedule(docs.sparkSession, quotas, first_missed_deadline, span_slots)
+    end = schedule.where(F.col("block") >= _of_lane(stocks)).agg(F.min("slot")).first()[0] or 0
+    mixture = schedule.where(F.col("slot") < end)
+    used = dict(mixture.groupBy("lane").count().collect())
+    surpluses = accumulate(stock - used.get(lane, 0) for lane, stock in enumerate(stocks))
+    surplus_slot = F.col("block") + _of_lane([end + so_far - stock for so_far, stock in zip(surpluses, stocks)])
+
+    in_lanes = Lookup(sources.select("source", "lane"), ["source"]).attach(rows, "left").fillna({"lane": _NO_LANE})
+    ranked = with_shuffled_rank(in_lanes, "lane", rows.columns, seed, "size")
+    blocks = ranked.withColumn("block", F.expr(f"rank div {block_size}")).join(mixture, ["lane", "block"], "left")
+    slot = F.coalesce("slot", surplus_slot)
+    return blocks.select(
         "doc_id",
         "source",
-        "coalesce(quota / period, 0) AS weight",
-        "block",
-        "block * period div quota AS release",
-        "((block + 1) * period + quota - 1) div quota AS deadline",
-        "slot",
-        f"slot * {block_size} + rank % {block_size} AS position",
-        f"coalesce(slot < {end}, false) AS in_mixture",
+        F.zeroifnull(_of_lane(quotas) / period).alias("weight"),
+        F.when(F.col("lane") != _NO_LANE, F.col("block")).alias("block"),
+        "release",
+        "deadline",
+        slot.alias("slot"),
+        (slot * block_size + F.col("rank") % block_size).alias("position"),
+        F.isnotnull("deadline").alias("in_mixture"),
     )
 
 
@@ -117,9 +119,9 @@ def _totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("source").agg(F.sum("size").alias("total"))
 
 
-def _whole(slots: Column) -> Column:
-    """Round down, but not a whole number that floating point has left a hair short."""
-    return F.floor(slots + 1e-6)
+def _of_lane(values: Sequence[int]) -> Column:
+    """The value for the row's `lane`, or null if it has none."""
+    return F.get(F.from_json(F.lit(str(list(values))), "array<bigint>"), F.col("lane"))
 
 
 def _weight_table(spark: SparkSession, weights: Mapping[str, float] | DataFrame) -> DataFrame:
@@ -130,38 +132,10 @@ def _weight_table(spark: SparkSession, weights: Mapping[str, float] | DataFrame)
     return usable.groupBy(_source()).agg(F.sum("weight").alias("weight"))
 
 
-def _lanes(rows: DataFrame, weights: DataFrame, cycle_slots: int) -> DataFrame:
-    """Each weighted `source` with its `total` size, its fractional `slots` per cycle and the `lane` it runs in."""
-    present = stage(_totals(rows).join(weights, "source"))
-    total = present.agg(F.sum("weight")).first()[0] or 1.0
-    lane = F.when(_whole(F.col("slots")) > 0, F.concat(F.lit("="), "source")).otherwise(_POOLED_LANE)
-    return present.withColumn("slots", F.col("weight") / total * cycle_slots).withColumn("lane", lane)
-
-
-def _earliest_deadline_cycle(quotas: DataFrame) -> DataFrame:
-    """For each `offset` in a cycle of `period` slots, the lane that gets it and which `turn` of that lane it is."""
-    lanes, period = F.col("lanes"), F.col("period")
-
-    def state(served: Column, order: Column) -> Column:
-        return F.struct(served.alias("served"), order.alias("order"))
-
-    def fill(so_far: Column, slot: Column) -> Column:
-        def claim(blocks: Column, index: Column) -> Column:
-            quota = F.get(lanes, index)["quota"]
-            deadline = F.ceil((blocks + 1) * period / quota)
-            return F.when(F.floor(blocks * period / quota) <= slot, F.struct(deadline, index.alias("index")))
-
-        def grant(winner: Column) -> Column:
-            served = F.transform(so_far["served"], lambda blocks, index: blocks + (index == winner).cast("int"))
-            return state(served, F.array_append(so_far["order"], winner))
-
-        most_urgent = F.array_min(F.transform(so_far["served"], claim))["index"]
-        return F.get(F.transform(F.array(most_urgent), grant), 0)
-
-    start = state(F.array_repeat(F.lit(0), F.size(lanes)), F.array().cast("array<int>"))
-    order = F.aggregate(F.sequence(F.lit(0), period - 1), start, fill)["order"]
-    listed = F.sort_array(F.collect_list(F.struct("lane", "quota", "total")))
-    together = quotas.agg(listed.alias("lanes"), F.sum("quota").alias("period")).where("period > 0")
-    slots = together.select("period", F.posexplode(F.transform(order, lambda index: F.get(lanes, index))))
-    turn = F.row_number().over(Window.partitionBy("col.lane").orderBy("pos")) - 1
-    return slots.select("col.*", "period", turn.cast("long").alias("turn"), F.col("pos").alias("offset"))
+def _with_lanes(sources: DataFrame, max_lanes: int) -> DataFrame:
+    """Add each source's `lane`, numbered by name with the shared one last, and its weight as a whole `quota`."""
+    magnitude = 10.0 ** math.ceil(math.log10(sources.agg(F.sum("weight")).first()[0] or 1.0))
+    quota = F.greatest(F.rint(F.col("weight") / magnitude * 10**_WEIGHT_DIGITS).cast("long"), F.lit(1))
+    heaviest = sorted(row.source for row in sources.orderBy(F.desc("weight"), "source").limit(max_lanes).collect())
+    place = F.array_position(F.lit(heaviest).cast("array<string>"), F.col("source"))
+    return sources.withColumns({"lane": F.pmod(place - 1, len(heaviest) + 1).cast("int"), "quota": quota})

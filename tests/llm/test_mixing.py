@@ -5,10 +5,12 @@ from collections import Counter
 from fractions import Fraction
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadtally.llm import queries
 from roadtally.llm.mixing import mix_documents, schedule_sources, tempered_weights
+from roadtally.llm.pfair import fair_schedule
 from tests.llm.support import documents
 from tests.support import plan_of, rows_of, tuples_of
 
@@ -26,12 +28,12 @@ def slot_by_slot(weights: dict[str, int], blocks: dict[str, int]) -> list[tuple]
         assert all(abs(served[s] - share * len(schedule)) < 1 for s, share in shares.items())
 
 
-def test_the_schedule_is_earliest_deadline_first_over_many_cycles(spark):
+def test_the_schedule_is_earliest_deadline_first_over_many_spans(spark):
     weights = {"": 1, "books": 3, "code": 2, "web": 13, "wiki": 1}
     sizes = {None: 41, "books": 99, "code": 80, "web": 900}
     rows = [(doc_id, None, None, source) for source, size in sizes.items() for doc_id in range(size)]
     docs = documents(spark, [*rows, *[(None, None, None, "wiki")] * 50, (1, None, None, "unlisted")])
-    plan = schedule_sources(docs, weights | {"absent": 5, "unlisted": 0}, block_size=2, cycle_slots=40)
+    plan = schedule_sources(docs, weights | {"absent": 5, "unlisted": 0}, block_size=2, span_slots=40)
     assert "Python" not in plan_of(plan)
     found = rows_of(plan)
     mixed = {(r["slot"], r["source"], r["block"], r["release"], r["deadline"]) for r in found if r["in_mixture"]}
@@ -40,10 +42,31 @@ def test_the_schedule_is_earliest_deadline_first_over_many_cycles(spark):
     assert [row["source"] for row in found if row["position"] is None] == ["unlisted"]
 
 
+@pytest.mark.parametrize("quotas", [[7], [10**17 + 3, 3 * 10**16, 10**13, 1], [3**power + 1 for power in range(9)] * 3])
+def test_nested_spans_give_the_schedule_of_going_slot_by_slot(spark, quotas):
+    weights = dict(enumerate(quotas))
+    expected = slot_by_slot(weights, dict.fromkeys(weights, 500))
+    found = fair_schedule(spark, quotas, len(expected), span_slots=23)
+    assert tuples_of(found, "slot", "lane", "block", "release", "deadline") == expected
+
+
+def test_a_tiny_source_keeps_its_share_and_no_source_drifts_from_its_target(spark):
+    sizes = {"hot": 12_007, "mild": 7_993, "rare": 11, "tiny": 2}
+    weights = {"hot": 9_000 + math.pi, "mild": 7_993.0, "rare": 10.5, "tiny": 2.0}
+    rows = [(doc_id, None, None, source) for source, size in sizes.items() for doc_id in range(size)]
+    found = tuples_of(schedule_sources(documents(spark, rows), weights), "position", "source", "in_mixture")
+    assert [position for position, *_ in found] == list(range(len(rows)))
+    served, total = Counter(), sum(weights.values())
+    for length, source in enumerate((source for _, source, in_mixture in found if in_mixture), 1):
+        served[source] += 1
+        assert all(abs(served[s] - weight / total * length) < 1 for s, weight in weights.items())
+    assert (served["tiny"], served["mild"]) == (2, 7_993)
+
+
 def test_a_hot_source_is_toned_down_and_tiny_ones_neither_vanish_nor_end_the_mixture(spark):
     sources = ["hot"] * 900 + ["a"] * 50 + ["b"] * 50 + [f"tiny{number}" for number in range(17)]
     docs = documents(spark, [(doc_id, "text", None, source) for doc_id, source in enumerate(sources)])
-    mixed = mix_documents(docs, tempered_weights(docs), cycle_slots=200)
+    mixed = mix_documents(docs, tempered_weights(docs), max_lanes=3)
     assert mixed.columns == docs.columns
     order = [row["source"][:4] for row in rows_of(mixed)]
     counts = Counter(order)
