@@ -19,6 +19,7 @@ from roadtally.operators.lineage import stage
 
 SPAN_SLOTS = 2048
 _LEAST_FAN_IN = 4
+_FREE_SLOT = 2**31 - 1
 _JOB = "struct<deadline: bigint, lane: int, block: bigint, release: bigint>"
 
 
@@ -75,18 +76,29 @@ def _serve(rows: DataFrame, span: int) -> DataFrame:
 
     A row without a job is a free slot. In a row with one, `slot` only says to which span the job belongs.
     """
+    slots, jobs = (F.sort_array(F.collect_list(item)) for item in (F.when(F.isnull("job"), F.col("slot")), "job"))
+    spans = rows.groupBy(F.expr(f"slot div {span}")).agg(slots.alias("slots"), jobs.alias("jobs"))
+    winners = F.transform(_most_urgent(F.col("slots"), F.col("jobs.release")), lambda place: F.get("jobs", place))
+    return spans.where("size(slots) > 0").select(F.inline(F.arrays_zip("slots", winners)).alias("slot", "job"))
+
+
+def _most_urgent(slots: Column, releases: Column) -> Column:
+    """For each of the rising slots, the first place in `releases` that is released and not yet served, or -1."""
 
     def state(waiting: Column, served: Column) -> Column:
         return F.struct(waiting.alias("waiting"), served.alias("served"))
 
-    def advance(so_far: Column, event: Column) -> Column:
+    def event(time: Column, place: Column) -> Column:
+        return F.struct(time.alias("time"), place.alias("place"))
+
+    # Spark copies the state at every step. It copies a text at one stroke, but an array item by item.
+    def advance(so_far: Column, current: Column) -> Column:
         waiting, served = so_far["waiting"], so_far["served"]
-        grant = F.struct(event["time"].alias("slot"), F.get(waiting, 0).alias("job"))
-        after_slot = state(F.slice(waiting, 2, F.size(waiting)), F.array_append(served, grant))
-        after_release = state(F.sort_array(F.array_append(waiting, event["job"])), served)
-        return F.when(event["is_slot"], after_slot).otherwise(after_release)
-
-    event = F.expr("struct(coalesce(job.release, slot) AS time, job IS NULL AS is_slot, job)")
-    spans = rows.groupBy(F.expr(f"slot div {span}")).agg(F.sort_array(F.collect_list(event)).alias("events"))
-    start = state(F.array().cast(f"array<{_JOB}>"), F.array().cast(f"array<struct<slot: bigint, job: {_JOB}>>"))
-    return spans.select(F.inline(F.aggregate("events", start, advance)["served"]))
+        winner = F.coalesce(F.array_min(waiting), F.lit(-1))
+        after_slot = state(F.array_remove(waiting, winner), F.concat(served, F.lit(" "), winner.cast("string")))
+        after_release = state(F.array_append(waiting, current["place"]), served)
+        return F.when(current["place"] == _FREE_SLOT, after_slot).otherwise(after_release)
+
+    events = F.concat(F.transform(releases, event), F.transform(slots, lambda slot: event(slot, F.lit(_FREE_SLOT))))
+    served = F.aggregate(F.sort_array(events), state(F.array().cast("array<int>"), F.lit("")), advance)["served"]
+    return F.split(F.ltrim(served), " ").cast("array<int>")
