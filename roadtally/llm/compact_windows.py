@@ -14,6 +14,7 @@ from roadtally.llm.arrays import offsets_of, owners_of, places_of, run_offsets
 # An odd multiplier scatters positions over 32 bits, and its inverse brings them back.
 _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 2**32)
+_KEYS_IN_CACHE = 2**15
 
 
 class Windows(NamedTuple):
@@ -33,10 +34,10 @@ def compact_windows(hashes: np.ndarray, left: np.ndarray, right: np.ndarray, wid
 
     Equal hashes are ordered by scattered position, which keeps the tree of a repetitive text shallow.
     """
-    keys = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint32) * np.uint32(_SCATTER)
-    stride = 1
-    while 2 * stride <= width:
-        keys, stride = np.minimum(keys[:-stride], keys[stride:]), 2 * stride
+    keys = hashes.astype("<u8")
+    np.multiply(np.arange(len(keys), dtype=np.uint32), np.uint32(_SCATTER), out=keys.view("<u4")[::2])
+    stride = 1 << width.bit_length() - 1
+    _to_running_minima(keys, stride)
 
     levels = [np.zeros((3, 0), np.int64)]
     while (wide := right - left >= width).any():
@@ -70,3 +71,12 @@ def join_intervals(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray, cov
     numbers = np.where(wanted, np.cumsum(wanted) - 1, -1)[owners_of(runs)]
     start, end = (points[side[wanted]] & 0xFFFFFFFF for side in (runs[:-1], runs[1:]))
     return Stretches(start, end, numbers[point_of_event[: len(starts)]])
+
+
+def _to_running_minima(keys: np.ndarray, stride: int) -> None:
+    """Replace each key by the least of the `stride` keys, a power of two, that start there, if that many do."""
+    for first in range(0, len(keys), _KEYS_IN_CACHE):
+        part = keys[first : first + _KEYS_IN_CACHE + stride - 1]
+        for step in (1 << power for power in range(stride.bit_length() - 1)):
+            part = np.minimum(part[:-step], part[step:])
+        keys[first : first + len(part)] = part

@@ -8,15 +8,17 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from roadtally.llm.arrays import bytes_of, offsets_of
+from roadtally.llm.arrays import bytes_of, offsets_of, owners_of, places_of
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
+_CHUNK_BYTES = 8
+_CHUNK_MASKS = np.array([256**size - 1 for size in range(_CHUNK_BYTES + 1)], np.uint64)
+
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The lower-cased words of all texts, end to end, and each text's offsets into them."""
@@ -27,24 +29,35 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like `split_words`, with a 64-bit hash for each word."""
-    words, offsets = split_words(texts)
-    distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[words.indices.to_numpy()], offsets
+    """Like `split_words`, with a 64-bit hash for each word.
+
+    No word becomes a string. Its hash is a sum over its chunks of eight bytes, each mixed with the bytes left.
+    """
+    data, offsets = bytes_of(pc.ascii_lower(texts))
+    starts, ends = _word_edges(data, offsets)
+    padded = np.append(data, np.zeros(_CHUNK_BYTES, np.uint8))
+    chunk_at = np.ndarray(len(data), "<u8", padded, strides=1)
+
+    def chunk_hashes(first: np.ndarray, left: np.ndarray) -> np.ndarray:
+        chunks = chunk_at[first]
+        chunks &= _CHUNK_MASKS.take(left, mode="clip")
+        chunks += left.view(np.uint64) * np.uint64(_GOLDEN)
+        return rehash(chunks)
+
+    sizes = ends - starts
+    hashes, long = chunk_hashes(starts, sizes), np.flatnonzero(sizes > _CHUNK_BYTES)
+    further = offsets_of((sizes[long] - 1) // _CHUNK_BYTES)
+    words, done = long[owners_of(further)], (places_of(further) + 1) * _CHUNK_BYTES
+    hashes[long] += np.add.reduceat(chunk_hashes(starts[words] + done, sizes[words] - done), further[:-1])
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def word_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Where each word of `split_words` starts and ends in its own text, in code points."""
     data, offsets = bytes_of(texts)
     is_lead = (data & 0xC0) != 0x80
-    characters = data[is_lead]
     text_starts = offsets - np.searchsorted(np.flatnonzero(~is_lead), offsets)
-    in_word = (characters != 0x20) & ((characters < 0x09) | (characters > 0x0D))
-    continues = np.zeros(len(characters) + 1, bool)
-    continues[1:-1] = in_word[1:] & in_word[:-1]
-    continues[text_starts] = False
-    starts, ends = np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
+    starts, ends = _word_edges(data[is_lead], text_starts)
     origin = np.repeat(text_starts[:-1], np.diff(np.searchsorted(starts, text_starts)))
     return starts - origin, ends - origin
 
@@ -68,3 +81,12 @@ def combine_hashes(hashes: np.ndarray, steps: Sequence[int], seed: int = 0) -> n
         combined *= factor
         combined[: len(ahead)] += ahead
     return rehash(combined, seed)
+
+
+def _word_edges(characters: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end in texts that lie end to end."""
+    in_word = (characters != 0x20) & ((characters < 0x09) | (characters > 0x0D))
+    continues = np.zeros(len(characters) + 1, bool)
+    np.logical_and(in_word[1:], in_word[:-1], out=continues[1:-1])
+    continues[text_starts] = False
+    return np.flatnonzero(in_word > continues[:-1]), np.flatnonzero(in_word > continues[1:]) + 1

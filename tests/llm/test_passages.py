@@ -35,6 +35,15 @@ def test_every_long_subsequence_lies_in_exactly_one_window_with_its_minimum(valu
             assert [values[centre] for centre in centres] == [min(values[first : last + 1])]
 
 
+def test_the_windows_of_a_long_text_give_every_running_minimum():
+    hashes = np.random.default_rng(0).integers(2**32, size=100_000, dtype=np.uint64) << np.uint64(32)
+    windows = compact_windows(hashes, np.array([0]), np.array([len(hashes)]), 46)
+    first, end = windows.starts(46)
+    order = np.argsort(first)
+    minima = np.repeat(hashes[windows.centre][order], (end - first)[order])
+    assert np.array_equal(minima, np.lib.stride_tricks.sliding_window_view(hashes, 46).min(axis=1))
+
+
 def test_planted_passages_are_cut_and_all_else_stays(spark):
     quote, essay, book = prose("quote", 50), prose("essay", 300), prose("book", 60_000)
     parts = {

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from roadtally.llm.arrays import bounded_slices
 from roadtally.llm.ranking import with_shuffled_rank
-from roadtally.llm.words import WORD, split_words, word_bounds
+from roadtally.llm.words import WORD, split_words, word_bounds, word_hashes
 from tests.llm.support import lowered_words
 from tests.support import tuples_of
 
@@ -21,6 +21,14 @@ def test_words_and_their_bounds_are_those_of_the_pattern(texts):
     assert list(zip(*word_bounds(batch))) == [word.span() for text in texts for word in re.finditer(WORD, text)]
 
 
+@given(st.lists(st.lists(st.sampled_from(["a", "A", "É", "\0", " ", "\n", "abcdefgh", "12345678"])).map("".join)))
+def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
+    hashes, offsets = word_hashes(pa.array(["sliced off", *texts])[1:])
+    words = [word for text in texts for word in lowered_words(text)]
+    assert list(offsets[1:] - offsets[:-1]) == [len(lowered_words(text)) for text in texts]
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
+
+
 def test_batches_are_cut_by_bytes_and_lose_no_text():
     texts = pa.array(["aaaa", None, "bbbb", "c" * 30, "d"])
     assert [texts[part].to_pylist() for part in bounded_slices(texts, 8)] == [["aaaa", None, "bbbb"], ["c" * 30], ["d"]]
