@@ -4,9 +4,9 @@ Tokens are word shingles. Under each of several hash functions a document falls
 window is matched with the first document that has its min-hash. Where the windows of enough hash functions overlap
 and name the same source, the two passages are compared exactly.
 
-Matching with the first holder keeps the work linear however many documents share a passage. That holder may have
-only a part of the passage, so the stretches whose min-hashes all recur are also checked word for word among each
-other. This makes the result complete for exact repeats.
+The first holder settles most repeats with linear work, however many documents share a passage. But it may have only
+a part or a loose version of the passage. So the stretches that recur are also checked word for word among each other,
+and one that could still lose a word is compared with all the distinct earlier holders of its min-hashes, tile by tile.
 """
 
 import math
@@ -15,10 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.llm.arrays import bounded_batches, find, owners_of, places_of, run_offsets
+from roadtally.llm.arrays import bounded_batches, find, offsets_of, owners_of, places_of, run_offsets
 from roadtally.llm.blocks import BLOCK_BYTES, documents_of, entries, in_blocks, to_blocks, to_buckets
 from roadtally.llm.compact_windows import compact_windows, join_intervals
 from roadtally.llm.spans import replace_spans
@@ -31,6 +31,9 @@ _PASSAGE_TYPES = pa.schema(
     dict.fromkeys(["doc_id", "start", "end", "n_words", "source_id"], pa.int64()) | {"similarity": pa.float64()}
 )
 _EXCERPT_SCHEMA = "doc_id bigint, start bigint, text string, source_id bigint, source_start bigint, source_end bigint"
+_STRETCH_SCHEMA = "doc_id bigint, start bigint, text string, open array<int>"
+_IN_ORDER = [("doc_id", "ascending"), ("start", "ascending")]
+_ROUNDING = 1e-6
 
 
 def repeated_passages(
@@ -48,7 +51,7 @@ def repeated_passages(
     Returns `doc_id`, `start` and `end` in code points, `n_words`, `source_id` and `similarity`: the Jaccard
     similarity of the two passages' shingles, at least `threshold`, or 1 where every `min_words` words stand so in
     the source. Passages may overlap. Every exact repeat is covered; a near one is found if `min_agreeing` of the
-    `hashes` min-hashes of some stretch of it first occur in its source.
+    `hashes` min-hashes of some stretch of it are those of a stretch of its source, whoever else holds them.
 
     Repeats within one document do not count. Null, empty and short texts have no passages. Rows with a null id are
     left out, and of rows that share an id the greatest text counts. An empty table gives no rows.
@@ -68,10 +71,14 @@ def repeated_passages(
     pairs = salted_join(candidates, sources, place)
     verified = store(pairs.mapInArrow(lambda batches: search.verify(batches), PASSAGE_SCHEMA))
 
-    stretches = excerpts.where("source_id IS NULL").select("doc_id", "start", "text")
-    verbatim = _with_first_holders(stretches, block_bytes // 2, search.phrases, search.verbatim, PASSAGE_SCHEMA)
+    recurring = excerpts.where("source_id IS NULL").select("doc_id", "start", "text")
+    stretches = store(_with_first_holders(recurring, block_bytes // 2, search.shingles, search.dense, _STRETCH_SCHEMA))
+    verbatim = _with_first_holders(
+        stretches.drop("open"), block_bytes // 2, search.phrases, search.verbatim, PASSAGE_SCHEMA
+    )
     covered = F.expr("exact.doc_id = near.doc_id AND near.start <= exact.start AND exact.end <= near.end")
-    return verified.union(store(verbatim.alias("exact").join(verified.alias("near"), covered, "left_anti")))
+    found = verified.union(store(verbatim.alias("exact").join(verified.alias("near"), covered, "left_anti")))
+    return found.union(_from_all_holders(stretches, found, search, max(1, block_bytes // 4)))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -149,6 +156,69 @@ def _with_first_holders(
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
 
 
+def _from_all_holders(stretches: DataFrame, found: DataFrame, search: "_Search", tile_bytes: int) -> DataFrame:
+    """For each `open` word of the stretches that is not `found` yet, the passage around it with the least source.
+
+    Stretches with such words are dealt into blocks. A block meets every earlier stretch that has enough of its
+    min-hashes, in tiles of about `tile_bytes` a side, so a common passage makes no large task and no row per pair.
+    """
+
+    def dealt(count: Column | int) -> Column:
+        return F.pmod(F.xxhash64("doc_id", "start"), count)
+
+    # Later copies of a stretch are cut whole as exact repeats, and as sources they add nothing to the first.
+    digested = stretches.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    firsts = digested.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    cuts = found.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("cuts"))
+    marked = digested.join(firsts, ["digest", "doc_id"]).drop("digest").join(cuts, "doc_id", "left")
+    distinct = store(marked.mapInArrow(lambda batches: search.uncut(batches), _STRETCH_SCHEMA))
+
+    unsettled = distinct.where("size(open) > 0")
+    if not (total_bytes := unsettled.agg(F.sum(F.octet_length("text"))).first()[0]):
+        return found.limit(0)
+    block = dealt(math.ceil(total_bytes / tile_bytes)).alias("block")
+    asked, held = (
+        rows.mapInArrow(lambda batches: search.min_hashes(batches), "doc_id bigint, start bigint, key bigint")
+        for rows in (unsettled, distinct)
+    )
+    wanted = asked.groupBy(block, "key").agg(F.max("doc_id").alias("last_asker"))
+    agreeing = held.join(wanted, "key").where("doc_id < last_asker").groupBy("block", "doc_id", "start").count()
+    partners = store(agreeing.where(F.col("count") >= search.min_agreeing).drop("count"))
+    sizes = partners.join(distinct.select("doc_id", "start", F.octet_length("text").alias("size")), ["doc_id", "start"])
+    tiles = sizes.groupBy("block").agg(F.ceil(F.sum("size") / tile_bytes).alias("tiles"))
+
+    askers = unsettled.select("*", block).join(tiles, "block")
+    askers = askers.selectExpr("block AS asking", "explode(sequence(0, tiles - 1)) AS tile", *unsettled.columns)
+    sources = partners.join(distinct, ["doc_id", "start"]).join(F.broadcast(tiles), "block")
+    source = F.struct("doc_id", "start", "text").alias("row")
+    sources = sources.select("block", dealt(F.col("tiles")).alias("tile"), source)
+    tiled = askers.groupBy("asking", "tile").cogroup(sources.groupBy("block", "tile"))
+    schema = f"{PASSAGE_SCHEMA}, source_start bigint, words array<bigint>"
+    passages = tiled.applyInArrow(lambda ours, theirs: search.compare(ours, theirs), schema)
+    passage = F.struct("source_id", "source_start", "start", "end", "n_words", "similarity").alias("passage")
+    by_word = passages.select("doc_id", F.explode("words").alias("word"), passage)
+    least = by_word.groupBy("doc_id", "word").agg(F.min("passage").alias("passage"))
+    return store(least.select("doc_id", "passage.*").select(*_PASSAGE_TYPES.names).distinct())
+
+
+class _ShingleIndex:
+    """Which of some texts hold each shingle."""
+
+    def __init__(self, texts: list[np.ndarray]):
+        distinct = [np.unique(shingles) for shingles in texts]
+        shingles = np.concatenate(distinct)
+        order = np.argsort(shingles)
+        self._shingles, self._size = shingles[order], len(texts)
+        self._holders = owners_of(offsets_of([len(own) for own in distinct]))[order]
+
+    def matches(self, shingles: np.ndarray) -> np.ndarray:
+        """For each text, how many of these shingles it holds."""
+        distinct, times = np.unique(shingles, return_counts=True)
+        first, end = (np.searchsorted(self._shingles, distinct, side) for side in ("left", "right"))
+        holders = self._holders[np.repeat(first, end - first) + places_of(offsets_of(end - first))]
+        return np.bincount(holders, np.repeat(times, end - first), self._size)
+
+
 @dataclass(frozen=True)
 class _Search:
     """The steps that run inside tasks."""
@@ -164,9 +234,21 @@ class _Search:
         """The shingles of the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def least_matches(self) -> int:
+        """The fewest shingles of a passage that its source has."""
+        return math.ceil(self.threshold * self.width)
+
+    @property
+    def longest_step(self) -> int:
+        """The farthest that a passage goes from one shingle that its source has to the next."""
+        return self.width // 2 + 1
+
     def windows(self, block: pa.Table) -> _Keyed:
         """The compact windows under every hash function, keyed by their min-hash."""
-        docs = documents_of(block)
+        return self._windows(documents_of(block))
+
+    def _windows(self, docs: pa.RecordBatch) -> _Keyed:
         shingles, offsets = self._shingles(docs["text"])
         parts = []
         # Shingle hashes are well mixed already, so an odd factor is enough to order them anew.
@@ -187,7 +269,7 @@ class _Search:
             "source_start": np.minimum.reduceat(held["from"][members], firsts).astype(np.int64),
             "source_end": np.maximum.reduceat(held["to"][members], firsts).astype(np.int64),
         }
-        recurring = join_intervals(np.zeros_like(windows.first), windows.first, windows.end, self.hashes, self.hashes)
+        recurring = join_intervals(np.zeros_like(windows.first), windows.first, windows.end, 1, self.min_agreeing)
 
         first, end = np.append(agreed.start, recurring.start), np.append(agreed.end, recurring.end)
         starts, ends = windows.characters(first, end)
@@ -213,14 +295,33 @@ class _Search:
                     found.append(candidate | where | {"n_words": end + tail - first, "similarity": similarity})
             yield pa.RecordBatch.from_pylist(found, _PASSAGE_TYPES)
 
+    def shingles(self, block: pa.Table) -> _Keyed:
+        """Every position in the stretches, keyed by the shingle that starts there."""
+        return self._runs(block, self.shingle_words)
+
+    def dense(self, shared: _Keyed, held: dict[str, np.ndarray]) -> pa.Table:
+        """The stretches that share enough shingles with other documents to hold a passage or its source.
+
+        `open` has the edges of the runs of words that a passage could cover if all earlier documents were one source.
+        """
+        shingles, offsets = self._shingles(shared.rows["text"])
+        in_stretch = shingles + rehash(shared.row_of_word.astype(np.uint64))
+        is_first = find(in_stretch, in_stretch) == np.arange(len(shingles))
+        is_shared, is_old = np.zeros((2, len(shingles)), bool)
+        is_shared[shared.first], is_old[shared.first] = True, held["holder"] < shared.doc_ids(shared.first)
+        kept, edges = [], []
+        for row in range(len(shared.rows)):
+            own = slice(offsets[row], offsets[row + 1] - self.shingle_words + 1)
+            lead = self._lead(is_shared[own], is_first[own])
+            if (lead[self.width :] >= np.minimum.accumulate(lead[: -self.width]) - _ROUNDING).any():
+                kept.append(row)
+                edges.append(_edges_of(self._coverable(is_old[own], is_first[own])))
+        rows = shared.rows.select(["doc_id", "start", "text"]).take(pa.array(kept, pa.int64()))
+        return pa.table(rows.append_column("open", pa.array(edges, pa.list_(pa.int32()))))
+
     def phrases(self, block: pa.Table) -> _Keyed:
         """Every position in the stretches, keyed by the `min_words` words that start there."""
-        stretches = pa.concat_batches(block.sort_by([("doc_id", "ascending"), ("start", "ascending")]).to_batches())
-        shingles, offsets = self._shingles(stretches["text"])
-        owners = owners_of(offsets)
-        first = np.flatnonzero(places_of(offsets) + self.min_words <= np.diff(offsets)[owners])
-        keys = combine_hashes(shingles, [*range(0, self.width - 1, self.shingle_words), self.width - 1]).view(np.int64)
-        return _Keyed(stretches, owners, *word_bounds(stretches["text"]), keys[first], first, first + 1, self.min_words)
+        return self._runs(block, self.min_words)
 
     def verbatim(self, phrases: _Keyed, held: dict[str, np.ndarray]) -> pa.Table:
         """The runs of phrases that one earlier document holds first."""
@@ -234,6 +335,94 @@ class _Search:
         columns = [phrases.doc_ids(runs.start), *bounds, n_words, sources, np.ones(len(sources))]
         return pa.table(columns, _PASSAGE_TYPES.names)
 
+    def uncut(self, stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The stretches, with only those words left `open` that lie in none of their document's `cuts`."""
+        for batch in bounded_batches(stretches):
+            edges = []
+            for stretch, _, starts, _ in self._unpacked(batch):
+                is_open = _mask_of(stretch["open"], len(starts))
+                for first, end in np.searchsorted(starts, stretch["cuts"] or []):
+                    is_open[first:end] = False
+                edges.append(_edges_of(is_open))
+            yield batch.select(["doc_id", "start", "text"]).append_column("open", pa.array(edges, pa.list_(pa.int32())))
+
+    def min_hashes(self, stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each distinct min-hash of each stretch."""
+        for batch in bounded_batches(stretches):
+            windows = self._windows(batch)
+            rows = windows.row_of_word[windows.first]
+            pairs = pa.table({"row": rows, "key": windows.key}).group_by(["row", "key"], use_threads=False)
+            for part in pairs.aggregate([]).to_batches():
+                yield batch.select(["doc_id", "start"]).take(part["row"]).append_column("key", part["key"])
+
+    def compare(self, askers: pa.Table, sources: pa.Table) -> pa.Table:
+        """A tile's passages, each with the starts of the open `words` that no earlier source of the tile covers."""
+        types = pa.schema([*_PASSAGE_TYPES, ("source_start", pa.int64()), ("words", pa.list_(pa.int64()))])
+        if not (len(askers) and len(sources)):
+            return types.empty_table()
+        rows = pa.RecordBatch.from_struct_array(sources["row"].combine_chunks()).sort_by(_IN_ORDER)
+        ids, origins = rows["doc_id"].to_numpy(), rows["start"].to_numpy()
+        theirs = [shingles for _, shingles, _, _ in self._unpacked(rows)]
+        index, tail, found = _ShingleIndex(theirs), self.shingle_words - 1, []
+        for stretch, own, starts, ends in self._unpacked(pa.concat_batches(askers.to_batches())):
+            is_open = _mask_of(stretch["open"], len(starts))
+            untried = (ids < stretch["doc_id"]) & (index.matches(own) >= self.least_matches)
+            while untried.any():
+                untried &= self._reaching(own, is_open, index)
+                so_far = len(found)
+                for source in np.flatnonzero(untried):
+                    untried[source] = False
+                    for first, end, similarity in sorted(self._similar_parts(own, theirs[source])):
+                        words = slice(first, end + tail)
+                        if is_open[words].any():
+                            where = stretch["doc_id"], starts[first], ends[end + tail - 1], end + tail - first
+                            newly_cut = starts[words][is_open[words]]
+                            found.append((*where, ids[source], similarity, origins[source], newly_cut))
+                            is_open[words] = False
+                    if len(found) > so_far:
+                        break
+        return pa.Table.from_pylist([dict(zip(types.names, passage)) for passage in found], types)
+
+    def _reaching(self, shingles: np.ndarray, is_open: np.ndarray, index: _ShingleIndex) -> np.ndarray:
+        """Which texts of the index match on both sides of an open word, as the source of a passage around it must."""
+        reaching = False
+        for first, end in _edges_of(is_open).reshape(-1, 2) - [self.shingle_words - 1, 0]:
+            before = index.matches(shingles[max(0, first - self.longest_step) : end])
+            after = index.matches(shingles[max(0, first) : end + self.longest_step])
+            reaching |= (before > 0) & (after > 0)
+        return reaching
+
+    def _lead(self, matches: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+        """A running sum that does not fall across any range of shingles whose similarity reaches the threshold."""
+        return (1 - self.threshold) * offsets_of(matches) - self.threshold * offsets_of(is_first & ~matches)
+
+    def _coverable(self, matches: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+        """Which words lie in a range of shingles that is long enough, and `matches` enough, to be a passage."""
+        matched, lead = np.flatnonzero(matches), self._lead(matches, is_first)
+        ends = np.zeros(len(matches) + self.shingle_words - 1, np.int64)
+        for chain in np.split(matched, np.flatnonzero(np.diff(matched) > self.longest_step) + 1):
+            if len(chain) >= self.least_matches:
+                backwards = chain[::-1]
+                last = backwards[np.searchsorted(np.maximum.accumulate(lead[backwards + 1]), lead[chain] - _ROUNDING)]
+                ends[chain] = np.where(last + 1 - chain >= self.width, last + self.shingle_words, 0)
+        return np.maximum.accumulate(ends) > np.arange(len(ends))
+
+    def _unpacked(self, stretches: pa.RecordBatch) -> Iterator[tuple[dict, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each stretch's columns other than the text, its shingles, and its words' starts and ends in the document."""
+        shingles, offsets = self._shingles(stretches["text"])
+        starts, ends = word_bounds(stretches["text"])
+        for stretch, first, end in zip(stretches.drop_columns("text").to_pylist(), offsets, offsets[1:]):
+            bounds = (stretch["start"] + bound[first:end] for bound in (starts, ends))
+            yield stretch, shingles[first : end - self.shingle_words + 1], *bounds
+
+    def _runs(self, block: pa.Table, words: int) -> _Keyed:
+        stretches = pa.concat_batches(block.sort_by(_IN_ORDER).to_batches())
+        shingles, offsets = self._shingles(stretches["text"])
+        owners, last = owners_of(offsets), words - self.shingle_words
+        first = np.flatnonzero(places_of(offsets) + words <= np.diff(offsets)[owners])
+        keys = combine_hashes(shingles, [*range(0, last, self.shingle_words), last]).view(np.int64)
+        return _Keyed(stretches, owners, *word_bounds(stretches["text"]), keys[first], first, first + 1, words)
+
     def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, offsets = word_hashes(texts)
         return combine_hashes(words, range(self.shingle_words)), offsets
@@ -248,7 +437,7 @@ class _Search:
         pending = [np.flatnonzero(places >= 0)]
         while pending:
             matched = pending.pop()
-            if len(matched) < math.ceil(self.threshold * self.width) or matched[-1] + 1 - matched[0] < self.width:
+            if len(matched) < self.least_matches or matched[-1] + 1 - matched[0] < self.width:
                 continue
             low = max(0, min(places[matched].min(), len(source) - self.width))
             high = max(places[matched].max() + 1, low + self.width)
@@ -256,12 +445,21 @@ class _Search:
             common = _count_distinct(places[matched])
             similarity = common / (_count_distinct(ours) + _count_distinct(theirs) - common)
             breaks = np.maximum(np.diff(matched), np.abs(np.diff(places[matched])) * (similarity < self.threshold))
-            if similarity >= self.threshold and breaks.max(initial=0) <= self.width // 2 + 1:
+            if similarity >= self.threshold and breaks.max(initial=0) <= self.longest_step:
                 yield matched[0], matched[-1] + 1, similarity
             else:
                 widest = np.flatnonzero(breaks == breaks.max())
                 pending += np.split(matched, [widest[len(widest) // 2] + 1])
 
 
+def _edges_of(mask: np.ndarray) -> np.ndarray:
+    """Where the runs of true values start and end, in turn."""
+    return np.flatnonzero(np.diff(mask, prepend=False, append=False)).astype(np.int32)
+
+
+def _mask_of(edges: list[int], length: int) -> np.ndarray:
+    return np.searchsorted(edges, np.arange(length), "right") % 2 == 1
+
+
 def _count_distinct(values: np.ndarray) -> int:
     return len(run_offsets(np.sort(values))) - 1

@@ -69,6 +69,29 @@ def test_planted_passages_are_cut_and_all_else_stays(spark):
     assert near == [(1, 300, len(ours & theirs) / len(ours | theirs))]
 
 
+def test_near_passages_are_found_behind_earlier_fragments_and_loose_versions(spark):
+    # The passages and their altered versions are made up for the test.
+    planted = []
+    for case in range(24):
+        whole = prose(f"passage {case}", 80)
+        fragments = [whole[:42], whole[20:62], whole[38:]]
+        loose = [[f"{word}v{copy}" if at % 26 == 13 else word for at, word in enumerate(whole)] for copy in range(case)]
+        planted += [*(loose if case % 2 else fragments), whole, whole, edited(whole, 40)]
+    parts = {doc_id: (prose(f"head {doc_id}", 30), prose(f"tail {doc_id}", 30)) for doc_id in range(len(planted))}
+    docs = documents(spark, [(at, " ".join(head + planted[at] + tail)) for at, (head, tail) in parts.items()])
+
+    shingles, expected = [shingles_of(words, 5) for words in planted], []
+    for doc_id, ours in enumerate(shingles):
+        similarities = enumerate(len(ours & theirs) / len(ours | theirs) for theirs in shingles[:doc_id])
+        expected += [(doc_id, source, 80, similarity) for source, similarity in similarities if similarity >= 0.8][:1]
+    small_tiles, one_tile = (
+        tuples_of(repeated_passages(docs, block_bytes=size), "doc_id", "source_id", "n_words", "similarity")
+        for size in (40_000, 4_000_000)
+    )
+    assert len(expected) == 48 and not set(expected) - set(small_tiles)
+    assert small_tiles == one_tile and min(similarity for *_, similarity in one_tile) >= 0.8
+
+
 def test_all_exact_repeats_of_the_sample_are_cut_and_little_else(spark, sample, corpus):
     texts = {doc["doc_id"]: doc["text"] for doc in corpus}
     cut = {
