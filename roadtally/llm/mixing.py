@@ -5,10 +5,9 @@ Only ids are shuffled until the order is known. Everything is built from Spark's
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtally.llm.pfair import SPAN_SLOTS, fair_schedule
@@ -16,9 +15,7 @@ from roadtally.llm.ranking import with_shuffled_rank
 from roadtally.operators.lineage import stage
 from roadtally.operators.lookup import Lookup
 
-MAX_LANES = 1024
 _WEIGHT_DIGITS = 14
-_NO_LANE = -1
 
 
 def tempered_weights(docs: DataFrame, temperature: float = 2.0, size: Column | None = None) -> DataFrame:
@@ -39,7 +36,6 @@ def schedule_sources(
     *,
     size: Column | None = None,
     block_size: int = 1,
-    max_lanes: int = MAX_LANES,
     span_slots: int = SPAN_SLOTS,
     seed: int = 0,
 ) -> DataFrame:
@@ -53,37 +49,34 @@ def schedule_sources(
     With `size`, such as a count of tokens, weights, blocks and positions are in its unit instead of in documents.
     A document then belongs to the block in which it starts, and a size that is null or below 1 counts as 1.
 
-    Weights count to fourteen digits of their sum. The `max_lanes` heaviest sources are each scheduled on their own,
-    and any others together, at the sum of their weights. A source without a positive weight gets no slots and is
-    not in the mixture; a weight without documents is ignored. A null source is the source "". Rows with
-    a null or repeated id are each scheduled. Equal deadlines go to the source whose name sorts first.
-    An empty table gives no rows.
+    Weights count to fourteen digits of their sum. Every source is scheduled on its own, however many there are.
+    A source without a positive weight gets no slots and is not in the mixture; a weight without documents is
+    ignored. A null source is the source "". Rows with a null or repeated id are each scheduled. Equal deadlines go
+    to the source whose name sorts first. An empty table gives no rows.
     """
-    if min(block_size, max_lanes, span_slots) < 1:
-        raise ValueError("block_size, max_lanes and span_slots must be positive")
+    if min(block_size, span_slots) < 1:
+        raise ValueError("block_size and span_slots must be positive")
     rows = _sized(docs, size)
-    sources = _with_lanes(stage(_totals(rows).join(_weight_table(docs.sparkSession, weights), "source")), max_lanes)
-    lanes = sorted(sources.groupBy("lane").agg(F.sum("quota"), F.sum("total")).collect())
-    quotas, stocks = [quota for _, quota, _ in lanes], [-(-total // block_size) for *_, total in lanes]
-    period = max(sum(quotas), 1)
-
-    first_missed_deadline = min((-(-(stock + 1) * period // quota) for stock, quota in zip(stocks, quotas)), default=0)
-    schedule = fair_schedule(docs.sparkSession, quotas, first_missed_deadline, span_slots)
-    end = schedule.where(F.col("block") >= _of_lane(stocks)).agg(F.min("slot")).first()[0] or 0
+    sources = _with_quotas(stage(_totals(rows).join(_weight_table(docs.sparkSession, weights), "source")), block_size)
+    scarcest = F.min_by(F.struct("stock", "quota"), (F.col("stock") + 1) / F.col("quota"))
+    period, first_out = sources.agg(F.coalesce(F.sum("quota"), F.lit(1)), scarcest).first()
+
+    missed_deadline = -(-(first_out.stock + 1) * period // first_out.quota) if first_out else 0
+    quotas = sources.selectExpr("source AS lane", "quota")
+    schedule = fair_schedule(docs.sparkSession, quotas, missed_deadline, span_slots).withColumnRenamed("lane", "source")
+    missing = schedule.join(sources.selectExpr("source", "stock AS block"), ["source", "block"])
+    end = missing.agg(F.min("slot")).first()[0] or 0
     mixture = schedule.where(F.col("slot") < end)
-    used = dict(mixture.groupBy("lane").count().collect())
-    surpluses = accumulate(stock - used.get(lane, 0) for lane, stock in enumerate(stocks))
-    surplus_slot = F.col("block") + _of_lane([end + so_far - stock for so_far, stock in zip(surpluses, stocks)])
-
-    in_lanes = Lookup(sources.select("source", "lane"), ["source"]).attach(rows, "left").fillna({"lane": _NO_LANE})
-    ranked = with_shuffled_rank(in_lanes, "lane", rows.columns, seed, "size")
-    blocks = ranked.withColumn("block", F.expr(f"rank div {block_size}")).join(mixture, ["lane", "block"], "left")
-    slot = F.coalesce("slot", surplus_slot)
+
+    ranked = with_shuffled_rank(rows, "source", rows.columns, seed, "size")
+    weighted = Lookup(_with_surplus_shift(sources, mixture), ["source"]).attach(ranked, "left")
+    blocks = weighted.withColumn("block", F.expr(f"rank div {block_size}")).join(mixture, ["source", "block"], "left")
+    slot = F.coalesce("slot", end + F.col("shift") + F.col("block"))
     return blocks.select(
         "doc_id",
         "source",
-        F.zeroifnull(_of_lane(quotas) / period).alias("weight"),
-        F.when(F.col("lane") != _NO_LANE, F.col("block")).alias("block"),
+        F.zeroifnull(F.col("quota") / period).alias("weight"),
+        F.when(F.isnotnull("quota"), F.col("block")).alias("block"),
         "release",
         "deadline",
         slot.alias("slot"),
@@ -119,11 +112,6 @@ def _totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("source").agg(F.sum("size").alias("total"))
 
 
-def _of_lane(values: Sequence[int]) -> Column:
-    """The value for the row's `lane`, or null if it has none."""
-    return F.get(F.from_json(F.lit(str(list(values))), "array<bigint>"), F.col("lane"))
-
-
 def _weight_table(spark: SparkSession, weights: Mapping[str, float] | DataFrame) -> DataFrame:
     if isinstance(weights, Mapping):
         pairs = F.map_from_arrays(F.lit(list(weights)), F.lit([float(weight) for weight in weights.values()]))
@@ -132,10 +120,21 @@ def _weight_table(spark: SparkSession, weights: Mapping[str, float] | DataFrame)
     return usable.groupBy(_source()).agg(F.sum("weight").alias("weight"))
 
 
-def _with_lanes(sources: DataFrame, max_lanes: int) -> DataFrame:
-    """Add each source's `lane`, numbered by name with the shared one last, and its weight as a whole `quota`."""
+def _with_quotas(sources: DataFrame, block_size: int) -> DataFrame:
+    """Each `source` with its weight as a whole `quota`, its `stock` of blocks, and its `part` of the sorted names."""
     magnitude = 10.0 ** math.ceil(math.log10(sources.agg(F.sum("weight")).first()[0] or 1.0))
     quota = F.greatest(F.rint(F.col("weight") / magnitude * 10**_WEIGHT_DIGITS).cast("long"), F.lit(1))
-    heaviest = sorted(row.source for row in sources.orderBy(F.desc("weight"), "source").limit(max_lanes).collect())
-    place = F.array_position(F.lit(heaviest).cast("array<string>"), F.col("source"))
-    return sources.withColumns({"lane": F.pmod(place - 1, len(heaviest) + 1).cast("int"), "quota": quota})
+    stock = F.expr(f"(total + {block_size - 1}) div {block_size}")
+    columns = quota.alias("quota"), stock.alias("stock"), F.spark_partition_id().alias("part")
+    return stage(sources.repartitionByRange("source").select("source", *columns))
+
+
+def _with_surplus_shift(sources: DataFrame, mixture: DataFrame) -> DataFrame:
+    """Each `source` with its `quota` and the `shift` from a surplus block's number to its place after the mixture."""
+    counted = sources.join(mixture.groupBy("source").count(), "source", "left")
+    left_over = counted.withColumn("surplus", F.col("stock") - F.zeroifnull("count"))
+    parts = left_over.groupBy("part").agg(F.sum("surplus").alias("total"))
+    before = parts.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
+    so_far = F.col("before") + F.sum("surplus").over(Window.partitionBy("part").orderBy("source"))
+    shift = (so_far - F.col("stock")).alias("shift")
+    return left_over.join(F.broadcast(before), "part").select("source", "quota", shift)

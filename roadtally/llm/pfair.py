@@ -8,45 +8,61 @@ That rule is sequential, but little crosses the border between two spans of slot
 due within a span leave at most two slots per lane idle, and only those are open to blocks that cross a border. So
 idle slots are passed up to ever wider spans, and each span then hands its blocks down to the part that serves them.
 The result is that of going slot by slot, while a task holds only one span's bounded share.
+
+That share grows with the number of lanes, so a crowded span is halved by urgency until its parts are small. Which
+slots the more urgent half takes does not depend on the order within it, and follows from a running count.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtally.operators.lineage import stage
+from roadtally.operators.slices import shuffle_partitions
 
 SPAN_SLOTS = 2048
 _LEAST_FAN_IN = 4
 _FREE_SLOT = 2**31 - 1
-_JOB = "struct<deadline: bigint, lane: int, block: bigint, release: bigint>"
 
 
-def fair_schedule(spark: SparkSession, quotas: Sequence[int], length: int, span_slots: int = SPAN_SLOTS) -> DataFrame:
+def fair_schedule(
+    spark: SparkSession, quotas: Sequence[int] | DataFrame, length: int, span_slots: int = SPAN_SLOTS
+) -> DataFrame:
     """For each `slot` below `length`, the `lane` that gets it, and its `block` with `release` and `deadline`.
 
-    Lane i has the weight `quotas[i] / sum(quotas)`, and equal deadlines go to the lesser lane. The quotas must be
-    positive with a sum below 10**18. `span_slots` changes only the work, never the result.
+    `quotas` is a table of `lane` and `quota`, or a list whose places are the lanes. A lane's weight is its share of
+    the quotas, and equal deadlines go to the lesser lane. The quotas must be positive with a sum below 10**18.
+    `span_slots` changes only the work, never the result.
     """
-    spans = [span_slots]
+    if not isinstance(quotas, DataFrame):
+        listed = F.from_json(F.lit(str(list(quotas))), "array<bigint>")
+        quotas = spark.range(1).select(F.posexplode(listed).alias("lane", "quota"))
+    lanes, period = (total or 1 for total in quotas.agg(F.count("*"), F.sum("quota")).first())
+    spans, fan_in = [span_slots], max(_LEAST_FAN_IN, span_slots // lanes)
     while spans[-1] < length:
-        spans.append(spans[-1] * max(_LEAST_FAN_IN, span_slots // len(quotas)))
+        spans.append(spans[-1] * fan_in)
+
+    def serve(rows: DataFrame, span: int) -> DataFrame:
+        crowd = min(fan_in * lanes, span if span < length else length + lanes)
+        return _serve(_in_tiers(rows, span, ((crowd - 1) // span_slots).bit_length()))
+
     holds = "release div {span} = (deadline - 1) div {span} AND deadline <= {length}"
     levels = (F.when(F.expr(holds.format(span=span, length=length)), level) for level, span in enumerate(spans))
-    jobs = _released_blocks(spark, quotas, length, span_slots).select(
+    jobs = _released_blocks(quotas, period, length, span_slots).select(
         F.coalesce(*levels, F.lit(len(spans) - 1)).alias("level"),
         F.col("release").alias("slot"),
         F.struct("deadline", "lane", "block", "release").alias("job"),
     )
     own = [jobs.where(F.col("level") == level).drop("level") for level in range(len(spans))]
 
-    idle = [spark.range(length).select(F.col("id").alias("slot"), F.lit(None).cast(_JOB).alias("job"))]
+    no_job = F.lit(None).cast(jobs.schema["job"].dataType)
+    idle = [spark.range(length).select(F.col("id").alias("slot"), no_job.alias("job"))]
     for span, inside in zip(spans[:-1], own):
-        idle.append(stage(_serve(idle[-1].union(inside), span).where("job IS NULL")))
+        idle.append(stage(serve(idle[-1].union(inside), span).where("job IS NULL")))
     served = own[0].limit(0)
     for span, inside, slots in reversed(list(zip(spans, own, idle))):
-        served = _serve(slots.union(inside).union(served), span)
+        served = serve(slots.union(inside).union(served), span)
     return stage(served.select("slot", "job.*"))
 
 
@@ -56,14 +72,13 @@ def _scaled(value: Column, numerator: Column, denominator: Column, round_up: boo
     return F.call_function("div", product + (denominator - 1) if round_up else product, denominator)
 
 
-def _released_blocks(spark: SparkSession, quotas: Sequence[int], length: int, span_slots: int) -> DataFrame:
+def _released_blocks(quotas: DataFrame, quota_sum: int, length: int, batch: int) -> DataFrame:
     """`lane`, `block`, `release` and `deadline` of every block that is released before slot `length`."""
-    period, quota, block = F.lit(max(sum(quotas), 1)).cast("long"), F.col("quota"), F.col("block")
-    lanes = F.posexplode(F.from_json(F.lit(str(list(quotas))), "array<bigint>")).alias("lane", "quota")
-    borders = F.col("id"), F.least(F.col("id") + span_slots, F.lit(length))
-    first, end = (_scaled(border, quota, period, round_up=True) for border in borders)
-    spans = spark.range(0, length, span_slots).select("id", lanes).where(first < end)
-    return spans.select("lane", "quota", F.explode(F.sequence(first, end - 1)).alias("block")).select(
+    period, quota, block, first = F.lit(quota_sum).cast("long"), F.col("quota"), F.col("block"), F.col("first")
+    lanes = quotas.withColumn("last", _scaled(F.lit(length), quota, period, round_up=True) - 1).where("last >= 0")
+    batches = lanes.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(batch))))
+    dealt = batches.repartition(min(shuffle_partitions(quotas.sparkSession), length // batch + 1), "lane", "first")
+    return dealt.withColumn("block", F.explode(F.sequence(first, F.least(first + batch - 1, "last")))).select(
         "lane",
         "block",
         _scaled(block, period, quota).alias("release"),
@@ -71,13 +86,30 @@ def _released_blocks(spark: SparkSession, quotas: Sequence[int], length: int, sp
     )
 
 
-def _serve(rows: DataFrame, span: int) -> DataFrame:
-    """Within each span, give every free `slot` the released `job` with the earliest deadline, or none.
+def _in_tiers(rows: DataFrame, span: int, halvings: int) -> DataFrame:
+    """Add each row's `span`, and its `tier` among `2 ** halvings`: a job's by urgency, a free slot's by who takes it.
 
     A row without a job is a free slot. In a row with one, `slot` only says to which span the job belongs.
     """
+    is_free, tier = F.isnull("job"), F.col("tier")
+    by_urgency = F.ntile(2**halvings).over(Window.partitionBy("span", is_free).orderBy("job")) - 1 if halvings else 0
+    rows = rows.withColumn("span", F.expr(f"slot div {span}"))
+    rows = rows.withColumn("tier", F.when(is_free, 0).otherwise(by_urgency))
+    for bit in reversed(range(halvings)):
+        in_time = Window.partitionBy("span", F.shiftright(tier, bit + 1))
+        in_time = in_time.orderBy(F.coalesce("job.release", "slot"), is_free, "job")
+        change = F.when(is_free, -1).otherwise(1 - F.getbit(tier, F.lit(bit)))
+        rows = rows.withColumn("balance", F.sum(change).over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+        # Urgent jobs less slots reach a new low just where a slot finds no urgent job waiting.
+        low = F.least(F.min("balance").over(in_time.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        rows = rows.withColumn("tier", tier + (F.col("balance") < low).cast("int") * 2**bit).drop("balance")
+    return rows
+
+
+def _serve(rows: DataFrame) -> DataFrame:
+    """Within each tier of a span, give every free `slot` the released `job` with the earliest deadline, or none."""
     slots, jobs = (F.sort_array(F.collect_list(item)) for item in (F.when(F.isnull("job"), F.col("slot")), "job"))
-    spans = rows.groupBy(F.expr(f"slot div {span}")).agg(slots.alias("slots"), jobs.alias("jobs"))
+    spans = rows.groupBy("span", "tier").agg(slots.alias("slots"), jobs.alias("jobs"))
     winners = F.transform(_most_urgent(F.col("slots"), F.col("jobs.release")), lambda place: F.get("jobs", place))
     return spans.where("size(slots) > 0").select(F.inline(F.arrays_zip("slots", winners)).alias("slot", "job"))
 

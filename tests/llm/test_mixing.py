@@ -66,12 +66,26 @@ def test_a_tiny_source_keeps_its_share_and_no_source_drifts_from_its_target(spar
 def test_a_hot_source_is_toned_down_and_tiny_ones_neither_vanish_nor_end_the_mixture(spark):
     sources = ["hot"] * 900 + ["a"] * 50 + ["b"] * 50 + [f"tiny{number}" for number in range(17)]
     docs = documents(spark, [(doc_id, "text", None, source) for doc_id, source in enumerate(sources)])
-    mixed = mix_documents(docs, tempered_weights(docs), max_lanes=3)
+    mixed = mix_documents(docs, tempered_weights(docs))
     assert mixed.columns == docs.columns
     order = [row["source"][:4] for row in rows_of(mixed)]
     counts = Counter(order)
     assert 200 <= counts["hot"] <= 225 and min(counts["a"], counts["b"]) >= 49 and counts["tiny"] >= 16
-    assert {"hot", "a", "b", "tiny"} == set(order[:20])
+    weights = {source: Fraction(weight) for source, weight in tuples_of(tempered_weights(docs), "source", "weight")}
+    assert order == [source[:4] for _, source, *_ in slot_by_slot(weights, Counter(sources))]
+
+
+def test_each_of_very_many_sources_follows_its_own_weight_whatever_its_size(spark):
+    weights = {f"site{number}": 20 + number % 7 for number in range(1100)} | {"bulk": 1, "web": 4000}
+    sizes = dict.fromkeys(weights, 1) | {"bulk": 3000, "web": 400}
+    rows = [(doc_id, None, None, source) for source, size in sizes.items() for doc_id in range(size)]
+    plan = schedule_sources(documents(spark, rows), weights, span_slots=512)
+    found = tuples_of(plan, "slot", "source", "block", "release", "deadline", "weight", "in_mixture")
+    assert [row[:5] for row in found if row[6]] == slot_by_slot(weights, sizes)
+    total = sum(weights.values())
+    assert {row[1]: row[5] for row in found} == pytest.approx({s: weight / total for s, weight in weights.items()})
+    surplus = [row[1:3] for row in found if not row[6]]
+    assert [row[0] for row in found] == list(range(len(rows))) and surplus == sorted(surplus)
 
 
 def test_weights_can_be_shares_of_the_characters(spark):
