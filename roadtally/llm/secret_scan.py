@@ -2,13 +2,17 @@
 
 A byte-pair vocabulary spells words and names with several characters per token, but needs a token for every one
 or two characters of a random string. Digests and identifiers are random or terse without being secret, so
-they are set aside before that test.
+they are set aside before that test. What is shaped like a name or a path is judged by its runs of letters.
 """
 
 import base64
+import math
+from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise, product
 from pathlib import Path
+from string import ascii_lowercase
 
 import pyarrow as pa
 import regex
@@ -44,10 +48,11 @@ HARMLESS = {
     "UUID": r"(?i:([a-z]+[-_/])*[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})",
     "ULID": r"[0-7][0-9A-HJKMNP-TV-Z]{25}",
     "number, date or time": r"[-+/_0-9TZ]+",
-    "name or path made of words and numbers": r"[-_/]*+(([A-Z]?[a-z]++|[A-Z]++)?[0-9]*+([-_/]++|$)){2,}(?<=[-_/].*)",
     "name in camel case": r"[a-z]*+([A-Z][a-z]{2,}+[0-9]{0,3}+){2,}",
 }
 _HARMLESS = regex.compile("|".join(f"(?:{form})" for form in HARMLESS.values()))
+_NAME_OR_PATH = regex.compile(r"[-_/]*+(([A-Z]?[a-z]++|[A-Z]++)?[0-9]*+([-_/]++|$)){2,}(?<=[-_/].*)")
+_NAME_PART = regex.compile("([a-z]+)[0-9]*")
 
 
 @dataclass(frozen=True)
@@ -56,6 +61,8 @@ class TokenEfficiencyTest:
 
     Strings of at least `min_length` characters fail at `max_ratio` or below. Rare words tokenize worse than common
     ones, so a string spelled like a word, in letters of one case, needs `min_word_length` and `max_word_ratio`.
+    Several such runs with separators need `min_length` letters and `max_word_ratio`. Short of that, they still fail
+    at `max_ratio` if their pairs of letters are `min_odds` times likelier by chance than in the vocabulary's words.
     """
 
     ranks: bytes
@@ -63,12 +70,26 @@ class TokenEfficiencyTest:
     max_ratio: float = 1.9
     min_word_length: int = 24
     max_word_ratio: float = 1.75
+    min_odds: float = 1000.0
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
         return tiktoken.Encoding("secret-scan", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def _pair_log_odds(self) -> dict[tuple[str, str], float]:
+        """How much likelier a letter follows another, or the space before a word, by chance than in language."""
+        tokens = (token.strip() for token in self._encoding.token_byte_values())
+        words = [token.decode() for token in tokens if len(token) > 1 and token.isalpha() and token.islower()]
+        letters, leads = Counter("".join(words) + ascii_lowercase), Counter("".join(word[:-1] for word in words))
+        pairs, log_odds = Counter(pair for word in words for pair in pairwise(word)), {}
+        for lead, letter in product(f" {ascii_lowercase}", ascii_lowercase):
+            anywhere = letters[letter] / letters.total()
+            following = pairs[lead, letter] / leads[lead] if leads[lead] else anywhere
+            log_odds[lead, letter] = -math.log(len(ascii_lowercase) * (anywhere + following) / 2)
+        return log_odds
+
     def characters_per_token(self, candidate: str) -> float:
         """Long strings are encoded in pieces, as merging takes time quadratic in a piece's length."""
         pieces = (candidate[start : start + 256] for start in range(0, len(candidate), 256))
@@ -77,12 +98,30 @@ class TokenEfficiencyTest:
     def is_random(self, candidate: str) -> bool:
         if len(set(candidate)) < self.min_length // 2 or _HARMLESS.fullmatch(candidate):
             return False
-        like_a_word = candidate.isalpha() and (candidate[1:].islower() or candidate.isupper())
-        if like_a_word:
-            is_long = len(candidate) >= self.min_word_length
-            return is_long and self.characters_per_token(candidate.lower()) <= self.max_word_ratio
+        if candidate.isalpha() and (candidate[1:].islower() or candidate.isupper()):
+            return self._are_random_letters([candidate.lower()])
+        if _NAME_OR_PATH.fullmatch(candidate):
+            return self._has_random_parts(candidate.lower())
         return self.characters_per_token(candidate) <= self.max_ratio
 
+    def _has_random_parts(self, name: str) -> bool:
+        """Words around a key would hide it, so the parts are also tested `min_length` characters at a time."""
+        parts = list(_NAME_PART.finditer(name))
+        runs = [part[1] for part in parts]
+        for first, part in enumerate(parts):
+            ends = (at + 1 for at in range(first, len(parts)) if parts[at].end() - part.start() >= self.min_length)
+            if (end := next(ends, None)) and self._are_random_letters(runs[first:end]):
+                return True
+        return bool(runs) and self._are_random_letters(runs)
+
+    def _are_random_letters(self, runs: list[str]) -> bool:
+        letters = sum(map(len, runs))
+        ratio = letters / sum(round(len(run) / self.characters_per_token(run)) for run in runs)
+        if ratio > self.max_word_ratio or letters < (self.min_word_length if len(runs) == 1 else self.min_length):
+            log_odds = (self._pair_log_odds[pair] for run in runs for pair in pairwise(f" {run}"))
+            return ratio <= self.max_ratio and sum(log_odds) >= math.log(self.min_odds)
+        return True
+
     def detector(self) -> Detector:
         run = f"[A-Za-z0-9+/_-]{{{self.min_length},}}"
         whole_run = rf"(?<![\w+/-])({run}+)(?!\w)={{0,2}}"

@@ -65,6 +65,21 @@ def test_digests_identifiers_and_words_are_left_alone(token_test):
     assert not list(filter(token_test.is_random, harmless))
 
 
+def test_one_case_keys_are_redacted_although_shaped_like_names_or_words(spark):
+    # These keys are made up for the test.
+    keys = [
+        "key_qzxwvjkhtrpmnbdfgsxkwqzj",
+        "qzxw-vjkh-trpm-nbdf",
+        "QZXW-VJKH-TRPM-NBDF",
+        "production/database/connection_qzxw-vjkh-trpm-nbdf/settings",
+        "qzxwvjkhtrpmnbdf",
+        "QZXWVJKHTRPMNBDFGSXKWQZ",
+    ]
+    names = ["etc/nginx/conf/ssl_dhparam", "aws_sdk_cpp_s3_crt", "MAX_CONNECTION_RETRIES", "x86_64-v3-2024-01-20"]
+    found = tuples_of(redact_secrets(documents(spark, enumerate(keys + names))), "doc_id", "text")
+    assert [text for _, text in found] == ["[REDACTED]"] * len(keys) + names
+
+
 def test_odd_rows_match_the_plain_patterns(spark):
     rows = [
         (1, None),
