@@ -12,7 +12,7 @@ from roadtally.functions.clock import LOCAL_ZONE
 from roadtally.ingest.packets import HEARTBEAT_CODES_ABOVE
 from roadtally.positions.vehicles import current_vehicles
 from roadtally.sinks.runs import new_run
-from roadtally.sources.tables import Tables, read_feed, read_table
+from roadtally.sources.tables import FEED_SCHEMAS, Tables, read_feed, read_table
 
 # The channels that carry engine speed, coolant temperature and battery voltage, and the status packets' codes.
 TELEMETRY_SIGNALS = {"rpm": "XQ_0007_00_31@int", "coolant": "XQ_0007_00_44@double"}
@@ -65,7 +65,8 @@ def erase_vehicles(vehicles: DataFrame, tables: Tables, *, output: str | None =
     spark, eraser, removed = vehicles.sparkSession, Eraser(vehicles), []
     with new_run(spark, output) as run:
         for name in OWNERS:
-            erasure = eraser.erase(name, read_feed(spark, tables, name))
+            read = read_feed if name in FEED_SCHEMAS else read_table
+            erasure = eraser.erase(name, read(spark, tables, name))
             if trace := eraser.traces_in(name, run.write_table(f"{name}.parquet", erasure.cleaned)).first():
                 raise RuntimeError(f"the cleaned {name} still holds vehicle {trace.owner!r}")
             removed.append(erasure.removed.withColumn("source", F.lit(name)))

@@ -294,6 +294,18 @@ def test_erasure_leaves_everything_else_byte_for_byte(spark, tmp_path):
     assert tuples_of(cleaned["fault_bundles"], "seq", "value") == expected
 
 
+def test_erasure_takes_large_counter_tables_in_one_file(spark, tmp_path):
+    ids = [hashlib.sha256(str(number).encode()).hexdigest() for number in range(10_000)]
+    rows = [{"flag": vclid, "vclid": vclid, "datetime": "2024-01-20", "type": "HB", "amount": 1} for vclid in ids]
+    names, output = ["notification_counters", "packet_counters"], str(tmp_path / "out")
+    tables = write_tables(tmp_path, **dict.fromkeys(names, rows))
+    certificate = archive.erase_vehicles(spark.createDataFrame([ids[:1]], "vclid string"), tables, output=output)
+    assert tuples_of(certificate.where("erased > 0")) == [(ids[0], name, 1, 0) for name in names]
+    for name in names:
+        cleaned = spark.read.parquet(current_run(spark, output) / f"{name}.parquet")
+        assert tuples_of(cleaned, "vclid") == sorted(zip(ids[1:]))
+
+
 def test_a_backfill_rewrites_only_its_days(spark, sample, tmp_path):
     counters.merge_notification_counters(spark, sample.tables, output=str(tmp_path))
     counters.counter_backfill(spark, sample.tables, first_day="2024-01-21", last_day="2024-01-22", output=str(tmp_path))
