@@ -1,5 +1,7 @@
 """Trips that depart from the usual way between their zones."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from roadtally.operators.lineage import checkpoint
 from roadtally.operators.lookup import Lookup
 from roadtally.operators.medians import medians
 from roadtally.operators.runs import runs
-from roadtally.operators.slices import slice_by_time
+from roadtally.operators.slices import sized_shuffles, slice_by_time
 
 CELLS_PER_DEGREE = 200
 # A route is known once it has this many trips, and a place is on it if this share of the others pass near.
@@ -21,6 +23,8 @@ MIN_ROUTE_TRIPS, MIN_USUAL_SHARE = 4, 0.2
 DETOUR_KM, DETOUR_SHARE = 2.0, 0.25
 # A stop counts from this length and this distance from the trip's ends. It is usual where this many trucks stop.
 MIN_STOP_SECONDS, TERMINAL_KM, USUAL_STOP_VEHICLES = 3 * MINUTE, 1.0, 3
+# A task holds each visit of a cell once for every cell around it, so it takes fewer of them than of points.
+POINTS_PER_TASK, VISITS_PER_TASK = 300_000, 100_000
 
 
 def route_anomalies(track: DataFrame) -> DataFrame:
@@ -30,6 +34,11 @@ def route_anomalies(track: DataFrame) -> DataFrame:
     went that way to tell a detour. The other columns hold the evidence.
     """
     track = checkpoint(track.select("vclid", "ts", "lon", "lat", "v"))
+    with sized_shuffles(track.sparkSession, track.count(), POINTS_PER_TASK):
+        return checkpoint(_judged_trips(track))
+
+
+def _judged_trips(track: DataFrame) -> DataFrame:
     points = trip_points(track)
     cell = cell_at("lon", "lat", CELLS_PER_DEGREE).alias("cell")
     visits = checkpoint(traces(points).groupBy(*TRIP, cell).agg(F.sum("km").alias("cell_km")))
@@ -61,11 +70,15 @@ def route_anomalies(track: DataFrame) -> DataFrame:
 
 def _off_route(visits: DataFrame, journeys: Lookup, routes: Lookup) -> DataFrame:
     """Each trip's distance through places that few other trips on its route come near."""
+    tasks = max(math.ceil(visits.count() / VISITS_PER_TASK), visits.sparkSession.sparkContext.defaultParallelism)
     visits = journeys.attach(visits).select(*TRIP, *ROUTE, "cell", "cell_km")
+    # With a trip in one task, its surroundings are made distinct there, and only counts are shuffled.
     passing = (
-        visits.select(*TRIP, *ROUTE, F.explode(neighbouring_cells("cell")).alias("cell"))
+        visits.repartition(tasks, *TRIP)
+        .select(*TRIP, *ROUTE, F.explode(neighbouring_cells("cell")).alias("cell"))
+        .distinct()
         .groupBy(*ROUTE, "cell")
-        .agg(F.count_distinct(*TRIP).alias("passing"))
+        .agg(F.count("*").alias("passing"))
     )
     rare = routes.attach(passing).where(f"passing - 1 < (route_trips - 1) * {MIN_USUAL_SHARE}")
     strayed = Lookup(rare.select(*ROUTE, "cell"), [*ROUTE, "cell"]).attach(visits)

@@ -5,12 +5,13 @@ import random
 
 import pytest
 
-from roadtally.analytics import convoys
+from roadtally.analytics import convoys, routes
 from roadtally.analytics.roads import road_map
 from roadtally.analytics.routes import route_anomalies
+from roadtally.operators.lineage import checkpoint
 from roadtally.plans import network
 from tests.brute_force import grouped
-from tests.support import at, rows_of, tuples_of
+from tests.support import assert_same_rows, at, rows_of, tuples_of
 
 TRACK = "vclid string, ts timestamp, lon double, lat double, v double"
 WEST, EAST, NORTH, MIDDLE = 112.02 + 33.02j, 112.22 + 33.06j, 112.10 + 33.14j, 112.12 + 33.04j
@@ -100,6 +101,22 @@ def test_the_roads_explain_most_of_the_distance_driven(spark, sample):
     assert matched / sum(row["km"] for row in sample["trips"]) == pytest.approx(0.95, abs=0.06)
 
 
+def test_a_longer_track_gets_more_tasks_and_the_same_verdicts(spark, monkeypatch):
+    tracks = [drive(f"usual{truck}", WEST, EAST) for truck in range(60)] + [drive("detour", WEST, MIDDLE + 0.03j, EAST)]
+    track = spark.createDataFrame(itertools.chain(*tracks), TRACK)
+    expected, partitions, tasks = rows_of(route_anomalies(track)), spark.conf.get("spark.sql.shuffle.partitions"), []
+
+    def measured(rows):
+        stored = checkpoint(rows)
+        tasks.append(stored.rdd.getNumPartitions())
+        return stored
+
+    monkeypatch.setattr(routes, "checkpoint", measured)
+    monkeypatch.setattr(routes, "POINTS_PER_TASK", track.count() // 12, raising=False)
+    assert_same_rows(route_anomalies(track), expected)
+    assert min(tasks[1:]) >= 12 and spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_planted_detours_and_stops_are_flagged_and_nothing_else(spark):
     tracks = [drive(f"usual{truck}", WEST, EAST) for truck in range(8)] + [
         drive("detour", WEST, MIDDLE + 0.03j, EAST),
