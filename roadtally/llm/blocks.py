@@ -26,10 +26,19 @@ def block_count(rows: DataFrame, total_bytes: int, block_bytes: int = BLOCK_BYTE
     return max(1, math.ceil(total_bytes / block_bytes), for_the_tasks)
 
 
-def in_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+def bucket_count(rows: DataFrame, total_bytes: int, block_bytes: int = BLOCK_BYTES) -> int:
+    """As few buckets as keep each small and the cores busy, since every block sends a row to every bucket."""
+    return max(math.ceil(total_bytes / block_bytes), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def text_bytes(rows: DataFrame) -> int:
+    """About the size of the rows of `doc_id` and `text`."""
+    return rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+
+
+def in_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES, total_bytes: int | None = None) -> tuple[DataFrame, int]:
     """The rows of `doc_id` and `text` with the number of their `block`, and how many blocks there are."""
-    total_bytes = rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    count = block_count(rows, total_bytes, block_bytes)
+    count = block_count(rows, text_bytes(rows) if total_bytes is None else total_bytes, block_bytes)
     return rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), count).cast("int")), count
 
 

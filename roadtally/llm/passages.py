@@ -6,7 +6,8 @@ and name the same source, the two passages are compared exactly.
 
 The first holder settles most repeats with linear work, however many documents share a passage. But it may have only
 a part or a loose version of the passage. So the stretches that recur are also checked word for word among each other,
-and one that could still lose a word is compared with all the distinct earlier holders of its min-hashes, tile by tile.
+and one that could still lose a word is compared, tile by tile, with every distinct earlier stretch that could be its
+source. Its rarest shingles tell which those are.
 """
 
 import math
@@ -18,8 +19,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.llm.arrays import bounded_batches, find, offsets_of, owners_of, places_of, run_offsets
-from roadtally.llm.blocks import BLOCK_BYTES, documents_of, entries, in_blocks, to_blocks, to_buckets
+from roadtally.llm.arrays import (
+    bounded_batches,
+    bytes_of,
+    find,
+    offsets_of,
+    owners_of,
+    places_of,
+    row_sums,
+    run_offsets,
+)
+from roadtally.llm.blocks import (
+    BLOCK_BYTES,
+    bucket_count,
+    documents_of,
+    entries,
+    in_blocks,
+    text_bytes,
+    to_blocks,
+    to_buckets,
+)
 from roadtally.llm.compact_windows import compact_windows, join_intervals
 from roadtally.llm.spans import replace_spans
 from roadtally.llm.tables import one_row_per_id, store, whole_text
@@ -31,9 +50,13 @@ _PASSAGE_TYPES = pa.schema(
     dict.fromkeys(["doc_id", "start", "end", "n_words", "source_id"], pa.int64()) | {"similarity": pa.float64()}
 )
 _EXCERPT_SCHEMA = "doc_id bigint, start bigint, text string, source_id bigint, source_start bigint, source_end bigint"
-_STRETCH_SCHEMA = "doc_id bigint, start bigint, text string, open array<int>"
+# Both have a byte per shingle: the bits in the number of other documents that hold it, and whether one is earlier.
+_STRETCH_SCHEMA = "doc_id bigint, start bigint, text string, spread binary, is_old binary"
+_UNCUT_SCHEMA = f"{_STRETCH_SCHEMA}, open array<int>, keys array<bigint>, anchor bigint"
+_UNCUT_TYPES = pa.schema({"open": pa.list_(pa.int32()), "keys": pa.list_(pa.int64()), "anchor": pa.int64()})
 _IN_ORDER = [("doc_id", "ascending"), ("start", "ascending")]
 _ROUNDING = 1e-6
+_PLACES_AT_ONCE = 2**20
 
 
 def repeated_passages(
@@ -60,8 +83,10 @@ def repeated_passages(
         raise ValueError("need 0 < shingle_words <= min_words, 0 < min_agreeing <= hashes and 0 < threshold <= 1")
     search = _Search(min_words, shingle_words, threshold, hashes, min_agreeing)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).dropna()
-    extent = ("from", "to")
-    excerpts = store(_with_first_holders(texts, block_bytes, search.windows, search.excerpts, _EXCERPT_SCHEMA, extent))
+    size, extent = text_bytes(texts), ("from", "to")
+    excerpts = store(
+        _with_first_holders(texts, size, block_bytes, search.windows, search.excerpts, _EXCERPT_SCHEMA, extent, store)
+    )
 
     place = ["source_id", "source_start", "source_end"]
     candidates = excerpts.where("source_id IS NOT NULL")
@@ -72,13 +97,18 @@ def repeated_passages(
     verified = store(pairs.mapInArrow(lambda batches: search.verify(batches), PASSAGE_SCHEMA))
 
     recurring = excerpts.where("source_id IS NULL").select("doc_id", "start", "text")
-    stretches = store(_with_first_holders(recurring, block_bytes // 2, search.shingles, search.dense, _STRETCH_SCHEMA))
+    stretches = store(
+        _with_first_holders(
+            recurring, text_bytes(recurring), block_bytes // 2, search.shingles, search.dense, _STRETCH_SCHEMA
+        )
+    )
+    dense = stretches.select(*recurring.columns)
     verbatim = _with_first_holders(
-        stretches.drop("open"), block_bytes // 2, search.phrases, search.verbatim, PASSAGE_SCHEMA
+        dense, text_bytes(dense), block_bytes // 2, search.phrases, search.verbatim, PASSAGE_SCHEMA
     )
     covered = F.expr("exact.doc_id = near.doc_id AND near.start <= exact.start AND exact.end <= near.end")
     found = verified.union(store(verbatim.alias("exact").join(verified.alias("near"), covered, "left_anti")))
-    return found.union(_from_all_holders(stretches, found, search, max(1, block_bytes // 4)))
+    return found.union(_from_all_holders(stretches, found, search, max(1, block_bytes // 4), max(size, block_bytes)))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -113,17 +143,22 @@ class _Keyed:
 
 def _with_first_holders(
     texts: DataFrame,
+    total_bytes: int,
     block_bytes: int,
     keyed_of: Callable[[pa.Table], _Keyed],
     finish: Callable[[_Keyed, dict[str, np.ndarray]], pa.Table],
     schema: str,
     extent: tuple[str, ...] = (),
+    keep: Callable[[DataFrame], DataFrame] = lambda answers: answers,
 ) -> DataFrame:
     """Run `finish` on each block's intervals whose key another document has too, given that key's first holder.
 
     The holder is described by its id, `holder`, and if `extent` has two names, by its characters with that key.
+    `spread` is the bit length of the number of other holders. If `keep` stores the answers, the disk that the
+    questions took is free again before the result is written.
     """
-    blocks, buckets = in_blocks(texts, block_bytes)
+    blocks, _ = in_blocks(texts, block_bytes, total_bytes)
+    buckets = bucket_count(texts, total_bytes, block_bytes)
     columns = ["key", "holder", *extent]
     lists = ", ".join(f"`{name}` array<{'int' if name in extent else 'bigint'}>" for name in columns)
 
@@ -131,92 +166,133 @@ def _with_first_holders(
         keyed = keyed_of(block)
         order = np.lexsort((keyed.first, keyed.key))
         runs, ids = run_offsets(keyed.key[order]), keyed.doc_ids(keyed.first)
-        first, last = order[runs[:-1]], order[runs[1:] - 1]
+        first, is_further = order[runs[:-1]], ids[order] != np.roll(ids[order], 1)
+        is_further[runs[:-1]] = False
+        further = row_sums(is_further, runs).clip(max=np.iinfo(np.int16).max).astype(np.int16)
         bounds = (bound.astype(np.int32) for bound in keyed.characters(keyed.first[first], keyed.end[first]))
         described = {"key": keyed.key[first], "holder": ids[first], **dict(zip(extent, bounds))}
-        return to_buckets(block, keyed.key[first] % buckets, **described, several=ids[first] != ids[last])
+        return to_buckets(block, keyed.key[first] % buckets, **described, further=further)
 
     def answer(questions: pa.Table) -> pa.Table:
         asked = {name: entries(questions, name) for name in columns}
         groups = pa.array(asked["key"]).dictionary_encode().indices.to_numpy()
-        shared = np.flatnonzero((np.bincount(groups)[groups] > 1) | entries(questions, "several"))
+        spreads = np.frexp(np.bincount(groups, entries(questions, "further") + 1.0) - 1)[1].astype(np.int8)
+        shared = np.flatnonzero(spreads[groups])
         shared = shared[np.lexsort((asked["holder"][shared], groups[shared]))]
         runs = run_offsets(groups[shared])
         firsts = shared[runs[owners_of(runs)]]
-        return to_blocks(questions, shared, **{name: values[firsts] for name, values in asked.items()})
+        described = {name: values[firsts] for name, values in asked.items()}
+        return to_blocks(questions, shared, **described, spread=spreads[groups[shared]])
 
     def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
         keyed = keyed_of(block)
         known = find(keyed.key, entries(answers, "key"))
         keyed.key, keyed.first, keyed.end = (values[known >= 0] for values in (keyed.key, keyed.first, keyed.end))
-        return finish(keyed, {name: entries(answers, name)[known[known >= 0]] for name in columns})
+        return finish(keyed, {name: entries(answers, name)[known[known >= 0]] for name in [*columns, "spread"]})
 
-    questions = blocks.groupBy("block").applyInArrow(ask, f"bucket int, block int, {lists}, several array<boolean>")
-    answers = questions.groupBy("bucket").applyInArrow(answer, f"block int, {lists}")
+    questions = blocks.groupBy("block").applyInArrow(ask, f"bucket int, block int, {lists}, further array<short>")
+    answers = keep(questions.groupBy("bucket").applyInArrow(answer, f"block int, {lists}, spread array<byte>"))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
 
 
-def _from_all_holders(stretches: DataFrame, found: DataFrame, search: "_Search", tile_bytes: int) -> DataFrame:
-    """For each `open` word of the stretches that is not `found` yet, the passage around it with the least source.
+def _from_all_holders(
+    stretches: DataFrame, found: DataFrame, search: "_Search", tile_bytes: int, wave_bytes: int
+) -> DataFrame:
+    """For each word of the stretches that is not `found` yet, the passage around it with the least source, if any.
 
-    Stretches with such words are dealt into blocks. A block meets every earlier stretch that has enough of its
-    min-hashes, in tiles of about `tile_bytes` a side, so a common passage makes no large task and no row per pair.
+    Stretches that could lose such a word are dealt into groups, like ones together. A group meets the earlier holders
+    of its members' `keys`, so a stretch goes to a few groups however many there are, and no pair becomes a row.
     """
-
-    def dealt(count: Column | int) -> Column:
-        return F.pmod(F.xxhash64("doc_id", "start"), count)
-
     # Later copies of a stretch are cut whole as exact repeats, and as sources they add nothing to the first.
     digested = stretches.withColumn("digest", F.unhex(F.sha2("text", 256)))
     firsts = digested.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     cuts = found.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("cuts"))
     marked = digested.join(firsts, ["digest", "doc_id"]).drop("digest").join(cuts, "doc_id", "left")
-    distinct = store(marked.mapInArrow(lambda batches: search.uncut(batches), _STRETCH_SCHEMA))
+    distinct = store(marked.mapInArrow(lambda batches: search.uncut(batches), _UNCUT_SCHEMA))
 
-    unsettled = distinct.where("size(open) > 0")
-    if not (total_bytes := unsettled.agg(F.sum(F.octet_length("text"))).first()[0]):
+    unsettled = distinct.where("anchor IS NOT NULL")
+    if not (total_bytes := text_bytes(unsettled)):
         return found.limit(0)
-    block = dealt(math.ceil(total_bytes / tile_bytes)).alias("block")
-    asked, held = (
-        rows.mapInArrow(lambda batches: search.min_hashes(batches), "doc_id bigint, start bigint, key bigint")
-        for rows in (unsettled, distinct)
+    # Half a tile on average, so that only a group with a large family has to be divided.
+    group = F.pmod("anchor", math.ceil(2 * total_bytes / tile_bytes)).alias("group")
+    askers = unsettled.select(group, "doc_id", "start", "text", "open", "keys")
+    asked = askers.select("group", "doc_id", F.explode("keys").alias("key"))
+    wanted = asked.groupBy("group", "key").agg(F.max("doc_id").alias("last_asker"))
+    held = distinct.select(*stretches.columns).mapInArrow(
+        lambda batches: search.offered(batches), "doc_id bigint, start bigint, key bigint"
     )
-    wanted = asked.groupBy(block, "key").agg(F.max("doc_id").alias("last_asker"))
-    agreeing = held.join(wanted, "key").where("doc_id < last_asker").groupBy("block", "doc_id", "start").count()
-    partners = store(agreeing.where(F.col("count") >= search.min_agreeing).drop("count"))
-    sizes = partners.join(distinct.select("doc_id", "start", F.octet_length("text").alias("size")), ["doc_id", "start"])
-    tiles = sizes.groupBy("block").agg(F.ceil(F.sum("size") / tile_bytes).alias("tiles"))
-
-    askers = unsettled.select("*", block).join(tiles, "block")
-    askers = askers.selectExpr("block AS asking", "explode(sequence(0, tiles - 1)) AS tile", *unsettled.columns)
-    sources = partners.join(distinct, ["doc_id", "start"]).join(F.broadcast(tiles), "block")
-    source = F.struct("doc_id", "start", "text").alias("row")
-    sources = sources.select("block", dealt(F.col("tiles")).alias("tile"), source)
-    tiled = askers.groupBy("asking", "tile").cogroup(sources.groupBy("block", "tile"))
-    schema = f"{PASSAGE_SCHEMA}, source_start bigint, words array<bigint>"
-    passages = tiled.applyInArrow(lambda ours, theirs: search.compare(ours, theirs), schema)
+    earlier = held.join(wanted, "key").where("doc_id < last_asker")
+    partners = store(earlier.select("group", "doc_id", "start").distinct())
+    sources = partners.join(distinct.select("doc_id", "start", "text"), ["doc_id", "start"])
+
+    schema, least = f"{PASSAGE_SCHEMA}, source_start bigint, words array<bigint>", None
     passage = F.struct("source_id", "source_start", "start", "end", "n_words", "similarity").alias("passage")
-    by_word = passages.select("doc_id", F.explode("words").alias("word"), passage)
-    least = by_word.groupBy("doc_id", "word").agg(F.min("passage").alias("passage"))
-    return store(least.select("doc_id", "passage.*").select(*_PASSAGE_TYPES.names).distinct())
+    for asking, offering in _in_tiles(askers, sources, tile_bytes, wave_bytes):
+        tiled = asking.groupBy("tile").cogroup(offering.groupBy("tile"))
+        passages = tiled.applyInArrow(lambda ours, theirs: search.compare(ours, theirs), schema)
+        by_word = passages.select("doc_id", F.explode("words").alias("word"), passage)
+        so_far = by_word if least is None else by_word.union(least)
+        least = store(so_far.groupBy("doc_id", "word").agg(F.min("passage").alias("passage")))
+    return least.select("doc_id", "passage.*").select(*_PASSAGE_TYPES.names).distinct()
+
+
+def _in_tiles(
+    askers: DataFrame, sources: DataFrame, tile_bytes: int, wave_bytes: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Both sides as `tile` and `row`, so that every asker and source of a `group` share exactly one tile.
+
+    A tile has about `tile_bytes` of text a side. The tiles of a large group hold many copies of its texts, so they
+    come in one wave or more of about `wave_bytes`, and only one wave at a time need lie on disk.
+    """
+
+    def measured(rows: DataFrame, side: str) -> DataFrame:
+        size = F.sum(F.octet_length("text"))
+        return rows.groupBy("group").agg(size.alias(f"{side}_bytes"), F.ceil(size / tile_bytes).alias(f"{side}_parts"))
+
+    sizes = store(measured(askers, "asker").join(measured(sources, "source"), "group"))
+    total_bytes = sizes.selectExpr("sum(asker_bytes * source_parts + source_bytes * asker_parts)").first()[0]
+    waves = math.ceil((total_bytes or 1) / wave_bytes)
+
+    def dealt(rows: DataFrame, side: str, other: str, wave: int) -> DataFrame:
+        return (
+            rows.join(F.broadcast(sizes), "group")
+            .withColumn(side, F.pmod(F.xxhash64("doc_id", "start"), f"{side}_parts"))
+            .selectExpr("*", f"explode(sequence(0, {other}_parts - 1)) AS {other}")
+            .select(F.concat_ws(":", "group", "asker", "source").alias("tile"), F.struct(*rows.columns).alias("row"))
+            .where(F.pmod(F.xxhash64("tile"), waves) == wave)
+        )
+
+    return ((dealt(askers, "asker", "source", wave), dealt(sources, "source", "asker", wave)) for wave in range(waves))
 
 
 class _ShingleIndex:
-    """Which of some texts hold each shingle."""
+    """Which of some texts hold each shingle, and where first. A place counts through all the texts, end to end."""
 
     def __init__(self, texts: list[np.ndarray]):
-        distinct = [np.unique(shingles) for shingles in texts]
-        shingles = np.concatenate(distinct)
-        order = np.argsort(shingles)
-        self._shingles, self._size = shingles[order], len(texts)
-        self._holders = owners_of(offsets_of([len(own) for own in distinct]))[order]
-
-    def matches(self, shingles: np.ndarray) -> np.ndarray:
-        """For each text, how many of these shingles it holds."""
-        distinct, times = np.unique(shingles, return_counts=True)
-        first, end = (np.searchsorted(self._shingles, distinct, side) for side in ("left", "right"))
-        holders = self._holders[np.repeat(first, end - first) + places_of(offsets_of(end - first))]
-        return np.bincount(holders, np.repeat(times, end - first), self._size)
+        shingles, owners = np.concatenate(texts), owners_of(offsets_of([len(own) for own in texts]))
+        is_first = _is_first(shingles + rehash(owners.astype(np.uint64)))
+        self._places = np.flatnonzero(is_first)[np.argsort(shingles[is_first])].astype(np.int32)
+        self._shingles, self._holders, self._size = shingles[self._places], owners[self._places], len(texts)
+        self.firsts_before = offsets_of(is_first)
+
+    def holders(self, shingles: np.ndarray) -> np.ndarray:
+        """Which texts hold any of these shingles."""
+        return np.bincount(self._holders[self._entries(shingles)[1]], minlength=self._size) > 0
+
+    def places(self, shingles: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """For each of these texts, a row with the first place of each shingle in it, or -1."""
+        distinct, inverse = np.unique(shingles, return_inverse=True)
+        columns, found = self._entries(distinct)
+        rows, table = np.full(self._size, len(texts)), np.full((len(texts) + 1, len(distinct)), -1, np.int32)
+        rows[texts] = np.arange(len(texts))
+        table[rows[self._holders[found]], columns] = self._places[found]
+        return table[:-1].take(inverse, axis=1)
+
+    def _entries(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first, end = (np.searchsorted(self._shingles, shingles, side) for side in ("left", "right"))
+        offsets = offsets_of(end - first)
+        asked = owners_of(offsets)
+        return asked, (first - offsets[:-1])[asked] + np.arange(len(asked))
 
 
 @dataclass(frozen=True)
@@ -302,22 +378,22 @@ class _Search:
     def dense(self, shared: _Keyed, held: dict[str, np.ndarray]) -> pa.Table:
         """The stretches that share enough shingles with other documents to hold a passage or its source.
 
-        `open` has the edges of the runs of words that a passage could cover if all earlier documents were one source.
+        They come with the `spread` of each shingle, and whether it `is_old`: held by an earlier document.
         """
         shingles, offsets = self._shingles(shared.rows["text"])
-        in_stretch = shingles + rehash(shared.row_of_word.astype(np.uint64))
-        is_first = find(in_stretch, in_stretch) == np.arange(len(shingles))
-        is_shared, is_old = np.zeros((2, len(shingles)), bool)
-        is_shared[shared.first], is_old[shared.first] = True, held["holder"] < shared.doc_ids(shared.first)
-        kept, edges = [], []
+        is_first = _is_first(shingles + rehash(shared.row_of_word.astype(np.uint64)))
+        spread, is_old = np.zeros((2, len(shingles)), np.int8)
+        spread[shared.first], is_old[shared.first] = held["spread"], held["holder"] < shared.doc_ids(shared.first)
+        kept = {}
         for row in range(len(shared.rows)):
             own = slice(offsets[row], offsets[row + 1] - self.shingle_words + 1)
-            lead = self._lead(is_shared[own], is_first[own])
+            lead = self._lead(spread[own] > 0, is_first[own])
             if (lead[self.width :] >= np.minimum.accumulate(lead[: -self.width]) - _ROUNDING).any():
-                kept.append(row)
-                edges.append(_edges_of(self._coverable(is_old[own], is_first[own])))
-        rows = shared.rows.select(["doc_id", "start", "text"]).take(pa.array(kept, pa.int64()))
-        return pa.table(rows.append_column("open", pa.array(edges, pa.list_(pa.int32()))))
+                kept[row] = own
+        rows = shared.rows.select(["doc_id", "start", "text"]).take(pa.array(list(kept), pa.int64()))
+        for name, values in (("spread", spread), ("is_old", is_old)):
+            rows = rows.append_column(name, pa.array([values[own].tobytes() for own in kept.values()], pa.binary()))
+        return pa.table(rows)
 
     def phrases(self, block: pa.Table) -> _Keyed:
         """Every position in the stretches, keyed by the `min_words` words that start there."""
@@ -336,24 +412,50 @@ class _Search:
         return pa.table(columns, _PASSAGE_TYPES.names)
 
     def uncut(self, stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The stretches, with only those words left `open` that lie in none of their document's `cuts`."""
+        """The stretches, with what `_needs` says about those that could lose a word beyond their document's `cuts`."""
         for batch in bounded_batches(stretches):
-            edges = []
-            for stretch, _, starts, _ in self._unpacked(batch):
-                is_open = _mask_of(stretch["open"], len(starts))
+            needs = []
+            for stretch, own, starts, _ in self._unpacked(batch):
+                is_open = np.ones(len(starts), bool)
                 for first, end in np.searchsorted(starts, stretch["cuts"] or []):
                     is_open[first:end] = False
-                edges.append(_edges_of(is_open))
-            yield batch.select(["doc_id", "start", "text"]).append_column("open", pa.array(edges, pa.list_(pa.int32())))
+                spread, is_old = np.frombuffer(stretch["spread"], np.int8), np.frombuffer(stretch["is_old"], bool)
+                could_lose = is_open.any() and np.count_nonzero(is_old) >= self.least_matches
+                needs.append(self._needs(own, spread, is_old, is_open) if could_lose else {})
+            kept, added = batch.drop_columns("cuts"), pa.RecordBatch.from_pylist(needs, _UNCUT_TYPES)
+            yield pa.record_batch(kept.columns + added.columns, kept.column_names + added.column_names)
+
+    def _needs(self, shingles: np.ndarray, spread: np.ndarray, is_old: np.ndarray, is_open: np.ndarray) -> dict:
+        """The edges of the runs of `open` words that a passage could cover, and the `keys` of which its source has one.
 
-    def min_hashes(self, stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each distinct min-hash of each stretch."""
+        Keys are taken rarest first, until the remaining shingles could cover no open word even if one source had them
+        all. The `anchor` is the least shingle that is about as common as the last key; near copies mostly share it.
+        """
+        previous, remain, level = _previous_equal(shingles), is_old.copy(), None
+        coverable = self._coverable(remain, previous)
+        is_open = is_open & coverable
+        while (at_stake := is_open & coverable).any():
+            runs = run_offsets(coverable)
+            nearby = remain & (row_sums(at_stake, runs) > 0)[owners_of(runs)[: len(shingles)]]
+            level = spread[nearby].min()
+            remain &= find(shingles, shingles[nearby & (spread == level)]) < 0
+            coverable = self._coverable(remain, previous)
+        if level is None:
+            return {}
+        signed = shingles.view(np.int64)
+        anchor = signed[is_old & (np.abs(spread - level) <= 1)].min()
+        return {"open": _edges_of(is_open), "keys": np.unique(signed[is_old & ~remain]), "anchor": anchor}
+
+    def offered(self, stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each distinct shingle of each stretch, unless it is certain that no later document has it."""
         for batch in bounded_batches(stretches):
-            windows = self._windows(batch)
-            rows = windows.row_of_word[windows.first]
-            pairs = pa.table({"row": rows, "key": windows.key}).group_by(["row", "key"], use_threads=False)
-            for part in pairs.aggregate([]).to_batches():
-                yield batch.select(["doc_id", "start"]).take(part["row"]).append_column("key", part["key"])
+            shingles, offsets = self._shingles(batch["text"])
+            owners = owners_of(offsets)
+            whole = np.flatnonzero(places_of(offsets) + self.shingle_words <= np.diff(offsets)[owners])
+            shared = whole[bytes_of(batch["spread"])[0] > bytes_of(batch["is_old"])[0]]
+            shared = shared[_is_first(shingles[shared] + rehash(owners[shared].astype(np.uint64)))]
+            keys = pa.array(shingles[shared].view(np.int64))
+            yield batch.select(["doc_id", "start"]).take(owners[shared]).append_column("key", keys)
 
     def compare(self, askers: pa.Table, sources: pa.Table) -> pa.Table:
         """A tile's passages, each with the starts of the open `words` that no earlier source of the tile covers."""
@@ -364,46 +466,85 @@ class _Search:
         ids, origins = rows["doc_id"].to_numpy(), rows["start"].to_numpy()
         theirs = [shingles for _, shingles, _, _ in self._unpacked(rows)]
         index, tail, found = _ShingleIndex(theirs), self.shingle_words - 1, []
-        for stretch, own, starts, ends in self._unpacked(pa.concat_batches(askers.to_batches())):
-            is_open = _mask_of(stretch["open"], len(starts))
-            untried = (ids < stretch["doc_id"]) & (index.matches(own) >= self.least_matches)
-            while untried.any():
-                untried &= self._reaching(own, is_open, index)
-                so_far = len(found)
-                for source in np.flatnonzero(untried):
-                    untried[source] = False
-                    for first, end, similarity in sorted(self._similar_parts(own, theirs[source])):
-                        words = slice(first, end + tail)
-                        if is_open[words].any():
-                            where = stretch["doc_id"], starts[first], ends[end + tail - 1], end + tail - first
-                            newly_cut = starts[words][is_open[words]]
-                            found.append((*where, ids[source], similarity, origins[source], newly_cut))
-                            is_open[words] = False
-                    if len(found) > so_far:
-                        break
+        asking = pa.RecordBatch.from_struct_array(askers["row"].combine_chunks())
+        for stretch, own, starts, ends in self._unpacked(asking):
+            is_open, tried = _mask_of(stretch["open"], len(starts)), None
+            has_key = index.holders(np.array(stretch["keys"], np.int64).view(np.uint64))
+            holders, at_once = np.flatnonzero(has_key & (ids < stretch["doc_id"])), 1 + _PLACES_AT_ONCE // len(own)
+            parts = (holders[done : done + at_once] for done in range(0, len(holders), at_once))
+            for source, low, high in (hope for part in parts for hope in self._promising(own, is_open, index, part)):
+                if source == tried or not is_open[low : high + tail].any():
+                    continue
+                tried = source
+                for first, end, similarity in sorted(self._similar_parts(own, theirs[source])):
+                    words = slice(first, end + tail)
+                    if is_open[words].any():
+                        where = stretch["doc_id"], starts[first], ends[end + tail - 1], end + tail - first
+                        found.append((*where, ids[source], similarity, origins[source], starts[words][is_open[words]]))
+                        is_open[words] = False
         return pa.Table.from_pylist([dict(zip(types.names, passage)) for passage in found], types)
 
-    def _reaching(self, shingles: np.ndarray, is_open: np.ndarray, index: _ShingleIndex) -> np.ndarray:
-        """Which texts of the index match on both sides of an open word, as the source of a passage around it must."""
-        reaching = False
-        for first, end in _edges_of(is_open).reshape(-1, 2) - [self.shingle_words - 1, 0]:
-            before = index.matches(shingles[max(0, first - self.longest_step) : end])
-            after = index.matches(shingles[max(0, first) : end + self.longest_step])
-            reaching |= (before > 0) & (after > 0)
-        return reaching
+    def _promising(self, own: np.ndarray, is_open: np.ndarray, index: _ShingleIndex, texts: np.ndarray) -> list[tuple]:
+        """The sorted (text, first, end) of ranges, outside of which `_similar_parts` finds nothing with an open word.
+
+        It makes the same splits, but for all the texts at once and on whole runs of matches. It stops at a range as
+        soon as an upper bound of its similarity reaches the threshold.
+        """
+        places = index.places(own, texts)
+        is_matched, continues = places >= 0, np.zeros((len(texts), len(own) + 1), bool)
+        continues[:, 1:-1] = is_matched[:, :-1] & (np.diff(places).view(np.uint32) <= 1)
+        begins, closes = (np.flatnonzero(is_matched > side) for side in (continues[:, :-1], continues[:, 1:]))
+        (rows, first), low, high = np.divmod(begins, len(own)), places.ravel()[begins], places.ravel()[closes] + 1
+        end = first + closes - begins + 1
+        breaks = np.maximum(first - np.roll(end, 1) + 1, np.abs(low - np.roll(high, 1) + 1))
+        firsts_before, open_before = offsets_of(_is_first(own)), offsets_of(is_open)
+        counts = np.stack([end - first, high - low, firsts_before[end] - firsts_before[first]])
+
+        runs, is_head, promising = np.arange(len(rows)), np.diff(rows, prepend=-1) > 0, []
+        while len(runs):
+            heads = np.flatnonzero(is_head[runs])
+            offsets = np.append(heads, len(runs))
+            start, stop, range_of_run = first[runs[heads]], end[runs[offsets[1:] - 1]], owners_of(offsets)
+            matched, common, matched_firsts = np.add.reduceat(counts[:, runs], heads, axis=1)
+            matters = (matched >= self.least_matches) & (stop - start >= self.width)
+            matters &= open_before[stop + self.shingle_words - 1] > open_before[start]
+
+            lowest, highest = np.minimum.reduceat(low[runs], heads), np.maximum.reduceat(high[runs], heads)
+            theirs = index.firsts_before[highest] - index.firsts_before[lowest]
+            union = theirs + firsts_before[stop] - firsts_before[start] - matched_firsts
+            breaks[runs[heads]] = 0
+            widest = np.maximum.reduceat(breaks[runs], heads)
+            fails = (np.minimum(common, theirs) < self.threshold * union - _ROUNDING) & (widest > 1)
+            promising += zip(*(part[matters & ~fails].tolist() for part in (texts[rows[runs[heads]]], start, stop)))
+
+            is_split = (matters & fails)[range_of_run]
+            ties = np.flatnonzero(is_split & (breaks[runs] == widest[range_of_run]))
+            per_range = run_offsets(range_of_run[ties])
+            is_head[runs[ties[(per_range[:-1] + per_range[1:]) // 2]]] = True
+            runs = runs[is_split]
+        return sorted(promising)
 
     def _lead(self, matches: np.ndarray, is_first: np.ndarray) -> np.ndarray:
         """A running sum that does not fall across any range of shingles whose similarity reaches the threshold."""
         return (1 - self.threshold) * offsets_of(matches) - self.threshold * offsets_of(is_first & ~matches)
 
-    def _coverable(self, matches: np.ndarray, is_first: np.ndarray) -> np.ndarray:
-        """Which words lie in a range of shingles that is long enough, and `matches` enough, to be a passage."""
-        matched, lead = np.flatnonzero(matches), self._lead(matches, is_first)
+    def _coverable(self, matches: np.ndarray, previous: np.ndarray) -> np.ndarray:
+        """Which words lie in a range of shingles that is long enough, and `matches` enough, to be a passage.
+
+        A shingle that soon follows its `previous` equal counts only for the ranges that start between the two.
+        """
+        is_echo = (previous >= 0) & (np.arange(len(matches)) - previous <= self.width)
+        matched, lead = np.flatnonzero(matches), self._lead(matches & ~is_echo, previous < 0)
+        echoes, changes = np.flatnonzero(is_echo), np.zeros(len(lead))
+        changes[previous[echoes] + 1] += matches[echoes] - self.threshold
+        changes[echoes + 1] -= matches[echoes] - self.threshold
+        needed = lead - np.cumsum(changes) - _ROUNDING
         ends = np.zeros(len(matches) + self.shingle_words - 1, np.int64)
         for chain in np.split(matched, np.flatnonzero(np.diff(matched) > self.longest_step) + 1):
             if len(chain) >= self.least_matches:
                 backwards = chain[::-1]
-                last = backwards[np.searchsorted(np.maximum.accumulate(lead[backwards + 1]), lead[chain] - _ROUNDING)]
+                reached = np.searchsorted(np.maximum.accumulate(lead[backwards + 1]), needed[chain])
+                last = backwards.take(reached, mode="clip")
                 ends[chain] = np.where(last + 1 - chain >= self.width, last + self.shingle_words, 0)
         return np.maximum.accumulate(ends) > np.arange(len(ends))
 
@@ -461,5 +602,17 @@ def _mask_of(edges: list[int], length: int) -> np.ndarray:
     return np.searchsorted(edges, np.arange(length), "right") % 2 == 1
 
 
+def _is_first(values: np.ndarray) -> np.ndarray:
+    return find(values, values) == np.arange(len(values))
+
+
+def _previous_equal(values: np.ndarray) -> np.ndarray:
+    """The index of the last equal value before each, or -1."""
+    order, previous = np.argsort(values, kind="stable"), np.full(len(values), -1)
+    repeats = np.flatnonzero(values[order[1:]] == values[order[:-1]])
+    previous[order[repeats + 1]] = order[repeats]
+    return previous
+
+
 def _count_distinct(values: np.ndarray) -> int:
     return len(run_offsets(np.sort(values))) - 1

@@ -6,6 +6,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from roadtally.llm import passages as operator
 from roadtally.llm import queries
 from roadtally.llm.compact_windows import compact_windows
 from roadtally.llm.passages import remove_passages, repeated_passages
@@ -92,6 +93,60 @@ def test_near_passages_are_found_behind_earlier_fragments_and_loose_versions(spa
     assert small_tiles == one_tile and min(similarity for *_, similarity in one_tile) >= 0.8
 
 
+def test_a_common_line_does_not_bring_unrelated_stretches_together(spark, monkeypatch):
+    # The texts are made up for the test: pairs of loose versions, which all end in the same line.
+    texts = []
+    for case in range(60):
+        body = prose(f"body {case}", 130)
+        texts += [body + prose("footer", 30), edited(body, 12, 25, 50, 75) + prose("footer", 30)]
+    sent, from_all_holders = spark.sparkContext.accumulator(0), operator._from_all_holders
+
+    class CountingSearch(operator._Search):
+        def compare(self, askers, sources):
+            sent.add(len(sources))
+            return super().compare(askers, sources)
+
+    def counted(stretches, found, search, *sizes):
+        return from_all_holders(stretches, found, CountingSearch(**vars(search)), *sizes)
+
+    monkeypatch.setattr(operator, "_from_all_holders", counted)
+    found = repeated_passages(documents(spark, list(enumerate(map(" ".join, texts)))), block_bytes=40_000)
+    assert {(doc_id, doc_id - 1) for doc_id in range(1, len(texts), 2)} == set(tuples_of(found, "doc_id", "source_id"))
+    assert 0 < sent.value <= len(texts)
+
+
+def test_waves_are_small_and_hold_every_pair_of_a_group_once(spark):
+    rows = spark.range(40).selectExpr("id % 2 AS group", "id AS doc_id", "0L AS start", "repeat('x', 100) AS text")
+    pairs, sizes = [], []
+    for wave in operator._in_tiles(rows, rows, tile_bytes=400, wave_bytes=10_000):
+        askers, sources = (tuples_of(side, "tile", "row.doc_id") for side in wave)
+        pairs += [(asker, source) for tile, asker in askers for other, source in sources if tile == other]
+        sizes.append(100 * len(askers + sources))
+    assert sorted(pairs) == [(asker, source) for asker in range(40) for source in range(asker % 2, 40, 2)]
+    assert len(sizes) == 4 and max(sizes) <= 20_000
+
+
+def test_no_source_that_would_cut_an_open_word_is_passed_over():
+    rng, cutting = np.random.default_rng(0), 0
+    for case in range(300):
+        search = operator._Search(int(rng.integers(2, 25)), 2, rng.choice([0.5, 0.8, 1]), 8, 4)
+        base = np.repeat(rng.integers((8, 60, 10**6)[case % 3], size=80), rng.integers(1, 2 + case % 2 * 5, 80))[:80]
+        versions = (np.where(rng.random(80) < 0.1, rng.integers(10**6, size=80), base) for _ in range(7))
+        versions = (np.roll(version, rng.choice([0, 30]))[rng.random(80) < 0.95] for version in versions)
+        own, *sources = (version.astype(np.uint64) for version in versions)
+        is_open, is_old = rng.random(len(own) + 1) < 0.05, np.isin(own, np.concatenate(sources))
+        needs = search._needs(own, (own % 4).astype(np.int8), is_old, is_open)
+        promising = search._promising(own, is_open, operator._ShingleIndex(sources), np.arange(len(sources)))
+        for number, source in enumerate(sources):
+            for first, end, _ in search._similar_parts(own, source):
+                if is_open[words := slice(first, end + 1)].any():
+                    cutting += 1
+                    assert np.array_equal(operator._mask_of(needs["open"], len(is_open))[words], is_open[words])
+                    assert np.isin(needs["keys"], source.view(np.int64)).any()
+                    assert any(text == number and low <= first and end <= high for text, low, high in promising)
+    assert cutting > 500
+
+
 def test_all_exact_repeats_of_the_sample_are_cut_and_little_else(spark, sample, corpus):
     texts = {doc["doc_id"]: doc["text"] for doc in corpus}
     cut = {
